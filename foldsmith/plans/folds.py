@@ -1,0 +1,110 @@
+"""Which blocks train and which are held out, in plain and in nested cross-validation.
+
+A fold is only a list of block numbers. Rows are dealt to all folds in one projection, so a whole
+cross-validation is a single table keyed by fold, not a set of copies.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from foldsmith.functions.sql import array_literal
+from foldsmith.operators.splitting import BLOCKS
+from foldsmith.sources.tables import literal_table
+
+OUTER_SHARE = 1 / 3
+INNER_SHARE = 1 / 4
+
+# The `inner_split` of a fold that tests on an outer split's own test blocks.
+OUTER_FOLD = -1
+
+
+@dataclass(frozen=True)
+class Fold:
+    """One fit and one test: the blocks to learn from and the blocks to be scored on."""
+
+    outer_split: int
+    inner_split: int
+    train: tuple[int, ...]
+    held_out: tuple[int, ...]
+
+
+def rotate(blocks: Sequence[int], test_share: float) -> list[tuple[tuple[int, ...], tuple[int, ...]]]:
+    """Pairs of training and test blocks in which every block is tested once.
+
+    Test groups hold the share rounded down and are taken from the end, so the last one may be short.
+    """
+    group = math.floor(len(blocks) * Fraction(test_share).limit_denominator(1_000_000))
+    if group < 1:
+        raise ValueError(f"a test proportion of {test_share} gives less than one of {len(blocks)} blocks")
+    if group >= len(blocks):
+        raise ValueError(f"a test proportion of {test_share} leaves none of {len(blocks)} blocks to train on")
+    turn = {block: (len(blocks) - 1 - place) // group for place, block in enumerate(blocks)}
+    return [
+        (tuple(b for b in blocks if turn[b] != split), tuple(b for b in blocks if turn[b] == split))
+        for split in sorted(set(turn.values()))
+    ]
+
+
+def outer_folds(blocks: int = BLOCKS, test_share: float = OUTER_SHARE) -> list[Fold]:
+    """The folds of a plain cross-validation."""
+    return [Fold(split, OUTER_FOLD, *pair) for split, pair in enumerate(rotate(range(blocks), test_share))]
+
+
+def inner_folds(outer: Fold, validation_share: float = INNER_SHARE) -> list[Fold]:
+    """The validation folds inside the training blocks of one outer fold."""
+    return [Fold(outer.outer_split, split, *pair) for split, pair in enumerate(rotate(outer.train, validation_share))]
+
+
+def nested_folds(
+    blocks: int = BLOCKS, test_share: float = OUTER_SHARE, validation_share: float = INNER_SHARE
+) -> list[Fold]:
+    """Every outer fold, each followed by its inner folds."""
+    outers = outer_folds(blocks, test_share)
+    return [fold for outer in outers for fold in (outer, *inner_folds(outer, validation_share))]
+
+
+def deal_to_folds(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
+    """Repeat each row for the folds that use its ``block_no``, adding ``model_id`` and ``is_train``.
+
+    ``model_id`` is the fold's position in the list.
+    """
+    uses = [[] for _ in range(1 + max(block for fold in folds for block in fold.train + fold.held_out))]
+    for model_id, fold in enumerate(folds):
+        for block in fold.train + fold.held_out:
+            uses[block].append({"model_id": model_id, "is_train": block in fold.train})
+    table = array_literal(uses, "array<struct<model_id: bigint, is_train: boolean>>")
+    return rows.selectExpr("*", f"inline(get({table}, block_no))")
+
+
+def name_folds(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
+    """Replace ``model_id`` by the fold's ``outer_split`` and ``inner_split``."""
+    return rows.selectExpr(
+        f"{array_literal([fold.outer_split for fold in folds], 'int')}[int(model_id)] AS outer_split",
+        f"{array_literal([fold.inner_split for fold in folds], 'int')}[int(model_id)] AS inner_split",
+        "*",
+    ).drop("model_id")
+
+
+def fold_sets(spark: SparkSession, folds: Sequence[Fold]) -> DataFrame:
+    """The plan as a table: one row per 'train', 'validation' or 'test' set, with its ``blocks``."""
+    records = []
+    for fold in folds:
+        held_out_name = "test" if fold.inner_split == OUTER_FOLD else "validation"
+        records.append((fold.outer_split, fold.inner_split, "train", fold.train))
+        records.append((fold.outer_split, fold.inner_split, held_out_name, fold.held_out))
+    return literal_table(spark, records, "outer_split int, inner_split int, set_name string, blocks array<int>")
+
+
+def rows_of_set(rows: DataFrame, plan: DataFrame, outer_split: int, inner_split: int, set_name: str) -> DataFrame:
+    """The rows of one set of a :func:`fold_sets` plan. Of rows stored by block, only its blocks are read."""
+    wanted = (plan.outer_split == outer_split) & (plan.inner_split == inner_split) & (plan.set_name == set_name)
+    entry = plan.where(wanted).first()
+    if entry is None:
+        raise ValueError(f"the plan has no {set_name!r} set for outer split {outer_split}, inner split {inner_split}")
+    return rows.where(rows.block_no.isin(entry["blocks"]))
