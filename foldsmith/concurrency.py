@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``work(item)`` for a few items at once, in their order.
+def side_by_side(spark: SparkSession, *stages: Callable[[], Result]) -> list[Result]:
+    """Run a few stages at once and return their results in order.
 
     An iterative trainer leaves cores idle between its passes; the Spark jobs of the others fill them.
-    If one item fails, the others still finish, so that their results are kept for a resumed run.
+    If one stage fails, the others still finish, so that their results are kept for a resumed run.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(max(len(stages), 1)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(stage)) for stage in stages]
     return [task.result() for task in started]

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.categories import code_of, text_of
+from foldsmith.functions.sql import with_columns
 from foldsmith.functions.values import finite, first_missing, whole_interval
 from foldsmith.models.examples import Examples
 from foldsmith.models.network import NetworkDesign
 from foldsmith.models.trees.rules import TreeLimits
-from foldsmith.operators.features import describe_features
+from foldsmith.operators.features import fit_scaling
 from foldsmith.operators.splitting import split_by_class
 from foldsmith.operators.statistics import Statistics
 from foldsmith.sources.tables import require_columns, require_numeric
@@ -42,9 +43,9 @@ def encode(specimens: DataFrame) -> DataFrame:
     """All specimens with numeric features, ``class_order`` and ``ring_class``; what is unusable is null."""
     require_columns(specimens, [ID, "sex"], SPECIMENS)
     require_numeric(specimens, [*MEASURES, "rings"], SPECIMENS)
-    numbers = {"sex": code_of("sex", SEX_CODES).cast("double"), **{name: finite(name) for name in MEASURES}}
-    binned = specimens.withColumns({**numbers, "class_order": whole_interval("rings", RING_EDGES)})
-    return binned.withColumn("ring_class", text_of("class_order", RING_CLASSES))
+    numbers = {"sex": f"double({code_of('sex', SEX_CODES)})", **{name: finite(name) for name in MEASURES}}
+    binned = with_columns(specimens, {**numbers, "class_order": whole_interval("rings", RING_EDGES)})
+    return with_columns(binned, {"ring_class": text_of("class_order", RING_CLASSES)})
 
 
 def usable(specimens: DataFrame) -> DataFrame:
@@ -55,8 +56,8 @@ def usable(specimens: DataFrame) -> DataFrame:
 def unusable(specimens: DataFrame) -> DataFrame:
     """The other specimens as they came, with the first column at fault as ``reason``."""
     encoded = encode(specimens.withColumn("raw", F.struct("*"))).withColumn("rings", F.col("class_order"))
-    reason = F.concat(F.lit("unusable "), first_missing([*FEATURES, "rings"]))
-    return encoded.select("raw.*", reason.alias("reason")).where("reason IS NOT NULL")
+    reason = f"'unusable ' || {first_missing([*FEATURES, 'rings'])} AS reason"
+    return encoded.selectExpr("raw.*", reason).where("reason IS NOT NULL")
 
 
 def split(specimens: DataFrame) -> DataFrame:
@@ -64,10 +65,9 @@ def split(specimens: DataFrame) -> DataFrame:
     return split_by_class(usable(specimens), ID, "class_order")
 
 
-def fit_scaling(split_rows: DataFrame) -> Statistics:
+def scaling(split_rows: DataFrame) -> Statistics:
     """Means and deviations of the training specimens."""
-    summary = describe_features(split_rows.where("set_name = 'train'"), FEATURES, "class_order")
-    return Statistics(summary.select("feature", "mean_value", "deviation"), FEATURES)
+    return fit_scaling(split_rows.where("set_name = 'train'"), FEATURES)
 
 
 def examples(rows: DataFrame) -> Examples:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldsmith.functions.categories import code_of
 from foldsmith.models.examples import Examples
@@ -40,8 +39,8 @@ def examples(exams: DataFrame) -> Examples:
 
 def unusable(exams: DataFrame) -> DataFrame:
     """The other examinations as they came, with the first column at fault as ``reason``."""
-    faults = [
-        F.when(F.col(name).isNull(), f"no {name}").when(code_of(name, codes).isNull(), f"unknown {name}")
+    faults = " ".join(
+        f"WHEN {name} IS NULL THEN 'no {name}' WHEN {code_of(name, codes)} IS NULL THEN 'unknown {name}'"
         for name, codes in DICTIONARY.items()
-    ]
-    return exams.withColumn("reason", F.coalesce(*faults)).where("reason IS NOT NULL")
+    )
+    return exams.selectExpr("*", f"CASE {faults} END AS reason").where("reason IS NOT NULL")

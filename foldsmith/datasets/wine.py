@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
@@ -13,6 +14,7 @@ from foldsmith.models.logistic import Penalty
 from foldsmith.models.neighbours.voting import Voters
 from foldsmith.models.network import NetworkDesign
 from foldsmith.models.trees.rules import TreeLimits
+from foldsmith.operators.folds import Fold
 from foldsmith.plans.cleaning import GOOD, Cleaning, CleaningRules
 from foldsmith.plans.preparation import Preparation
 
@@ -82,9 +84,9 @@ DEFAULT_SETTINGS = {
 }
 
 
-def examples(rows: DataFrame) -> Examples:
+def examples(rows: DataFrame, folds: Sequence[Fold] | None = None, cohort: str | None = None) -> Examples:
     """Clean or prepared analyses as examples of ``good``, on whichever features they still have."""
-    return Examples.of(rows, ID, [name for name in rows.columns if name in FEATURES], GOOD, classes=(0, 1))
+    return Examples.of(rows, ID, [name for name in rows.columns if name in FEATURES], GOOD, (0, 1), folds, cohort)
 
 
 def final_preparation(samples: DataFrame, rules: CleaningRules = CHOSEN_RULES, scale: bool = True) -> Preparation:

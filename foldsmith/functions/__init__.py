@@ -1 +1,5 @@
-"""Column expressions. Nothing here starts a Spark job."""
+"""Column expressions, as SQL text for ``selectExpr``, ``where`` and ``expr``. Nothing here starts a Spark job.
+
+Most of them repeat for every feature. Handing Spark one piece of text is far cheaper than building the
+same expression call by call from Python.
+"""

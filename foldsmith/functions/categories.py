@@ -1,21 +1,18 @@
-"""Expressions that translate between category texts and their codes."""
+"""SQL text that translates between category texts and their codes."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from foldsmith.functions.sql import array_of, literal, quoted
 
-from foldsmith.functions.sql import array_literal, literal, quoted
 
-
-def code_of(name: str, codes: Mapping[str, int]) -> Column:
+def code_of(name: str, codes: Mapping[str, int]) -> str:
     """The code of the column's exact text; null for null and for any text not listed."""
     cases = " ".join(f"WHEN {literal(text)} THEN {code}" for text, code in codes.items())
-    return F.expr(f"CASE {quoted(name)} {cases} END")
+    return f"CASE {quoted(name)} {cases} END"
 
 
-def text_of(name: str, texts: Sequence[str]) -> Column:
+def text_of(name: str, texts: Sequence[str]) -> str:
     """The text at the position, from 0, that the column holds; null for null."""
-    return F.expr(f"get({array_literal(texts, 'string')}, {quoted(name)})")
+    return f"get({array_of(map(literal, texts))}, {quoted(name)})"

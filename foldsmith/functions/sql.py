@@ -1,8 +1,4 @@
-"""Safe pieces of SQL text.
-
-An expression that repeats for every feature is handed to Spark as one piece of text, which is far
-cheaper than building it call by call from Python.
-"""
+"""Safe pieces of SQL text."""
 
 from __future__ import annotations
 
@@ -10,6 +6,8 @@ import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.sql import DataFrame
+
 
 def quoted(name: str) -> str:
     """A column name that may hold spaces, dots or backticks."""
@@ -45,3 +43,9 @@ def struct_of(fields: Mapping[str, str]) -> str:
 def count_true(conditions: Iterable[str]) -> str:
     """How many of the conditions hold in a row; an unknown one does not."""
     return "(" + (" + ".join(f"if({condition}, 1, 0)" for condition in conditions) or "0") + ")"
+
+
+def with_columns(rows: DataFrame, expressions: Mapping[str, str], keep: Sequence[str] | None = None) -> DataFrame:
+    """Like ``withColumns``, but from SQL text, and keeping only the ``keep`` columns if those are named."""
+    columns = {**{name: quoted(name) for name in (rows.columns if keep is None else keep)}, **expressions}
+    return rows.selectExpr(*[f"{text} AS {quoted(name)}" if name in expressions else text for name, text in columns.items()])

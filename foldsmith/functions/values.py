@@ -1,88 +1,76 @@
-"""Expressions over numeric columns: gaps, impossible readings, classes and shuffles."""
+"""SQL text over numeric columns, given by name: gaps, impossible readings, classes and shuffles."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from foldsmith.functions.sql import array_of, count_true, literal, quoted
 
 
-def finite_sql(name: str) -> str:
-    """SQL text of :func:`finite`."""
-    value = f"double({quoted(name)})"
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
-
-
-def finite(name: str) -> Column:
+def finite(name: str) -> str:
     """The column as a double, with NaN and the infinities as null.
 
     Spark ranks NaN above every number, so one NaN left in place would move quartiles and poison means.
     """
-    return F.expr(finite_sql(name))
+    value = f"double({quoted(name)})"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
-def vector(names: Sequence[str]) -> Column:
+def vector(names: Sequence[str]) -> str:
     """The columns as one array of doubles, missing values as null."""
-    return F.expr(array_of(map(finite_sql, names)))
+    return array_of(map(finite, names))
 
 
-def missing_count(names: Sequence[str]) -> Column:
+def missing_count(names: Sequence[str]) -> str:
     """How many of the columns are null in a row."""
-    return F.expr(count_true(f"{quoted(name)} IS NULL" for name in names))
+    return count_true(f"{quoted(name)} IS NULL" for name in names)
 
 
-def first_missing(names: Sequence[str]) -> Column:
+def first_missing(names: Sequence[str]) -> str:
     """The name of the first null column in a row, or null when there is none."""
-    cases = " ".join(f"WHEN {quoted(name)} IS NULL THEN {literal(name)}" for name in names)
-    return F.expr(f"CASE {cases} END")
+    return "CASE " + " ".join(f"WHEN {quoted(name)} IS NULL THEN {literal(name)}" for name in names) + " END"
 
 
-def at_least(name: str, limit: float) -> Column:
+def at_least(name: str, limit: float) -> str:
     """The column where it reaches the limit, otherwise null."""
-    return F.expr(f"if({quoted(name)} >= {literal(limit)}, {quoted(name)}, NULL)")
+    return f"if({quoted(name)} >= {literal(limit)}, {quoted(name)}, NULL)"
 
 
-def below_limit_count(limits: Mapping[str, float]) -> Column:
+def below_limit_count(limits: Mapping[str, float]) -> str:
     """How many columns of a row lie strictly below their limit."""
-    return F.expr(count_true(f"{quoted(name)} < {literal(limit)}" for name, limit in limits.items()))
+    return count_true(f"{quoted(name)} < {literal(limit)}" for name, limit in limits.items())
 
 
-def reaches(name: str, threshold: float) -> Column:
+def reaches(name: str, threshold: float) -> str:
     """1 where the column is at least the threshold, 0 below it, null where it is null."""
-    return F.expr(f"int({quoted(name)} >= {literal(threshold)})")
+    return f"int({quoted(name)} >= {literal(threshold)})"
 
 
-def whole_interval(name: str, edges: Sequence[int]) -> Column:
+def whole_interval(name: str, edges: Sequence[int]) -> str:
     """Number, from 0, of the right-closed interval ``(a, b]`` that holds the value truncated toward zero.
 
     Missing values and values outside all intervals give null.
     """
     if len(edges) < 2 or any(low >= high for low, high in pairwise(edges)):
         raise ValueError(f"interval edges must be two or more ascending numbers, not {list(edges)}")
-    whole = f"try_cast({finite_sql(name)} AS BIGINT)"
-    cases = " ".join(
-        f"WHEN {whole} > {low} AND {whole} <= {high} THEN {number}"
-        for number, (low, high) in enumerate(pairwise(edges))
-    )
-    return F.expr(f"CASE {cases} END")
+    whole = f"try_cast({quoted(name)} AS BIGINT)"
+    cases = " ".join(f"WHEN {whole} <= {high} THEN {number}" for number, high in enumerate(edges[1:]))
+    return f"CASE WHEN {whole} <= {edges[0]} THEN NULL {cases} END"
 
 
-def grid_cell(name: str, cells_per_unit: float) -> Column:
+def grid_cell(name: str, cells_per_unit: float) -> str:
     """Number of the grid cell that holds the value. Rounding first keeps 0.29 * 100 out of cell 28."""
-    return F.expr(f"floor(round({quoted(name)} * {literal(cells_per_unit)}, 6))")
+    return f"floor(round({quoted(name)} * {literal(cells_per_unit)}, 6))"
 
 
-def shuffle_key(id_column: str, seed: int) -> Column:
+def shuffle_key(id_column: str, seed: int) -> str:
     """A sort key that shuffles rows the same way on every engine and under any partitioning."""
-    return F.expr(f"md5(concat({literal(str(seed))}, string({quoted(id_column)})))")
+    return f"md5(concat({literal(str(seed))}, string({quoted(id_column)})))"
 
 
-def hashed_block(id_column: str, blocks: int, seed: int) -> Column:
+def hashed_block(id_column: str, blocks: int, seed: int) -> str:
     """A random block number that depends on nothing but the row's id and the seed."""
     if blocks < 1:
         raise ValueError(f"there must be at least one block, not {blocks}")
-    return F.expr(f"int(pmod(xxhash64({literal(seed)}, {quoted(id_column)}), {blocks}))")
+    return f"int(pmod(xxhash64({literal(seed)}, {quoted(id_column)}), {blocks}))"

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.concurrency import side_by_side
 from foldsmith.datasets import abalone
 from foldsmith.datasets.abalone import FEATURES, ID, NETWORK_GRID, RING_CLASSES, SPECIMENS, TREE, TREE_GRID
 from foldsmith.functions.categories import text_of
@@ -23,7 +24,6 @@ from foldsmith.operators.features import standardise
 from foldsmith.operators.metrics import score_confusion
 from foldsmith.operators.ordering import mark_first_best, over
 from foldsmith.operators.profiles import label_counts, with_row_share
-from foldsmith.plans.concurrency import side_by_side
 from foldsmith.sources.filesystem import Location
 from foldsmith.sources.runs import Run
 from foldsmith.sources.scratch import stash
@@ -45,24 +45,24 @@ def abalone_prepare(spark: SparkSession, data_dir: str, output_dir: str | None =
     run = Run(spark, "abalone_prepare", data_dir, output_dir)
     specimens = run.read(SPECIMENS)
     split = cache(lambda: abalone.split(specimens))
-    scaling = cache(lambda: abalone.fit_scaling(split()))
+    scaling = cache(lambda: abalone.scaling(split()))
 
     def prepared(set_name: str) -> DataFrame:
         scaled = standardise(split().where(F.col("set_name") == set_name), scaling())
-        return scaled.select(ID, "set_name", text_of("class_order", RING_CLASSES).alias("ring_class"), *FEATURES)
+        return scaled.selectExpr(ID, "set_name", f"{text_of('class_order', RING_CLASSES)} AS ring_class", *FEATURES)
 
-    run.table("rejected", abalone.unusable(specimens))
-    run.table("scaling", lambda: scaling().table)
-    return run.table("train", lambda: prepared("train")).unionByName(run.table("test", lambda: prepared("test")))
+    sets = {name: partial(prepared, name) for name in ("train", "test")}
+    train, test, *_ = run.tables({**sets, "scaling": lambda: scaling().table, "rejected": abalone.unusable(specimens)})
+    return train.unionByName(test)
 
 
 def split_gain_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the information gain of every possible first split, and mark the best one of each feature."""
     specimens = read_table(spark, data_dir, SPECIMENS)
     examples = abalone.examples(abalone.usable(specimens))
-    rows = examples.rows.withColumn("weight", F.lit(1))
+    rows = examples.table.withColumn("weight", F.lit(1))
     candidates = candidate_splits(rows, [], examples.classes, ENTROPY_TREE, specimens.count())
-    candidates = stash(candidates.withColumn("feature", text_of("position", FEATURES)))
+    candidates = stash(candidates.selectExpr("*", f"{text_of('position', FEATURES)} AS feature"))
     winners = best_splits(candidates, ["feature"]).selectExpr("feature", "threshold AS best_threshold")
     return candidates.join(F.broadcast(winners), "feature").selectExpr(
         "feature", "threshold", "left_rows", "right_rows", "greatest(gain, 0) AS gain", "threshold = best_threshold AS is_best"
@@ -72,8 +72,8 @@ def split_gain_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_tree(run: Run, specimens: DataFrame, limits: TreeLimits) -> DataFrame:
     def nodes() -> DataFrame:
         examples = abalone.examples(abalone.split(specimens)).without_held_out()
-        return fit_trees(examples, ENTROPY_TREE, [limits]).select(
-            "node_path", "n", "feature", "threshold", text_of("majority", RING_CLASSES).alias("majority")
+        return fit_trees(examples, ENTROPY_TREE, [limits]).selectExpr(
+            "node_path", "n", "feature", "threshold", f"{text_of('majority', RING_CLASSES)} AS majority"
         )
 
     return run.table("nodes", nodes)
@@ -129,7 +129,7 @@ def _tree_results(run: Run, split: Callable[[], DataFrame]) -> DataFrame:
 def _network_results(run: Run, split: Callable[[], DataFrame]) -> DataFrame:
     def results() -> DataFrame:
         rows = split()
-        examples = abalone.examples(standardise(rows, abalone.fit_scaling(rows)))
+        examples = abalone.examples(standardise(rows, abalone.scaling(rows)))
         scores = score_confusion(MLP.confusion(examples, NETWORK_GRID), ["grid_order"])
         return scores.join(MLP.grid(run.spark, NETWORK_GRID), "grid_order", "right").selectExpr(
             *("grid_order", "hidden_layers", "learning_rate"),
@@ -162,7 +162,8 @@ def abalone_tree_vs_mlp(spark: SparkSession, data_dir: str, output_dir: str | No
     specimens = run.read(SPECIMENS)
     split = run.table("split", lambda: abalone.split(specimens))
     sizes = run.report("set_sizes", split.selectExpr(*[f"count_if(set_name = '{s}') AS {s}_rows" for s in ("train", "test")]))
-    trees, networks = side_by_side(spark, lambda results: results(run, lambda: split), (_tree_results, _network_results))
+    stages = [partial(results, run, lambda: split) for results in (_tree_results, _network_results)]
+    trees, networks = side_by_side(spark, *stages)
     trees = trees.selectExpr("'tree' AS model_family", "grid_order", "accuracy", "leaves")
     networks = networks.selectExpr("'mlp' AS model_family", "grid_order", "accuracy")
     results = run.table("results", trees.unionByName(networks, allowMissingColumns=True))

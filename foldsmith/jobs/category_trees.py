@@ -10,8 +10,8 @@ from foldsmith.models.trees.growth import fit_trees
 from foldsmith.models.trees.prediction import STORED_COLUMNS, predict_with_tree
 from foldsmith.models.trees.reports import measure_trees
 from foldsmith.models.trees.rules import ENTROPY_TREE, TreeLimits
+from foldsmith.operators.folds import outer_folds
 from foldsmith.operators.splitting import equal_blocks, split_by_class
-from foldsmith.plans.folds import deal_to_folds, outer_folds
 from foldsmith.sources.headerless import encode_lines, malformed_lines
 from foldsmith.sources.runs import Run
 from foldsmith.sources.scratch import stash
@@ -24,8 +24,9 @@ def car_tree_cv(spark: SparkSession, data_dir: str, *, blocks: int = 10, test_sh
     """Cross-validate a tree that predicts a car's verdict; one row per split, of which the last may be short."""
     folds = outer_folds(blocks, test_share)
     encoded = encode_lines(read_table(spark, data_dir, lines_table(CARS)), read_table(spark, data_dir, CODES), CARS)
-    dealt = deal_to_folds(equal_blocks(labelled(stash(encoded.drop("line_text")), CARS), "line_id", blocks), folds)
-    trees = measure_trees(fit_trees(Examples.of(dealt, "line_id", CARS.features, "class_code"), ENTROPY_TREE, [LIMITS]))
+    blocked = equal_blocks(labelled(stash(encoded.drop("line_text")), CARS), "line_id", blocks)
+    examples = Examples.of(blocked, "line_id", CARS.features, "class_code", folds=folds)
+    trees = measure_trees(fit_trees(examples, ENTROPY_TREE, [LIMITS], merge_copies=True))
     splits = literal_table(spark, enumerate(fold.held_out for fold in folds), "split_no int, test_blocks array<int>")
     return (
         splits.join(trees, splits.split_no == trees.model_id, "left")

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldsmith.datasets import wine
 from foldsmith.datasets.wine import DEFAULT_SETTINGS, HOLDOUT, ID, SAMPLES, WINERY
@@ -35,31 +34,33 @@ def _deferred_preparation(run: Run) -> Callable[[], Preparation]:
 def _holdout_neighbours(spark: SparkSession, data_dir: str, k: int, exact: bool) -> DataFrame:
     preparation = wine.final_preparation(read_table(spark, data_dir, SAMPLES))
     test = preparation.prepare_unseen(read_table(spark, data_dir, HOLDOUT))
-    return nearest_neighbours(wine.holdout_examples(preparation.rows, test), k, exact).selectExpr(
-        *(f"row_id AS {ID}", "label AS actual", "neighbour_rank", "neighbour_id"),
-        *("neighbour_label AS neighbour_good", "distance"),
+    return nearest_neighbours(wine.holdout_examples(preparation.rows, test).stashed(), k, exact)
+
+
+def _ranked(neighbours: DataFrame) -> DataFrame:
+    return neighbours.selectExpr("*", "posexplode(neighbour_ids) AS (place, neighbour_id)").selectExpr(
+        *(f"row_id AS {ID}", "place + 1 AS neighbour_rank", "neighbour_id"),
+        *("neighbour_labels[place] AS neighbour_good", "sqrt(squared_distances[place]) AS distance"),
     )
 
 
 def knn_neighbours(spark: SparkSession, data_dir: str, *, k: int = _VOTERS.k) -> DataFrame:
     """Find the ``k`` nearest training analyses of every hold-out analysis, exactly."""
-    return _holdout_neighbours(spark, data_dir, k, exact=True).drop("actual")
+    return _ranked(_holdout_neighbours(spark, data_dir, k, exact=True))
 
 
 def approx_knn_neighbours(spark: SparkSession, data_dir: str, *, k: int = _VOTERS.k) -> DataFrame:
     """Find near training analyses of every hold-out analysis, with one shuffle less than the exact search."""
-    return _holdout_neighbours(spark, data_dir, k, exact=False).drop("actual", "neighbour_good")
+    return _ranked(_holdout_neighbours(spark, data_dir, k, exact=False)).drop("neighbour_good")
 
 
 def knn_predict(spark: SparkSession, data_dir: str, *, k: int = _VOTERS.k) -> DataFrame:
     """Call a hold-out analysis good when more than half of its ``k`` nearest training analyses are."""
-    return (
-        _holdout_neighbours(spark, data_dir, k, exact=True)
-        .groupBy(ID, "actual")
-        .agg(
-            F.expr("int(sum(neighbour_good)) AS good_votes"),
-            F.expr("int(2 * sum(neighbour_good) > count(*)) AS predicted"),
-        )
+    return _holdout_neighbours(spark, data_dir, k, exact=True).selectExpr(
+        f"row_id AS {ID}",
+        "label AS actual",
+        "size(array_remove(neighbour_labels, 0)) AS good_votes",
+        "int(2 * good_votes > size(neighbour_labels)) AS predicted",
     )
 
 
@@ -91,7 +92,7 @@ def cart_fit(
     run = Run(spark, "cart_fit", data_dir, output_dir, limits=limits)
     preparation = _deferred_preparation(run)
     if not is_saved(run.folder):
-        nodes = fit_trees(wine.examples(preparation().rows), GINI_TREE, [limits]).selectExpr(
+        nodes = fit_trees(wine.examples(preparation().rows).stashed(), GINI_TREE, [limits]).selectExpr(
             "node_path", "n", "class_counts[1] AS good_rows", "majority", "feature", "threshold"
         )
         save_tree(run, preparation(), nodes, GINI_TREE.slack)
@@ -151,8 +152,8 @@ def winery_trees(
     samples = run.read(SAMPLES)
 
     def nodes() -> DataFrame:
-        clean = Cleaning.of(samples, wine.RULES, carry=[WINERY]).rows.withColumnRenamed(WINERY, "model_id")
-        return fit_trees(wine.examples(clean), ENTROPY_TREE, [limits]).selectExpr(
+        clean = Cleaning.of(samples, wine.RULES, carry=[WINERY]).rows
+        return fit_trees(wine.examples(clean, cohort=WINERY).stashed(), ENTROPY_TREE, [limits]).selectExpr(
             f"model_id AS {WINERY}", "node_path", "n", "feature", "threshold", "majority"
         )
 

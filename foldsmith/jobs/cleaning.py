@@ -70,16 +70,16 @@ def remove_outliers(
     Writes the dropped rows with one flag per feature to ``removed``, and reports the counts.
     """
     run = Run(spark, "remove_outliers", data_dir, output_dir, factor=factor)
-    judged = Cleaning.of(run.read(SAMPLES), replace(RULES, fence_factor=factor)).judged
-    removed = run.table("removed", judged.where("outlier_values > 0").select(ID, *RULES.values, "outlier"))
+    cleaning = Cleaning.of(run.read(SAMPLES), replace(RULES, fence_factor=factor))
+    removed = run.table("removed", cleaning.judged.where("outlier_values > 0").select(ID, *RULES.values, "outlier"))
     per_feature = [f"count_if(outlier.{name}) AS {name}" for name in FEATURES]
     run.report("report", removed.selectExpr("count(*) AS removed_rows", f"struct({', '.join(per_feature)}) AS outliers"))
-    return judged.where("outlier_values = 0").select(ID, *RULES.values)
+    return cleaning.inliers.select(ID, *RULES.values)
 
 
 def outlier_rounds(spark: SparkSession, data_dir: str, *, factor: float = FENCE_FACTOR) -> DataFrame:
     """Repeat outlier removal with fresh fences until nothing goes, to see what the single pass leaves."""
-    possible = Cleaning.of(read_table(spark, data_dir, SAMPLES), RULES).possible
+    possible = Cleaning.of(read_table(spark, data_dir, SAMPLES), RULES).screened
     counts = enumerate(peel_outliers(possible, FEATURES, factor), start=1)
     return literal_table(
         spark,

@@ -10,10 +10,10 @@ from foldsmith.models.examples import Examples, classes_of
 from foldsmith.models.families import KNN
 from foldsmith.models.neighbours.voting import Voters
 from foldsmith.operators.features import SCORE_SHARE, class_moments, rank_by_score, summarise_moments
+from foldsmith.operators.folds import outer_folds
 from foldsmith.operators.metrics import mean_score, score_confusion
 from foldsmith.operators.ordering import mark_first_best
 from foldsmith.operators.splitting import BLOCKS, equal_blocks
-from foldsmith.plans.folds import deal_to_folds, outer_folds
 from foldsmith.sources.tables import read_table
 
 EMBEDDINGS = "embeddings"
@@ -47,10 +47,10 @@ def embedding_knn_cv(
     """Choose an odd number of neighbours by cross-validation in which every block is tested once."""
     settings = [Voters(k) for k in range(1, max_k + 1, 2)]
     blocked = equal_blocks(_usable_vectors(spark, data_dir, width), "vec_id", blocks)
-    rows = deal_to_folds(blocked, outer_folds(blocks, 1 / blocks)).selectExpr(
-        "model_id", "is_train", "vec_id AS row_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
+    table = blocked.selectExpr(
+        "0L AS cohort", "block_no", "vec_id AS row_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
     )
-    examples = Examples(rows, tuple(map(str, range(width))), classes_of(blocked))
+    examples = Examples(table, tuple(map(str, range(width))), classes_of(table), tuple(outer_folds(blocks, 1 / blocks)))
     means = (
         score_confusion(KNN.confusion(examples, settings), ["model_id", "grid_order"])
         .groupBy("grid_order")

@@ -7,20 +7,15 @@ from pyspark.sql import functions as F
 
 from foldsmith.datasets import abalone, lenses, wine
 from foldsmith.functions.values import grid_cell, reaches
+from foldsmith.operators.encoding import unmapped_texts
 from foldsmith.operators.joins import union_all
 from foldsmith.operators.outliers import box_figures, fit_fences, outlier_counts
-from foldsmith.operators.profiles import (
-    distinct_estimates,
-    label_counts,
-    label_mix,
-    preview,
-    unmapped_texts,
-    with_row_share,
-)
+from foldsmith.operators.profiles import distinct_estimates, label_counts, label_mix, preview, with_row_share
 from foldsmith.operators.quantiles import value_counts
+from foldsmith.operators.validity import null_non_finite
 from foldsmith.plans.cleaning import Cleaning, readings
 from foldsmith.plans.preparation import Preparation
-from foldsmith.sources.tables import read_table
+from foldsmith.sources.tables import numeric_columns, read_table
 
 
 def _training_and_holdout(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -48,13 +43,13 @@ def quality_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how the grades, and so the two classes, are spread in the training and hold-out tables."""
     grades = wine.both_sets(*(table.select(wine.LABEL) for table in _training_and_holdout(spark, data_dir)))
     shares = with_row_share(label_counts(grades, wine.LABEL, ["set_name"]), ["set_name"])
-    return shares.withColumn("good", reaches(wine.LABEL, wine.GOOD_FROM))
+    return shares.selectExpr("*", f"{reaches(wine.LABEL, wine.GOOD_FROM)} AS good")
 
 
 def wine_box_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures of every feature: raw, after outlier removal, and in the hold-out."""
     samples, holdout = _training_and_holdout(spark, data_dir)
-    inliers = Cleaning.of(samples, wine.RULES).judged.where("outlier_values = 0")
+    inliers = Cleaning.of(samples, wine.RULES).inliers
     return _box_report({"raw": samples, "inliers": inliers, "holdout": holdout})
 
 
@@ -73,7 +68,8 @@ def class_scatter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = Cleaning.of(read_table(spark, data_dir, wine.SAMPLES), wine.RULES).rows
     return (
         clean.dropna(subset=["alcohol", "density"])
-        .groupBy(grid_cell("alcohol", 10).alias("alcohol_cell"), grid_cell("density", 5000).alias("density_cell"))
+        .selectExpr("good", f"{grid_cell('alcohol', 10)} AS alcohol_cell", f"{grid_cell('density', 5000)} AS density_cell")
+        .groupBy("alcohol_cell", "density_cell")
         .agg(F.expr("count_if(good = 1) AS good_rows"), F.expr("count_if(good = 0) AS other_rows"))
     )
 
@@ -91,10 +87,9 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_outlier_counts(spark: SparkSession, data_dir: str, *, table: str = abalone.SPECIMENS) -> DataFrame:
     """Screen every numeric column of any table for outliers."""
-    rows = read_table(spark, data_dir, table)
-    return outlier_counts(rows, fit_fences(rows, row_bound=rows.count())).selectExpr(
-        "feature AS column_name", "n", "lower_fence", "upper_fence", "outliers", "sole_outliers"
-    )
+    raw = read_table(spark, data_dir, table)
+    rows = null_non_finite(raw, numeric_columns(raw))
+    return outlier_counts(rows, fit_fences(rows, row_bound=raw.count())).withColumnRenamed("feature", "column_name")
 
 
 def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,14 +27,19 @@ def lens_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return lenses.encode(read_table(spark, data_dir, EXAMS))
 
 
+def _fit(exams: DataFrame, *settings: TreeLimits) -> DataFrame:
+    return fit_trees(lenses.examples(exams), ENTROPY_TREE, settings, merge_copies=True)
+
+
 def lens_tree_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow an unlimited entropy tree. Writes ``nodes``, and unusable examinations to ``rejected``."""
     run = Run(spark, "lens_tree_fit", data_dir, output_dir)
     exams = run.read(EXAMS)
-    examples = lenses.examples(exams)
-    run.table("rejected", lenses.unusable(exams))
     columns = ("node_path", "depth AS node_depth", "n", "feature", "int(threshold) AS threshold", "majority")
-    return run.table("nodes", lambda: fit_trees(examples, ENTROPY_TREE, [TREES["unlimited"]]).selectExpr(*columns))
+    nodes, _ = run.tables(
+        {"nodes": lambda: _fit(exams, TREES["unlimited"]).selectExpr(*columns), "rejected": lenses.unusable(exams)}
+    )
+    return nodes
 
 
 def lens_tree_report(
@@ -47,11 +52,10 @@ def lens_tree_report(
 ) -> DataFrame:
     """Compare the unlimited tree with one under the given limits, by structure and training accuracy."""
     trees = {**TREES, "limited": TreeLimits(max_depth, min_leaf, leaf_budget=leaf_budget)}
-    nodes = fit_trees(lenses.examples(read_table(spark, data_dir, EXAMS)), ENTROPY_TREE, list(trees.values()))
-    return outline_trees(nodes).select(
-        text_of("grid_order", list(trees)).alias("tree_name"),
+    return outline_trees(_fit(read_table(spark, data_dir, EXAMS), *trees.values())).selectExpr(
+        f"{text_of('grid_order', list(trees))} AS tree_name",
         *("nodes", "leaves", "internal_nodes", "split_depth", "leaf_depth", "level_features", "leaf_labels"),
-        F.col("train_accuracy").alias("accuracy"),
+        "train_accuracy AS accuracy",
     )
 
 

@@ -9,12 +9,20 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldsmith.datasets.wine import FEATURES, GOOD_FROM, ID, LABEL, RULES, SAMPLES
+from foldsmith.datasets.wine import FEATURES, GOOD_FROM, ID, LABEL, RULES, SAMPLES, both_sets
 from foldsmith.functions.values import hashed_block
 from foldsmith.operators.features import SCORE_SHARE
-from foldsmith.operators.splitting import BLOCKS, SEED, TEST_SHARE, concatenate_blocks, equal_blocks, split_by_class
-from foldsmith.plans.cleaning import GOOD, Cleaning, distinct_readings
-from foldsmith.plans.folds import INNER_SHARE, OUTER_SHARE, fold_sets, name_folds, nested_folds, outer_folds
+from foldsmith.operators.folds import INNER_SHARE, OUTER_SHARE, fold_sets, name_folds, nested_folds, outer_folds
+from foldsmith.operators.splitting import (
+    BLOCKS,
+    SEED,
+    TEST_SHARE,
+    check_blocks,
+    concatenate_blocks,
+    equal_blocks,
+    split_by_class,
+)
+from foldsmith.plans.cleaning import GOOD, Cleaning
 from foldsmith.plans.preparation import FoldPreparation, Preparation, rank_features
 from foldsmith.sources.runs import Run
 from foldsmith.sources.tables import read_table
@@ -45,8 +53,7 @@ def wine_prepare(
     run = Run(spark, "wine_prepare", data_dir, output_dir, rules=rules, share=share, scale=scale)
     raw = rules.check(run.read(SAMPLES), SAMPLES)
     preparation = cache(lambda: Preparation.fit(Cleaning.of(raw, rules), share, scale))
-    run.table("scaling", lambda: preparation().scaling_table())
-    prepared = run.table("prepared", lambda: preparation().rows)
+    prepared, _ = run.tables({"prepared": lambda: preparation().rows, "scaling": lambda: preparation().scaling_table()})
     features = [name if name in prepared.columns else f"double(NULL) AS {name}" for name in FEATURES]
     return prepared.selectExpr(ID, *features, GOOD)
 
@@ -63,11 +70,12 @@ def wine_blocks(
 
 def approx_equal_blocks(spark: SparkSession, data_dir: str, *, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
     """Put raw analyses into nearly equal random blocks without a shuffle. Other rows never move a row."""
-    return read_table(spark, data_dir, SAMPLES).select(ID, LABEL, hashed_block(ID, blocks, seed).alias("block_no"))
+    return read_table(spark, data_dir, SAMPLES).selectExpr(ID, LABEL, f"{hashed_block(ID, blocks, seed)} AS block_no")
 
 
 def block_union(spark: SparkSession, data_dir: str, *, listed: Sequence[int] = (4, 5, 0, 1, 2, 3, 4)) -> DataFrame:
     """Assemble one freshly numbered table from a list of blocks; a block listed twice appears twice."""
+    check_blocks(listed)
     blocked = equal_blocks(Cleaning.of(read_table(spark, data_dir, SAMPLES), RULES).classes, ID)
     return concatenate_blocks(blocked, ID, listed).select("row_no", "list_position", "block_no", ID, GOOD)
 
@@ -84,7 +92,7 @@ def nested_fold_sets(
     """Lay out every set of the nested cross-validation with its blocks, size and class balance.
 
     Writes the ``plan`` and the ``prepared`` rows, one folder per block, from which
-    :func:`foldsmith.plans.folds.rows_of_set` reads any set on its own.
+    :func:`foldsmith.operators.folds.rows_of_set` reads any set on its own.
     """
     folds = nested_folds(blocks, test_share, validation_share)
     run = Run(spark, "nested_fold_sets", data_dir, output_dir, folds=folds)
@@ -118,19 +126,19 @@ def stratified_split(
     run = Run(spark, "stratified_split", data_dir, output_dir, test_share=test_share, seed=seed)
     graded = run.read(SAMPLES).dropna(subset=[LABEL])
     split = cache(lambda: split_by_class(graded, ID, LABEL, test_share, seed))
-
-    def written(set_name: str) -> DataFrame:
-        rows = run.table(set_name, lambda: split().where(F.col("set_name") == set_name).drop("set_name"))
-        return rows.select(ID, LABEL, F.lit(set_name).alias("set_name"))
-
-    return written("train").unionByName(written("test"))
+    train, test = run.tables(
+        {
+            "train": lambda: split().where("set_name = 'train'").drop("set_name"),
+            "test": lambda: split().where("set_name = 'test'").drop("set_name"),
+        }
+    )
+    return both_sets(train, test).select(ID, LABEL, "set_name")
 
 
 def fold_local_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit cleaning, selection and scaling on each outer training set alone, to see how stable they are."""
     folds, keys = outer_folds(), ["model_id", "feature"]
-    blocked = equal_blocks(distinct_readings(read_table(spark, data_dir, SAMPLES), RULES), ID)
-    fitted = FoldPreparation(blocked, RULES, folds)
+    fitted = FoldPreparation(read_table(spark, data_dir, SAMPLES), RULES, folds)
     figures = (
         fitted.ranking.table.select(*keys, "mean_value", "deviation", "f_score", "selected")
         .join(fitted.cleaning.fences.table.select(*keys, "lower_fence", "upper_fence"), keys, "full")

@@ -84,8 +84,8 @@ def stream_daily_quality(
             F.expr("count(*) AS total_rows"),
             F.expr(f"count_if({LABEL} IS NULL) AS unlabelled_rows"),
             F.expr(f"count_if({LABEL} >= {GOOD_FROM}) AS good_rows"),
-            F.count_if(missing_count(FEATURES) > 0).alias("gap_rows"),
-            F.count_if(below_limit_count(RULES.feature_limits) > 0).alias("impossible_rows"),
+            F.expr(f"count_if({missing_count(FEATURES)} > 0) AS gap_rows"),
+            F.expr(f"count_if({below_limit_count(RULES.feature_limits)} > 0) AS impossible_rows"),
         )
     )
     table = KeyedTable(run.folder / "daily", ["measured_on"])
@@ -107,7 +107,7 @@ def stream_feature_statistics(
     """
     run = Run(spark, "stream_feature_statistics", data_dir, output_dir)
     arrivals = read_arrivals(spark, data_dir, SAMPLE_SCHEMA, files_per_batch).dropna(subset=[LABEL])
-    labelled = possible_readings(arrivals, RULES).withColumn(GOOD, reaches(LABEL, GOOD_FROM))
+    labelled = possible_readings(arrivals, RULES).withColumn(GOOD, F.expr(reaches(LABEL, GOOD_FROM)))
     moments = class_moments(melt(labelled, FEATURES, [GOOD]), GOOD)
 
     def statistics(current: DataFrame) -> DataFrame:

@@ -31,14 +31,14 @@ BROADCAST_ROWS = Limit("spark.foldsmith.broadcastRows", 200_000)
 # A tree or dictionary up to this size is written into the query as a literal; a larger one is joined.
 LITERAL_ROWS = Limit("spark.foldsmith.literalRows", 5_000)
 
-# Running totals over more rows than this are computed in range slices, not in one window per group.
-WINDOW_ROWS = Limit("spark.foldsmith.windowRows", 2_000_000)
+# One task may rank or sum up this many values of a group; more are cut into range slices.
+GROUP_VALUES = Limit("spark.foldsmith.groupValues", 2_000_000)
 
 # A tree node up to this size is finished by one task; a larger one is split by the whole cluster.
-SUBTREE_ROWS = Limit("spark.foldsmith.subtreeRows", 50_000)
+SUBTREE_ROWS = Limit("spark.foldsmith.subtreeRows", 250_000)
 
 # Training rows aimed at per cell of the neighbour search.
 CELL_ROWS = Limit("spark.foldsmith.cellRows", 16_000)
 
 # Training rows aimed at per shard of the logistic and network trainers.
-SHARD_ROWS = Limit("spark.foldsmith.shardRows", 25_000)
+SHARD_ROWS = Limit("spark.foldsmith.shardRows", 40_000)

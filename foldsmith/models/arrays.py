@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class FoldRoles(NamedTuple):
+    """Per fold and block: whether the block trains, and whether it is held out."""
+
+    trains: np.ndarray
+    holds_out: np.ndarray
+
+    def model_id(self, cohort: int, fold: int) -> int:
+        """The model of one cohort and fold."""
+        return cohort * len(self.trains) + fold
+
+
 def column(batch: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """One column as a vector."""
     return batch.column(name).to_numpy(zero_copy_only=False)
@@ -22,7 +34,13 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, width: int, allow_gaps: bool = F
     return values.to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def rows_by_model(model_ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each model id that occurs, with the positions of its rows."""
-    for model_id in np.unique(model_ids):
-        yield int(model_id), np.flatnonzero(model_ids == model_id)
+def lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """A column of arrays cut from one vector."""
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)], values)
+
+
+def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each whole number that occurs, with its positions."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))

@@ -2,85 +2,134 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import quoted
 from foldsmith.functions.values import vector
+from foldsmith.models.arrays import FoldRoles
+from foldsmith.operators.folds import OUTER_FOLD, Fold, block_count, deal_to_folds
 from foldsmith.sources.scratch import stash
 
-# Counts per class are columns, and weights or indexes per model go to every task.
+# Counts per class are columns, and weights or cell trees per model go to every task.
 MAX_CLASSES = 1_000
 MAX_SHARED_MODELS = 10_000
 
+# The only fold of examples that are simply split in two.
+TRAIN_AND_TEST = Fold(0, OUTER_FOLD, train=(0,), held_out=(1,))
+
 
 @dataclass(frozen=True)
 class Examples:
     """Training and held-out rows of any number of models.
 
-    ``rows`` has the columns ``model_id`` (a fold, a producer, ...), ``is_train``, ``row_id`` (unique among
-    a model's training rows and among its held-out rows), ``label`` (one of ``classes``) and ``vector``
-    (one double per name in ``features``). Held-out rows are scored but never learned from.
+    ``table`` has the columns ``cohort`` (a producer, say), ``block_no``, ``row_id``, ``label`` (one of ``classes``)
+    and ``vector`` (one double per name in ``features``). Each cohort gets one model per fold, whose
+    ``model_id`` is ``cohort * len(folds)`` plus the fold's position. A row is stored once however many folds use
+    it. Row ids are unique among a model's training rows and among its held-out rows.
     """
 
-    rows: DataFrame
+    table: DataFrame
     features: tuple[str, ...]
     classes: tuple[int, ...]
+    folds: tuple[Fold, ...] = (TRAIN_AND_TEST,)
 
     @classmethod
     def of(
-        cls, rows: DataFrame, id_column: str, features: Sequence[str], label: str, classes: Sequence[int] | None = None
+        cls,
+        rows: DataFrame,
+        id_column: str,
+        features: Sequence[str],
+        label: str,
+        classes: Sequence[int] | None = None,
+        folds: Sequence[Fold] | None = None,
+        cohort: str | None = None,
     ) -> Examples:
-        """Take examples from a table with whole-number ids and labels.
+        """Take examples from a table with whole-number ids, labels and cohorts.
 
-        Without a ``model_id`` column there is one model, and without ``is_train`` all rows train. Without
-        ``classes`` the table is scanned for them.
+        With ``folds`` the rows need a ``block_no``. Otherwise all rows train, except those that an ``is_train``
+        column holds out. Without ``classes`` the table is scanned for them.
         """
-        shaped = rows.select(
-            F.expr("bigint(model_id)" if "model_id" in rows.columns else "0L").alias("model_id"),
-            F.expr("is_train" if "is_train" in rows.columns else "true").alias("is_train"),
-            F.expr(f"bigint({quoted(id_column)}) AS row_id"),
-            F.expr(f"int({quoted(label)}) AS label"),
-            vector(features).alias("vector"),
+        block = "block_no" if folds else "int(NOT is_train)" if "is_train" in rows.columns else "0"
+        table = rows.selectExpr(
+            f"bigint({quoted(cohort) if cohort else 0}) AS cohort",
+            f"{block} AS block_no",
+            f"bigint({quoted(id_column)}) AS row_id",
+            f"int({quoted(label)}) AS label",
+            f"{vector(features)} AS vector",
         ).where("label IS NOT NULL")
-        return cls(shaped, tuple(features), classes_of(shaped) if classes is None else tuple(sorted(classes)))
+        classes = classes_of(table) if classes is None else tuple(sorted(classes))
+        return cls(table, tuple(features), classes, tuple(folds or [TRAIN_AND_TEST]))
 
     @property
     def training(self) -> DataFrame:
-        """The rows to learn from."""
-        return self.rows.where("is_train")
+        """The rows that some fold learns from."""
+        return self.table.where(_in_blocks(block for fold in self.folds for block in fold.train))
 
     @property
     def held_out(self) -> DataFrame:
-        """The rows to be scored."""
-        return self.rows.where("NOT is_train")
+        """The rows that some fold is scored on."""
+        return self.table.where(_in_blocks(block for fold in self.folds for block in fold.held_out))
+
+    @property
+    def dealt(self) -> DataFrame:
+        """Each row once for every model that uses it, with ``model_id`` and ``is_train``."""
+        kept = [name for name in self.table.columns if name not in ("cohort", "block_no")]
+        model_id = f"cohort * {len(self.folds)} + model_id AS model_id"
+        return deal_to_folds(self.table, self.folds).selectExpr(model_id, "is_train", *kept)
+
+    @property
+    def roles(self) -> FoldRoles:
+        """The folds in the form in which tasks use them."""
+        blocks = np.arange(block_count(self.folds))
+        trains = np.array([np.isin(blocks, fold.train) for fold in self.folds])
+        return FoldRoles(trains, np.array([np.isin(blocks, fold.held_out) for fold in self.folds]))
 
     @cached_property
+    def block_sizes(self) -> dict[int, np.ndarray]:
+        """For each cohort that has training rows, their number in each block."""
+        blocks, most_cohorts = block_count(self.folds), MAX_SHARED_MODELS // len(self.folds)
+        counts = self.training.groupBy("cohort", "block_no").count().limit(most_cohorts * blocks + 1)
+        sizes = {}
+        for cohort, block, size in counts.collect():
+            sizes.setdefault(cohort, np.zeros(blocks, np.int64))[block] = size
+        if len(sizes) > most_cohorts or None in sizes:
+            raise ValueError(f"this classifier takes at most {MAX_SHARED_MODELS} models, and no null cohort")
+        return dict(sorted(sizes.items()))
+
+    @property
     def training_sizes(self) -> dict[int, int]:
         """The number of training rows of each model that has any."""
-        sizes = self.training.groupBy("model_id").count().limit(MAX_SHARED_MODELS + 1).collect()
-        if len(sizes) > MAX_SHARED_MODELS or any(model_id is None for model_id, _ in sizes):
-            raise ValueError(f"this classifier takes at most {MAX_SHARED_MODELS} models, none with a null id")
-        return dict(sorted(map(tuple, sizes)))
+        trains = self.roles.trains
+        return {
+            cohort * len(self.folds) + fold: int(size)
+            for cohort, sizes in self.block_sizes.items()
+            for fold, size in enumerate(trains @ sizes)
+            if size
+        }
 
     def without_held_out(self) -> Examples:
-        """The same examples with only their training rows."""
-        return replace(self, rows=self.training)
+        """The same examples without the rows that no fold learns from."""
+        return replace(self, table=self.training)
 
     def stashed(self) -> Examples:
         """The same examples computed once, for rows that are costly to derive."""
-        return replace(self, rows=stash(self.rows))
+        return replace(self, table=stash(self.table))
 
-    def held_out_table(self) -> DataFrame:
+    def held_out_columns(self) -> DataFrame:
         """The held-out rows as ``row_id``, ``actual`` and one column per feature."""
         columns = [f"vector[{position}] AS {quoted(name)}" for position, name in enumerate(self.features)]
         return self.held_out.selectExpr("row_id", "label AS actual", *columns)
 
 
+def _in_blocks(blocks: Iterable[int]) -> str:
+    return f"block_no IN ({', '.join(map(str, sorted(set(blocks))))})"
+
+
 def classes_of(rows: DataFrame) -> tuple[int, ...]:
     """The distinct values of the ``label`` column, ascending."""
     labels = rows.select("label").distinct().limit(MAX_CLASSES + 1).collect()

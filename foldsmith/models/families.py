@@ -42,9 +42,10 @@ class Family:
 
 def only_model(fitted: dict[int, list]):
     """The model out of a fit of one setting on one training set."""
-    if len(fitted) != 1:
-        raise ValueError(f"expected one set of training rows, but found {len(fitted)}")
-    return next(iter(fitted.values()))[0]
+    if not fitted:
+        raise ValueError("there are no training rows")
+    ((model,),) = fitted.values()
+    return model
 
 
 def _knn_predictions(examples: Examples, voters: Voters) -> DataFrame:
@@ -52,7 +53,7 @@ def _knn_predictions(examples: Examples, voters: Voters) -> DataFrame:
 
 
 def _logistic_predictions(examples: Examples, penalty: Penalty) -> DataFrame:
-    return only_model(fit_logistic(examples, [penalty])).predict(examples.held_out_table())
+    return only_model(fit_logistic(examples, [penalty])).predict(examples.held_out_columns())
 
 
 def _cart_confusion(examples: Examples, settings: Sequence[TreeLimits]) -> DataFrame:
@@ -61,11 +62,11 @@ def _cart_confusion(examples: Examples, settings: Sequence[TreeLimits]) -> DataF
 
 def _cart_predictions(examples: Examples, limits: TreeLimits) -> DataFrame:
     nodes = stash(fit_trees(examples.without_held_out(), GINI_TREE, [limits]))
-    return predict_with_tree(examples.held_out_table(), nodes, examples.features, GINI_TREE.slack)
+    return predict_with_tree(examples.held_out_columns(), nodes, examples.features, GINI_TREE.slack)
 
 
 def _network_predictions(examples: Examples, design: NetworkDesign) -> DataFrame:
-    return only_model(fit_networks(examples, [design])).predict(examples.held_out_table())
+    return only_model(fit_networks(examples, [design])).predict(examples.held_out_columns())
 
 
 KNN = Family("knn", Voters, "k int", vote_confusion, _knn_predictions)

@@ -10,12 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from foldsmith.models.arrays import rows_by_value
+
 # Distances equal to this many decimals tie, so that floating-point noise never orders two neighbours.
 NEARNESS_DECIMALS = 9
 
 _TIE_MARGIN = 2 * 10.0**-NEARNESS_DECIMALS
 _RELATIVE_ERROR = 1e-12
-_LEAF_POINTS = 256
+_LEAF_POINTS = 512
 _MATRIX_ENTRIES = 1 << 18
 _LEAF = -1
 
@@ -118,16 +120,18 @@ class PointSet:
         """A cheap but safe reach: the distance to the ``k``-th nearest point of the query's own leaf."""
         reach = np.full(len(queries), np.inf)
         if len(self._points) >= self._k:
-            home = self._tree.home(queries)
-            for leaf in np.unique(home):
-                residents = self._points[self._leaves[leaf]]
-                for chunk, distances, error in _estimates(residents, queries, np.flatnonzero(home == leaf)):
+            for leaf, members in rows_by_value(self._tree.home(queries)):
+                for chunk, distances, error in _estimates(self._points[self._leaves[leaf]], queries, members):
                     reach[chunk] = np.partition(distances, self._k - 1)[:, self._k - 1] + 2 * error + _TIE_MARGIN
         return reach
 
     def nearest(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query position, point position and distance of the up to ``k`` nearest points within each reach."""
-        reach = reach.copy()
+        """Query position, point position and distance of the up to ``k`` nearest points within each reach.
+
+        The pairs are in the order of the queries.
+        """
+        reach, unbounded = reach.copy(), np.isinf(reach)
+        reach[unbounded] = self.reach(queries[unbounded])
         found, unsorted = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))], 0
         for leaf, members in self._tree.near(queries, reach):
             residents = self._leaves[leaf]
@@ -144,14 +148,28 @@ class PointSet:
     def _keep_nearest(self, found: list[tuple], reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut the pairs to ``k`` per query, and shrink the reach of the queries that have as many."""
         query, point, distance = map(np.concatenate, zip(*found))
-        order = np.lexsort((point, distance.round(NEARNESS_DECIMALS), query))
         counts = np.bincount(query, minlength=len(reach))
-        rank = np.arange(len(order)) - np.repeat(counts.cumsum() - counts, counts)
-        last, kept = order[rank == self._k - 1], order[rank < self._k]
-        reach[query[last]] = distance[last] * (1 + _RELATIVE_ERROR) + _TIE_MARGIN
+        full = np.flatnonzero(counts >= self._k)
+        # Sorting plain numbers is many times faster than ranking pairs, and tells each k-th distance closely enough.
+        keys = np.sort(query << 32 | distance.astype(np.float32).view(np.int32))
+        just_beyond = (keys[(counts.cumsum() - counts)[full] + self._k - 1] + 1).astype(np.int32).view(np.float32)
+        reach[full] = np.fmin(reach[full], just_beyond.astype(float) + _TIE_MARGIN)
+
+        kept = np.flatnonzero(distance <= reach[query])
+        kept = kept[np.argsort(query[kept], kind="stable")]
+        crowded = np.bincount(query[kept])[query[kept]] > self._k
+        tying = kept[crowded]
+        kept[crowded] = tying[np.lexsort((point[tying], distance[tying].round(NEARNESS_DECIMALS), query[tying]))]
+        kept = kept[places_in_runs(query[kept]) < self._k]
         return query[kept], point[kept], distance[kept]
 
 
+def places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    """For each of some ascending positions, how many equal ones precede it."""
+    counts = np.bincount(ascending)
+    return np.arange(len(ascending)) - np.repeat(counts.cumsum() - counts, counts)
+
+
 def typical_reach(sample: np.ndarray, sampled_share: float, k: int) -> float:
     """A guess at the distance to the ``k``-th neighbour in a cell, from the spacing of a sample of it."""
     if len(sample) < 2:

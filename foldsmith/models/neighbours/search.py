@@ -2,261 +2,248 @@
 
 1. Of equal training vectors only the first ``k`` can ever be neighbours, so the others are set aside.
    This removes hot spots without changing any answer.
-2. A bounded sample cuts each model's space into cells of about equal size, and every row gets its cell.
+2. A bounded sample cuts each cohort's space into cells of about equal size, and every row gets its cell.
 3. Each query learns from its own cell how far away its ``k``-th neighbour can be at most.
 4. It then visits just the cells whose bounding box is within that reach. Each gives at most ``k`` rows,
-   and a window keeps the best ``k`` of those.
+   and the best ``k`` of those are kept.
 
-The sample only balances the work; the result is exact. A cell with too many rows or visitors is cut into
-tiles, so that every task is bounded. With few features a query visits a few cells whatever the table's
-size. With many unstructured features boxes exclude little, as for any exact method, and the cost tends
-towards a tiled matrix product that still never emits more than ``k`` pairs per query and tile.
+All folds share the cells and the shuffles. The sample only balances the work; the result is exact. With few
+features a query visits a few cells whatever the table's size. With many unstructured features boxes exclude
+little, as for any exact method, and the cost tends towards a tiled matrix product, which still never emits
+more than ``k`` pairs per query and tile.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import array_of
 from foldsmith.limits import CELL_ROWS
-from foldsmith.models.arrays import column, matrix, rows_by_model
+from foldsmith.models.arrays import FoldRoles, column, lists, matrix, rows_by_value
 from foldsmith.models.examples import Examples
-from foldsmith.models.neighbours.cells import NEARNESS_DECIMALS, CellTree, PointSet, cut_space, typical_reach
+from foldsmith.models.neighbours.cells import (
+    NEARNESS_DECIMALS,
+    CellTree,
+    PointSet,
+    cut_space,
+    places_in_runs,
+    typical_reach,
+)
+from foldsmith.models.neighbours.tiles import Placed, by_number, on_tiles
 from foldsmith.operators.ordering import over
 from foldsmith.sources.scratch import stash
-from foldsmith.sources.tables import literal_table
 
-# The sample holds at most this many numbers, which also bounds the cell trees and the tile layout.
+# The sample holds about this many numbers at most, which also bounds the cell trees and the tile layout.
 _MAX_SAMPLE_VALUES = 1 << 24
 _SAMPLE_ROWS_PER_CELL = 64
-_CELLS_PER_TILE = 8
-_TILES_PER_TASK = 16
 
-_VISIT_SCHEMA = "model_id bigint, row_id bigint, label int, vector array<double>, reach double, cell int"
-_PAIR_SCHEMA = (
-    "model_id bigint, row_id bigint, label int, neighbour_id bigint, neighbour_label int, "
-    "nearness double, distance double"
-)
+# A small table gets smaller cells than usual, so that all cores have some, but none below this size.
+_LEAST_CELL_ROWS = 1_000
 
+# The finds of different tiles are merged in random groups of queries with about this many pairs each.
+_MERGED_PAIRS = 1_000_000
 
-class _Space(NamedTuple):
-    """One model's cells. Node ``i`` of its tree is cell ``first_cell + i`` of the whole search."""
+# A visit has one reach per fold; this one stands for a fold that does not hold the row out.
+_NOT_ASKED = -1.0
 
-    first_cell: int
-    tree: CellTree
-    guessed_reach: np.ndarray
+_QUERY_COLUMNS = ["cohort", "row_id", "label", "vector"]
+_VISIT_SCHEMA = "cohort bigint, row_id bigint, label int, vector array<double>, reach array<double>, cell int"
+_FOUND_SCHEMA = (
+    "model_id bigint, row_id bigint, label int, "
+    "neighbour_ids array<bigint>, neighbour_labels array<int>, squared_distances array<double>"
+)
 
 
 def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFrame:
     """The ``k`` nearest training rows, or all if there are fewer, of each held-out row of each model.
 
-    One row per ``model_id``, ``row_id`` and ``neighbour_rank`` from 1, with the row's ``label``,
-    ``neighbour_id``, ``neighbour_label`` and the Euclidean ``distance``. Squared distances that are equal to
+    One row per ``model_id`` and ``row_id``, with the row's ``label`` and the arrays ``neighbour_ids``,
+    ``neighbour_labels`` and ``squared_distances``, nearest first. Squared Euclidean distances that are equal to
     nine decimals tie, and the smaller id is nearer.
 
-    With ``exact`` off, step 3 and its shuffle are skipped: a query visits its own cell and those within
-    the usual neighbour distance there. Distances stay true, but a neighbour across a border may be missed.
+    With ``exact`` off, step 3 and its shuffle are skipped: a query visits its own cell and those within the
+    usual neighbour distance there. Distances stay true, but a neighbour across a border may be missed.
     """
     if k < 1:
         raise ValueError(f"the number of neighbours must be at least 1, not {k}")
-    width = len(examples.features)
-    spaces = _cut_spaces(examples, k, guess_reach=not exact)
-    rows = _first_copies(examples.training, k).unionByName(examples.held_out)
-    placed = stash(rows.withColumn("cell", _home_cell(spaces, width)("model_id", "vector")))
-    training, queries = placed.where("is_train"), placed.where("NOT is_train AND cell >= 0")
+    spark, width = examples.table.sparkSession, len(examples.features)
+    total = int(sum(sizes.sum() for sizes in examples.block_sizes.values()))
+    cell_rows = min(CELL_ROWS.of(spark), max(_LEAST_CELL_ROWS, 3 * total // (2 * spark.sparkContext.defaultParallelism)))
+    atlas = _Atlas(_cut_spaces(examples, k, total, cell_rows, guess_reach=not exact), examples.roles, width, k)
+
+    rows = _first_copies(examples.training, k).withColumn("is_train", F.lit(True))
+    rows = rows.unionByName(examples.held_out.withColumn("is_train", F.lit(False)))
+    placed = stash(rows.mapInArrow(atlas.place, f"{rows.schema.toDDL()}, cell int"))
     cells = _measure_cells(placed, width)
-    spaces = _with_true_boxes(spaces, cells, width)
-    residents = _counts_by_cell(cells, "residents")
+    atlas = atlas.with_true_boxes(cells)
+    residents = Placed(placed.where("is_train").drop("is_train"), _counts_by_cell(cells, "residents"))
+    queries = Placed(placed.where("NOT is_train").drop("is_train"), _counts_by_cell(cells, "queries"))
 
     if exact:
-        at_home = _counts_by_cell(cells, "visitors")
-        tiles = _Tiles(training, residents, queries, at_home, whole_cell=False)
-        visits = stash(tiles.apply(_visits_within_reach(spaces, width, k), _VISIT_SCHEMA))
+        visits = stash(on_tiles(residents, queries, cell_rows, atlas.visits_within_reach, _VISIT_SCHEMA, whole_cell=False))
     else:
-        visits = stash(queries.mapInArrow(_visits_by_guess(spaces, width), _VISIT_SCHEMA))
-    visitors = _counts_by_cell(visits.groupBy("cell").count().toArrow(), "count")
-    pairs = _Tiles(training, residents, visits, visitors, whole_cell=True).apply(_search(width, k), _PAIR_SCHEMA)
-    rank = f"row_number() {over(['row_id', 'model_id'], 'nearness, neighbour_id')} AS neighbour_rank"
-    return pairs.selectExpr("*", rank).where(f"neighbour_rank <= {k}").drop("nearness")
+        visits = stash(queries.rows.mapInArrow(atlas.visits_by_guess, _VISIT_SCHEMA))
+    visitors = Placed(visits, _counts_by_cell(visits.groupBy("cell").count().toArrow(), "count"))
+    found = on_tiles(residents, visitors, cell_rows, atlas.search, _FOUND_SCHEMA)
+
+    most_pairs = sum(visitors.counts.values()) * int(atlas.roles.holds_out.sum(axis=0).max()) * k
+    bundles = max(1, math.ceil(most_pairs / _MERGED_PAIRS))
+    bundled = found.withColumn("bundle", F.expr(f"int(pmod(xxhash64(row_id), {bundles}))"))
+    return by_number(bundled, "bundle", bundles).applyInArrow(lambda finds: _merge(finds, k), _FOUND_SCHEMA)
 
 
 def _first_copies(training: DataFrame, k: int) -> DataFrame:
     # Spark applies this limit before the shuffle as well, so a much-copied vector never gathers in one task.
     return (
-        training.selectExpr("*", "xxhash64(model_id, vector) AS _digest")
-        .selectExpr("*", f"row_number() {over(['_digest', 'model_id', 'vector'], 'row_id')} AS _copy")
+        training.selectExpr("*", "xxhash64(cohort, block_no, vector) AS _digest")
+        .selectExpr("*", f"row_number() {over(['_digest', 'cohort', 'block_no', 'vector'], 'row_id')} AS _copy")
         .where(f"_copy <= {k}")
         .drop("_digest", "_copy")
     )
 
 
-def _cut_spaces(examples: Examples, k: int, guess_reach: bool) -> dict[int, _Space]:
-    width, sizes = len(examples.features), examples.training_sizes
-    per_cell, most_rows = max(_SAMPLE_ROWS_PER_CELL, 4 * k), _MAX_SAMPLE_VALUES // width
-    share = min(per_cell / CELL_ROWS.of(examples.rows.sparkSession), most_rows / (1 + sum(sizes.values())), 1.0)
-    drawn = examples.training.where(F.xxhash64("row_id", "model_id") < F.lit((share - 0.5) * 2.0**64))
-    sample = drawn.select("model_id", "vector").toArrow()
-    points = matrix(sample["vector"], width)
-    sampled = dict(rows_by_model(column(sample, "model_id")))
+class _Space(NamedTuple):
+    """One cohort's cells. Node ``i`` of its tree is cell ``first_cell + i`` of the whole search."""
+
+    first_cell: int
+    tree: CellTree
+    guessed_reach: np.ndarray
+
+
+def _cut_spaces(examples: Examples, k: int, total: int, cell_rows: int, guess_reach: bool) -> dict[int, _Space]:
+    width, per_cell = len(examples.features), max(_SAMPLE_ROWS_PER_CELL, 4 * k)
+    share = min(per_cell / cell_rows, _MAX_SAMPLE_VALUES / width / max(total, 1), 1.0)
+    drawn = examples.training.where(F.xxhash64("row_id", "cohort") < F.lit((share - 0.5) * 2.0**64))
+    sample = drawn.select("cohort", "vector").toArrow()
+    points, sampled = matrix(sample["vector"], width), dict(rows_by_value(column(sample, "cohort")))
 
     spaces, first_cell = {}, 0
-    for model_id in sizes:
-        distinct = np.unique(points[sampled[model_id]], axis=0) if model_id in sampled else np.zeros((1, width))
+    for cohort in examples.block_sizes:
+        distinct = np.unique(points[sampled[cohort]], axis=0) if cohort in sampled else np.zeros((1, width))
         tree, leaves = cut_space(distinct, per_cell, k)
         guesses = np.zeros(len(tree.axis))
         if guess_reach:
             guesses[list(leaves)] = [typical_reach(distinct[members], share, k) for members in leaves.values()]
-        spaces[model_id] = _Space(first_cell, tree, guesses)
+        spaces[cohort] = _Space(first_cell, tree, guesses)
         first_cell += len(tree.axis)
     return spaces
 
 
-def _home_cell(spaces: dict[int, _Space], width: int):
-    """A function from model and vector to cell, or to -1 for a model without training rows."""
-
-    @F.arrow_udf("int")
-    def home_cell(model_ids: pa.Array, vectors: pa.Array) -> pa.Array:
-        points, cells = matrix(vectors, width), np.full(len(model_ids), -1, np.int32)
-        for model_id, rows in rows_by_model(model_ids.to_numpy()):
-            if model_id in spaces:
-                cells[rows] = spaces[model_id].first_cell + spaces[model_id].tree.home(points[rows])
-        return pa.array(cells)
-
-    return home_cell
-
-
 def _measure_cells(placed: DataFrame, width: int) -> pa.Table:
     def corner(extreme: str) -> str:
         return array_of(f"{extreme}(if(is_train, vector[{axis}], NULL))" for axis in range(width))
 
-    figures = ("count_if(is_train) AS residents", "count_if(NOT is_train) AS visitors")
+    figures = ("count_if(is_train) AS residents", "count_if(NOT is_train) AS queries")
     corners = (f"{corner('min')} AS low", f"{corner('max')} AS high")
-    return placed.groupBy("model_id", "cell").agg(*map(F.expr, figures + corners)).where("residents > 0").toArrow()
-
-
-def _with_true_boxes(spaces: dict[int, _Space], cells: pa.Table, width: int) -> dict[int, _Space]:
-    low, high, boxed = matrix(cells["low"], width), matrix(cells["high"], width), {}
-    for model_id, rows in rows_by_model(column(cells, "model_id")):
-        space = spaces[model_id]
-        leaves = column(cells, "cell")[rows] - space.first_cell
-        boxed[model_id] = space._replace(tree=space.tree.widened(leaves, low[rows], high[rows]))
-    return boxed
+    return placed.groupBy("cohort", "cell").agg(*map(F.expr, figures + corners)).toArrow()
 
 
 def _counts_by_cell(table: pa.Table, name: str) -> dict[int, int]:
     return {cell: count for cell, count in zip(table["cell"].to_pylist(), table[name].to_pylist()) if count}
 
 
-class _Tiles:
-    """Training rows and queries brought together cell by cell, in groups of bounded size.
+@dataclass(frozen=True)
+class _Atlas:
+    """The cells of all cohorts, and the work that tasks do with them."""
 
-    A crowded cell's training rows are dealt into parts and its queries into batches; a tile is one part
-    with one batch. A query meets every part if it needs the ``whole_cell``, and otherwise just the first.
-    """
+    spaces: dict[int, _Space]
+    roles: FoldRoles
+    width: int
+    k: int
+
+    def with_true_boxes(self, cells: pa.Table) -> _Atlas:
+        """The same cells with boxes around all their training rows instead of the sampled ones."""
+        low, high, boxed = matrix(cells["low"], self.width), matrix(cells["high"], self.width), {}
+        for cohort, rows in rows_by_value(column(cells, "cohort")):
+            space = self.spaces[cohort]
+            leaves = column(cells, "cell")[rows] - space.first_cell
+            boxed[cohort] = space._replace(tree=space.tree.widened(leaves, low[rows], high[rows]))
+        return replace(self, spaces=boxed)
 
-    def __init__(
-        self,
-        training: DataFrame,
-        residents: dict[int, int],
-        queries: DataFrame,
-        visitors: dict[int, int],
-        whole_cell: bool,
-    ):
-        spark = training.sparkSession
-        cell_rows, layout, tiles = CELL_ROWS.of(spark), [], 0
-        for cell in sorted(visitors, key=visitors.get, reverse=True):
-            parts = math.ceil(residents[cell] / (_CELLS_PER_TILE * cell_rows))
-            batches = math.ceil(visitors[cell] / max(cell_rows, residents[cell] / parts))
-            met = parts if whole_cell else 1
-            layout.append((cell, tiles, parts, met, batches))
-            tiles += met * batches
-        layout = F.broadcast(literal_table(spark, layout, "cell int, first int, parts int, met int, batches int"))
-        dealt_training = training.join(layout, "cell").selectExpr(
-            "*", "pmod(xxhash64(row_id), parts) AS part", "explode(sequence(0, batches - 1)) AS batch"
-        )
-        dealt_queries = queries.drop("is_train").join(layout, "cell").selectExpr(
-            *("*", "false AS is_train", "explode(sequence(0, met - 1)) AS part"),
-            "pmod(xxhash64(row_id), batches) AS batch",
-        )
-        tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(tiles / _TILES_PER_TASK))
-        self._rows = (
-            dealt_training.where("part < met")
-            .unionByName(dealt_queries, allowMissingColumns=True)
-            .withColumn("tile", F.expr("int(first + part * batches + batch)"))
-            .drop("cell", "first", "parts", "met", "batches", "part", "batch")
-            .repartitionById(tasks, "tile")
-        )
-
-    def apply(self, work: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        """Call ``work(training, queries)`` on every tile that has queries; training rows come in id order."""
-
-        def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches)
-            is_train = column(rows, "is_train")
-            if not is_train.all():
-                yield from work(rows.filter(is_train).sort_by("row_id"), rows.filter(~is_train))
-
-        return self._rows.groupBy("tile").applyInArrow(on_tile, schema)
-
-
-def _visits(queries: pa.Table, members: np.ndarray, reach: np.ndarray, cells: np.ndarray) -> list[pa.RecordBatch]:
-    visitors = queries.select(["model_id", "row_id", "label", "vector"]).take(members)
-    return visitors.append_column("reach", [reach]).append_column("cell", [cells.astype(np.int32)]).to_batches()
-
-
-def _visits_within_reach(spaces: dict[int, _Space], width: int, k: int):
-    def work(training: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        space, points = spaces[queries["model_id"][0].as_py()], matrix(queries["vector"], width)
-        reach = np.full(len(points), np.inf)
-        if len(training):
-            reach = PointSet(matrix(training["vector"], width), k).reach(points)
-        for leaf, members in space.tree.near(points, reach):
-            yield from _visits(queries, members, reach[members], np.full(len(members), space.first_cell + leaf))
-
-    return work
-
-
-def _visits_by_guess(spaces: dict[int, _Space], width: int):
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each row's cell. Queries of a cohort without training rows have none and no neighbours either."""
+        for batch in batches:
+            points, cells = matrix(batch["vector"], self.width), np.full(len(batch), -1, np.int32)
+            for cohort, rows in rows_by_value(column(batch, "cohort")):
+                if space := self.spaces.get(cohort):
+                    cells[rows] = space.first_cell + space.tree.home(points[rows])
+            yield batch.append_column("cell", pa.array(cells)).filter(cells >= 0)
+
+    def visits_within_reach(self, residents: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Send the queries of one tile to every cell in which they may have a neighbour."""
+        space, points = self.spaces[queries["cohort"][0].as_py()], matrix(queries["vector"], self.width)
+        reach = self._unbounded_reach(queries)
+        for fold, asking, _, searchable in self._folds(residents, reach):
+            reach[asking, fold] = searchable.reach(points[asking])
+        for leaf, members in space.tree.near(points, reach.max(axis=1)):
+            yield from _visits(queries, reach, members, np.full(len(members), space.first_cell + leaf))
+
+    def visits_by_guess(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each query to its own cell and to those within the reach that is usual there."""
         for batch in batches:
-            queries, points = pa.Table.from_batches([batch]), matrix(batch["vector"], width)
-            for model_id, rows in rows_by_model(column(batch, "model_id")):
-                space = spaces[model_id]
-                home = column(batch, "cell")[rows] - space.first_cell
-                trips = [(rows, home)]
-                for leaf, members in space.tree.near(points[rows], space.guessed_reach[home]):
-                    strangers = rows[members[home[members] != leaf]]
-                    trips.append((strangers, np.full(len(strangers), leaf)))
-                members, leaves = map(np.concatenate, zip(*trips))
-                yield from _visits(queries, members, np.full(len(members), np.inf), space.first_cell + leaves)
-
-    return work
-
-
-def _search(width: int, k: int):
-    def work(training: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        if not len(training):
-            return
-        residents, points = PointSet(matrix(training["vector"], width), k), matrix(queries["vector"], width)
-        reach = column(queries, "reach").copy()
-        unbounded = np.isinf(reach)
-        reach[unbounded] = residents.reach(points[unbounded])
-        query, neighbour, squared = residents.nearest(points, reach)
-        yield pa.record_batch(
-            {
-                **{name: column(queries, name)[query] for name in ("model_id", "row_id", "label")},
-                "neighbour_id": column(training, "row_id")[neighbour],
-                "neighbour_label": column(training, "label")[neighbour],
-                "nearness": squared.round(NEARNESS_DECIMALS),
-                "distance": np.sqrt(squared),
-            }
-        )
-
-    return work
+            queries, points = pa.Table.from_batches([batch]), matrix(batch["vector"], self.width)
+            reach, cells = self._unbounded_reach(queries), column(batch, "cell")
+            trips = [(np.arange(len(batch)), cells)]
+            for cohort, rows in rows_by_value(column(batch, "cohort")):
+                first_cell, tree, guessed_reach = self.spaces[cohort]
+                for leaf, members in tree.near(points[rows], guessed_reach[cells[rows] - first_cell]):
+                    strangers = rows[members][cells[rows[members]] != first_cell + leaf]
+                    trips.append((strangers, np.full(len(strangers), first_cell + leaf)))
+            yield from _visits(queries, reach, *map(np.concatenate, zip(*trips)))
+
+    def search(self, residents: pa.Table, visitors: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Give each visitor of one tile, for each of its folds, the nearest residents within its reach."""
+        points, reach = matrix(visitors["vector"], self.width), matrix(visitors["reach"], len(self.roles.trains))
+        for fold, asking, training, searchable in self._folds(residents, reach):
+            query, point, squared = searchable.nearest(points[asking], reach[asking, fold])
+            answered, counts = np.unique(query, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "model_id": np.full(len(answered), self.roles.model_id(visitors["cohort"][0].as_py(), fold)),
+                    "row_id": column(visitors, "row_id")[asking[answered]],
+                    "label": column(visitors, "label")[asking[answered]],
+                    "neighbour_ids": lists(column(residents, "row_id")[training[point]], counts),
+                    "neighbour_labels": lists(column(residents, "label")[training[point]], counts),
+                    "squared_distances": lists(squared, counts),
+                }
+            )
+
+    def _unbounded_reach(self, queries: pa.Table) -> np.ndarray:
+        return np.where(self.roles.holds_out.T[column(queries, "block_no").astype(np.intp)], np.inf, _NOT_ASKED)
+
+    def _folds(self, residents: pa.Table, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, PointSet]]:
+        """Each fold that has both here: the positions of its queries and of its training rows, and those indexed."""
+        points, blocks = matrix(residents["vector"], self.width), column(residents, "block_no").astype(np.intp)
+        for fold, trains in enumerate(self.roles.trains):
+            asking, training = np.flatnonzero(reach[:, fold] != _NOT_ASKED), np.flatnonzero(trains[blocks])
+            if len(asking) and len(training):
+                yield fold, asking, training, PointSet(points[training], self.k)
+
+
+def _visits(queries: pa.Table, reach: np.ndarray, members: np.ndarray, cells: np.ndarray) -> list[pa.RecordBatch]:
+    reaches = lists(reach[members].ravel(), np.full(len(members), reach.shape[1]))
+    visitors = queries.select(_QUERY_COLUMNS).take(members)
+    return visitors.append_column("reach", reaches).append_column("cell", pa.array(cells, pa.int32())).to_batches()
+
+
+def _merge(finds: pa.Table, k: int) -> pa.Table:
+    """Keep, in order, the ``k`` nearest of all that the tiles found for each query."""
+    finds = finds.sort_by([("model_id", "ascending"), ("row_id", "ascending")])
+    is_first = np.r_[True, (np.diff(column(finds, "model_id")) != 0) | (np.diff(column(finds, "row_id")) != 0)]
+    query = np.repeat(is_first.cumsum() - 1, pc.list_value_length(finds["neighbour_ids"]))
+    names = ("neighbour_ids", "neighbour_labels", "squared_distances")
+    ids, labels, squared = (pc.list_flatten(finds[name]).to_numpy() for name in names)
+    kept = np.lexsort((ids, squared.round(NEARNESS_DECIMALS), query))[places_in_runs(query) < k]
+    merged = finds.select(["model_id", "row_id", "label"]).filter(is_first)
+    for name, values in zip(names, (ids, labels, squared)):
+        merged = merged.append_column(name, lists(values[kept], np.bincount(query[kept])))
+    return merged

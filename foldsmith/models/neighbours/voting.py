@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import array_of
 from foldsmith.models.examples import Examples
@@ -27,23 +26,17 @@ class Voters:
 
 def vote(examples: Examples, settings: Sequence[Voters]) -> DataFrame:
     """``actual`` and ``predicted`` per model, held-out ``row_id`` and ``grid_order``. Ties go to the lower class."""
-    query = ("row_id", "model_id", "label")
-    classes, base = array_of(map(str, examples.classes or (0,))), len(examples.classes) + 1
-    # Votes and class are packed into one number whose maximum is the lowest class with the most votes.
-    preference = f"{base} - array_position({classes}, neighbour_label)"
-    tallies = [f"count_if(neighbour_rank <= {voters.k}) AS votes_{order}" for order, voters in enumerate(settings)]
-    ballots = array_of(f"max(votes_{order} * {base} + preference)" for order in range(len(settings)))
+    ks = [voters.k for voters in settings]
+    # The winner is the class with the fewest votes against it.
+    standings = "transform(rivals, rival -> struct(size(array_remove(votes, rival)) AS against, rival AS rival))"
     return (
-        nearest_neighbours(examples, max(voters.k for voters in settings))
-        .groupBy(*query, "neighbour_label")
-        .agg(*map(F.expr, tallies))
-        .withColumn("preference", F.expr(preference))
-        .groupBy(*query)
-        .agg(F.expr(f"{ballots} AS ballots"))
-        .selectExpr(*query, "posexplode(ballots) AS (grid_order, ballot)")
+        nearest_neighbours(examples, max(ks))
+        .selectExpr("model_id", "row_id", "label AS actual", "neighbour_labels AS labels")
+        .selectExpr("*", "array_distinct(labels) AS rivals")
+        .selectExpr("*", f"posexplode({array_of(f'slice(labels, 1, {k})' for k in ks)}) AS (grid_order, votes)")
         .selectExpr(
-            *("model_id", "row_id", "grid_order", "label AS actual"),
-            f"element_at({classes}, int({base} - ballot % {base})) AS predicted",
+            *("model_id", "row_id", "grid_order", "actual"),
+            f"if(size(rivals) = 1, rivals[0], array_min({standings}).rival) AS predicted",
         )
     )
 

@@ -154,15 +154,15 @@ def _sweep(
     current: dict[int, dict[int, np.ndarray]],
     settings: Sequence[NetworkDesign],
     widths: Sequence[tuple[int, ...]],
-    lanes: int,
     schedule: Schedule,
     sweep: int,
 ):
     """The task side of one sweep: each open setting's loss and new weights, both times the shard's rows."""
+    layouts = sorted(set(widths))
 
     def measure(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
         rows, starts = len(shard.targets), current[shard.model_id]
-        for layout in sorted(set(widths))[shard.lane :: lanes]:
+        for layout in (layouts[chore] for chore in shard.chores):
             stacked = [setting for setting in starts if widths[setting] == layout]
             if stacked:
                 weights = np.stack([starts[setting] for setting in stacked])
@@ -181,12 +181,12 @@ def fit_networks(
     widths = [(len(examples.features), *design.hidden_layers, len(examples.classes)) for design in settings]
     weights = {model_id: [_initial_weights(layout, schedule.seed) for layout in widths] for model_id in sizes}
     open_losses = {model_id: dict.fromkeys(range(len(settings)), math.inf) for model_id in sizes}
-    with TrainingShards(examples, max_lanes=len(set(widths))) as shards:
+    with TrainingShards(examples, chores=len(set(widths))) as shards:
         for sweep in range(schedule.max_sweeps):
             current = {m: {setting: weights[m][setting] for setting in losses} for m, losses in open_losses.items()}
             if not any(current.values()):
                 break
-            totals = shards.total(_sweep(current, settings, widths, shards.lanes, schedule, sweep))
+            totals = shards.total(_sweep(current, settings, widths, schedule, sweep))
             for (model_id, setting), sums in totals.items():
                 loss, *averaged = sums / sizes[model_id]
                 weights[model_id][setting] = np.array(averaged, np.float32)

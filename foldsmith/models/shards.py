@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.limits import SHARD_ROWS
-from foldsmith.models.arrays import column, matrix, rows_by_model
+from foldsmith.models.arrays import FoldRoles, column, matrix, rows_by_value
 from foldsmith.models.examples import Examples
 from foldsmith.sources.tables import literal_table
 
 _SHARDS_PER_TASK = 32
 
+# The sums of up to this many tasks are collected as they are; those of more are first added up by Spark.
+_COLLECTED_TASKS = 64
+
 
 class Shard(NamedTuple):
-    """A random part of one model's training rows. ``targets`` are positions in the list of classes."""
+    """A random part of one model's training rows, and the ``chores`` to do on it.
+
+    ``targets`` are positions in the list of classes.
+    """
 
     model_id: int
-    lane: int
+    chores: list[int]
     inputs: np.ndarray
     targets: np.ndarray
 
@@ -31,36 +37,32 @@ class Shard(NamedTuple):
 class TrainingShards:
     """Training rows packed once into matrices of bounded size, and cached until the ``with`` block ends.
 
-    A row's shard follows from its id, so results do not depend on how the input was partitioned, and a
-    lost shard is simply rebuilt. When there are fewer shards than cores, each is offered in several
-    ``lanes``, up to ``max_lanes``, among which the trainer divides its settings.
+    All folds share the same matrices. A row's shard follows from its id, so results do not depend on how the
+    input was partitioned, and a lost shard is simply rebuilt. The trainer has so many independent ``chores``
+    per fold; when shards are too few to keep the cores busy, they are copied and the chores divided.
     """
 
-    def __init__(self, examples: Examples, max_lanes: int = 1):
-        spark = examples.rows.sparkSession
+    def __init__(self, examples: Examples, chores: int = 1):
+        spark = examples.table.sparkSession
         shard_rows, cores = SHARD_ROWS.of(spark), spark.sparkContext.defaultParallelism
         layout, shards = [], 0
-        for model_id, size in examples.training_sizes.items():
-            layout.append((model_id, shards, math.ceil(size / shard_rows)))
+        for cohort, sizes in examples.block_sizes.items():
+            layout.append((cohort, shards, math.ceil(sizes.sum() / shard_rows)))
             shards += layout[-1][2]
-        self.lanes = max(1, min(max_lanes, cores // max(shards, 1)))
-        tasks = max(cores, math.ceil(shards / _SHARDS_PER_TASK))
-        packed = (
-            examples.training.join(
-                F.broadcast(literal_table(spark, layout, "model_id bigint, first int, shards int")), "model_id"
-            )
-            .selectExpr("model_id", "row_id", "label", "vector", "int(first + pmod(xxhash64(row_id), shards)) AS shard")
-            .repartitionById(tasks, "shard")
+        self._roles, self._chores = examples.roles, chores
+        self._copies = max(1, min(chores * len(examples.folds), cores, 3 * cores // max(shards, 1)))
+        self._tasks = max(min(cores, shards * self._copies), math.ceil(shards / _SHARDS_PER_TASK), 1)
+        layout = F.broadcast(literal_table(spark, layout, "cohort bigint, first int, shards int"))
+        self._packed = (
+            examples.training.join(layout, "cohort")
+            .selectExpr(*examples.table.columns, "int(first + pmod(xxhash64(row_id), shards)) AS shard")
+            .repartitionById(self._tasks, "shard")
             .groupBy("shard")
-            .applyInArrow(
-                _packer(len(examples.features), examples.classes),
-                "shard int, model_id bigint, inputs binary, targets binary",
-            )
-            .selectExpr("*", f"explode(sequence(0, {self.lanes - 1})) AS lane")
+            .applyInArrow(_packer(len(examples.features), examples.classes), _PACKED_SCHEMA)
+            .selectExpr("*", f"explode(sequence(0, {self._copies - 1})) AS copy")
         )
-        if self.lanes > 1:
-            packed = packed.repartitionById(tasks, F.expr(f"shard * {self.lanes} + lane"))
-        self._packed = packed
+        if self._copies > 1:
+            self._packed = self._packed.repartitionById(self._tasks, F.expr(f"shard * {self._copies} + copy"))
 
     def __enter__(self) -> TrainingShards:
         self._packed.persist()
@@ -71,50 +73,61 @@ class TrainingShards:
 
     def total(self, measure: Callable[[Shard], Iterable[tuple[int, np.ndarray]]]) -> dict[tuple[int, int], np.ndarray]:
         """Make one pass: sum, per model and setting, the vectors that ``measure`` gives for each shard."""
+        roles, chores, copies = self._roles, self._chores, self._copies
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = {}
-            for shard in _unpack(batches):
-                for setting, values in measure(shard):
-                    sums[shard.model_id, setting] = sums.get((shard.model_id, setting), 0) + values
+            shards = _unpack(batches, roles, chores, copies)
+            sums = _add_up((shard.model_id, *measured) for shard in shards for measured in measure(shard))
             if sums:
                 model_ids, settings = zip(*sums)
                 yield pa.record_batch({"model_id": model_ids, "setting": settings, "sums": list(sums.values())})
 
-        figures = (
-            self._packed.mapInArrow(measure_partition, "model_id bigint, setting bigint, sums array<double>")
-            .selectExpr("model_id", "setting", "posexplode(sums) AS (slot, value)")
-            .groupBy("model_id", "setting", "slot")
-            .agg(F.sum("value").alias("value"))
-            .toArrow()
-            .sort_by("slot")
-            .group_by(["model_id", "setting"], use_threads=False)
-            .aggregate([("value", "list")])
-        )
-        return {(row["model_id"], row["setting"]): np.array(row["value_list"]) for row in figures.to_pylist()}
+        partial_sums = self._packed.mapInArrow(measure_partition, "model_id bigint, setting bigint, sums array<double>")
+        if self._tasks > _COLLECTED_TASKS:
+            partial_sums = (
+                partial_sums.selectExpr("model_id", "setting", "posexplode(sums) AS (slot, value)")
+                .groupBy("model_id", "setting", "slot")
+                .agg(F.sum("value").alias("value"))
+                .groupBy("model_id", "setting")
+                .agg(F.expr("sort_array(collect_list(struct(slot, value))).value"))
+            )
+        return _add_up(partial_sums.collect())
+
+
+def _add_up(vectors: Iterable[tuple]) -> dict[tuple[int, int], np.ndarray]:
+    sums = {}
+    for model_id, setting, values in vectors:
+        sums[model_id, setting] = sums.get((model_id, setting), 0) + np.asarray(values)
+    return sums
+
+
+_PACKED_SCHEMA = "shard int, cohort bigint, inputs binary, targets binary, blocks binary"
 
 
 def _packer(width: int, classes: tuple[int, ...]) -> Callable[[pa.Table], pa.Table]:
     def pack(rows: pa.Table) -> pa.Table:
-        order = np.argsort(column(rows, "row_id"))
+        rows = rows.sort_by("row_id")
         return pa.table(
             {
                 "shard": rows["shard"][:1],
-                "model_id": rows["model_id"][:1],
-                "inputs": [matrix(rows["vector"], width)[order].tobytes()],
-                "targets": [np.searchsorted(classes, column(rows, "label")[order]).astype(np.int32).tobytes()],
+                "cohort": rows["cohort"][:1],
+                "inputs": [matrix(rows["vector"], width).tobytes()],
+                "targets": [np.searchsorted(classes, column(rows, "label")).astype(np.int32).tobytes()],
+                "blocks": [column(rows, "block_no").astype(np.int32).tobytes()],
             }
         )
 
     return pack
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    for batch in batches:
-        for packed in batch.to_pylist():
-            targets = np.frombuffer(packed["targets"], np.int32)
-            inputs = np.frombuffer(packed["inputs"]).reshape(len(targets), -1)
-            yield Shard(packed["model_id"], packed["lane"], inputs, targets)
+def _unpack(batches: Iterator[pa.RecordBatch], roles: FoldRoles, chores: int, copies: int) -> Iterator[Shard]:
+    for packed in (packed for batch in batches for packed in batch.to_pylist()):
+        targets, blocks = np.frombuffer(packed["targets"], np.int32), np.frombuffer(packed["blocks"], np.int32)
+        inputs = np.frombuffer(packed["inputs"]).reshape(len(targets), -1)
+        for fold, trains in enumerate(roles.trains):
+            own = [chore for chore in range(chores) if (chore * len(roles.trains) + fold) % copies == packed["copy"]]
+            if own and len(rows := np.flatnonzero(trains[blocks])):
+                yield Shard(roles.model_id(packed["cohort"], fold), own, inputs.take(rows, axis=0), targets[rows])
 
 
 def count_outcomes(examples: Examples, classify: Callable[[int, np.ndarray], Iterable[np.ndarray]]) -> DataFrame:
@@ -123,17 +136,22 @@ def count_outcomes(examples: Examples, classify: Callable[[int, np.ndarray], Ite
     ``classify(model_id, inputs)`` gives, for each setting in turn, the rows' positions in the list of classes.
     """
     width, classes = len(examples.features), np.array(examples.classes, np.int32)
-    trained = set(examples.training_sizes)
+    roles, trained = examples.roles, set(examples.training_sizes)
+
+    def held_out_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        inputs, actual = matrix(batch["vector"], width), np.searchsorted(classes, column(batch, "label"))
+        for cohort, members in rows_by_value(column(batch, "cohort")):
+            for fold, held in enumerate(roles.holds_out[:, column(batch, "block_no")[members]]):
+                if roles.model_id(cohort, fold) in trained and held.any():
+                    yield roles.model_id(cohort, fold), inputs[members[held]], actual[members[held]]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = {}
         for batch in batches:
-            inputs, actual = matrix(batch["vector"], width), np.searchsorted(classes, column(batch, "label"))
-            for model_id, rows in rows_by_model(column(batch, "model_id")):
-                if model_id in trained:
-                    cells = [actual[rows] * len(classes) + chosen for chosen in classify(model_id, inputs[rows])]
-                    counts = np.array([np.bincount(cell, minlength=len(classes) ** 2) for cell in cells])
-                    tallies[model_id] = tallies.get(model_id, 0) + counts
+            for model_id, inputs, actual in held_out_sets(batch):
+                cells = [actual * len(classes) + chosen for chosen in classify(model_id, inputs)]
+                counts = np.array([np.bincount(cell, minlength=len(classes) ** 2) for cell in cells])
+                tallies[model_id] = tallies.get(model_id, 0) + counts
         for model_id, counts in tallies.items():
             setting, cell = np.nonzero(counts)
             yield pa.record_batch(
@@ -147,7 +165,7 @@ def count_outcomes(examples: Examples, classify: Callable[[int, np.ndarray], Ite
             )
 
     return (
-        examples.held_out.select("model_id", "label", "vector")
+        examples.held_out.drop("row_id")
         .mapInArrow(count_partition, "model_id bigint, grid_order int, actual int, predicted int, n bigint")
         .groupBy("model_id", "grid_order", "actual", "predicted")
         .agg(F.sum("n").alias("n"))

@@ -21,7 +21,7 @@ _NODE_SCHEMA = "node_path string, n bigint, majority int, feature string, thresh
 
 def fit_binned_tree(examples: Examples, max_depth: int, min_leaf: int, bins: int = BINS) -> DataFrame:
     """One tree on all training rows, as a node table of at most ``2 ** (max_depth + 1)`` rows."""
-    spark = examples.rows.sparkSession
+    spark = examples.table.sparkSession
     target = F.expr(f"double(array_position({array_of(map(str, examples.classes))}, label) - 1)")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(examples.classes)}}
     rows = examples.training.select(array_to_vector("vector").alias("features"), target.alias("label", metadata=nominal))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldsmith.functions.categories import text_of
-from foldsmith.functions.sql import array_literal, array_of, literal
+from foldsmith.functions.sql import array_of, literal
 from foldsmith.limits import SUBTREE_ROWS
 from foldsmith.models.examples import Examples
 from foldsmith.models.trees.pruning import cut_back
 from foldsmith.models.trees.rules import ROOT, Growth, TreeLimits, TreeStyle
 from foldsmith.models.trees.splits import best_splits, candidate_splits
 from foldsmith.models.trees.subtrees import NODE_SCHEMA, finish_node
+from foldsmith.operators.duplicates import collapse_copies
 from foldsmith.operators.joins import attach, join_on, union_all
 from foldsmith.operators.ordering import over
 from foldsmith.sources.scratch import stash
@@ -37,15 +39,19 @@ _NODE = ("model_id", "variants", "node_path")
 _MAX_VARIANTS = 31
 _LEVELS_BETWEEN_STASHES = 5
 _TASKS_PER_CORE = 3
-_SUBTREES_PER_TASK = 8
+_SUBTREES_PER_TASK = 4
 
+# A root is split by the cluster from this share of the size bound on, so that a lone tree is not left to one core.
+_ROOT_SHARE = 0.1
 
-def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimits]) -> DataFrame:
+
+def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimits], merge_copies: bool = False) -> DataFrame:
     """One tree per ``model_id`` and setting (``grid_order``), as a table of nodes.
 
     A node has its ``node_path``, ``depth``, number of training rows ``n``, ``majority`` class, the maps
     ``class_counts`` and ``held_out_counts``, and, unless it is a leaf, a ``feature`` and a ``threshold``.
     A ``weight`` column in the examples, if present, says how many equal rows each row stands for.
+    ``merge_copies`` makes such rows first, which shrinks categorical data of any size to its few patterns.
     """
     depths = [limits.max_depth for limits in settings]
     growth = Growth(
@@ -59,13 +65,16 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
     if len(growth.min_leaves) > _MAX_VARIANTS:
         raise ValueError(f"one grid may hold at most {_MAX_VARIANTS} different minimum leaf sizes")
     classes = array_of(map(str, growth.classes))
-    grown = _grow(examples.rows, growth).select(
+    if merge_copies:
+        merged = collapse_copies(examples.table, "row_id", ["cohort", "block_no", "label", "vector"])
+        examples = replace(examples, table=stash(merged.withColumnRenamed("copies", "weight")))
+    grown = _grow(examples.dealt, growth).selectExpr(
         *("model_id", "node_path", "parent_n", "n", "majority", "threshold"),
-        F.expr(f"{array_literal(growth.min_leaves, 'int')}[variant] AS min_leaf"),
-        F.expr("length(node_path) - 1 AS depth"),
-        F.expr(f"map_from_arrays({classes}, class_counts) AS class_counts"),
-        F.expr(f"map_from_arrays({classes}, held_out_counts) AS held_out_counts"),
-        text_of("position", examples.features).alias("feature"),
+        f"{array_of(map(str, growth.min_leaves))}[variant] AS min_leaf",
+        "length(node_path) - 1 AS depth",
+        f"map_from_arrays({classes}, class_counts) AS class_counts",
+        f"map_from_arrays({classes}, held_out_counts) AS held_out_counts",
+        f"{text_of('position', examples.features)} AS feature",
     )
     return cut_back(grown, settings)
 
@@ -73,8 +82,8 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
 def _grow(rows: DataFrame, growth: Growth) -> DataFrame:
     spark = rows.sparkSession
     bound = SUBTREE_ROWS.of(spark)
-    roots = stash(rows.groupBy("model_id").agg(F.count("*").alias("size")))
-    total, largest, large_nodes = roots.selectExpr("sum(size)", "max(size)", f"count_if(size > {bound})").first()
+    roots = rows.groupBy("model_id").agg(F.expr("count(*) AS size"), F.expr(f"count(*) > {_ROOT_SHARE * bound} AS is_large"))
+    models, total, largest, large_nodes = roots.selectExpr("count(*)", "sum(size)", "max(size)", "count_if(is_large)").first()
     rows = rows.selectExpr(
         *("model_id", "is_train", "row_id", "label", "vector"),
         "weight" if "weight" in rows.columns else "1L AS weight",
@@ -84,8 +93,10 @@ def _grow(rows: DataFrame, growth: Growth) -> DataFrame:
     )
     levels = []
     if large_nodes:
-        large_roots = roots.where(f"size > {bound}").selectExpr("model_id", "true AS is_large")
-        rows = attach(rows, large_roots, ["model_id"], "left", fact_bound=large_nodes)
+        if large_nodes == models:
+            rows = rows.withColumn("is_large", F.lit(True))
+        else:
+            rows = attach(rows, roots.where("is_large").drop("size"), ["model_id"], "left")
         while large_nodes:
             level = stash(_split_level(rows.where("is_large"), growth, len(levels), bound, largest))
             levels.append(level.select(*NODE_SCHEMA.names))
@@ -121,6 +132,7 @@ def _describe_nodes(rows: DataFrame, growth: Growth) -> DataFrame:
         .agg(
             F.expr("max(parent_n) AS parent_n"),
             F.expr("sum(if(is_train, weight, 0)) AS n"),
+            F.expr("count(*) AS size"),
             F.expr("count_if(NOT is_train) AS held_out_rows"),
             F.expr(f"{array_of(counts('is_train'))} AS class_counts"),
             F.expr(f"{array_of(counts('NOT is_train'))} AS held_out_counts"),
@@ -146,8 +158,8 @@ def _split_level(rows: DataFrame, growth: Growth, depth: int, bound: int, row_bo
             f"bit_or(shiftleft(1, variant)) {agreeing} AS child_variants",
             f"position IS NOT NULL AND variant = min(variant) {agreeing} AS is_route",
             # All held-out rows of a node might go the same way.
-            f"left_rows + held_out_rows > {bound} AS left_is_large",
-            f"right_rows + held_out_rows > {bound} AS right_is_large",
+            f"least(left_rows + held_out_rows, size) > {bound} AS left_is_large",
+            f"least(right_rows + held_out_rows, size) > {bound} AS right_is_large",
         )
     )
 

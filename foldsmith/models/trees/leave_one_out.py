@@ -8,8 +8,6 @@ that is quadratic in the number of patterns, which the categories bound, not in
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,18 +43,18 @@ def leave_one_out(examples: Examples, style: TreeStyle, limits: TreeLimits) -> D
     training = (
         patterns.selectExpr("*", f"explode(sequence(0L, {2 * count - 1}L)) AS model_id")
         .selectExpr(
-            *("model_id", "true AS is_train", *_PATTERN),
+            *("model_id AS cohort", "0 AS block_no", *_PATTERN),
             "if(model_id = 2 * pattern, second_id, first_id) AS row_id",
             "copies - int(model_id DIV 2 = pattern) AS weight",
         )
         .where("weight > 0")
     )
     left_out = patterns.selectExpr(
-        "explode(array(2 * pattern, 2 * pattern + 1)) AS model_id",
-        *("false AS is_train", *_PATTERN, "first_id AS row_id", "1L AS weight"),
+        "explode(array(2 * pattern, 2 * pattern + 1)) AS cohort",
+        *("1 AS block_no", *_PATTERN, "first_id AS row_id", "1L AS weight"),
     )
     outcomes = (
-        fit_trees(replace(examples, rows=training.unionByName(left_out)), style, [limits])
+        fit_trees(Examples(training.unionByName(left_out), examples.features, examples.classes), style, [limits])
         .groupBy("model_id")
         .agg(
             F.expr("max(if(feature IS NULL AND array_max(map_values(held_out_counts)) > 0, majority, NULL)) AS predicted"),

@@ -27,7 +27,7 @@ def predict_with_tree(rows: DataFrame, nodes: DataFrame, features: Sequence[str]
     nodes = nodes.select(*STORED_COLUMNS)
     limit = LITERAL_ROWS.of(rows.sparkSession)
     listed = nodes.limit(limit + 1).collect()
-    walkers = rows.withColumn("_values", vector(features))
+    walkers = rows.selectExpr("*", f"{vector(features)} AS _values")
     if len(listed) <= limit:
         arrived = _walk_constant_tree(walkers, listed, features, slack, nodes.schema["majority"].dataType.simpleString())
     elif rows.isStreaming:

@@ -8,15 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.categories import code_of
-from foldsmith.functions.values import missing_count
+from foldsmith.functions.sql import array_of, count_true, literal, quoted, struct_of, with_columns
 
+Dictionary = Mapping[str, Mapping[str, int]]
 
-def encode_categories(rows: DataFrame, dictionary: Mapping[str, Mapping[str, int]]) -> DataFrame:
+
+def _is_unlisted(name: str, codes: Mapping[str, int]) -> str:
+    return f"{quoted(name)} NOT IN ({', '.join(map(literal, codes))})"
+
+
+def encode_categories(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Encode each listed column by exact text. Other texts become null and count in ``unmapped_values``."""
-    nulls = missing_count(list(dictionary))
+    coded = {name: code_of(name, codes) for name, codes in dictionary.items()}
+    unmapped = count_true(_is_unlisted(name, codes) for name, codes in dictionary.items())
+    return with_columns(rows, {**coded, "unmapped_values": unmapped})
+
+
+def unmapped_texts(rows: DataFrame, id_column: str, dictionary: Dictionary) -> DataFrame:
+    """Per ``column_name`` and unlisted ``raw_text``: its number of rows ``n`` and their ``first_id``."""
+    cells = array_of(
+        struct_of({"column_name": literal(name), "raw_text": f"if({_is_unlisted(name, codes)}, {quoted(name)}, NULL)"})
+        for name, codes in dictionary.items()
+    )
     return (
-        rows.withColumn("_nulls_before", nulls)
-        .withColumns({name: code_of(name, codes) for name, codes in dictionary.items()})
-        .withColumn("unmapped_values", nulls - F.col("_nulls_before"))
-        .drop("_nulls_before")
+        rows.selectExpr(quoted(id_column), f"inline({cells})")
+        .where("raw_text IS NOT NULL")
+        .groupBy("column_name", "raw_text")
+        .agg(F.count("*").alias("n"), F.min(id_column).alias("first_id"))
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.categories import text_of
-from foldsmith.functions.sql import literal, quoted
+from foldsmith.functions.sql import literal, quoted, with_columns
+from foldsmith.functions.values import finite
 from foldsmith.operators.ordering import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, over
-from foldsmith.operators.statistics import Statistics, melt
+from foldsmith.operators.statistics import Statistics, aggregate_features, melt
 
 SCORE_SHARE = 0.95
 
@@ -80,17 +81,31 @@ def rank_by_score(summary: DataFrame, share: float = SCORE_SHARE, by: Sequence[s
 def describe_features(rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
     """:func:`summarise_moments` for the named columns of a table, with their names in ``feature``."""
     moments = class_moments(melt(rows, features, [*by, label], pad=not by), label, by)
-    return summarise_moments(moments, by).withColumn("feature", text_of("position", features))
+    # A group has one row per feature and class by now, so one partitioning serves all further steps.
+    moments = moments.repartition(*by) if by else moments.repartition(1)
+    return summarise_moments(moments, by).selectExpr("*", f"{text_of('position', features)} AS feature")
+
+
+def fit_scaling(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> Statistics:
+    """Just the ``mean_value`` and population ``deviation`` of each feature, for when no score is wanted."""
+
+    def figures(name: str) -> dict[str, str]:
+        value = finite(name)
+        constant = f"min({value}) = max({value})"
+        return {
+            "mean_value": f"if({constant}, min({value}), avg({value}))",
+            "deviation": f"if({constant}, 0, stddev_pop({value}))",
+        }
+
+    return Statistics(aggregate_features(rows, features, figures, by), features, by)
 
 
 def standardise(rows: DataFrame, scaling: Statistics) -> DataFrame:
     """Subtract each feature's ``mean_value`` and divide by its ``deviation``, or by 1 where that is 0."""
 
-    def scaled(column: str) -> str:
-        return f"({column} - mean_value.{column}) / if(deviation.{column} = 0, 1, deviation.{column})"
+    def scaled(name: str) -> str:
+        mean, deviation = scaling.sql("mean_value", name), scaling.sql("deviation", name)
+        return f"({quoted(name)} - {mean}) / if({deviation} = 0, 1, {deviation})"
 
-    return (
-        scaling.onto(rows, "mean_value", "deviation")
-        .withColumns({name: F.expr(scaled(quoted(name))) for name in scaling.features})
-        .drop("mean_value", "deviation")
-    )
+    changes = {name: scaled(name) for name in scaling.features}
+    return with_columns(scaling.onto(rows, "mean_value", "deviation"), changes, rows.columns)

@@ -69,12 +69,17 @@ def nested_folds(
     return [fold for outer in outers for fold in (outer, *inner_folds(outer, validation_share))]
 
 
+def block_count(folds: Sequence[Fold]) -> int:
+    """How many blocks the rows must be cut into for these folds."""
+    return 1 + max(block for fold in folds for block in fold.train + fold.held_out)
+
+
 def deal_to_folds(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Repeat each row for the folds that use its ``block_no``, adding ``model_id`` and ``is_train``.
 
     ``model_id`` is the fold's position in the list.
     """
-    uses = [[] for _ in range(1 + max(block for fold in folds for block in fold.train + fold.held_out))]
+    uses = [[] for _ in range(block_count(folds))]
     for model_id, fold in enumerate(folds):
         for block in fold.train + fold.held_out:
             uses[block].append({"model_id": model_id, "is_train": block in fold.train})

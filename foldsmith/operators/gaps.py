@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldsmith.functions.sql import literal, quoted
+from foldsmith.functions.sql import literal, quoted, with_columns
 from foldsmith.functions.values import first_missing, missing_count
 from foldsmith.operators.quantiles import quantiles
 from foldsmith.operators.statistics import Statistics
@@ -26,7 +25,7 @@ def triage_gaps(
     """
     values = [*features, label]
     labelled, dense = f"{quoted(label)} IS NOT NULL", f"missing_share <= {literal(float(max_share))}"
-    return rows.withColumn("missing_share", missing_count(values) / len(values)).selectExpr(
+    return rows.selectExpr("*", f"{missing_count(values)} / {len(values)} AS missing_share").selectExpr(
         "*",
         f"""CASE WHEN NOT {labelled} THEN 'unlabelled' WHEN NOT {dense} THEN 'too_sparse'
                  WHEN missing_share > 0 THEN 'fillable' ELSE 'complete' END AS verdict""",
@@ -52,6 +51,6 @@ def fit_medians(
 
 def fill_gaps(rows: DataFrame, medians: Statistics) -> DataFrame:
     """Fill gaps with medians from this or another table, and name the first in ``filled_feature``."""
-    filled = {name: F.expr(f"coalesce({quoted(name)}, median.{quoted(name)})") for name in medians.features}
-    named = rows.withColumn("filled_feature", first_missing(medians.features))
-    return medians.onto(named, "median").withColumns(filled).drop("median")
+    filled = {name: f"coalesce({quoted(name)}, {medians.sql('median', name)})" for name in medians.features}
+    named = {"filled_feature": first_missing(medians.features)}
+    return with_columns(medians.onto(rows, "median"), filled | named, rows.columns)

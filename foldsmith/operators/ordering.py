@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.sql import literal, quoted
-from foldsmith.limits import WINDOW_ROWS
+from foldsmith.functions.sql import array_literal, literal, quoted
+from foldsmith.limits import GROUP_VALUES
 from foldsmith.operators.joins import attach, join_on
 from foldsmith.sources.scratch import stash
 
@@ -34,32 +35,40 @@ def number_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -
     """
     keys = [*by, *order]
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    slices = None if by else int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = ranged.withColumn("_slice", F.spark_partition_id())
-    return number_in_place(sliced, ["_slice"], by, piece_bound=slices).drop("_slice")
+    if by:
+        return number_in_place(sliced, ["_slice"], by).drop("_slice")
+
+    # Without groups there is just one offset per partition, and those can be constants.
+    marked = stash(sliced.withColumn("_mark", F.monotonically_increasing_id()))
+    spans = {piece: (size, first) for piece, size, first in _spans(marked, ["_slice"]).collect()}
+    sizes, firsts = zip(*(spans.get(piece, (0, 0)) for piece in range(max(spans, default=0) + 1)))
+    offsets = [before - first for before, first in zip(accumulate(sizes, initial=0), firsts)]
+    return marked.selectExpr(
+        *map(quoted, rows.columns),
+        f"{sum(sizes)}L AS group_rows",
+        f"_mark + {array_literal(offsets, 'bigint')}[_slice] AS row_no",
+    )
 
 
-def number_in_place(
-    rows: DataFrame, pieces: Sequence[str], by: Sequence[str] = (), piece_bound: int | None = None
-) -> DataFrame:
+def _spans(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return marked.groupBy(*keys).agg(F.expr("count(*) AS _rows"), F.expr("min(_mark) AS _first"))
+
+
+def number_in_place(rows: DataFrame, pieces: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """:func:`number_rows` without a shuffle, for rows that already lie in order.
 
     Each piece of a group must be a consecutive run in one partition, as a file split is; the ``pieces``
     columns give the order of the runs. Only one offset per piece crosses the network.
     """
     marked = stash(rows.withColumn("_mark", F.monotonically_increasing_id()))
-    order = ", ".join(map(quoted, pieces))
-    offsets = (
-        marked.groupBy(*by, *pieces)
-        .agg(F.expr("count(*) AS _rows"), F.expr("min(_mark) AS _first"))
-        .selectExpr(
-            *map(quoted, [*by, *pieces]),
-            f"sum(_rows) {over(by, order, ROWS_SO_FAR)} - _rows - _first AS _offset",
-            f"sum(_rows) {over(by, order, ALL_ROWS)} AS group_rows",
-        )
+    keys, order = [*by, *pieces], ", ".join(map(quoted, pieces))
+    offsets = _spans(marked, keys).selectExpr(
+        *map(quoted, keys),
+        f"sum(_rows) {over(by, order, ROWS_SO_FAR)} - _rows - _first AS _offset",
+        f"sum(_rows) {over(by, order, ALL_ROWS)} AS group_rows",
     )
-    numbered = attach(marked, offsets, [*by, *pieces], fact_bound=piece_bound)
-    return numbered.withColumn("row_no", F.expr("_mark + _offset")).drop("_mark", "_offset")
+    return attach(marked, offsets, keys).selectExpr(*map(quoted, rows.columns), "group_rows", "_mark + _offset AS row_no")
 
 
 def running_totals(
@@ -72,7 +81,7 @@ def running_totals(
     slices that are summed separately and corrected by the totals of the slices before them. The result
     is partitioned by group and ``slice``, so further windows over those keys need no shuffle.
     """
-    limit = WINDOW_ROWS.of(table.sparkSession)
+    limit = GROUP_VALUES.of(table.sparkSession)
     if group_bound is None or group_bound > limit:
         table = stash(table)
         group_bound = table.count()

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.sql import count_true, literal, quoted, struct_of
+from foldsmith.functions.sql import count_true, literal, quoted, struct_of, with_columns
 from foldsmith.operators.joins import attach
 from foldsmith.operators.quantiles import QUARTILES, quantiles, quantiles_of_counts
-from foldsmith.operators.statistics import Statistics
+from foldsmith.operators.statistics import Statistics, aggregate_features
 from foldsmith.sources.scratch import stash
 from foldsmith.sources.tables import numeric_columns
 
@@ -57,44 +58,43 @@ def fit_fences(
     return Statistics(fence_table(rows, features, by, factor, exact, row_bound), features, by)
 
 
+def _beyond_fences(fences: Statistics) -> dict[str, str]:
+    return {
+        name: f"({quoted(name)} < {fences.sql('lower_fence', name)} OR {quoted(name)} > {fences.sql('upper_fence', name)})"
+        for name in fences.features
+    }
+
+
 def flag_outliers(rows: DataFrame, fences: Statistics) -> DataFrame:
     """Add ``outlier``, a struct with one flag per feature, and their count ``outlier_values``.
 
-    A value is an outlier when it lies strictly outside its fences. A missing value never is.
+    A value is an outlier when it lies strictly outside its fences. A missing one, which must be null, never is.
     """
-
-    def outside(column: str) -> str:
-        beyond = f"{column} < lower_fence.{column} OR {column} > upper_fence.{column}"
-        return f"(({beyond}) AND abs(double({column})) < double('inf')) IS TRUE"
-
-    flags = {name: outside(quoted(name)) for name in fences.features}
-    return (
-        fences.onto(rows, "lower_fence", "upper_fence")
-        .selectExpr("*", f"{struct_of(flags)} AS outlier", f"{count_true(flags.values())} AS outlier_values")
-        .drop("lower_fence", "upper_fence")
-    )
+    beyond = _beyond_fences(fences)
+    flags = struct_of({name: f"{condition} IS TRUE" for name, condition in beyond.items()})
+    added = {"outlier": flags, "outlier_values": count_true(beyond.values())}
+    return with_columns(fences.onto(rows, "lower_fence", "upper_fence"), added, rows.columns)
 
 
 def drop_outliers(rows: DataFrame, fences: Statistics) -> DataFrame:
-    """The rows without any outlier."""
-    return flag_outliers(rows, fences).where("outlier_values = 0").drop("outlier", "outlier_values")
+    """The rows that :func:`flag_outliers` does not flag."""
+    inside = f"({' OR '.join(_beyond_fences(fences).values())}) IS NOT TRUE"
+    return fences.onto(rows, "lower_fence", "upper_fence").where(inside).selectExpr(*map(quoted, rows.columns))
 
 
 def outlier_counts(rows: DataFrame, fences: Statistics) -> DataFrame:
     """Ungrouped fences with each feature's ``outliers`` and ``sole_outliers``, the only ones in their row."""
-    flagged = flag_outliers(rows, fences).where("outlier_values > 0")
-    tallies = ", ".join(
-        struct_of(
-            {
-                "feature": literal(name),
-                "outliers": f"count_if(outlier.{quoted(name)})",
-                "sole_outliers": f"count_if(outlier.{quoted(name)} AND outlier_values = 1)",
-            }
-        )
-        for name in fences.features
-    )
-    counts = flagged.selectExpr(f"array({tallies}) AS tallies").selectExpr("inline(tallies)")
-    return counts.join(F.broadcast(fences.table), "feature")
+
+    def figures(name: str) -> dict[str, str]:
+        return {
+            "n": f"count({quoted(name)})",
+            "lower_fence": fences.sql("lower_fence", name),
+            "upper_fence": fences.sql("upper_fence", name),
+            "outliers": f"count_if(outlier.{quoted(name)})",
+            "sole_outliers": f"count_if(outlier.{quoted(name)} AND outlier_values = 1)",
+        }
+
+    return aggregate_features(flag_outliers(rows, fences), fences.features, figures)
 
 
 def peel_outliers(rows: DataFrame, features: Sequence[str], factor: float = FENCE_FACTOR) -> Iterator[tuple[int, int]]:
@@ -102,17 +102,13 @@ def peel_outliers(rows: DataFrame, features: Sequence[str], factor: float = FENC
 
     The last pair is the first in which nothing was removed.
     """
-    # A constant column rides along with the quartiles, so each pass also counts the rows that are left.
-    rows = rows.selectExpr(*map(quoted, features), "0 AS _row")
-    columns = [*features, "_row"]
-    fences = fit_fences(rows, columns, factor=factor)
-    before, passes = fences.of("_row")["n"], 0
-    while True:
-        rows, passes = drop_outliers(rows, fences), passes + 1
+    rows = rows.selectExpr(*map(quoted, features))
+    before = rows.count()
+    for passes in itertools.count(1):
+        rows = drop_outliers(rows, fit_fences(rows, features, factor=factor, row_bound=before))
         if passes % _FILTERS_BETWEEN_STASHES == 0:
             rows = stash(rows)
-        fences = fit_fences(rows, columns, factor=factor, row_bound=before)
-        after = fences.of("_row")["n"]
+        after = rows.count()
         yield before, after
         if after == before:
             return

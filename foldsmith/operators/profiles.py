@@ -1,16 +1,16 @@
-"""First looks at a table: its ends, its label distribution and the texts that a dictionary misses."""
+"""First looks at a table: its ends, its label distribution and the variety of its values."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.categories import text_of
-from foldsmith.functions.sql import array_of, literal, quoted, struct_of
+from foldsmith.functions.sql import quoted
+from foldsmith.functions.values import finite
 from foldsmith.operators.ordering import number_rows, over
-from foldsmith.operators.statistics import melt
+from foldsmith.operators.statistics import aggregate_features
 
 # Distinct counts use 2**13 registers, for a standard error of about 1%.
 _SKETCH_BITS = 13
@@ -71,30 +71,10 @@ def distinct_estimates(rows: DataFrame, features: Sequence[str], by: Sequence[st
 
     The estimate comes from a HyperLogLog sketch, which has a fixed size however large the group is.
     """
-    digest = "if(value IS NULL, NULL, xxhash64(value + 0D))"
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({digest}, {_SKETCH_BITS}))"
-    return (
-        melt(rows, features, by, pad=not by)
-        .groupBy(*by, "position")
-        .agg(F.expr("count(value) AS n"), F.expr(f"least({estimate}, count(value)) AS distinct_values"))
-        .select(*by, text_of("position", features).alias("feature"), "n", "distinct_values")
-    )
 
+    def figures(name: str) -> dict[str, str]:
+        value = finite(name)
+        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value} + 0D)), {_SKETCH_BITS})"
+        return {"n": f"count({value})", "distinct_values": f"least(hll_sketch_estimate({sketch}), count({value}))"}
 
-def unmapped_texts(rows: DataFrame, id_column: str, dictionary: Mapping[str, Mapping[str, int]]) -> DataFrame:
-    """Per ``column_name`` and unlisted ``raw_text``: its number of rows ``n`` and their ``first_id``."""
-    cells = array_of(
-        struct_of(
-            {
-                "column_name": literal(name),
-                "raw_text": f"if({quoted(name)} IN ({', '.join(map(literal, codes))}), NULL, {quoted(name)})",
-            }
-        )
-        for name, codes in dictionary.items()
-    )
-    return (
-        rows.selectExpr(quoted(id_column), f"inline({cells})")
-        .where("raw_text IS NOT NULL")
-        .groupBy("column_name", "raw_text")
-        .agg(F.count("*").alias("n"), F.min(id_column).alias("first_id"))
-    )
+    return aggregate_features(rows, features, figures, by)

@@ -1,8 +1,8 @@
 """Exact and estimated quantiles of many columns in one pass.
 
-Spark's own exact ``percentile`` gathers all distinct values of a group in one task's memory. Here equal
-values are first counted, which shrinks the data before the shuffle, and ranks come from running totals
-that spread over as many tasks as the counts need.
+Spark's own exact ``percentile`` gathers all distinct values of a group in one task's memory, so it is used
+only on tables that are known to be small. Otherwise equal values are first counted, which shrinks the data
+before the shuffle, and ranks come from running totals that spread over as many tasks as the counts need.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.categories import text_of
 from foldsmith.functions.sql import array_of, literal, quoted
+from foldsmith.functions.values import finite
+from foldsmith.limits import GROUP_VALUES
 from foldsmith.operators.ordering import running_totals
-from foldsmith.operators.statistics import melt
+from foldsmith.operators.statistics import aggregate_features, melt
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -29,7 +31,7 @@ def value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (
         melt(rows, features, by, pad=not by)
         .groupBy(*by, "position", "value")
         .agg(F.count("value").alias("copies"))
-        .select(*by, text_of("position", features).alias("feature"), "value", "copies")
+        .selectExpr(*map(quoted, by), f"{text_of('position', features)} AS feature", "value", "copies")
     )
 
 
@@ -66,25 +68,20 @@ def quantiles(
 ) -> DataFrame:
     """Per group and ``feature``: the number ``n`` of present values and one column per named level.
 
-    ``row_bound``, if known, is at least the number of rows and saves a count. Estimates come from a
-    mergeable sketch and are always observed values.
+    ``row_bound``, if known, is at least the number of rows. Estimates come from a mergeable sketch and are
+    always observed values.
     """
     if any(not 0 <= level <= 1 for level in levels.values()):
         raise ValueError(f"quantile levels must lie between 0 and 1, not {dict(levels)}")
-    if exact:
+    is_small = row_bound is not None and row_bound * len(features) <= GROUP_VALUES.of(rows.sparkSession)
+    if exact and not is_small:
         return quantiles_of_counts(value_counts(rows, features, by), levels, by, row_bound)
     wanted = array_of(literal(float(level)) for level in levels.values())
-    return (
-        melt(rows, features, by, pad=not by)
-        .groupBy(*by, "position")
-        .agg(
-            F.count("value").alias("n"),
-            F.expr(f"percentile_approx(value, {wanted}, {SKETCH_ACCURACY}) AS estimates"),
-        )
-        .select(
-            *by,
-            text_of("position", features).alias("feature"),
-            "n",
-            *[F.expr(f"estimates[{index}] AS {name}") for index, name in enumerate(levels)],
-        )
-    )
+
+    def figures(name: str) -> dict[str, str]:
+        arguments = f"{finite(name)}, {wanted}"
+        found = f"percentile({arguments})" if exact else f"percentile_approx({arguments}, {SKETCH_ACCURACY})"
+        return {"n": f"count({finite(name)})", "found": found}
+
+    named = [f"found[{index}] AS {name}" for index, name in enumerate(levels)]
+    return aggregate_features(rows, features, figures, by).selectExpr(*map(quoted, by), "feature", "n", *named)

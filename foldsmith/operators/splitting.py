@@ -18,7 +18,7 @@ TEST_SHARE = 0.15
 
 
 def _shuffled(rows: DataFrame, id_column: str, seed: int, by: Sequence[str] = ()) -> DataFrame:
-    keyed = rows.withColumn("_shuffle", shuffle_key(id_column, seed))
+    keyed = rows.selectExpr("*", f"{shuffle_key(id_column, seed)} AS _shuffle")
     return number_rows(keyed, ["_shuffle", id_column], by).drop("_shuffle")
 
 
@@ -32,11 +32,16 @@ def equal_blocks(rows: DataFrame, id_column: str, blocks: int = BLOCKS, seed: in
     return numbered.selectExpr("*", f"int({block}) AS block_no").drop("row_no", "group_rows")
 
 
-def concatenate_blocks(rows: DataFrame, id_column: str, listed: Sequence[int], blocks: int = BLOCKS) -> DataFrame:
-    """The listed blocks one after another, repeats included, with ``list_position`` and a fresh ``row_no``."""
+def check_blocks(listed: Sequence[int], blocks: int = BLOCKS) -> None:
+    """Fail unless every listed block exists."""
     unknown = [block for block in listed if block not in range(blocks)]
     if unknown:
         raise ValueError(f"there is no block {unknown[0]}; blocks are numbered 0 to {blocks - 1}")
+
+
+def concatenate_blocks(rows: DataFrame, id_column: str, listed: Sequence[int], blocks: int = BLOCKS) -> DataFrame:
+    """The listed blocks one after another, repeats included, with ``list_position`` and a fresh ``row_no``."""
+    check_blocks(listed, blocks)
     positions = [[at for at, entry in enumerate(listed) if entry == block] for block in range(blocks)]
     repeated = rows.selectExpr("*", f"explode({array_literal(positions, 'array<int>')}[block_no]) AS list_position")
     return number_rows(repeated, ["list_position", id_column]).drop("group_rows")

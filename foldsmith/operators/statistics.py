@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import array_of, literal, quoted, struct_of
-from foldsmith.functions.values import finite_sql
+from foldsmith.functions.values import finite
 from foldsmith.operators.joins import attach
 from foldsmith.sources.scratch import stash
 from foldsmith.sources.tables import literal_table
@@ -24,13 +24,21 @@ def melt(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), pad
     kept = [quoted(name) for name in keep]
     values = array_of(f"double({quoted(name)})" for name in features)
     melted = rows.selectExpr(*kept, f"posexplode({values}) AS (position, value)")
-    melted = melted.selectExpr(*kept, "position", f"{finite_sql('value')} AS value")
+    melted = melted.selectExpr(*kept, "position", f"{finite('value')} AS value")
     if not pad:
         return melted
     padding = rows.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS position")
     return melted.unionByName(padding, allowMissingColumns=True)
 
 
+def aggregate_features(
+    rows: DataFrame, features: Sequence[str], figures: Callable[[str], Mapping[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group and ``feature`` with the SQL aggregates that ``figures(feature)`` names, in one pass."""
+    listing = array_of(struct_of({"feature": literal(name), **figures(name)}) for name in features)
+    return rows.groupBy(*by).agg(F.expr(f"{listing} AS listing")).selectExpr(*map(quoted, by), "inline(listing)")
+
+
 class Statistics:
     """A table with one row per ``feature``, and per group if ``by`` names group columns, computed once.
 
@@ -68,16 +76,16 @@ class Statistics:
         return narrowed
 
     def onto(self, rows: DataFrame, *figures: str) -> DataFrame:
-        """Add one struct column per named figure, with a field for each feature."""
+        """The rows with whatever :meth:`sql` needs to give each of them the named figures of its group."""
         if not self.by:
-            constants = {
-                figure: struct_of({name: literal(self.of(name)[figure]) for name in self.features})
-                for figure in figures
-            }
-            return rows.selectExpr("*", *[f"{text} AS {figure}" for figure, text in constants.items()])
-        pivots = {
-            figure: struct_of({name: f"max(if(feature = {literal(name)}, {figure}, NULL))" for name in self.features})
-            for figure in figures
-        }
-        wide = self._table.groupBy(*self.by).agg(*[F.expr(text).alias(name) for name, text in pivots.items()])
+            return rows
+
+        def pivot(figure: str) -> str:
+            return struct_of({name: f"max(if(feature = {literal(name)}, {figure}, NULL))" for name in self.features})
+
+        wide = self._table.groupBy(*self.by).agg(*[F.expr(f"{pivot(figure)} AS _{figure}") for figure in figures])
         return attach(rows, wide, self.by, "left", fact_bound=self._groups)
+
+    def sql(self, figure: str, feature: str) -> str:
+        """SQL text for one figure of one feature, on rows that went through :meth:`onto`."""
+        return f"_{figure}.{quoted(feature)}" if self.by else literal(self.of(feature)[figure])

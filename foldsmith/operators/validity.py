@@ -6,12 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from foldsmith.functions.sql import with_columns
 from foldsmith.functions.values import at_least, below_limit_count, finite
 
 
 def null_non_finite(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Make the features doubles in which null is the only kind of missing value."""
-    return rows.withColumns({name: finite(name) for name in features})
+    return with_columns(rows, {name: finite(name) for name in features})
 
 
 def null_impossible(rows: DataFrame, lower_limits: Mapping[str, float]) -> DataFrame:
@@ -21,5 +22,5 @@ def null_impossible(rows: DataFrame, lower_limits: Mapping[str, float]) -> DataF
     Apply :func:`null_non_finite` first, or minus infinity counts as impossible rather than missing.
     """
     limits = {name: limit for name, limit in lower_limits.items() if name in rows.columns}
-    counted = rows.withColumn("impossible_values", below_limit_count(limits))
-    return counted.withColumns({name: at_least(name, limit) for name, limit in limits.items()})
+    blanked = {name: at_least(name, limit) for name, limit in limits.items()}
+    return with_columns(rows, {**blanked, "impossible_values": below_limit_count(limits)})

@@ -23,7 +23,7 @@ from foldsmith.functions.sql import literal, quoted
 from foldsmith.functions.values import reaches
 from foldsmith.operators.duplicates import collapse_copies
 from foldsmith.operators.gaps import MAX_MISSING_SHARE, fill_gaps, fit_medians, triage_gaps
-from foldsmith.operators.outliers import FENCE_FACTOR, fit_fences, flag_outliers
+from foldsmith.operators.outliers import FENCE_FACTOR, drop_outliers, fit_fences, flag_outliers
 from foldsmith.operators.statistics import Statistics
 from foldsmith.operators.validity import null_impossible, null_non_finite
 from foldsmith.sources.scratch import stash
@@ -102,57 +102,64 @@ def distinct_readings(
     return collapse_copies(readings(raw, rules), rules.id_column, [*by, *rules.values], carry)
 
 
+def screen(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    """All that can be said of one of the :func:`readings` on its own: impossible values and the verdict on gaps."""
+    return triage_gaps(null_impossible(rows, rules.feature_limits), rules.features, rules.label, rules.tolerated_share)
+
+
 class Cleaning:
-    """Steps 2 to 5 on duplicate-free rows. Each stage is worked out on first use and then kept.
+    """The steps that need statistics, on screened rows. Each stage is worked out on first use and then kept.
 
     With ``by``, every group is cleaned against its own fences and medians, all in the same passes.
+    ``carry`` names further columns to keep in the clean table.
     """
 
-    def __init__(self, distinct: DataFrame, rules: CleaningRules, by: Sequence[str] = ()):
+    def __init__(self, screened: DataFrame, rules: CleaningRules, by: Sequence[str] = (), carry: Sequence[str] = ()):
+        self.screened = screened
         self.rules = rules
         self.by = tuple(by)
-        self.possible = null_impossible(distinct, rules.feature_limits)
+        self._carry = tuple(carry)
 
     @classmethod
     def of(cls, raw: DataFrame, rules: CleaningRules, by: Sequence[str] = (), carry: Sequence[str] = ()) -> Cleaning:
         """Clean a raw table. Its rows are shuffled once, to find duplicates; all later steps only scan."""
-        return cls(stash(distinct_readings(raw, rules, by, carry)), rules, by)
+        return cls(stash(screen(distinct_readings(raw, rules, by, carry), rules)), rules, by, carry)
 
     @cached_property
     def _row_count(self) -> int:
-        return self.possible.count()
+        return self.screened.count()
 
     @cached_property
     def fences(self) -> Statistics:
         """Quartiles and outlier fences. Unlabelled rows count towards them."""
         rules = self.rules
-        return fit_fences(self.possible, rules.features, self.by, rules.fence_factor, rules.exact, self._row_count)
+        return fit_fences(self.screened, rules.features, self.by, rules.fence_factor, rules.exact, self._row_count)
 
     @cached_property
     def judged(self) -> DataFrame:
         """Every duplicate-free row with its outlier flags and the verdict on its gaps."""
-        return self._triage(flag_outliers(self.possible, self.fences))
+        return flag_outliers(self.screened, self.fences)
 
     @cached_property
-    def _survivors(self) -> DataFrame:
-        return self.judged.where("outlier_values = 0 AND kept_lenient")
+    def inliers(self) -> DataFrame:
+        """The duplicate-free rows without an outlier."""
+        return drop_outliers(self.screened, self.fences)
 
     @cached_property
     def medians(self) -> Statistics:
         """The medians of the surviving rows. Filling gaps with them does not move them."""
-        return fit_medians(self._survivors, self.rules.features, self.by, self.rules.exact, self._row_count)
+        survivors = self.inliers.where("kept_lenient")
+        return fit_medians(survivors, self.rules.features, self.by, self.rules.exact, self._row_count)
 
     @cached_property
     def rows(self) -> DataFrame:
         """The clean table: the id, any group and carried columns, the features and ``good``."""
-        bookkeeping = {self.rules.id_column, *self.rules.values, "copies", "impossible_values"}
-        return self._finish(self._survivors, [name for name in self.possible.columns if name not in bookkeeping])
+        return self.finish(self.inliers)
 
     @property
     def classes(self) -> DataFrame:
         """Only the id and ``good`` of the clean rows, which saves the pass that finds the medians."""
-        rules = self.rules
-        return self._survivors.select(rules.id_column, reaches(rules.label, rules.good_from).alias(GOOD))
+        return self.inliers.where("kept_lenient").selectExpr(quoted(self.rules.id_column), self._good)
 
     def statistics(self) -> dict[str, dict]:
         """The quartiles, fences and fill value that an ungrouped cleaning uses, by feature."""
@@ -164,13 +171,15 @@ class Cleaning:
             for name in self.rules.features
         }
 
-    def judge_unseen(self, raw: DataFrame) -> DataFrame:
-        """Rows from outside the training data, each with the verdict on its gaps."""
-        return self._triage(possible_readings(raw, self.rules))
+    def finish(self, screened: DataFrame) -> DataFrame:
+        """Steps 4 and 5 on any screened rows, with the training medians."""
+        rules, kept = self.rules, screened.where("kept_lenient")
+        filled = fill_gaps(kept, self.medians) if rules.fills_gaps else kept
+        return filled.selectExpr(*map(quoted, [rules.id_column, *self.by, *self._carry, *rules.features]), self._good)
 
     def clean_unseen(self, raw: DataFrame) -> DataFrame:
         """Clean rows from outside the training data. Duplicates and outliers stay; gaps get training medians."""
-        return self._finish(self.judge_unseen(raw).where("kept_lenient"), self.by)
+        return self.finish(screen(readings(raw, self.rules), self.rules))
 
     def ledger(self, by: Sequence[str] = ()) -> DataFrame:
         """How many rows each step removed or changed. A removed row counts at the first step that removes it.
@@ -192,25 +201,20 @@ class Cleaning:
         )
         return self.judged.groupBy(*by).agg(*map(F.expr, figures))
 
-    def unseen_ledger(self, raw: DataFrame) -> DataFrame:
-        """How many rows each step of :meth:`clean_unseen` removed or changed."""
-        return self.judge_unseen(raw).selectExpr(
-            "count(*) AS raw_rows",
-            "count_if(verdict = 'unlabelled') AS unlabelled_rows",
-            "count_if(verdict = 'too_sparse') AS sparse_rows",
-            "count_if(kept_lenient) AS clean_rows",
-            "count_if(impossible_values > 0) AS impossible_rows",
-        )
-
-    def _triage(self, rows: DataFrame) -> DataFrame:
-        return triage_gaps(rows, self.rules.features, self.rules.label, self.rules.tolerated_share)
-
-    def _finish(self, rows: DataFrame, carried: Sequence[str]) -> DataFrame:
-        rules = self.rules
-        if rules.fills_gaps:
-            rows = fill_gaps(rows, self.medians)
-        labelled = rows.withColumn(GOOD, reaches(rules.label, rules.good_from))
-        return labelled.selectExpr(*map(quoted, [rules.id_column, *carried, *rules.features, GOOD]))
+    @property
+    def _good(self) -> str:
+        return f"{reaches(self.rules.label, self.rules.good_from)} AS {GOOD}"
+
+
+def unseen_ledger(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """How many rows each step of :meth:`Cleaning.clean_unseen` removes or changes."""
+    return screen(readings(raw, rules), rules).selectExpr(
+        "count(*) AS raw_rows",
+        "count_if(verdict = 'unlabelled') AS unlabelled_rows",
+        "count_if(verdict = 'too_sparse') AS sparse_rows",
+        "count_if(kept_lenient) AS clean_rows",
+        "count_if(impossible_values > 0) AS impossible_rows",
+    )
 
 
 def audit(raw: DataFrame, rules: CleaningRules) -> DataFrame:

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import quoted
-from foldsmith.operators.features import SCORE_SHARE, describe_features, rank_by_score, standardise
+from foldsmith.operators.features import SCORE_SHARE, describe_features, fit_scaling, rank_by_score, standardise
+from foldsmith.operators.folds import Fold, block_count, deal_to_folds
+from foldsmith.operators.splitting import equal_blocks
 from foldsmith.operators.statistics import Statistics
-from foldsmith.plans.cleaning import GOOD, Cleaning, CleaningRules
-from foldsmith.plans.folds import Fold, deal_to_folds
+from foldsmith.plans.cleaning import GOOD, Cleaning, CleaningRules, distinct_readings, screen
 
 
 def rank_features(cleaning: Cleaning, share: float = SCORE_SHARE) -> DataFrame:
@@ -34,7 +34,7 @@ class Preparation:
         """Keep the features that carry ``share`` of the score, or all of them if it is ``None``."""
         features = cleaning.rules.features
         if share is None:
-            return cls(cleaning, Statistics(describe_features(cleaning.rows, features, GOOD), features), scale)
+            return cls(cleaning, fit_scaling(cleaning.rows, features), scale)
         ranking = Statistics(rank_features(cleaning, share), features)
         return cls(cleaning, ranking.only([name for name in features if ranking.of(name)["selected"]]), scale)
 
@@ -53,8 +53,8 @@ class Preparation:
         return self._finish(self.cleaning.clean_unseen(raw))
 
     def scaling_table(self) -> DataFrame:
-        """The kept features with their order, means and deviations."""
-        return self.scaling.table.select("feature", "position", "mean_value", "deviation")
+        """The kept features with their means and deviations."""
+        return self.scaling.table.select("feature", "mean_value", "deviation")
 
     def _finish(self, clean: DataFrame) -> DataFrame:
         kept = clean.selectExpr(*map(quoted, [self.cleaning.rules.id_column, *self.features, GOOD]))
@@ -64,14 +64,15 @@ class Preparation:
 class FoldPreparation:
     """Cleaning, feature selection and scaling refitted on the training blocks of every fold.
 
-    ``blocked`` holds duplicate-free raw rows with a ``block_no``. All folds share the same few passes,
-    each as one group keyed by ``model_id``, the fold's position in the list.
+    Only duplicates are removed before the blocks are cut, so that no copy of a held-out row is trained on.
+    All folds share the same few passes, each as one group keyed by ``model_id``, its position in the list.
     """
 
-    def __init__(self, blocked: DataFrame, rules: CleaningRules, folds: Sequence[Fold], share: float = SCORE_SHARE):
-        dealt = deal_to_folds(blocked, folds).drop("block_no")
+    def __init__(self, raw: DataFrame, rules: CleaningRules, folds: Sequence[Fold], share: float = SCORE_SHARE):
+        blocked = equal_blocks(screen(distinct_readings(raw, rules), rules), rules.id_column, block_count(folds))
+        dealt = deal_to_folds(blocked, folds)
         self._held_out = dealt.where("NOT is_train")
-        self.cleaning = Cleaning(dealt.where("is_train"), rules, by=["model_id"])
+        self.cleaning = Cleaning(dealt.where("is_train"), rules, by=["model_id"], carry=["is_train"])
         self.ranking = Statistics(rank_features(self.cleaning, share), rules.features, ["model_id"])
 
     @property
@@ -82,10 +83,11 @@ class FoldPreparation:
         that no fold selected is left out.
         """
         wanted = {name for (name,) in self.ranking.table.where("selected").select("feature").distinct().collect()}
-        columns = [quoted(name) for name in self.ranking.features if name in wanted or not wanted]
-        held_out = self.cleaning.clean_unseen(self._held_out).withColumn("is_train", F.lit(False))
-        scaled = standardise(self.cleaning.rows.unionByName(held_out), self.ranking)
-        return self.ranking.onto(scaled, "selected").selectExpr(
-            *("model_id", "is_train", quoted(self.cleaning.rules.id_column), GOOD),
-            *[f"coalesce(if(selected.{column}, {column}, NULL), 0D) AS {column}" for column in columns],
-        )
+        muted = [
+            f"coalesce(if({self.ranking.sql('selected', name)}, {quoted(name)}, NULL), 0D) AS {quoted(name)}"
+            for name in self.ranking.features
+            if name in wanted or not wanted
+        ]
+        scaled = standardise(self.cleaning.finish(self.cleaning.inliers.unionByName(self._held_out)), self.ranking)
+        keys = ("model_id", "is_train", quoted(self.cleaning.rules.id_column))
+        return self.ranking.onto(scaled, "selected").selectExpr(*keys, *muted, GOOD)

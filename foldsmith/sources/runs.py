@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldsmith.concurrency import side_by_side
 from foldsmith.sources.filesystem import Location
 from foldsmith.sources.scratch import shared_folder
 from foldsmith.sources.tables import read_table, table_path
@@ -19,7 +21,7 @@ log = logging.getLogger(__name__)
 Deferred = DataFrame | Callable[[], DataFrame]
 
 
-class StaleOutputError(RuntimeError):
+class StaleOutputError(FileExistsError):
     """The output folder holds results of another job, other options or other input."""
 
 
@@ -60,6 +62,11 @@ class Run:
             return location.read_table()
         return location.write_table(_built(rows), partition_by)
 
+    def tables(self, named: Mapping[str, Deferred]) -> list[DataFrame]:
+        """Several :meth:`table` calls whose rows are built in turn and then written side by side."""
+        built = {name: rows if (self.folder / name).exists() else _built(rows) for name, rows in named.items()}
+        return side_by_side(self.spark, *[partial(self.table, name, rows) for name, rows in built.items()])
+
     def document(self, name: str, make: Callable[[], dict]) -> dict:
         """Write ``name.json`` unless it is there already, and return it as stored."""
         location = self.folder / f"{name}.json"

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
+from foldsmith.sources.filesystem import Location
+
 
 class SchemaError(ValueError):
     """A table lacks a column that a job needs, or holds it in an unusable type."""
@@ -21,7 +23,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"there is no table {path}")
+    return spark.read.parquet(path)
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:

@@ -34,8 +34,8 @@ class BatchTable:
         rows.write.format("noop").mode("append").save()
         return location.read_table()
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """All rows. The schema is that of the table before its first batch."""
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """All rows. Only with a ``schema`` can the table be read before its first batch."""
         return self._scan([self._location(_BATCH, number) for number in self._numbers(_BATCH)], schema)
 
     def latest(self) -> DataFrame | None:
@@ -49,8 +49,10 @@ class BatchTable:
     def _numbers(self, kind: str) -> list[int]:
         return [int(name.split("-")[1]) for name in self._folder.children() if name.startswith(kind)]
 
-    def _scan(self, parts: Sequence[Location], schema: StructType | str) -> DataFrame:
+    def _scan(self, parts: Sequence[Location], schema: StructType | str | None) -> DataFrame:
         spark = self._folder.spark
+        if not parts and schema is None:
+            raise FileNotFoundError(f"{self._folder} holds no batch yet")
         if not parts:
             return literal_table(spark, [], schema)
         return spark.read.schema(parts[-1].table_schema()).parquet(*map(str, parts))
@@ -76,8 +78,8 @@ class KeyedTable(BatchTable):
             self._location(_SNAPSHOT, batch_id).write_table(self._merged([*snapshot, *later], stored.schema))
         return stored.drop("_batch")
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The present row of every key. The schema is that of the table before its first batch."""
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The present row of every key. Only with a ``schema`` can the table be read before its first batch."""
         snapshot, later = self._current_parts()
         return self._merged([*snapshot, *later], schema).drop("_batch")
 
@@ -86,7 +88,7 @@ class KeyedTable(BatchTable):
         later = [number for number in self._numbers(_BATCH) if number > max(snapshot, default=-1)]
         return [self._location(_SNAPSHOT, n) for n in snapshot], [self._location(_BATCH, n) for n in later]
 
-    def _merged(self, parts: Sequence[Location], schema: StructType | str) -> DataFrame:
+    def _merged(self, parts: Sequence[Location], schema: StructType | str | None) -> DataFrame:
         rows = self._scan(parts, schema)
         if len(parts) < 2:
             return rows

@@ -19,7 +19,7 @@ from tests.support.odd_tables import write_odd_tables
 TIGHT_LIMITS = {
     limits.BROADCAST_ROWS: 20,
     limits.LITERAL_ROWS: 100,
-    limits.WINDOW_ROWS: 400,
+    limits.GROUP_VALUES: 400,
     limits.SUBTREE_ROWS: 250,
     limits.CELL_ROWS: 40,
     limits.SHARD_ROWS: 200,
@@ -32,9 +32,6 @@ class Tables:
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, str(folder)
         self._threads, self._results = ThreadPoolExecutor(4), {}
-        self._duckdb = duckdb.connect()
-        for path in Path(folder).glob("*.parquet"):
-            self._duckdb.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
 
     def start(self, *jobs):
         """Begin to run jobs in the background; on small tables one job alone leaves most cores idle."""
@@ -49,9 +46,11 @@ class Tables:
 
     def sql(self, text):
         """The rows of a DuckDB query, as dictionaries."""
-        cursor = self._duckdb.execute(text)
-        names = [column[0] for column in cursor.description]
-        return [dict(zip(names, row)) for row in cursor.fetchall()]
+        with duckdb.connect() as database:
+            for path in Path(self.folder).glob("*.parquet"):
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            names = [column[0] for column in database.execute(text).description]
+            return [dict(zip(names, row)) for row in database.fetchall()]
 
 
 @pytest.fixture(scope="session")
