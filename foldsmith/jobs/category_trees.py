@@ -26,7 +26,7 @@ def car_tree_cv(spark: SparkSession, data_dir: str, *, blocks: int = 10, test_sh
     encoded = encode_lines(read_table(spark, data_dir, lines_table(CARS)), read_table(spark, data_dir, CODES), CARS)
     blocked = equal_blocks(labelled(stash(encoded.drop("line_text")), CARS), "line_id", blocks)
     examples = Examples.of(blocked, "line_id", CARS.features, "class_code", folds=folds)
-    trees = measure_trees(fit_trees(examples, ENTROPY_TREE, [LIMITS], merge_copies=True))
+    trees = measure_trees(fit_trees(examples, ENTROPY_TREE, [LIMITS]))
     splits = literal_table(spark, enumerate(fold.held_out for fold in folds), "split_no int, test_blocks array<int>")
     return (
         splits.join(trees, splits.split_no == trees.model_id, "left")

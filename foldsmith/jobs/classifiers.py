@@ -92,7 +92,7 @@ def cart_fit(
     run = Run(spark, "cart_fit", data_dir, output_dir, limits=limits)
     preparation = _deferred_preparation(run)
     if not is_saved(run.folder):
-        nodes = fit_trees(wine.examples(preparation().rows).stashed(), GINI_TREE, [limits]).selectExpr(
+        nodes = fit_trees(wine.examples(preparation().rows), GINI_TREE, [limits]).selectExpr(
             "node_path", "n", "class_counts[1] AS good_rows", "majority", "feature", "threshold"
         )
         save_tree(run, preparation(), nodes, GINI_TREE.slack)
@@ -153,7 +153,7 @@ def winery_trees(
 
     def nodes() -> DataFrame:
         clean = Cleaning.of(samples, wine.RULES, carry=[WINERY]).rows
-        return fit_trees(wine.examples(clean, cohort=WINERY).stashed(), ENTROPY_TREE, [limits]).selectExpr(
+        return fit_trees(wine.examples(clean, cohort=WINERY), ENTROPY_TREE, [limits]).selectExpr(
             f"model_id AS {WINERY}", "node_path", "n", "feature", "threshold", "majority"
         )
 

@@ -28,7 +28,7 @@ def lens_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(exams: DataFrame, *settings: TreeLimits) -> DataFrame:
-    return fit_trees(lenses.examples(exams), ENTROPY_TREE, settings, merge_copies=True)
+    return fit_trees(lenses.examples(exams), ENTROPY_TREE, settings)
 
 
 def lens_tree_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -41,4 +41,4 @@ SUBTREE_ROWS = Limit("spark.foldsmith.subtreeRows", 250_000)
 CELL_ROWS = Limit("spark.foldsmith.cellRows", 16_000)
 
 # Training rows aimed at per shard of the logistic and network trainers.
-SHARD_ROWS = Limit("spark.foldsmith.shardRows", 40_000)
+SHARD_ROWS = Limit("spark.foldsmith.shardRows", 200_000)

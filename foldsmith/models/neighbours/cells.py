@@ -21,6 +21,9 @@ _LEAF_POINTS = 512
 _MATRIX_ENTRIES = 1 << 18
 _LEAF = -1
 
+# Query positions, point positions and their distances.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class CellTree(NamedTuple):
     """A k-d tree (Bentley, 1975) in arrays by node. A node's children are ``left`` and ``left + 1``."""
@@ -114,7 +117,14 @@ class PointSet:
 
     def __init__(self, points: np.ndarray, k: int):
         self._points, self._k = points, k
-        self._tree, self._leaves = cut_space(points, max(_LEAF_POINTS, 4 * k), k)
+        most = max(_LEAF_POINTS, 4 * k)
+        self._tree, self._leaves = cut_space(points, most, k)
+        for leaf, members in self._leaves.items():
+            if len(members) > most:
+                # A leaf that could not be cut is full of copies, of which only the first k can be neighbours.
+                original = np.unique(points[members], axis=0, return_inverse=True)[1].ravel()
+                order = np.argsort(original, kind="stable")
+                self._leaves[leaf] = members[order[places_in_runs(original[order]) < k]]
 
     def reach(self, queries: np.ndarray) -> np.ndarray:
         """A cheap but safe reach: the distance to the ``k``-th nearest point of the query's own leaf."""
@@ -125,11 +135,8 @@ class PointSet:
                     reach[chunk] = np.partition(distances, self._k - 1)[:, self._k - 1] + 2 * error + _TIE_MARGIN
         return reach
 
-    def nearest(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query position, point position and distance of the up to ``k`` nearest points within each reach.
-
-        The pairs are in the order of the queries.
-        """
+    def nearest(self, queries: np.ndarray, reach: np.ndarray) -> Pairs:
+        """The up to ``k`` nearest points within each query's reach, in the order of the queries."""
         reach, unbounded = reach.copy(), np.isinf(reach)
         reach[unbounded] = self.reach(queries[unbounded])
         found, unsorted = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))], 0
@@ -145,7 +152,7 @@ class PointSet:
                     found, unsorted = [self._keep_nearest(found, reach)], 0
         return self._keep_nearest(found, reach)
 
-    def _keep_nearest(self, found: list[tuple], reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _keep_nearest(self, found: list[tuple], reach: np.ndarray) -> Pairs:
         """Cut the pairs to ``k`` per query, and shrink the reach of the queries that have as many."""
         query, point, distance = map(np.concatenate, zip(*found))
         counts = np.bincount(query, minlength=len(reach))

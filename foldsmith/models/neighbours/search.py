@@ -1,8 +1,8 @@
 """The nearest training rows of every held-out row, as a spatial join.
 
-1. Of equal training vectors only the first ``k`` can ever be neighbours, so the others are set aside.
-   This removes hot spots without changing any answer.
-2. A bounded sample cuts each cohort's space into cells of about equal size, and every row gets its cell.
+1. A bounded sample cuts each cohort's space into cells of about equal size, and every row gets its cell.
+2. Copies of one vector cannot be cut apart and crowd their cell. Only the first ``k`` of them can ever be
+   neighbours, so the others are set aside, which removes the hot spot without changing any answer.
 3. Each query learns from its own cell how far away its ``k``-th neighbour can be at most.
 4. It then visits just the cells whose bounding box is within that reach. Each gives at most ``k`` rows,
    and the best ``k`` of those are kept.
@@ -80,19 +80,20 @@ def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFr
     cell_rows = min(CELL_ROWS.of(spark), max(_LEAST_CELL_ROWS, 3 * total // (2 * spark.sparkContext.defaultParallelism)))
     atlas = _Atlas(_cut_spaces(examples, k, total, cell_rows, guess_reach=not exact), examples.roles, width, k)
 
-    rows = _first_copies(examples.training, k).withColumn("is_train", F.lit(True))
+    rows = examples.training.withColumn("is_train", F.lit(True))
     rows = rows.unionByName(examples.held_out.withColumn("is_train", F.lit(False)))
     placed = stash(rows.mapInArrow(atlas.place, f"{rows.schema.toDDL()}, cell int"))
     cells = _measure_cells(placed, width)
     atlas = atlas.with_true_boxes(cells)
     residents = Placed(placed.where("is_train").drop("is_train"), _counts_by_cell(cells, "residents"))
+    residents = _without_surplus_copies(residents, k, crowded_from=4 * cell_rows)
     queries = Placed(placed.where("NOT is_train").drop("is_train"), _counts_by_cell(cells, "queries"))
 
     if exact:
         visits = stash(on_tiles(residents, queries, cell_rows, atlas.visits_within_reach, _VISIT_SCHEMA, whole_cell=False))
     else:
         visits = stash(queries.rows.mapInArrow(atlas.visits_by_guess, _VISIT_SCHEMA))
-    visitors = Placed(visits, _counts_by_cell(visits.groupBy("cell").count().toArrow(), "count"))
+    visitors = _counted(visits)
     found = on_tiles(residents, visitors, cell_rows, atlas.search, _FOUND_SCHEMA)
 
     most_pairs = sum(visitors.counts.values()) * int(atlas.roles.holds_out.sum(axis=0).max()) * k
@@ -101,14 +102,24 @@ def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFr
     return by_number(bundled, "bundle", bundles).applyInArrow(lambda finds: _merge(finds, k), _FOUND_SCHEMA)
 
 
-def _first_copies(training: DataFrame, k: int) -> DataFrame:
+def _without_surplus_copies(residents: Placed, k: int, crowded_from: int) -> Placed:
+    crowded = [cell for cell, count in residents.counts.items() if count >= crowded_from]
+    if not crowded:
+        return residents
+    is_crowded = f"cell IN ({', '.join(map(str, crowded))})"
     # Spark applies this limit before the shuffle as well, so a much-copied vector never gathers in one task.
-    return (
-        training.selectExpr("*", "xxhash64(cohort, block_no, vector) AS _digest")
-        .selectExpr("*", f"row_number() {over(['_digest', 'cohort', 'block_no', 'vector'], 'row_id')} AS _copy")
-        .where(f"_copy <= {k}")
-        .drop("_digest", "_copy")
+    first_copies = stash(
+        residents.rows.where(is_crowded)
+        .selectExpr("*", f"row_number() {over(['cell', 'block_no', 'vector'], 'row_id')} AS copy")
+        .where(f"copy <= {k}")
+        .drop("copy")
     )
+    rows = residents.rows.where(f"NOT {is_crowded}").unionByName(first_copies)
+    return Placed(rows, {**residents.counts, **_counted(first_copies).counts})
+
+
+def _counted(rows: DataFrame) -> Placed:
+    return Placed(rows, _counts_by_cell(rows.groupBy("cell").count().toArrow(), "count"))
 
 
 class _Space(NamedTuple):
@@ -191,14 +202,14 @@ class _Atlas:
         """Send each query to its own cell and to those within the reach that is usual there."""
         for batch in batches:
             queries, points = pa.Table.from_batches([batch]), matrix(batch["vector"], self.width)
-            reach, cells = self._unbounded_reach(queries), column(batch, "cell")
+            cells = column(batch, "cell")
             trips = [(np.arange(len(batch)), cells)]
             for cohort, rows in rows_by_value(column(batch, "cohort")):
                 first_cell, tree, guessed_reach = self.spaces[cohort]
                 for leaf, members in tree.near(points[rows], guessed_reach[cells[rows] - first_cell]):
                     strangers = rows[members][cells[rows[members]] != first_cell + leaf]
                     trips.append((strangers, np.full(len(strangers), first_cell + leaf)))
-            yield from _visits(queries, reach, *map(np.concatenate, zip(*trips)))
+            yield from _visits(queries, self._unbounded_reach(queries), *map(np.concatenate, zip(*trips)))
 
     def search(self, residents: pa.Table, visitors: pa.Table) -> Iterator[pa.RecordBatch]:
         """Give each visitor of one tile, for each of its folds, the nearest residents within its reach."""

@@ -26,18 +26,16 @@ class Voters:
 
 def vote(examples: Examples, settings: Sequence[Voters]) -> DataFrame:
     """``actual`` and ``predicted`` per model, held-out ``row_id`` and ``grid_order``. Ties go to the lower class."""
-    ks = [voters.k for voters in settings]
-    # The winner is the class with the fewest votes against it.
-    standings = "transform(rivals, rival -> struct(size(array_remove(votes, rival)) AS against, rival AS rival))"
+    ks, classes = [voters.k for voters in settings], examples.classes or (0,)
+    # The winner is the first class with the fewest votes against it.
+    against = array_of(f"size(array_remove(votes, {label}))" for label in classes)
+    winner = f"element_at({array_of(map(str, classes))}, int(array_position(against, array_min(against))))"
+    ballots = array_of(f"slice(neighbour_labels, 1, {k})" for k in ks)
     return (
         nearest_neighbours(examples, max(ks))
-        .selectExpr("model_id", "row_id", "label AS actual", "neighbour_labels AS labels")
-        .selectExpr("*", "array_distinct(labels) AS rivals")
-        .selectExpr("*", f"posexplode({array_of(f'slice(labels, 1, {k})' for k in ks)}) AS (grid_order, votes)")
-        .selectExpr(
-            *("model_id", "row_id", "grid_order", "actual"),
-            f"if(size(rivals) = 1, rivals[0], array_min({standings}).rival) AS predicted",
-        )
+        .selectExpr("model_id", "row_id", "label AS actual", f"posexplode({ballots}) AS (grid_order, votes)")
+        .selectExpr("*", f"{against} AS against")
+        .selectExpr("model_id", "row_id", "grid_order", "actual", f"{winner} AS predicted")
     )
 
 

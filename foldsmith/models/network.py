@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -41,21 +41,21 @@ class NetworkDesign:
 class Schedule:
     """How long to train.
 
-    In a sweep a shard makes whole passes over its rows until it has taken ``steps_per_sweep`` steps.
-    A model stops when a sweep lowers its training loss by less than ``tolerance``, or after ``max_sweeps``.
-    No row is ever visited more than ``max_passes`` times.
+    In a sweep a shard makes whole passes over its rows, about ``steps_per_sweep`` steps but at least one pass.
+    A model stops when a sweep lowers its training loss by less than ``tolerance``, or once it has had ``steps``
+    steps and ``least_sweeps`` sweeps. So the larger the table, the fewer passes are made over it.
     """
 
     seed: int = 42
     batch_rows: int = 128
-    steps_per_sweep: int = 128
-    max_sweeps: int = 12
-    max_passes: int = 10_000
+    steps: int = 2_000
+    steps_per_sweep: int = 300
+    least_sweeps: int = 4
     tolerance: float = 5e-4
 
     def __post_init__(self):
-        if not 1 <= self.max_sweeps <= self.max_passes:
-            raise ValueError("there must be at least one sweep, and no more sweeps than passes")
+        if min(self.batch_rows, self.steps, self.steps_per_sweep) < 1:
+            raise ValueError(f"batches and steps must number at least 1: {self}")
 
 
 @dataclass(frozen=True)
@@ -114,12 +114,12 @@ def _activations(layers: Sequence[np.ndarray], inputs: np.ndarray) -> list[np.nd
 def _batches(rows: int, schedule: Schedule, sweep: int) -> Iterator[np.ndarray]:
     random = np.random.default_rng([schedule.seed, sweep])
     per_pass = math.ceil(rows / schedule.batch_rows)
-    for _ in range(min(math.ceil(schedule.steps_per_sweep / per_pass), schedule.max_passes // schedule.max_sweeps)):
+    for _ in range(max(1, round(schedule.steps_per_sweep / per_pass))):
         yield from np.array_split(random.permutation(rows), per_pass)
 
 
 def _descend(
-    weights: np.ndarray, rates: np.ndarray, widths: Sequence[int], shard: Shard, batches: Iterator[np.ndarray]
+    weights: np.ndarray, rates: np.ndarray, widths: Sequence[int], shard: Shard, batches: Sequence[np.ndarray]
 ) -> np.ndarray:
     """Run Adam in place on a stack of networks of one layout, and return the mean log loss of each."""
     inputs = np.ascontiguousarray(shard.inputs.T, np.float32)
@@ -157,49 +157,63 @@ def _sweep(
     schedule: Schedule,
     sweep: int,
 ):
-    """The task side of one sweep: each open setting's loss and new weights, both times the shard's rows."""
+    """The task side of one sweep: each open setting's steps, loss and new weights, all times the shard's rows."""
     layouts = sorted(set(widths))
 
     def measure(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
         rows, starts = len(shard.targets), current[shard.model_id]
+        batches = list(_batches(rows, schedule, sweep))
         for layout in (layouts[chore] for chore in shard.chores):
             stacked = [setting for setting in starts if widths[setting] == layout]
             if stacked:
                 weights = np.stack([starts[setting] for setting in stacked])
                 rates = np.array([[settings[setting].learning_rate] for setting in stacked], np.float32)
-                losses = _descend(weights, rates, layout, shard, _batches(rows, schedule, sweep))
-                yield from zip(stacked, rows * np.column_stack([losses, weights]))
+                losses = _descend(weights, rates, layout, shard, batches)
+                yield from zip(stacked, rows * np.column_stack([np.full(len(stacked), len(batches)), losses, weights]))
 
     return measure
 
 
+@dataclass
+class _Trainee:
+    """One network between sweeps."""
+
+    weights: np.ndarray
+    loss: float = math.inf
+    steps: float = 0
+    done: bool = False
+
+    def advance(self, means: np.ndarray, schedule: Schedule, sweep: int) -> None:
+        """Take over what the shards report on average."""
+        steps, loss = means[:2]
+        is_spent = self.steps + steps >= schedule.steps and sweep >= schedule.least_sweeps
+        self.done = is_spent or not loss < self.loss - schedule.tolerance
+        self.weights, self.loss, self.steps = means[2:].astype(np.float32), loss, self.steps + steps
+
+
 def fit_networks(
     examples: Examples, settings: Sequence[NetworkDesign], schedule: Schedule = Schedule()
 ) -> dict[int, list[Network]]:
     """For each ``model_id``, one fitted network per setting. Held-out rows play no part, not even in stopping."""
     sizes = examples.training_sizes
     widths = [(len(examples.features), *design.hidden_layers, len(examples.classes)) for design in settings]
-    weights = {model_id: [_initial_weights(layout, schedule.seed) for layout in widths] for model_id in sizes}
-    open_losses = {model_id: dict.fromkeys(range(len(settings)), math.inf) for model_id in sizes}
+    trainees = {model_id: [_Trainee(_initial_weights(layout, schedule.seed)) for layout in widths] for model_id in sizes}
     with TrainingShards(examples, chores=len(set(widths))) as shards:
-        for sweep in range(schedule.max_sweeps):
-            current = {m: {setting: weights[m][setting] for setting in losses} for m, losses in open_losses.items()}
+        for sweep in count(1):
+            current = {
+                model_id: {setting: trainee.weights for setting, trainee in enumerate(grid) if not trainee.done}
+                for model_id, grid in trainees.items()
+            }
             if not any(current.values()):
                 break
-            totals = shards.total(_sweep(current, settings, widths, schedule, sweep))
-            for (model_id, setting), sums in totals.items():
-                loss, *averaged = sums / sizes[model_id]
-                weights[model_id][setting] = np.array(averaged, np.float32)
-                if loss < open_losses[model_id][setting] - schedule.tolerance:
-                    open_losses[model_id][setting] = loss
-                else:
-                    del open_losses[model_id][setting]
+            for (model_id, setting), sums in shards.total(_sweep(current, settings, widths, schedule, sweep)).items():
+                trainees[model_id][setting].advance(sums / sizes[model_id], schedule, sweep)
     return {
         model_id: [
-            Network(examples.features, examples.classes, [layer.tolist() for layer in _layers(flat, layout)])
-            for flat, layout in zip(grid, widths)
+            Network(examples.features, examples.classes, [layer.tolist() for layer in _layers(trainee.weights, layout)])
+            for trainee, layout in zip(grid, widths)
         ]
-        for model_id, grid in weights.items()
+        for model_id, grid in trainees.items()
     }
 
 

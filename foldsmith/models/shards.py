@@ -16,7 +16,10 @@ from foldsmith.models.arrays import FoldRoles, column, matrix, rows_by_value
 from foldsmith.models.examples import Examples
 from foldsmith.sources.tables import literal_table
 
-_SHARDS_PER_TASK = 32
+_SHARDS_PER_TASK = 8
+
+# A table that would not fill this many shards gets smaller ones, down to that fraction of their usual size.
+_FEW_SHARDS = 4
 
 # The sums of up to this many tasks are collected as they are; those of more are first added up by Spark.
 _COLLECTED_TASKS = 64
@@ -47,7 +50,8 @@ class TrainingShards:
         shard_rows, cores = SHARD_ROWS.of(spark), spark.sparkContext.defaultParallelism
         layout, shards = [], 0
         for cohort, sizes in examples.block_sizes.items():
-            layout.append((cohort, shards, math.ceil(sizes.sum() / shard_rows)))
+            full_shards = sizes.sum() / shard_rows
+            layout.append((cohort, shards, math.ceil(max(full_shards, min(_FEW_SHARDS * full_shards, _FEW_SHARDS)))))
             shards += layout[-1][2]
         self._roles, self._chores = examples.roles, chores
         self._copies = max(1, min(chores * len(examples.folds), cores, 3 * cores // max(shards, 1)))

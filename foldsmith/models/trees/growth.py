@@ -13,8 +13,7 @@ with the training rows without a say in any split, which scores every node witho
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import pyarrow as pa
@@ -29,29 +28,29 @@ from foldsmith.models.examples import Examples
 from foldsmith.models.trees.pruning import cut_back
 from foldsmith.models.trees.rules import ROOT, Growth, TreeLimits, TreeStyle
 from foldsmith.models.trees.splits import best_splits, candidate_splits
-from foldsmith.models.trees.subtrees import NODE_SCHEMA, finish_node
+from foldsmith.models.trees.subtrees import NODE_KEY, NODE_SCHEMA, finish_nodes
 from foldsmith.operators.duplicates import collapse_copies
 from foldsmith.operators.joins import attach, join_on, union_all
 from foldsmith.operators.ordering import over
 from foldsmith.sources.scratch import stash
 
-_NODE = ("model_id", "variants", "node_path")
 _MAX_VARIANTS = 31
-_LEVELS_BETWEEN_STASHES = 5
-_TASKS_PER_CORE = 3
-_SUBTREES_PER_TASK = 4
+_LEVELS_BETWEEN_STASHES = 6
+_TASKS_PER_CORE = 4
+_SUBTREES_PER_TASK = 2
+_LEAST_TASK_ROWS = 5_000
 
 # A root is split by the cluster from this share of the size bound on, so that a lone tree is not left to one core.
 _ROOT_SHARE = 0.1
 
 
-def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimits], merge_copies: bool = False) -> DataFrame:
+def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimits]) -> DataFrame:
     """One tree per ``model_id`` and setting (``grid_order``), as a table of nodes.
 
     A node has its ``node_path``, ``depth``, number of training rows ``n``, ``majority`` class, the maps
     ``class_counts`` and ``held_out_counts``, and, unless it is a leaf, a ``feature`` and a ``threshold``.
-    A ``weight`` column in the examples, if present, says how many equal rows each row stands for.
-    ``merge_copies`` makes such rows first, which shrinks categorical data of any size to its few patterns.
+    Equal rows are first merged into one with a ``weight``, unless the examples have that column already. This
+    shrinks a much-copied row to one, and categorical data of any size to its few patterns.
     """
     depths = [limits.max_depth for limits in settings]
     growth = Growth(
@@ -65,7 +64,7 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
     if len(growth.min_leaves) > _MAX_VARIANTS:
         raise ValueError(f"one grid may hold at most {_MAX_VARIANTS} different minimum leaf sizes")
     classes = array_of(map(str, growth.classes))
-    if merge_copies:
+    if "weight" not in examples.table.columns:
         merged = collapse_copies(examples.table, "row_id", ["cohort", "block_no", "label", "vector"])
         examples = replace(examples, table=stash(merged.withColumnRenamed("copies", "weight")))
     grown = _grow(examples.dealt, growth).selectExpr(
@@ -91,27 +90,43 @@ def _grow(rows: DataFrame, growth: Growth) -> DataFrame:
         f"{literal(ROOT)} AS node_path",
         "0L AS parent_n",
     )
-    levels = []
+    levels, small = [], [rows]
     if large_nodes:
         if large_nodes == models:
             rows = rows.withColumn("is_large", F.lit(True))
         else:
-            rows = attach(rows, roots.where("is_large").drop("size"), ["model_id"], "left")
-        while large_nodes:
-            level = stash(_split_level(rows.where("is_large"), growth, len(levels), bound, largest))
-            levels.append(level.select(*NODE_SCHEMA.names))
-            rows, large_nodes = _descend(rows, level, growth.style)
-            if large_nodes and len(levels) % _LEVELS_BETWEEN_STASHES == 0:
-                rows = stash(rows)
-        rows = rows.where("is_large IS NOT TRUE").drop("is_large")
+            rows = attach(rows, roots.where("is_large").drop("size"), ["model_id"], "left").fillna({"is_large": False})
+        levels, small = _split_large_nodes(rows, growth, bound, largest)
 
-    def finish(node_rows: pa.Table) -> pa.Table:
-        return finish_node(node_rows, growth)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return finish_nodes(batches, growth)
 
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(_TASKS_PER_CORE * cores, math.ceil((total or 0) / (_SUBTREES_PER_TASK * bound)))
-    subtrees = rows.repartition(tasks, *_NODE).groupBy(*_NODE).applyInArrow(finish, from_arrow_schema(NODE_SCHEMA))
-    return union_all([*levels, subtrees])
+    # Subtrees are dealt to tasks by hash, so it takes a few tasks per core to even out the load.
+    cores, total = spark.sparkContext.defaultParallelism, total or 0
+    tasks = max(min(_TASKS_PER_CORE * cores, total // _LEAST_TASK_ROWS), total // (_SUBTREES_PER_TASK * bound), 1)
+    by_node = union_all(small).repartition(tasks, *NODE_KEY).sortWithinPartitions(*NODE_KEY)
+    return union_all([*levels, by_node.mapInArrow(finish, from_arrow_schema(NODE_SCHEMA))])
+
+
+def _split_large_nodes(
+    rows: DataFrame, growth: Growth, bound: int, largest: int
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Split until no node is large. Returns the nodes of each level, and the rows of the small nodes below them.
+
+    A row finds its node by joining the splits of the levels so far, which is cheaper than rewriting it at every
+    level. Now and then the rows are written after all, and those of small nodes are never scanned again.
+    """
+    levels, small = [], []
+    while True:
+        level = stash(_split_level(rows.where("is_large"), growth, len(levels), bound, largest))
+        levels.append(level.select(*NODE_SCHEMA.names))
+        rows, large_nodes = _descend(rows, level, growth.style)
+        if not large_nodes:
+            return levels, [*small, rows]
+        if len(levels) % _LEVELS_BETWEEN_STASHES == 0:
+            rows = stash(rows, partition_by=["is_large"])
+            small.append(rows.where("NOT is_large"))
+            rows = rows.where("is_large")
 
 
 def _describe_nodes(rows: DataFrame, growth: Growth) -> DataFrame:
@@ -128,11 +143,10 @@ def _describe_nodes(rows: DataFrame, growth: Growth) -> DataFrame:
         for label, count in zip(growth.classes, counts("is_train"))
     )
     return (
-        rows.groupBy(*_NODE)
+        rows.groupBy(*NODE_KEY)
         .agg(
             F.expr("max(parent_n) AS parent_n"),
             F.expr("sum(if(is_train, weight, 0)) AS n"),
-            F.expr("count(*) AS size"),
             F.expr("count_if(NOT is_train) AS held_out_rows"),
             F.expr(f"{array_of(counts('is_train'))} AS class_counts"),
             F.expr(f"{array_of(counts('NOT is_train'))} AS held_out_counts"),
@@ -146,20 +160,20 @@ def _describe_nodes(rows: DataFrame, growth: Growth) -> DataFrame:
 def _split_level(rows: DataFrame, growth: Growth, depth: int, bound: int, row_bound: int) -> DataFrame:
     """The large nodes of one level with their splits, and what is needed to send their rows on."""
     training = rows.where(f"is_train AND {growth.may_split_at(depth)}")
-    candidates = candidate_splits(training, _NODE, growth.classes, growth.style, row_bound)
-    winners = best_splits(candidates, _NODE, growth.min_leaves)
+    candidates = candidate_splits(training, NODE_KEY, growth.classes, growth.style, row_bound)
+    winners = best_splits(candidates, NODE_KEY, growth.min_leaves)
     splits = f"n >= {growth.min_split} AND array_max(class_counts) < n"
-    agreeing = over([*_NODE, "position", "threshold"])
+    agreeing = over([*NODE_KEY, "position", "threshold"])
     return (
-        join_on(_describe_nodes(rows, growth), winners, [*_NODE, "variant"], "left")
+        join_on(_describe_nodes(rows, growth), winners, [*NODE_KEY, "variant"], "left")
         .withColumns({name: F.expr(f"if({splits}, {name}, NULL)") for name in ("position", "threshold")})
         .selectExpr(
             "*",
             f"bit_or(shiftleft(1, variant)) {agreeing} AS child_variants",
             f"position IS NOT NULL AND variant = min(variant) {agreeing} AS is_route",
             # All held-out rows of a node might go the same way.
-            f"least(left_rows + held_out_rows, size) > {bound} AS left_is_large",
-            f"least(right_rows + held_out_rows, size) > {bound} AS right_is_large",
+            f"left_size + held_out_rows > {bound} AS left_is_large",
+            f"right_size + held_out_rows > {bound} AS right_is_large",
         )
     )
 
@@ -170,19 +184,19 @@ def _descend(rows: DataFrame, level: DataFrame, style: TreeStyle) -> tuple[DataF
     Rows of leaves are done with. A row is repeated only where the variants disagree on its node's split.
     """
     routes = level.where("is_route").select(
-        *_NODE, "n", "position", "threshold", "child_variants", "left_is_large", "right_is_large"
+        *NODE_KEY, "n", "position", "threshold", "child_variants", "left_is_large", "right_is_large"
     )
     count, large_children = routes.selectExpr("count(*)", "count_if(left_is_large) + count_if(right_is_large)").first()
     moved = (
-        attach(rows, routes, _NODE, "left", fact_bound=count)
-        .where("position IS NOT NULL OR is_large IS NOT TRUE")
+        attach(rows, routes, NODE_KEY, "left", fact_bound=count)
+        .where("position IS NOT NULL OR NOT is_large")
         .selectExpr("*", f"vector[position] <= threshold + if(is_train, 0D, {literal(style.slack)}) AS goes_left")
         .selectExpr(
             *("model_id", "is_train", "row_id", "label", "vector", "weight"),
             "coalesce(child_variants, variants) AS variants",
             "if(position IS NULL, node_path, concat(node_path, if(goes_left, 'L', 'R'))) AS node_path",
             "coalesce(n, parent_n) AS parent_n",
-            "if(goes_left, left_is_large, right_is_large) AS is_large",
+            "if(goes_left, left_is_large, right_is_large) IS TRUE AS is_large",
         )
     )
     return moved, large_children

@@ -18,14 +18,18 @@ def candidate_splits(
 ) -> DataFrame:
     """Every way to cut each node in two, for rows with a ``vector``, a ``label`` and a ``weight``.
 
-    One row per node, feature ``position`` and ``threshold``, with ``left_rows``, ``right_rows`` and the
-    ``gain`` in purity. The rows are reduced to class counts per distinct value before they are shuffled.
+    One row per node, feature ``position`` and ``threshold``, with the ``gain`` in purity and, for the left and the
+    right side, its weight (``left_rows``) and its number of stored rows (``left_size``). The rows are reduced to
+    class counts per distinct value before they are shuffled.
     """
     counts = [f"class_{position}" for position in range(len(classes))]
     histogram = (
         rows.selectExpr(*node, "label", "weight", "posexplode(vector) AS (position, value)")
         .groupBy(*node, "position", "value")
-        .agg(*[F.expr(f"sum(if(label = {label}, weight, 0)) AS {name}") for label, name in zip(classes, counts)])
+        .agg(
+            F.expr("count(*) AS size"),
+            *[F.expr(f"sum(if(label = {label}, weight, 0)) AS {name}") for label, name in zip(classes, counts)],
+        )
     )
     whole = [f"total_{name}" for name in counts]
     left = [f"running_{name}" for name in counts]
@@ -34,7 +38,7 @@ def candidate_splits(
     # The midpoint of two neighbouring doubles can be the upper one, which would then go the wrong way.
     midpoint = "if((value + next_value) / 2 >= next_value, value, (value + next_value) / 2)"
     return (
-        running_totals(histogram, [*node, "position"], "value", counts, row_bound)
+        running_totals(histogram, [*node, "position"], "value", ["size", *counts], row_bound)
         .selectExpr(
             *node,
             "position",
@@ -43,6 +47,8 @@ def candidate_splits(
             f"{midpoint if style.midpoints else 'value'} AS threshold",
             f"{' + '.join(left)} AS left_rows",
             f"{' + '.join(right)} AS right_rows",
+            "running_size AS left_size",
+            "total_size - running_size AS right_size",
             f"({mass(whole)} - {mass(left)} - {mass(right)}) / ({' + '.join(whole)}) AS gain",
         )
         .where("threshold IS NOT NULL AND right_rows > 0")
@@ -69,5 +75,5 @@ def best_splits(candidates: DataFrame, node: Sequence[str], min_leaves: Sequence
     return (
         mark_first_best(contenders, [*node, "variant"], "gain", ["position", "threshold"])
         .where("is_best")
-        .select(*node, "variant", "position", "threshold", "left_rows", "right_rows")
+        .select(*node, "variant", "position", "threshold", "left_size", "right_size")
     )

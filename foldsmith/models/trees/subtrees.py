@@ -1,4 +1,8 @@
-"""Finishing a node of bounded size inside one task, with array operations over a whole level at a time."""
+"""Finishing nodes of bounded size inside a task.
+
+Array operations run over one level of many subtrees at a time, so neither thousands of tiny trees nor the
+thousands of nodes of a deep one cost a Python call each.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from foldsmith.models.arrays import column, matrix
+from foldsmith.models.arrays import column, lists, matrix
 from foldsmith.models.trees.rules import Growth
 from foldsmith.operators.ordering import TIE_TOLERANCE
 
+# The columns that tell the nodes of a run apart.
+NODE_KEY = ("model_id", "variants", "node_path")
+
 NODE_SCHEMA = pa.schema(
     {
         "model_id": pa.int64(),
@@ -31,7 +39,7 @@ _NO_SPLIT = -1
 
 
 class _Rows(NamedTuple):
-    """A node's rows. ``values`` has one line per feature, and ``targets`` are positions among the classes."""
+    """The rows of some nodes. ``values`` has one line per feature, and ``targets`` index the classes."""
 
     values: np.ndarray
     targets: np.ndarray
@@ -39,70 +47,101 @@ class _Rows(NamedTuple):
     ids: np.ndarray
 
 
-def finish_node(table: pa.Table, growth: Growth) -> pa.Table:
-    """All nodes from this one down, for every variant that shares it."""
-    head = table.slice(0, 1).to_pylist()[0]
+def finish_nodes(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterator[pa.RecordBatch]:
+    """The subtrees below nodes whose rows come one node after another. At most one node and one batch are held."""
+    waiting = []
+    for batch in batches:
+        previous = [waiting[-1][-1:]] if waiting else []
+        starts = np.flatnonzero(_starts_node(pa.Table.from_batches([*previous, batch]))[len(previous) :])
+        if len(starts):
+            yield from _finish(pa.Table.from_batches([*waiting, batch[: starts[-1]]]), growth)
+            waiting, batch = [], batch[starts[-1] :]
+        waiting.append(batch)
+    if waiting:
+        yield from _finish(pa.Table.from_batches(waiting), growth)
+
+
+def _starts_node(table: pa.Table) -> np.ndarray:
+    starts = np.arange(len(table)) == 0
+    for name in NODE_KEY:
+        before, after = table[name][:-1], table[name][1:]
+        starts[1:] |= pc.coalesce(pc.not_equal(before, after), pc.xor(before.is_null(), after.is_null())).to_numpy()
+    return starts
+
+
+def _finish(table: pa.Table, growth: Growth) -> Iterator[pa.RecordBatch]:
+    if not len(table):
+        return
+    is_first, is_train = _starts_node(table), column(table, "is_train")
+    roots, root = table.select([*NODE_KEY, "parent_n"]).filter(is_first), is_first.cumsum() - 1
     rows = _Rows(
         np.ascontiguousarray(matrix(table["vector"], growth.width, allow_gaps=True).T),
         np.searchsorted(growth.classes, column(table, "label")),
         column(table, "weight"),
         column(table, "row_id"),
     )
-    is_train = column(table, "is_train")
-    training, held_out = np.flatnonzero(is_train), np.flatnonzero(~is_train)
-    order = training[np.argsort(rows.values[:, training], axis=1)]
-    levels = []
+    order = np.argsort(rows.values, axis=1)
+    order = np.take_along_axis(order, np.argsort(root[order], axis=1, kind="stable"), axis=1)
+    sizes = np.bincount(root[is_train], minlength=len(roots))
     for variant, min_leaf in enumerate(growth.min_leaves):
-        if head["variants"] >> variant & 1 and len(training):
-            for level in _levels(rows, order, held_out, head["node_path"], head["parent_n"], min_leaf, growth):
-                names = {"model_id": [head["model_id"]] * len(level["n"]), "variant": [variant] * len(level["n"])}
-                levels.append(pa.record_batch({**names, **level}, schema=NODE_SCHEMA))
-    return pa.Table.from_batches(levels, NODE_SCHEMA).combine_chunks()
+        grows = (column(roots, "variants") >> variant & 1 == 1) & (sizes > 0)
+        own_order = order[(grows[root] & is_train)[order]].reshape(growth.width, -1)
+        held_out = np.flatnonzero(grows[root] & ~is_train)
+        level = _Level(roots.filter(grows), sizes[grows], own_order, held_out, (grows.cumsum() - 1)[root[held_out]])
+        while len(level.sizes):
+            nodes, level = _split_level(rows, level, min_leaf, growth)
+            yield from pa.table({**nodes, "variant": np.full(len(nodes["n"]), variant)}, NODE_SCHEMA).to_batches()
 
 
-def _levels(
-    rows: _Rows, order: np.ndarray, held_out: np.ndarray, path: str, parent_n: int, min_leaf: int, growth: Growth
-) -> Iterator[dict]:
-    """The nodes of each level in turn.
+class _Level(NamedTuple):
+    """The nodes that are to be split next, with their training rows and the node of each held-out row.
 
     Each line of ``order`` lists the level's training rows node by node, sorted by that line's feature
     within a node. Moving all left-going rows ahead of all right-going ones keeps both properties, so
     nothing is sorted twice.
     """
-    paths, parents, sizes = np.array([path], object), np.array([parent_n]), np.array([order.shape[1]])
-    held_node = np.zeros(len(held_out), np.intp)
-    by_class = (rows.targets == np.arange(len(growth.classes))[:, None]) * rows.weights
-    while len(sizes):
-        members, node = order[0], np.repeat(np.arange(len(sizes)), sizes)
-        counts = _class_counts(rows, members, node, (len(sizes), len(growth.classes)))
-        n = counts.sum(axis=1)
-        is_open = (counts.max(axis=1) < n) & (n >= growth.min_split) & growth.may_split_at(len(paths[0]) - 1)
-        position, threshold = _best_splits(rows.values, by_class, order, node, counts, is_open, min_leaf, growth)
-        splits = position != _NO_SPLIT
-        yield {
-            "node_path": paths,
-            "parent_n": parents,
-            "n": n,
-            "class_counts": counts.tolist(),
-            "held_out_counts": _class_counts(rows, held_out, held_node, counts.shape).tolist(),
-            "majority": _majority(rows, members, node, counts, growth),
-            "position": pa.array(position, mask=~splits),
-            "threshold": pa.array(threshold, mask=~splits),
-        }
-
-        left_child, inner = np.cumsum(splits) - 1, splits.sum()
-        members, node = members[splits[node]], node[splits[node]]
-        goes_right = ~(rows.values[position[node], members] <= threshold[node])
-        side = np.full(len(rows.ids), _NO_SPLIT, np.int8)
-        side[members] = goes_right
-        sides = side[order]
-        order = np.hstack([order[sides == which].reshape(growth.width, -1) for which in (0, 1)])
-        sizes = np.bincount(left_child[node] + inner * goes_right)
-
-        held_out, held_node = held_out[splits[held_node]], held_node[splits[held_node]]
-        goes_right = ~(rows.values[position[held_node], held_out] <= threshold[held_node] + growth.style.slack)
-        held_node = left_child[held_node] + inner * goes_right
-        paths, parents = np.concatenate([paths[splits] + "L", paths[splits] + "R"]), np.tile(n[splits], 2)
+
+    nodes: pa.Table
+    sizes: np.ndarray
+    order: np.ndarray
+    held_out: np.ndarray
+    held_node: np.ndarray
+
+
+def _split_level(rows: _Rows, level: _Level, min_leaf: int, growth: Growth) -> tuple[dict, _Level]:
+    """The finished nodes of a level, as columns, and the level of their children."""
+    nodes, sizes, order, held_out, held_node = level
+    members, node = order[0], np.repeat(np.arange(len(sizes)), sizes)
+    counts = _class_counts(rows, members, node, (len(sizes), len(growth.classes)))
+    n, depth = counts.sum(axis=1), pc.binary_length(nodes["node_path"]).to_numpy() - 1
+    is_open = (counts.max(axis=1) < n) & (n >= growth.min_split) & growth.may_split_at(depth)
+    position, threshold = _best_splits(rows, order, node, counts, is_open, min_leaf, growth)
+    splits, widths = position != _NO_SPLIT, np.full(len(sizes), len(growth.classes))
+    finished = {
+        **{name: nodes[name] for name in ("model_id", "node_path", "parent_n")},
+        "n": n,
+        "class_counts": lists(counts.ravel(), widths),
+        "held_out_counts": lists(_class_counts(rows, held_out, held_node, counts.shape).ravel(), widths),
+        "majority": _majority(rows, members, node, counts, growth),
+        "position": pa.array(position, mask=~splits),
+        "threshold": pa.array(threshold, mask=~splits),
+    }
+
+    left_child, inner = np.cumsum(splits) - 1, splits.sum()
+
+    def descend(which: np.ndarray, at: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
+        which, at = which[splits[at]], at[splits[at]]
+        return which, left_child[at] + inner * ~(rows.values[position[at], which] <= threshold[at] + slack)
+
+    members, child = descend(members, node, 0.0)
+    side = np.full(len(rows.ids), _NO_SPLIT, np.int8)
+    side[members] = child >= inner
+    sides = side.take(order.ravel())
+    order = np.hstack([order.compress(sides == which).reshape(growth.width, -1) for which in (0, 1)])
+    parents = np.tile(np.flatnonzero(splits), 2)
+    paths = column(nodes, "node_path")[parents] + np.repeat(["L", "R"], inner).astype(object)
+    children = pa.table({"model_id": nodes["model_id"].take(parents), "node_path": paths, "parent_n": n[parents]})
+    return finished, _Level(children, np.bincount(child), order, *descend(held_out, held_node, growth.style.slack))
 
 
 def _class_counts(rows: _Rows, members: np.ndarray, node: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -130,8 +169,7 @@ def _impurity_mass(counts: np.ndarray, impurity: str) -> np.ndarray:
 
 
 def _best_splits(
-    values: np.ndarray,
-    by_class: np.ndarray,
+    rows: _Rows,
     order: np.ndarray,
     node: np.ndarray,
     counts: np.ndarray,
@@ -148,13 +186,14 @@ def _best_splits(
     inside = (node[:-1] == node[1:]) & is_open[node[:-1]]
     lowest, candidates = np.full(len(counts), np.inf), []
     for feature, members in enumerate(order):
-        ranked = values[feature].take(members)
+        ranked = rows.values[feature].take(members)
         rises = ranked[:-1] < ranked[1:]
         if not style.midpoints:
             rises |= np.isnan(ranked[1:]) & ~np.isnan(ranked[:-1])
         cuts = np.flatnonzero(inside & rises)
         owner = node[cuts]
-        left = by_class.take(members, axis=1).cumsum(axis=1).take(cuts, axis=1) - before.take(owner, axis=1)
+        by_class = (rows.targets.take(members) == np.arange(len(totals))[:, None]) * rows.weights.take(members)
+        left = by_class.cumsum(axis=1).take(cuts, axis=1) - before.take(owner, axis=1)
         right = totals.take(owner, axis=1) - left
         cost = (_impurity_mass(left, style.impurity) + _impurity_mass(right, style.impurity)) / n[owner]
         cost[np.minimum(left.sum(axis=0), right.sum(axis=0)) < min_leaf] = np.inf

@@ -1,8 +1,8 @@
 """Exact and estimated quantiles of many columns in one pass.
 
 Spark's own exact ``percentile`` gathers all distinct values of a group in one task's memory, so it is used
-only on tables that are known to be small. Otherwise equal values are first counted, which shrinks the data
-before the shuffle, and ranks come from running totals that spread over as many tasks as the counts need.
+only for groups that are known to be small. In large ones equal values are first counted, which shrinks the
+data before the shuffle, and ranks come from running totals that spread over as many tasks as the counts need.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from foldsmith.functions.categories import text_of
 from foldsmith.functions.sql import array_of, literal, quoted
 from foldsmith.functions.values import finite
 from foldsmith.limits import GROUP_VALUES
+from foldsmith.operators.joins import attach
 from foldsmith.operators.ordering import running_totals
 from foldsmith.operators.statistics import aggregate_features, melt
+from foldsmith.sources.scratch import stash
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -73,9 +75,27 @@ def quantiles(
     """
     if any(not 0 <= level <= 1 for level in levels.values()):
         raise ValueError(f"quantile levels must lie between 0 and 1, not {dict(levels)}")
-    is_small = row_bound is not None and row_bound * len(features) <= GROUP_VALUES.of(rows.sparkSession)
-    if exact and not is_small:
+    most_rows = GROUP_VALUES.of(rows.sparkSession) // len(features)
+    if not exact or (row_bound is not None and row_bound <= most_rows):
+        return _by_aggregate(rows, features, levels, by, exact)
+    if not by:
+        return quantiles_of_counts(value_counts(rows, features), levels, by, row_bound)
+
+    sizes = stash(rows.groupBy(*by).agg(F.expr(f"count(*) > {most_rows} AS _is_large")))
+    groups, large_groups = sizes.selectExpr("count(*)", "count_if(_is_large)").first()
+    if not large_groups:
+        return _by_aggregate(rows, features, levels, by, exact)
+    if large_groups == groups:
         return quantiles_of_counts(value_counts(rows, features, by), levels, by, row_bound)
+    marked = attach(rows, sizes.where("_is_large"), by, "left", fact_bound=large_groups)
+    # Partial results of many small groups are bulkier than their rows, so those are shuffled first.
+    small = _by_aggregate(marked.where("_is_large IS NULL").repartition(*by), features, levels, by, exact)
+    return small.unionByName(quantiles_of_counts(value_counts(marked.where("_is_large"), features, by), levels, by, row_bound))
+
+
+def _by_aggregate(
+    rows: DataFrame, features: Sequence[str], levels: Mapping[str, float], by: Sequence[str], exact: bool
+) -> DataFrame:
     wanted = array_of(literal(float(level)) for level in levels.values())
 
     def figures(name: str) -> dict[str, str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,7 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folders[key]}/{uuid.uuid4().hex}"
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, cut their lineage and return them as a scan.
 
     Parquet is used rather than ``checkpoint()`` because later passes then prune columns, the optimiser
@@ -43,5 +44,5 @@ def stash(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
