@@ -54,7 +54,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("data_dir", help="the folder with the job's input")
         command.add_argument("--save", metavar="PATH", help="write the returned rows to this new Parquet table")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="print this many of them (default: 20)")
+        command.add_argument(
+            "--show", metavar="ROWS", type=int, default=20, help="print this many of them (default: 20)"
+        )
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser

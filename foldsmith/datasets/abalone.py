@@ -22,6 +22,9 @@ SPECIMENS, ID = "abalone_specimens", "specimen_id"
 MEASURES = ("shell_length", "diameter", "height", "whole_weight", "shucked_weight", "viscera_weight", "shell_weight")
 FEATURES = ("sex", *MEASURES)
 
+# Other names under which the columns are delivered.
+OTHER_NAMES = {"length": "shell_length"}
+
 # The codes of male, female and infant.
 SEX_CODES = {"M": 0, "F": 1, "I": 2}
 

@@ -22,6 +22,9 @@ DICTIONARY = {
 }
 FEATURES = tuple(name for name in DICTIONARY if name != LABEL)
 
+# Other names under which the columns are delivered.
+OTHER_NAMES = {"age": "age_group", "tearrate": "tear_rate", "label": LABEL}
+
 # The two trees that are compared: one grown to the end, and one held back against overfitting.
 TREES = {"unlimited": TreeLimits(), "limited": TreeLimits(max_depth=10, min_leaf=2, leaf_budget=10)}
 

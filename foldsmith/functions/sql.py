@@ -48,4 +48,6 @@ def count_true(conditions: Iterable[str]) -> str:
 def with_columns(rows: DataFrame, expressions: Mapping[str, str], keep: Sequence[str] | None = None) -> DataFrame:
     """Like ``withColumns``, but from SQL text, and keeping only the ``keep`` columns if those are named."""
     columns = {**{name: quoted(name) for name in (rows.columns if keep is None else keep)}, **expressions}
-    return rows.selectExpr(*[f"{text} AS {quoted(name)}" if name in expressions else text for name, text in columns.items()])
+    return rows.selectExpr(
+        *[f"{text} AS {quoted(name)}" if name in expressions else text for name, text in columns.items()]
+    )

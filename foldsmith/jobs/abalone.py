@@ -65,7 +65,12 @@ def split_gain_table(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = stash(candidates.selectExpr("*", f"{text_of('position', FEATURES)} AS feature"))
     winners = best_splits(candidates, ["feature"]).selectExpr("feature", "threshold AS best_threshold")
     return candidates.join(F.broadcast(winners), "feature").selectExpr(
-        "feature", "threshold", "left_rows", "right_rows", "greatest(gain, 0) AS gain", "threshold = best_threshold AS is_best"
+        "feature",
+        "threshold",
+        "left_rows",
+        "right_rows",
+        "least(greatest(gain, 0), 1) AS gain",
+        "threshold = best_threshold AS is_best",
     )
 
 
@@ -118,9 +123,9 @@ def _tree_results(run: Run, split: Callable[[], DataFrame]) -> DataFrame:
     def results() -> DataFrame:
         outlines = outline_trees(fit_trees(abalone.examples(split()), ENTROPY_TREE, TREE_GRID))
         return outlines.join(CART.grid(run.spark, TREE_GRID), "grid_order", "right").selectExpr(
-            *("grid_order", "max_depth", "min_leaf", "leaf_budget", "nodes", "leaves", "internal_nodes"),
+            "grid_order", "max_depth", "min_leaf", "leaf_budget", "nodes", "leaves", "internal_nodes",
             f"transform(leaf_labels, label -> {array_literal(RING_CLASSES, 'string')}[label]) AS leaf_labels",
-            *("level_features", "test_accuracy AS accuracy"),
+            "level_features", "test_accuracy AS accuracy",
         )
 
     return run.table("tree_results", results)
@@ -132,8 +137,8 @@ def _network_results(run: Run, split: Callable[[], DataFrame]) -> DataFrame:
         examples = abalone.examples(standardise(rows, abalone.scaling(rows)))
         scores = score_confusion(MLP.confusion(examples, NETWORK_GRID), ["grid_order"])
         return scores.join(MLP.grid(run.spark, NETWORK_GRID), "grid_order", "right").selectExpr(
-            *("grid_order", "hidden_layers", "learning_rate"),
-            *("coalesce(n, 0) AS test_rows", "coalesce(hits, 0) AS hits", "accuracy"),
+            "grid_order", "hidden_layers", "learning_rate",
+            "coalesce(n, 0) AS test_rows", "coalesce(hits, 0) AS hits", "accuracy",
         )
 
     return run.table("mlp_results", results)
@@ -161,7 +166,9 @@ def abalone_tree_vs_mlp(spark: SparkSession, data_dir: str, output_dir: str | No
     run = Run(spark, "abalone_tree_vs_mlp", data_dir, output_dir)
     specimens = run.read(SPECIMENS)
     split = run.table("split", lambda: abalone.split(specimens))
-    sizes = run.report("set_sizes", split.selectExpr(*[f"count_if(set_name = '{s}') AS {s}_rows" for s in ("train", "test")]))
+    sizes = run.report(
+        "set_sizes", split.selectExpr(*[f"count_if(set_name = '{s}') AS {s}_rows" for s in ("train", "test")])
+    )
     stages = [partial(results, run, lambda: split) for results in (_tree_results, _network_results)]
     trees, networks = side_by_side(spark, *stages)
     trees = trees.selectExpr("'tree' AS model_family", "grid_order", "accuracy", "leaves")
@@ -172,7 +179,7 @@ def abalone_tree_vs_mlp(spark: SparkSession, data_dir: str, output_dir: str | No
         mark_first_best(counted, ["model_family"], "accuracy", ["grid_order"])
         .where("is_best")
         .selectExpr(
-            *("model_family", "settings", *(f"{rows}L AS {name}" for name, rows in sizes.items())),
-            *("grid_order", "accuracy", "leaves", f"max(accuracy) {over([])} - accuracy AS gap_to_best"),
+            "model_family", "settings", *(f"{rows}L AS {name}" for name, rows in sizes.items()),
+            "grid_order", "accuracy", "leaves", f"max(accuracy) {over([])} - accuracy AS gap_to_best",
         )
     )

@@ -50,6 +50,8 @@ def mushroom_tree_holdout(spark: SparkSession, data_dir: str, output_dir: str |
     examples = Examples.of(split.where("set_name = 'train'"), "line_id", MUSHROOMS.features, "class_code")
     nodes = run.table("nodes", lambda: fit_trees(examples, ENTROPY_TREE, [LIMITS]).select(*STORED_COLUMNS, "n"))
     predicted = predict_with_tree(split.where("set_name = 'test'"), nodes, MUSHROOMS.features)
-    predictions = run.table("predictions", predicted.selectExpr("line_id", "class_code AS actual", "leaf_path", "predicted"))
+    predictions = run.table(
+        "predictions", predicted.selectExpr("line_id", "class_code AS actual", "leaf_path", "predicted")
+    )
     run.report("report", predictions.selectExpr("count(*) AS test_rows", "avg(int(predicted = actual)) AS accuracy"))
     return predictions

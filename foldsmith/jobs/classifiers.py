@@ -39,8 +39,8 @@ def _holdout_neighbours(spark: SparkSession, data_dir: str, k: int, exact: bool)
 
 def _ranked(neighbours: DataFrame) -> DataFrame:
     return neighbours.selectExpr("*", "posexplode(neighbour_ids) AS (place, neighbour_id)").selectExpr(
-        *(f"row_id AS {ID}", "place + 1 AS neighbour_rank", "neighbour_id"),
-        *("neighbour_labels[place] AS neighbour_good", "sqrt(squared_distances[place]) AS distance"),
+        f"row_id AS {ID}", "place + 1 AS neighbour_rank", "neighbour_id",
+        "neighbour_labels[place] AS neighbour_good", "sqrt(squared_distances[place]) AS distance",
     )
 
 
@@ -64,7 +64,9 @@ def knn_predict(spark: SparkSession, data_dir: str, *, k: int = _VOTERS.k) -> Da
     )
 
 
-def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c: float = _PENALTY.c) -> DataFrame:
+def logistic_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c: float = _PENALTY.c
+) -> DataFrame:
     """Fit and save the penalised logistic model, and show its intercept and the weight of each feature."""
     penalty = Penalty(c)
     run = Run(spark, "logistic_fit", data_dir, output_dir, c=c)

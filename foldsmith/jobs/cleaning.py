@@ -14,6 +14,7 @@ from foldsmith.operators.gaps import MAX_MISSING_SHARE, VERDICTS, drop_unusable,
 from foldsmith.operators.joins import join_on
 from foldsmith.operators.ordering import number_rows
 from foldsmith.operators.outliers import FENCE_FACTOR, box_figures, fence_table, peel_outliers
+from foldsmith.operators.profiles import with_row_share
 from foldsmith.operators.quantiles import value_counts
 from foldsmith.plans.cleaning import Cleaning, CleaningRules, distinct_readings, possible_readings, readings
 from foldsmith.sources.runs import Run
@@ -73,7 +74,9 @@ def remove_outliers(
     cleaning = Cleaning.of(run.read(SAMPLES), replace(RULES, fence_factor=factor))
     removed = run.table("removed", cleaning.judged.where("outlier_values > 0").select(ID, *RULES.values, "outlier"))
     per_feature = [f"count_if(outlier.{name}) AS {name}" for name in FEATURES]
-    run.report("report", removed.selectExpr("count(*) AS removed_rows", f"struct({', '.join(per_feature)}) AS outliers"))
+    run.report(
+        "report", removed.selectExpr("count(*) AS removed_rows", f"struct({', '.join(per_feature)}) AS outliers")
+    )
     return cleaning.inliers.select(ID, *RULES.values)
 
 
@@ -158,6 +161,18 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaning_grade_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the grades are spread after each step that removes rows, to check that cleaning favours none."""
+    judged = Cleaning.of(read_table(spark, data_dir, SAMPLES), RULES).judged.dropna(subset=[LABEL])
+    counts = judged.groupBy(LABEL).agg(
+        F.expr("sum(copies) AS raw"),
+        F.expr("count(*) AS without_duplicates"),
+        F.expr("count_if(outlier_values = 0) AS without_outliers"),
+        F.expr("count_if(outlier_values = 0 AND kept_lenient) AS clean"),
+    )
+    return with_row_share(counts.unpivot(LABEL, None, "stage", "n"), ["stage"]).select("stage", LABEL, "n", "row_share")
+
+
 def winery_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each winery's analyses against its own duplicates, fences and medians, all in one job."""
     return Cleaning.of(read_table(spark, data_dir, SAMPLES), RULES, by=[WINERY]).rows

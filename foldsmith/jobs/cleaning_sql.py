@@ -115,5 +115,16 @@ SELECT winery_id, count(*) AS raw_rows, count(*) FILTER (fate = 'duplicate') AS
        count(*) FILTER (fate = 'clean' AND quality >= 7) AS good_rows
 FROM fates GROUP BY winery_id"""
 
+CLEANING_GRADE_SHIFT = f"""
+WITH {STEPS},
+stages(stage, quality, counted) AS (
+    SELECT unnest(['raw', 'without_duplicates', 'without_outliers', 'clean']), quality, 0 FROM firsts
+    UNION ALL SELECT 'raw', quality, 1 FROM wine_samples
+    UNION ALL SELECT 'without_duplicates', quality, 1 FROM firsts
+    UNION ALL SELECT 'without_outliers', quality, 1 FROM inliers
+    UNION ALL SELECT 'clean', quality, 1 FROM kept)
+SELECT stage, quality, sum(counted)::BIGINT AS n, n / nullif(sum(n) OVER (PARTITION BY stage), 0) AS row_share
+FROM stages WHERE quality IS NOT NULL GROUP BY stage, quality"""
+
 WINERY_CLEAN = f"""
 WITH {cleaning_steps(first_copies(group="winery_id"))} SELECT sample_id, winery_id, {NAMES}, good FROM clean"""

@@ -28,7 +28,7 @@ def _box_report(stages: dict[str, DataFrame]) -> DataFrame:
         for stage, rows in stages.items()
     )
     return box_figures(counts, ["stage"]).selectExpr(
-        *("stage", "feature", "n", "q1", "median", "q3", "whisker_low", "whisker_high"),
+        "stage", "feature", "n", "q1", "median", "q3", "whisker_low", "whisker_high",
         "low_outliers + high_outliers AS fliers",
     )
 
@@ -36,7 +36,9 @@ def _box_report(stages: dict[str, DataFrame]) -> DataFrame:
 def table_preview(spark: SparkSession, data_dir: str, *, size: int = 5) -> DataFrame:
     """Show the first and last rows of the training and hold-out tables, with each table's shape."""
     ends = [readings(preview(table, wine.ID, size), wine.RULES) for table in _training_and_holdout(spark, data_dir)]
-    return wine.both_sets(*ends).select("set_name", wine.ID, "row_no", "total_rows", "total_columns", *wine.RULES.values)
+    return wine.both_sets(*ends).select(
+        "set_name", wine.ID, "row_no", "total_rows", "total_columns", *wine.RULES.values
+    )
 
 
 def quality_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,9 @@ def class_scatter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = Cleaning.of(read_table(spark, data_dir, wine.SAMPLES), wine.RULES).rows
     return (
         clean.dropna(subset=["alcohol", "density"])
-        .selectExpr("good", f"{grid_cell('alcohol', 10)} AS alcohol_cell", f"{grid_cell('density', 5000)} AS density_cell")
+        .selectExpr(
+            "good", f"{grid_cell('alcohol', 10)} AS alcohol_cell", f"{grid_cell('density', 5000)} AS density_cell"
+        )
         .groupBy("alcohol_cell", "density_cell")
         .agg(F.expr("count_if(good = 1) AS good_rows"), F.expr("count_if(good = 0) AS other_rows"))
     )

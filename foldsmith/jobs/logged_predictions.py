@@ -63,7 +63,7 @@ def logged_nested_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the nested selection of every logged study, and rank each study's model families."""
     chosen = nested_choice(_fold_scores(read_table(spark, data_dir, PREDICTIONS)), "f1", FAMILY).where("chosen")
     return chosen.selectExpr(
-        *(*FAMILY, "grid_order", "mean_outer_score AS mean_outer_f1", "unbiased_score AS unbiased_f1"),
+        *FAMILY, "grid_order", "mean_outer_score AS mean_outer_f1", "unbiased_score AS unbiased_f1",
         f"row_number() {over(['study_id'], 'round(mean_outer_score, 9) DESC, model_family')} AS family_rank",
     )
 

@@ -11,7 +11,8 @@ def _scores(source: str, group: str) -> str:
     """All metrics per group, each as a mean over the predictions of a figure of the prediction's true class."""
     return f"""
 WITH scored AS (SELECT *, dense_rank() OVER (ORDER BY {group}) AS g FROM {source}),
-truths AS (SELECT g, actual, count(*) AS true_rows, count(*) FILTER (actual = predicted) AS tp FROM scored GROUP BY ALL),
+truths AS (
+    SELECT g, actual, count(*) AS true_rows, count(*) FILTER (actual = predicted) AS tp FROM scored GROUP BY ALL),
 answers AS (SELECT g, predicted AS actual, count(*) AS answered FROM scored GROUP BY g, predicted)
 SELECT * EXCLUDE (hits, chance), (hits * n - chance) / nullif(n * n - chance, 0) AS kappa
 FROM (SELECT {group}, count(*) AS n, avg((actual = predicted)::INT) AS accuracy,

@@ -17,7 +17,8 @@ scores AS (
     SELECT grp, feature, place, avg(value) AS mean_value,
            CASE WHEN min(value) = max(value) THEN 0 ELSE stddev_pop(value) END AS deviation,
            coalesce(sum((centre - grand) ** 2) / nullif(count(DISTINCT class) - 1, 0)
-                    * (count(value) - count(DISTINCT class)) / sum((value - centre) ** 2) FILTER (NOT flat), 0) AS f_score
+                    * (count(value) - count(DISTINCT class))
+                    / sum((value - centre) ** 2) FILTER (NOT flat), 0) AS f_score
     FROM centred GROUP BY grp, feature, place),
 ranking AS MATERIALIZED (
     SELECT *, coalesce(lag(cumulative_share) OVER ({order}) < 0.95, true) AS selected
@@ -81,7 +82,8 @@ plan(outer_split, inner_split, set_name, blocks) AS (
     SELECT outer_split, -1, 'test', tested FROM outers
     UNION ALL SELECT outer_split, -1, 'train', trained FROM outers
     UNION ALL SELECT outer_split, inner_split, 'validation', [trained[4 - inner_split]] FROM inners
-    UNION ALL SELECT outer_split, inner_split, 'train', [b FOR b IN trained IF b <> trained[4 - inner_split]] FROM inners)
+    UNION ALL SELECT outer_split, inner_split, 'train', [b FOR b IN trained IF b <> trained[4 - inner_split]]
+    FROM inners)
 SELECT outer_split, inner_split, set_name, blocks, count(sample_id) AS n, count(*) FILTER (good = 1) AS good_rows,
        min(sample_id) AS first_sample_id
 FROM (SELECT *, unnest(blocks) AS block_no FROM plan) LEFT JOIN {in_blocks("clean")} USING (block_no)
@@ -92,7 +94,8 @@ SELECT sample_id, quality, set_name
 FROM {split_by_class("(FROM wine_samples WHERE quality IS NOT NULL)", "sample_id", "quality")}"""
 
 _OUTER_TRAINING_ROWS = f"""(
-    FROM (SELECT * REPLACE (unnest([0, 1, 2]) AS grp) FROM {in_blocks(first_copies())}) WHERE block_no // 2 <> 2 - grp)"""
+    FROM (SELECT * REPLACE (unnest([0, 1, 2]) AS grp) FROM {in_blocks(first_copies())})
+    WHERE block_no // 2 <> 2 - grp)"""
 _USED_VALUES = each(
     """SELECT grp, '{f}' AS feature, lo_{f} AS lower_fence, hi_{f} AS upper_fence, mid_{f} AS fill_median
     FROM (SELECT unnest([0, 1, 2]) AS grp) LEFT JOIN fences USING (grp) LEFT JOIN medians USING (grp)""",

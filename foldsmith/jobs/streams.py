@@ -116,7 +116,9 @@ def stream_feature_statistics(
         return summary.selectExpr("feature", "coalesce(n, 0) AS n", "mean_value", "deviation", "f_score")
 
     table = BatchTable(run.folder / "statistics")
-    run_batches(moments, "complete", lambda current, batch: table.append(statistics(current), batch), run.folder, follow)
+    run_batches(
+        moments, "complete", lambda current, batch: table.append(statistics(current), batch), run.folder, follow
+    )
     return table.latest() or statistics(literal_table(spark, [], moments.schema))
 
 

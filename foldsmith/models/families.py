@@ -69,13 +69,12 @@ def _network_predictions(examples: Examples, design: NetworkDesign) -> DataFrame
     return only_model(fit_networks(examples, [design])).predict(examples.held_out_columns())
 
 
+_TREE_COLUMNS = "max_depth int, min_leaf int, min_split int, leaf_budget int"
+_NETWORK_COLUMNS = "hidden_layers array<int>, learning_rate double"
+
 KNN = Family("knn", Voters, "k int", vote_confusion, _knn_predictions)
 LOGISTIC = Family("logistic", Penalty, "c double", logistic_confusion, _logistic_predictions)
-CART = Family(
-    "cart", TreeLimits, "max_depth int, min_leaf int, min_split int, leaf_budget int", _cart_confusion, _cart_predictions
-)
-MLP = Family(
-    "mlp", NetworkDesign, "hidden_layers array<int>, learning_rate double", network_confusion, _network_predictions
-)
+CART = Family("cart", TreeLimits, _TREE_COLUMNS, _cart_confusion, _cart_predictions)
+MLP = Family("mlp", NetworkDesign, _NETWORK_COLUMNS, network_confusion, _network_predictions)
 
 FAMILIES = {family.name: family for family in (KNN, LOGISTIC, CART, MLP)}

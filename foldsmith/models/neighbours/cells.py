@@ -19,6 +19,7 @@ _TIE_MARGIN = 2 * 10.0**-NEARNESS_DECIMALS
 _RELATIVE_ERROR = 1e-12
 _LEAF_POINTS = 512
 _MATRIX_ENTRIES = 1 << 18
+_PAIRS_AT_ONCE = 1 << 19
 _LEAF = -1
 
 # Query positions, point positions and their distances.
@@ -135,9 +136,19 @@ class PointSet:
                     reach[chunk] = np.partition(distances, self._k - 1)[:, self._k - 1] + 2 * error + _TIE_MARGIN
         return reach
 
-    def nearest(self, queries: np.ndarray, reach: np.ndarray) -> Pairs:
-        """The up to ``k`` nearest points within each query's reach, in the order of the queries."""
-        reach, unbounded = reach.copy(), np.isinf(reach)
+    def nearest(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[Pairs]:
+        """The up to ``k`` nearest points within each query's reach, for a bounded run of nearby queries at a time.
+
+        Within a run, the pairs are in the order of the queries.
+        """
+        nearby, step = np.argsort(self._tree.home(queries)), max(1, _PAIRS_AT_ONCE // self._k)
+        for start in range(0, len(nearby), step):
+            run = np.sort(nearby[start : start + step])
+            query, point, distance = self._search(queries[run], reach[run])
+            yield run[query], point, distance
+
+    def _search(self, queries: np.ndarray, reach: np.ndarray) -> Pairs:
+        unbounded = np.isinf(reach)
         reach[unbounded] = self.reach(queries[unbounded])
         found, unsorted = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))], 0
         for leaf, members in self._tree.near(queries, reach):

@@ -16,28 +16,19 @@ more than ``k`` pairs per query and tile.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import array_of
 from foldsmith.limits import CELL_ROWS
-from foldsmith.models.arrays import FoldRoles, column, lists, matrix, rows_by_value
+from foldsmith.models.arrays import column, matrix, rows_by_value
 from foldsmith.models.examples import Examples
-from foldsmith.models.neighbours.cells import (
-    NEARNESS_DECIMALS,
-    CellTree,
-    PointSet,
-    cut_space,
-    places_in_runs,
-    typical_reach,
-)
+from foldsmith.models.neighbours.atlas import FOUND_SCHEMA, VISIT_SCHEMA, Atlas, Space, merge_finds
+from foldsmith.models.neighbours.cells import cut_space, typical_reach
 from foldsmith.models.neighbours.tiles import Placed, by_number, on_tiles
 from foldsmith.operators.ordering import over
 from foldsmith.sources.scratch import stash
@@ -45,23 +36,15 @@ from foldsmith.sources.scratch import stash
 # The sample holds about this many numbers at most, which also bounds the cell trees and the tile layout.
 _MAX_SAMPLE_VALUES = 1 << 24
 _SAMPLE_ROWS_PER_CELL = 64
-
-# A small table gets smaller cells than usual, so that all cores have some, but none below this size.
 _LEAST_CELL_ROWS = 1_000
 
+# A cell is crowded from this many times the usual rows on. A tile holds that many, up to a fixed number of values.
+_CROWDING = 4
+_MAX_TILE_VALUES = 1 << 24
+
 # The finds of different tiles are merged in random groups of queries with about this many pairs each.
 _MERGED_PAIRS = 1_000_000
 
-# A visit has one reach per fold; this one stands for a fold that does not hold the row out.
-_NOT_ASKED = -1.0
-
-_QUERY_COLUMNS = ["cohort", "row_id", "label", "vector"]
-_VISIT_SCHEMA = "cohort bigint, row_id bigint, label int, vector array<double>, reach array<double>, cell int"
-_FOUND_SCHEMA = (
-    "model_id bigint, row_id bigint, label int, "
-    "neighbour_ids array<bigint>, neighbour_labels array<int>, squared_distances array<double>"
-)
-
 
 def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFrame:
     """The ``k`` nearest training rows, or all if there are fewer, of each held-out row of each model.
@@ -75,10 +58,8 @@ def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFr
     """
     if k < 1:
         raise ValueError(f"the number of neighbours must be at least 1, not {k}")
-    spark, width = examples.table.sparkSession, len(examples.features)
-    total = int(sum(sizes.sum() for sizes in examples.block_sizes.values()))
-    cell_rows = min(CELL_ROWS.of(spark), max(_LEAST_CELL_ROWS, 3 * total // (2 * spark.sparkContext.defaultParallelism)))
-    atlas = _Atlas(_cut_spaces(examples, k, total, cell_rows, guess_reach=not exact), examples.roles, width, k)
+    width, grain = len(examples.features), _grain(examples, k)
+    atlas = Atlas(_cut_spaces(examples, k, grain, guess_reach=not exact), examples.roles, width, k)
 
     rows = examples.training.withColumn("is_train", F.lit(True))
     rows = rows.unionByName(examples.held_out.withColumn("is_train", F.lit(False)))
@@ -86,20 +67,22 @@ def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFr
     cells = _measure_cells(placed, width)
     atlas = atlas.with_true_boxes(cells)
     residents = Placed(placed.where("is_train").drop("is_train"), _counts_by_cell(cells, "residents"))
-    residents = _without_surplus_copies(residents, k, crowded_from=4 * cell_rows)
+    residents = _without_surplus_copies(residents, k, crowded_from=_CROWDING * grain.cell_rows)
     queries = Placed(placed.where("NOT is_train").drop("is_train"), _counts_by_cell(cells, "queries"))
 
     if exact:
-        visits = stash(on_tiles(residents, queries, cell_rows, atlas.visits_within_reach, _VISIT_SCHEMA, whole_cell=False))
+        visits = stash(
+            on_tiles(residents, queries, grain.tile_rows, atlas.visits_within_reach, VISIT_SCHEMA, whole_cell=False)
+        )
     else:
-        visits = stash(queries.rows.mapInArrow(atlas.visits_by_guess, _VISIT_SCHEMA))
+        visits = stash(queries.rows.mapInArrow(atlas.visits_by_guess, VISIT_SCHEMA))
     visitors = _counted(visits)
-    found = on_tiles(residents, visitors, cell_rows, atlas.search, _FOUND_SCHEMA)
+    found = on_tiles(residents, visitors, grain.tile_rows, atlas.search, FOUND_SCHEMA)
 
     most_pairs = sum(visitors.counts.values()) * int(atlas.roles.holds_out.sum(axis=0).max()) * k
     bundles = max(1, math.ceil(most_pairs / _MERGED_PAIRS))
     bundled = found.withColumn("bundle", F.expr(f"int(pmod(xxhash64(row_id), {bundles}))"))
-    return by_number(bundled, "bundle", bundles).applyInArrow(lambda finds: _merge(finds, k), _FOUND_SCHEMA)
+    return by_number(bundled, "bundle", bundles).applyInArrow(lambda finds: merge_finds(finds, k), FOUND_SCHEMA)
 
 
 def _without_surplus_copies(residents: Placed, k: int, crowded_from: int) -> Placed:
@@ -122,17 +105,27 @@ def _counted(rows: DataFrame) -> Placed:
     return Placed(rows, _counts_by_cell(rows.groupBy("cell").count().toArrow(), "count"))
 
 
-class _Space(NamedTuple):
-    """One cohort's cells. Node ``i`` of its tree is cell ``first_cell + i`` of the whole search."""
+class _Grain(NamedTuple):
+    """How finely the work is cut."""
 
-    first_cell: int
-    tree: CellTree
-    guessed_reach: np.ndarray
+    sample_rows_per_cell: int
+    cell_rows: int
+    tile_rows: int
 
 
-def _cut_spaces(examples: Examples, k: int, total: int, cell_rows: int, guess_reach: bool) -> dict[int, _Space]:
-    width, per_cell = len(examples.features), max(_SAMPLE_ROWS_PER_CELL, 4 * k)
-    share = min(per_cell / cell_rows, _MAX_SAMPLE_VALUES / width / max(total, 1), 1.0)
+def _grain(examples: Examples, k: int) -> _Grain:
+    """Cells shrink on a small table so that all cores get some, and grow on a huge one to keep the sample bounded."""
+    spark, width = examples.table.sparkSession, len(examples.features)
+    total = int(sum(sizes.sum() for sizes in examples.block_sizes.values()))
+    per_cell = max(_SAMPLE_ROWS_PER_CELL, 4 * k)
+    fair_share = max(_LEAST_CELL_ROWS, 3 * total // (2 * spark.sparkContext.defaultParallelism))
+    cell_rows = max(min(CELL_ROWS.of(spark), fair_share), total * per_cell * width // _MAX_SAMPLE_VALUES)
+    return _Grain(per_cell, cell_rows, min(_CROWDING * cell_rows, _MAX_TILE_VALUES // width))
+
+
+def _cut_spaces(examples: Examples, k: int, grain: _Grain, guess_reach: bool) -> dict[int, Space]:
+    width, per_cell = len(examples.features), grain.sample_rows_per_cell
+    share = min(per_cell / grain.cell_rows, 1.0)
     drawn = examples.training.where(F.xxhash64("row_id", "cohort") < F.lit((share - 0.5) * 2.0**64))
     sample = drawn.select("cohort", "vector").toArrow()
     points, sampled = matrix(sample["vector"], width), dict(rows_by_value(column(sample, "cohort")))
@@ -144,7 +137,7 @@ def _cut_spaces(examples: Examples, k: int, total: int, cell_rows: int, guess_re
         guesses = np.zeros(len(tree.axis))
         if guess_reach:
             guesses[list(leaves)] = [typical_reach(distinct[members], share, k) for members in leaves.values()]
-        spaces[cohort] = _Space(first_cell, tree, guesses)
+        spaces[cohort] = Space(first_cell, tree, guesses)
         first_cell += len(tree.axis)
     return spaces
 
@@ -160,101 +153,3 @@ def _measure_cells(placed: DataFrame, width: int) -> pa.Table:
 
 def _counts_by_cell(table: pa.Table, name: str) -> dict[int, int]:
     return {cell: count for cell, count in zip(table["cell"].to_pylist(), table[name].to_pylist()) if count}
-
-
-@dataclass(frozen=True)
-class _Atlas:
-    """The cells of all cohorts, and the work that tasks do with them."""
-
-    spaces: dict[int, _Space]
-    roles: FoldRoles
-    width: int
-    k: int
-
-    def with_true_boxes(self, cells: pa.Table) -> _Atlas:
-        """The same cells with boxes around all their training rows instead of the sampled ones."""
-        low, high, boxed = matrix(cells["low"], self.width), matrix(cells["high"], self.width), {}
-        for cohort, rows in rows_by_value(column(cells, "cohort")):
-            space = self.spaces[cohort]
-            leaves = column(cells, "cell")[rows] - space.first_cell
-            boxed[cohort] = space._replace(tree=space.tree.widened(leaves, low[rows], high[rows]))
-        return replace(self, spaces=boxed)
-
-    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each row's cell. Queries of a cohort without training rows have none and no neighbours either."""
-        for batch in batches:
-            points, cells = matrix(batch["vector"], self.width), np.full(len(batch), -1, np.int32)
-            for cohort, rows in rows_by_value(column(batch, "cohort")):
-                if space := self.spaces.get(cohort):
-                    cells[rows] = space.first_cell + space.tree.home(points[rows])
-            yield batch.append_column("cell", pa.array(cells)).filter(cells >= 0)
-
-    def visits_within_reach(self, residents: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Send the queries of one tile to every cell in which they may have a neighbour."""
-        space, points = self.spaces[queries["cohort"][0].as_py()], matrix(queries["vector"], self.width)
-        reach = self._unbounded_reach(queries)
-        for fold, asking, _, searchable in self._folds(residents, reach):
-            reach[asking, fold] = searchable.reach(points[asking])
-        for leaf, members in space.tree.near(points, reach.max(axis=1)):
-            yield from _visits(queries, reach, members, np.full(len(members), space.first_cell + leaf))
-
-    def visits_by_guess(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each query to its own cell and to those within the reach that is usual there."""
-        for batch in batches:
-            queries, points = pa.Table.from_batches([batch]), matrix(batch["vector"], self.width)
-            cells = column(batch, "cell")
-            trips = [(np.arange(len(batch)), cells)]
-            for cohort, rows in rows_by_value(column(batch, "cohort")):
-                first_cell, tree, guessed_reach = self.spaces[cohort]
-                for leaf, members in tree.near(points[rows], guessed_reach[cells[rows] - first_cell]):
-                    strangers = rows[members][cells[rows[members]] != first_cell + leaf]
-                    trips.append((strangers, np.full(len(strangers), first_cell + leaf)))
-            yield from _visits(queries, self._unbounded_reach(queries), *map(np.concatenate, zip(*trips)))
-
-    def search(self, residents: pa.Table, visitors: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Give each visitor of one tile, for each of its folds, the nearest residents within its reach."""
-        points, reach = matrix(visitors["vector"], self.width), matrix(visitors["reach"], len(self.roles.trains))
-        for fold, asking, training, searchable in self._folds(residents, reach):
-            query, point, squared = searchable.nearest(points[asking], reach[asking, fold])
-            answered, counts = np.unique(query, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "model_id": np.full(len(answered), self.roles.model_id(visitors["cohort"][0].as_py(), fold)),
-                    "row_id": column(visitors, "row_id")[asking[answered]],
-                    "label": column(visitors, "label")[asking[answered]],
-                    "neighbour_ids": lists(column(residents, "row_id")[training[point]], counts),
-                    "neighbour_labels": lists(column(residents, "label")[training[point]], counts),
-                    "squared_distances": lists(squared, counts),
-                }
-            )
-
-    def _unbounded_reach(self, queries: pa.Table) -> np.ndarray:
-        return np.where(self.roles.holds_out.T[column(queries, "block_no").astype(np.intp)], np.inf, _NOT_ASKED)
-
-    def _folds(self, residents: pa.Table, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, PointSet]]:
-        """Each fold that has both here: the positions of its queries and of its training rows, and those indexed."""
-        points, blocks = matrix(residents["vector"], self.width), column(residents, "block_no").astype(np.intp)
-        for fold, trains in enumerate(self.roles.trains):
-            asking, training = np.flatnonzero(reach[:, fold] != _NOT_ASKED), np.flatnonzero(trains[blocks])
-            if len(asking) and len(training):
-                yield fold, asking, training, PointSet(points[training], self.k)
-
-
-def _visits(queries: pa.Table, reach: np.ndarray, members: np.ndarray, cells: np.ndarray) -> list[pa.RecordBatch]:
-    reaches = lists(reach[members].ravel(), np.full(len(members), reach.shape[1]))
-    visitors = queries.select(_QUERY_COLUMNS).take(members)
-    return visitors.append_column("reach", reaches).append_column("cell", pa.array(cells, pa.int32())).to_batches()
-
-
-def _merge(finds: pa.Table, k: int) -> pa.Table:
-    """Keep, in order, the ``k`` nearest of all that the tiles found for each query."""
-    finds = finds.sort_by([("model_id", "ascending"), ("row_id", "ascending")])
-    is_first = np.r_[True, (np.diff(column(finds, "model_id")) != 0) | (np.diff(column(finds, "row_id")) != 0)]
-    query = np.repeat(is_first.cumsum() - 1, pc.list_value_length(finds["neighbour_ids"]))
-    names = ("neighbour_ids", "neighbour_labels", "squared_distances")
-    ids, labels, squared = (pc.list_flatten(finds[name]).to_numpy() for name in names)
-    kept = np.lexsort((ids, squared.round(NEARNESS_DECIMALS), query))[places_in_runs(query) < k]
-    merged = finds.select(["model_id", "row_id", "label"]).filter(is_first)
-    for name, values in zip(names, (ids, labels, squared)):
-        merged = merged.append_column(name, lists(values[kept], np.bincount(query[kept])))
-    return merged

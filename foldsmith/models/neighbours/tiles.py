@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from foldsmith.models.arrays import column
 from foldsmith.sources.tables import literal_table
 
-# A tile holds at most this many times the rows aimed at for a cell.
-_CELLS_PER_TILE = 8
 _GROUPS_PER_TASK = 16
 
 TileWork = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
@@ -28,17 +26,16 @@ class Placed(NamedTuple):
 
 
 def on_tiles(
-    residents: Placed, visitors: Placed, cell_rows: int, work: TileWork, schema: str, whole_cell: bool = True
+    residents: Placed, visitors: Placed, tile_rows: int, work: TileWork, schema: str, whole_cell: bool = True
 ) -> DataFrame:
     """Call ``work(residents, visitors)`` on every tile that has visitors. Residents come in id order.
 
-    A crowded cell's residents are dealt into parts and its visitors into batches; a tile is one part with
-    one batch. A visitor meets every part if it needs the ``whole_cell``, and otherwise just the first.
+    A cell's residents are dealt into parts and its visitors into batches, both of up to ``tile_rows`` rows; a tile
+    is one part with one batch. A visitor meets every part if it needs the ``whole_cell``, otherwise just the first.
     """
     spark, layout, tiles = residents.rows.sparkSession, [], 0
     for cell, visits in sorted(visitors.counts.items()):
-        parts = math.ceil(residents.counts[cell] / (_CELLS_PER_TILE * cell_rows))
-        batches = math.ceil(visits / (3 * max(cell_rows, residents.counts[cell] / parts)))
+        parts, batches = math.ceil(residents.counts[cell] / tile_rows), math.ceil(visits / tile_rows)
         met = parts if whole_cell else 1
         layout.append((cell, tiles, parts, met, batches))
         tiles += met * batches
@@ -46,7 +43,9 @@ def on_tiles(
 
     def dealt(side: DataFrame, is_resident: bool, part: str, batch: str) -> DataFrame:
         spread = side.join(layout, "cell").selectExpr("*", f"{part} AS part", f"{batch} AS batch").where("part < met")
-        return spread.selectExpr(*side.columns, f"{is_resident} AS is_resident", "int(first + part * batches + batch) AS tile")
+        return spread.selectExpr(
+            *side.columns, f"{is_resident} AS is_resident", "int(first + part * batches + batch) AS tile"
+        )
 
     def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)

@@ -197,7 +197,9 @@ def fit_networks(
     """For each ``model_id``, one fitted network per setting. Held-out rows play no part, not even in stopping."""
     sizes = examples.training_sizes
     widths = [(len(examples.features), *design.hidden_layers, len(examples.classes)) for design in settings]
-    trainees = {model_id: [_Trainee(_initial_weights(layout, schedule.seed)) for layout in widths] for model_id in sizes}
+    trainees = {
+        model_id: [_Trainee(_initial_weights(layout, schedule.seed)) for layout in widths] for model_id in sizes
+    }
     with TrainingShards(examples, chores=len(set(widths))) as shards:
         for sweep in count(1):
             current = {

@@ -24,7 +24,9 @@ def fit_binned_tree(examples: Examples, max_depth: int, min_leaf: int, bins: int
     spark = examples.table.sparkSession
     target = F.expr(f"double(array_position({array_of(map(str, examples.classes))}, label) - 1)")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(examples.classes)}}
-    rows = examples.training.select(array_to_vector("vector").alias("features"), target.alias("label", metadata=nominal))
+    rows = examples.training.select(
+        array_to_vector("vector").alias("features"), target.alias("label", metadata=nominal)
+    )
     if rows.isEmpty():
         return literal_table(spark, [], _NODE_SCHEMA)
     learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=bins, seed=SEED)

@@ -68,7 +68,7 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
         merged = collapse_copies(examples.table, "row_id", ["cohort", "block_no", "label", "vector"])
         examples = replace(examples, table=stash(merged.withColumnRenamed("copies", "weight")))
     grown = _grow(examples.dealt, growth).selectExpr(
-        *("model_id", "node_path", "parent_n", "n", "majority", "threshold"),
+        "model_id", "node_path", "parent_n", "n", "majority", "threshold",
         f"{array_of(map(str, growth.min_leaves))}[variant] AS min_leaf",
         "length(node_path) - 1 AS depth",
         f"map_from_arrays({classes}, class_counts) AS class_counts",
@@ -81,10 +81,14 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
 def _grow(rows: DataFrame, growth: Growth) -> DataFrame:
     spark = rows.sparkSession
     bound = SUBTREE_ROWS.of(spark)
-    roots = rows.groupBy("model_id").agg(F.expr("count(*) AS size"), F.expr(f"count(*) > {_ROOT_SHARE * bound} AS is_large"))
-    models, total, largest, large_nodes = roots.selectExpr("count(*)", "sum(size)", "max(size)", "count_if(is_large)").first()
+    roots = rows.groupBy("model_id").agg(
+        F.expr("count(*) AS size"), F.expr(f"count(*) > {_ROOT_SHARE * bound} AS is_large")
+    )
+    models, total, largest, large_nodes = roots.selectExpr(
+        "count(*)", "sum(size)", "max(size)", "count_if(is_large)"
+    ).first()
     rows = rows.selectExpr(
-        *("model_id", "is_train", "row_id", "label", "vector"),
+        "model_id", "is_train", "row_id", "label", "vector",
         "weight" if "weight" in rows.columns else "1L AS weight",
         f"{2 ** len(growth.min_leaves) - 1} AS variants",
         f"{literal(ROOT)} AS node_path",
@@ -114,7 +118,8 @@ def _split_large_nodes(
     """Split until no node is large. Returns the nodes of each level, and the rows of the small nodes below them.
 
     A row finds its node by joining the splits of the levels so far, which is cheaper than rewriting it at every
-    level. Now and then the rows are written after all, and those of small nodes are never scanned again.
+    level. Now and then the rows are written after all, sorted by node: a task then sees only a few nodes, so that
+    its counts keep merging before the shuffle, and the rows of small nodes are never scanned again.
     """
     levels, small = [], []
     while True:
@@ -124,7 +129,7 @@ def _split_large_nodes(
         if not large_nodes:
             return levels, [*small, rows]
         if len(levels) % _LEVELS_BETWEEN_STASHES == 0:
-            rows = stash(rows, partition_by=["is_large"])
+            rows = stash(rows.repartitionByRange(*NODE_KEY, "row_id"), partition_by=["is_large"])
             small.append(rows.where("NOT is_large"))
             rows = rows.where("is_large")
 
@@ -192,7 +197,7 @@ def _descend(rows: DataFrame, level: DataFrame, style: TreeStyle) -> tuple[DataF
         .where("position IS NOT NULL OR NOT is_large")
         .selectExpr("*", f"vector[position] <= threshold + if(is_train, 0D, {literal(style.slack)}) AS goes_left")
         .selectExpr(
-            *("model_id", "is_train", "row_id", "label", "vector", "weight"),
+            "model_id", "is_train", "row_id", "label", "vector", "weight",
             "coalesce(child_variants, variants) AS variants",
             "if(position IS NULL, node_path, concat(node_path, if(goes_left, 'L', 'R'))) AS node_path",
             "coalesce(n, parent_n) AS parent_n",

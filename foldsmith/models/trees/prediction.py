@@ -29,7 +29,9 @@ def predict_with_tree(rows: DataFrame, nodes: DataFrame, features: Sequence[str]
     listed = nodes.limit(limit + 1).collect()
     walkers = rows.selectExpr("*", f"{vector(features)} AS _values")
     if len(listed) <= limit:
-        arrived = _walk_constant_tree(walkers, listed, features, slack, nodes.schema["majority"].dataType.simpleString())
+        arrived = _walk_constant_tree(
+            walkers, listed, features, slack, nodes.schema["majority"].dataType.simpleString()
+        )
     elif rows.isStreaming:
         raise ValueError(f"raise {LITERAL_ROWS.key} to score a stream with a tree of more than {limit} nodes")
     else:
@@ -57,7 +59,9 @@ def _walk_constant_tree(
     depth = max(map(len, number), default=1) - 1
     step = "if(_values[_steps[at].position] <= _steps[at].cut, _steps[at].left, _steps[at].right)"
     return (
-        rows.selectExpr("*", f"{array_literal(steps, 'struct<position:int, cut:double, left:int, right:int>')} AS _steps")
+        rows.selectExpr(
+            "*", f"{array_literal(steps, 'struct<position:int, cut:double, left:int, right:int>')} AS _steps"
+        )
         .selectExpr("*", f"aggregate(array_repeat(0, {depth}), 0, (at, _) -> {step}) AS _leaf")
         .selectExpr(
             "*",

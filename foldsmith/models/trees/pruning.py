@@ -38,7 +38,9 @@ def _close(nodes: DataFrame, condition: str) -> DataFrame:
 def _count_earlier_leaves(nodes: DataFrame) -> DataFrame:
     """Add how many leaves are complete on reaching the node and on reaching its parent, and ``total_leaf``."""
     marked = nodes.withColumn("leaf", F.expr("int(feature IS NULL)"))
-    counted = running_totals(marked, TREE, "node_path", ["leaf"]).selectExpr("*", "running_leaf - leaf AS leaves_before")
+    counted = running_totals(marked, TREE, "node_path", ["leaf"]).selectExpr(
+        "*", "running_leaf - leaf AS leaves_before"
+    )
     children = counted.where("leaf = 0").selectExpr(
         *TREE,
         "explode(array(node_path || 'L', node_path || 'R')) AS node_path",

@@ -27,4 +27,6 @@ def collapse_copies(rows: DataFrame, id_column: str, values: Sequence[str], carr
 
 def duplicate_groups(distinct: DataFrame, values: Sequence[str]) -> DataFrame:
     """The rows of :func:`collapse_copies` that had copies, with ``surplus`` and ``is_complete`` (no gap)."""
-    return distinct.where("copies > 1").selectExpr("*", "copies - 1 AS surplus", f"{missing_count(values)} = 0 AS is_complete")
+    return distinct.where("copies > 1").selectExpr(
+        "*", "copies - 1 AS surplus", f"{missing_count(values)} = 0 AS is_complete"
+    )

@@ -42,15 +42,15 @@ def score_classes(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A ratio without any row to divide by is 0.
     """
     both_roles = """inline(array(
-        named_struct('class_code', actual, 'as_actual', n, 'as_predicted', 0L, 'as_both', if(actual = predicted, n, 0L)),
-        named_struct('class_code', predicted, 'as_actual', 0L, 'as_predicted', n, 'as_both', 0L)))"""
+        named_struct('class_code', actual, 'as_actual', n, 'as_predicted', 0L, 'as_hit', if(actual = predicted, n, 0L)),
+        named_struct('class_code', predicted, 'as_actual', 0L, 'as_predicted', n, 'as_hit', 0L)))"""
     return (
         counts.selectExpr(*map(quoted, by), both_roles)
         .groupBy(*by, "class_code")
         .agg(
             F.expr("sum(as_actual) AS actual_rows"),
             F.expr("sum(as_predicted) AS predicted_rows"),
-            F.expr("sum(as_both) AS hits"),
+            F.expr("sum(as_hit) AS hits"),
         )
         .selectExpr(
             "*",

@@ -68,7 +68,9 @@ def number_in_place(rows: DataFrame, pieces: Sequence[str], by: Sequence[str] =
         f"sum(_rows) {over(by, order, ROWS_SO_FAR)} - _rows - _first AS _offset",
         f"sum(_rows) {over(by, order, ALL_ROWS)} AS group_rows",
     )
-    return attach(marked, offsets, keys).selectExpr(*map(quoted, rows.columns), "group_rows", "_mark + _offset AS row_no")
+    return attach(marked, offsets, keys).selectExpr(
+        *map(quoted, rows.columns), "group_rows", "_mark + _offset AS row_no"
+    )
 
 
 def running_totals(

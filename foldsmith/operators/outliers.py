@@ -59,10 +59,10 @@ def fit_fences(
 
 
 def _beyond_fences(fences: Statistics) -> dict[str, str]:
-    return {
-        name: f"({quoted(name)} < {fences.sql('lower_fence', name)} OR {quoted(name)} > {fences.sql('upper_fence', name)})"
-        for name in fences.features
-    }
+    def beyond(name: str) -> str:
+        return f"({quoted(name)} NOT BETWEEN {fences.sql('lower_fence', name)} AND {fences.sql('upper_fence', name)})"
+
+    return {name: beyond(name) for name in fences.features}
 
 
 def flag_outliers(rows: DataFrame, fences: Statistics) -> DataFrame:

@@ -90,7 +90,9 @@ def quantiles(
     marked = attach(rows, sizes.where("_is_large"), by, "left", fact_bound=large_groups)
     # Partial results of many small groups are bulkier than their rows, so those are shuffled first.
     small = _by_aggregate(marked.where("_is_large IS NULL").repartition(*by), features, levels, by, exact)
-    return small.unionByName(quantiles_of_counts(value_counts(marked.where("_is_large"), features, by), levels, by, row_bound))
+    return small.unionByName(
+        quantiles_of_counts(value_counts(marked.where("_is_large"), features, by), levels, by, row_bound)
+    )
 
 
 def _by_aggregate(

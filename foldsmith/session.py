@@ -11,11 +11,16 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams that recognise copies keep state for every distinct row, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The library works on any session; this one is merely quiet."""
+    """Start or join a session. The library works on any other session too."""
     builder = SparkSession.builder.appName("foldsmith").config(map={**SESSION_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

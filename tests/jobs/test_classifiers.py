@@ -33,7 +33,9 @@ def holdout_predictions(tables, family, setting):
 
 
 def holdout_f1(tables, family, setting=None):
-    return weighted_f1(holdout_sets(tables)[1].labels, holdout_predictions(tables, family, setting or DEFAULT_SETTINGS[family]))
+    return weighted_f1(
+        holdout_sets(tables)[1].labels, holdout_predictions(tables, family, setting or DEFAULT_SETTINGS[family])
+    )
 
 
 @cache
@@ -73,7 +75,9 @@ def test_five_neighbours_vote(tables):
 
 def test_approximate_neighbours_are_mostly_the_true_ones(tables):
     train, test = ({int(i): point for i, point in zip(sample.ids, sample.values)} for sample in holdout_sets(tables))
-    rows, furthest = tables.result(classifiers.approx_knn_neighbours), by_key(true_neighbours(tables), "sample_id", "distance")
+    rows, furthest = tables.result(classifiers.approx_knn_neighbours), by_key(
+        true_neighbours(tables), "sample_id", "distance"
+    )
     assert len(rows) == len({(row["sample_id"], row["neighbour_id"]) for row in rows}) == 5 * len(test)
     distances = [np.linalg.norm(test[row["sample_id"]] - train[row["neighbour_id"]]) for row in rows]
     assert [row["distance"] for row in rows] == pytest.approx(distances, abs=1e-8, rel=1e-8)
@@ -81,7 +85,9 @@ def test_approximate_neighbours_are_mostly_the_true_ones(tables):
 
 
 def test_logistic_coefficients_are_the_optimum(tables):
-    tables.start(classifiers.logistic_fit, classifiers.cart_fit, classifiers.approx_cart_predict, classifiers.mlp_predict)
+    tables.start(
+        classifiers.logistic_fit, classifiers.cart_fit, classifiers.approx_cart_predict, classifiers.mlp_predict
+    )
     optimum = brute_force.logistic_coefficients(holdout_sets(tables)[0], c=10)
     found = by_key(tables.result(classifiers.logistic_fit), "term", "coefficient")
     assert found == pytest.approx(dict(zip(("intercept", *CHOSEN_FEATURES), optimum)), abs=1e-6)
@@ -90,7 +96,10 @@ def test_logistic_coefficients_are_the_optimum(tables):
 def test_gini_tree_matches_brute_force(tables):
     nodes = brute_force.grow_tree(holdout_sets(tables)[0], GINI_TREE, TreeLimits(6, 10, 20))
     columns = ("node_path", "n", "good_rows", "majority", "feature", "threshold")
-    rows = [{**row, "good_rows": nodes[row["node_path"]]["counts"][1]} for row in brute_force.node_rows(nodes, CHOSEN_FEATURES)]
+    rows = [
+        {**row, "good_rows": nodes[row["node_path"]]["counts"][1]}
+        for row in brute_force.node_rows(nodes, CHOSEN_FEATURES)
+    ]
     assert_same_rows(tables.result(classifiers.cart_fit), [{name: row[name] for name in columns} for row in rows])
 
 
@@ -105,7 +114,9 @@ def test_binned_tree_is_nearly_as_good_as_the_exact_one(tables):
 def test_network_is_about_as_good_as_logistic_regression(tables):
     rows = tables.result(classifiers.mlp_predict)
     assert len(rows) == len(holdout_sets(tables)[1].ids)
-    assert all(0 <= row["good_probability"] <= 1 and row["predicted"] == (row["good_probability"] > 0.5) for row in rows)
+    assert all(
+        0 <= row["good_probability"] <= 1 and row["predicted"] == (row["good_probability"] > 0.5) for row in rows
+    )
     assert f1_of(rows) >= holdout_f1(tables, "logistic") - (0.02 if len(rows) > 1000 else len(rows) ** -0.5)
 
 

@@ -57,7 +57,9 @@ def coded_lines(layout):
 
 
 def test_lens_tree(tables):
-    tables.start(lenses.lens_tree_fit, lenses.lens_tree_report, lenses.lens_leave_one_out, lenses.lens_leave_one_out_scores)
+    tables.start(
+        lenses.lens_tree_fit, lenses.lens_tree_report, lenses.lens_leave_one_out, lenses.lens_leave_one_out_scores
+    )
     expected = [
         {"node_path": row["node_path"], "node_depth": len(row["node_path"]) - 1, **row}
         | {"threshold": row["feature"] and int(row["threshold"])}
@@ -79,7 +81,9 @@ def test_leave_one_out_equals_one_tree_per_examination(tables):
     sample, expected = lens_sample(tables), []
     for at, nodes in enumerate(trees_without_each_exam(tables)):
         actual, predicted = int(sample.labels[at]), nodes[leaf_of(nodes, sample.values[at])]["majority"]
-        expected.append({"exam_id": int(sample.ids[at]), "actual": actual, "predicted": predicted, "hit": actual == predicted})
+        expected.append(
+            {"exam_id": int(sample.ids[at]), "actual": actual, "predicted": predicted, "hit": actual == predicted}
+        )
     assert_same_rows(tables.result(lenses.lens_leave_one_out), expected)
 
 
@@ -88,7 +92,13 @@ def test_leave_one_out_trees_are_scored_on_the_whole_table(tables):
     hits = [int((tree_predictions(nodes, sample) == sample.labels).sum()) for nodes in trees]
     best = sample.ids[np.argmax(hits)].item()
     expected = [
-        {"exam_id": exam_id, "nodes": len(nodes), "hits": right, "accuracy": right / len(trees), "is_best": exam_id == best}
+        {
+            "exam_id": exam_id,
+            "nodes": len(nodes),
+            "hits": right,
+            "accuracy": right / len(trees),
+            "is_best": exam_id == best,
+        }
         for exam_id, nodes, right in zip(sample.ids.tolist(), trees, hits)
     ]
     assert_same_rows(tables.result(lenses.lens_leave_one_out_scores), expected)

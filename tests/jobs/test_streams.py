@@ -20,7 +20,9 @@ def stopped_before_last_commit(output: Path) -> Path:
     commits = output / "_progress" / "commits"
     last = str(max(int(path.name) for path in commits.glob("[0-9]*")))
     unwritten = {last, f".{last}.crc"}
-    return shutil.copytree(output, output.with_name("stopped"), ignore=lambda at, _: unwritten if Path(at) == commits else ())
+    return shutil.copytree(
+        output, output.with_name("stopped"), ignore=lambda at, _: unwritten if Path(at) == commits else ()
+    )
 
 
 @pytest.mark.parametrize(
@@ -45,7 +47,9 @@ def test_a_stop_and_a_replay_lose_and_double_nothing(spark, tight_spark, odd_dir
     assert_same_rows(resumed, job(tight_spark, str(arrivals)))
     if job is streams.stream_remove_duplicates:
         assert sum(row["copies"] for row in resumed) == len(rows)
-        assert by_key(resumed, "sample_id", "ph") == by_key(Tables(spark, odd_dir).sql(REMOVE_DUPLICATES), "sample_id", "ph")
+        assert by_key(resumed, "sample_id", "ph") == by_key(
+            Tables(spark, odd_dir).sql(REMOVE_DUPLICATES), "sample_id", "ph"
+        )
 
 
 def test_each_csv_file_is_loaded_once(spark, tmp_path):
@@ -64,14 +68,16 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
 
 
 def test_arriving_analyses_are_scored_like_a_batch(spark, odd_dir, tmp_path):
-    rows, arrivals, model = pq.read_table(f"{odd_dir}/wine_holdout.parquet"), tmp_path / "arrivals", str(tmp_path / "model")
+    rows = pq.read_table(f"{odd_dir}/wine_holdout.parquet")
+    arrivals, model = tmp_path / "arrivals", str(tmp_path / "model")
     classifiers.cart_fit(spark, odd_dir, model)
     arrivals.mkdir()
     for name, part in {"first": rows[:70], "second": rows[70:]}.items():
         pq.write_table(part, arrivals / f"{name}.parquet")
         scored = streams.stream_holdout_scoring(spark, str(arrivals), str(tmp_path / "out"), model_dir=model)
     assert_same_rows(scored, classifiers.score_analyses(spark, odd_dir, model_dir=model))
-    assert {(row["outcome"], row["predicted"] is None) for row in records(scored)} == {("scored", False), ("rejected", True)}
+    outcomes = {(row["outcome"], row["predicted"] is None) for row in records(scored)}
+    assert outcomes == {("scored", False), ("rejected", True)}
 
 
 def test_keyed_table_keeps_the_latest_row_across_snapshots_and_replays(spark, tmp_path):

@@ -34,8 +34,10 @@ def true_neighbours(train, queries, k):
     k=st.integers(1, 12),
 )
 def test_search_within_a_task_is_exact(points, queries, k):
-    query, point, _ = PointSet(points, k).nearest(queries, np.full(len(queries), np.inf))
-    assert [set(point[query == at]) for at in range(len(queries))] == list(map(set, true_neighbours(points, queries, k)))
+    ((query, point, _),) = PointSet(points, k).nearest(queries, np.full(len(queries), np.inf))
+    assert [set(point[query == at]) for at in range(len(queries))] == list(
+        map(set, true_neighbours(points, queries, k))
+    )
 
 
 def test_copies_lattices_and_far_queries(any_spark):

@@ -24,7 +24,9 @@ def tied_rows(count=240):
     rng = np.random.default_rng(8)
     a, b = rng.integers(0, 9, count) / 10, np.where(rng.random(count) < 0.15, np.nan, rng.integers(0, 30, count))
     y = np.where(b >= 29, 7, rng.random(count) < 0.3 + 0.4 * np.isnan(b) + 0.2 * (a > 0.5))
-    return list(zip(rng.permutation(count).tolist(), a.tolist(), b.tolist(), a.tolist(), y.tolist(), rng.random(count) < 0.8))
+    return list(
+        zip(rng.permutation(count).tolist(), a.tolist(), b.tolist(), a.tolist(), y.tolist(), rng.random(count) < 0.8)
+    )
 
 
 @pytest.mark.parametrize("style", [ENTROPY_TREE, GINI_TREE], ids=["entropy", "gini"])
@@ -45,13 +47,15 @@ def test_trees_match_brute_force(spark, style, subtree_rows):
 
 def test_a_split_without_gain_is_taken(spark):
     rows = [(2 * a + b, float(a), float(b), 0.0, a ^ b, True) for a in (0, 1) for b in (0, 1)]
-    nodes = fit_trees(Examples.of(literal_table(spark, rows, SCHEMA), "id", FEATURES, "y"), ENTROPY_TREE, [TreeLimits()])
+    nodes = fit_trees(
+        Examples.of(literal_table(spark, rows, SCHEMA), "id", FEATURES, "y"), ENTROPY_TREE, [TreeLimits()]
+    )
     assert by_key(nodes.dropna(), "node_path", "feature") == {"T": "a", "TL": "b", "TR": "b"}
 
 
 def test_the_only_row_has_no_leave_one_out_prediction(spark):
     examples = Examples.of(literal_table(spark, [(9, 0.0, 0.0, 0.0, 1, True)], SCHEMA), "id", FEATURES, "y")
-    assert list(map(tuple, leave_one_out(examples, ENTROPY_TREE, TreeLimits()).collect())) == [(9, 1, None, None, None, None)]
+    assert leave_one_out(examples, ENTROPY_TREE, TreeLimits()).collect() == [(9, 1, None, None, None, None)]
 
 
 @pytest.mark.parametrize("wrong", [{"min_leaf": 0}, {"min_split": 1}, {"max_depth": -1}, {"leaf_budget": 0}])

@@ -14,8 +14,12 @@ from foldsmith.sources.tables import literal_table
 
 
 def examples_of(spark, points, labels, held_out=0):
-    rows = [(at, *point, label, at >= held_out) for at, (point, label) in enumerate(zip(points.tolist(), labels.tolist()))]
-    return Examples.of(literal_table(spark, rows, "id int, a double, b double, y int, is_train boolean"), "id", "ab", "y")
+    rows = [
+        (at, *point, label, at >= held_out) for at, (point, label) in enumerate(zip(points.tolist(), labels.tolist()))
+    ]
+    return Examples.of(
+        literal_table(spark, rows, "id int, a double, b double, y int, is_train boolean"), "id", "ab", "y"
+    )
 
 
 def noisy_examples(spark):

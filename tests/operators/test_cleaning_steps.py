@@ -22,14 +22,18 @@ def test_exact_quantiles_interpolate_and_skip_missing_values(any_spark, row_boun
     values = np.random.default_rng(3).normal(size=802).round(3).tolist()
     rows = [("many", value) for value in [*values, None, math.nan, math.inf]] + [("one", 4.0), (None, None)]
     levels = {"low": 0.0, "q1": 0.25, "median": 0.5, "high": 1.0}
-    table = quantiles(literal_table(any_spark, rows, "key string, x double"), ["x"], levels, ["key"], row_bound=row_bound)
+    table = quantiles(
+        literal_table(any_spark, rows, "key string, x double"), ["x"], levels, ["key"], row_bound=row_bound
+    )
     found = {row["key"]: [row[name] for name in ("n", *levels)] for row in records(table)}
     assert found.pop("many") == pytest.approx([802, *np.quantile(values, list(levels.values()))])
     assert found == {"one": [1, 4.0, 4.0, 4.0, 4.0], None: [0, None, None, None, None]}
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
-    rows = literal_table(spark, [(x, "text") for x in (0.1, 0.1, 0.1, 0.2, 0.2, 0.2, 0.3, 0.6, 0.61, None)], "x double, t string")
+    rows = literal_table(
+        spark, [(x, "text") for x in (0.1, 0.1, 0.1, 0.2, 0.2, 0.2, 0.3, 0.6, 0.61, None)], "x double, t string"
+    )
     fences = fit_fences(rows)
     assert fences.features == ("x",) and fences.of("x")["upper_fence"] == 0.6
     assert {row["x"] for row in records(drop_outliers(rows, fences))} == {0.1, 0.2, 0.3, 0.6, None}
@@ -43,7 +47,8 @@ def test_limits_are_strict_and_skip_absent_columns(spark):
 def test_intervals_are_closed_on_the_right_after_truncation(spark):
     expected = {0.5: None, 1.0: 0, 7.9: 0, 8.0: 1, 9.0: 1, 30.5: 2, 31.0: None, -3.0: None, math.inf: None, 1e300: None}
     rows = literal_table(spark, [(x,) for x in [*expected, math.nan]], "x double")
-    assert [row[0] for row in rows.selectExpr(whole_interval("x", (0, 7, 9, 30))).collect()] == [*expected.values(), None]
+    found = [row[0] for row in rows.selectExpr(whole_interval("x", (0, 7, 9, 30))).collect()]
+    assert found == [*expected.values(), None]
     with pytest.raises(ValueError, match="ascending"):
         whole_interval("x", (0, 9, 7))
 
@@ -59,7 +64,8 @@ def test_any_text_is_a_safe_literal(spark):
 
 @pytest.mark.parametrize(("policy", "expected"), [("median", {3: 2.0}), ("keep", {3: None}), ("drop", {})])
 def test_gap_policies_on_columns_with_awkward_names(spark, policy, expected):
-    rows = [(0, 1, 5.0, 1.0), (1, 2, 5.0, 2.0), (2, 4, 5.0, 3.0), (3, None, 5.0, 1.0), (4, None, None, 1.0), (5, 3, 5.0, math.nan)]
+    rows = [(0, 1, 5.0, 1.0), (1, 2, 5.0, 2.0), (2, 4, 5.0, 3.0)]
+    rows += [(3, None, 5.0, 1.0), (4, None, None, 1.0), (5, 3, 5.0, math.nan)]
     raw = literal_table(spark, rows, "`row id` int, `fixed acidity` int, `g/l.dry` double, `the grade` double")
     rules = CleaningRules("row id", ("fixed acidity", "g/l.dry"), "the grade", 2, max_missing_share=0.4)
     clean = Preparation.fit(Cleaning.of(raw, replace(rules, gap_policy=policy)), scale=False).rows
@@ -73,7 +79,9 @@ def test_unknown_gap_policy_is_rejected():
 
 
 def test_constant_and_empty_features_have_no_score_and_are_not_divided(spark):
-    rows = spark.range(0, 90, 1, 7).selectExpr("id % 2 AS y", "0.1D AS flat", "double(NULL) AS void", "id % 2 * 0.3D AS pure")
+    rows = spark.range(0, 90, 1, 7).selectExpr(
+        "id % 2 AS y", "0.1D AS flat", "double(NULL) AS void", "id % 2 * 0.3D AS pure"
+    )
     scores = by_key(describe_features(rows, ["flat", "void", "pure"], "y"), "feature", "f_score")
     assert scores == {"flat": None, "void": None, "pure": None}
     scaled = standardise(rows, fit_scaling(rows, ["flat", "void", "pure"]))

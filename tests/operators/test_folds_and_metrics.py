@@ -40,7 +40,9 @@ def test_a_block_that_does_not_exist_is_rejected(spark):
 
 
 def test_leftover_test_places_go_to_the_largest_remainders(spark):
-    rows = spark.range(100).selectExpr("id", "CASE WHEN id < 10 THEN 5 WHEN id < 20 THEN 4 WHEN id < 21 THEN 9 ELSE 6 END AS y")
+    rows = spark.range(100).selectExpr(
+        "id", "CASE WHEN id < 10 THEN 5 WHEN id < 20 THEN 4 WHEN id < 21 THEN 9 ELSE 6 END AS y"
+    )
     tested = split_by_class(rows, "id", "y").where("set_name = 'test'")
     assert Counter(row["y"] for row in tested.collect()) == {4: 2, 5: 1, 6: 12}
 

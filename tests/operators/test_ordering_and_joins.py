@@ -71,5 +71,7 @@ def test_attach_spreads_a_hot_key_when_the_facts_are_too_many_to_broadcast(tight
 
 def test_first_best_ignores_noise_and_null_scores(spark):
     scores = [("a", 0, None), ("a", 1, 0.5), ("a", 2, 0.5 + 1e-13), ("b", 0, 0.5), ("b", 1, 0.5 + 1e-9), ("c", 0, None)]
-    marked = mark_first_best(literal_table(spark, scores, "key string, place int, score double"), ["key"], "score", ["place"])
+    marked = mark_first_best(
+        literal_table(spark, scores, "key string, place int, score double"), ["key"], "score", ["place"]
+    )
     assert by_key(marked.where("is_best"), "key", "place") == {"a": 1, "b": 1}

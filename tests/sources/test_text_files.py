@@ -1,8 +1,13 @@
 """Loading real files. Their broken lines are made up for the tests."""
 
+from itertools import product
+
 import pytest
 
-from foldsmith.jobs import ingest
+from foldsmith.datasets import lenses as exams
+from foldsmith.jobs import ingest, lenses
+from foldsmith.models.trees.rules import ENTROPY_TREE
+from foldsmith.models.trees.splits import candidate_splits
 from foldsmith.sources.filesystem import Location
 from tests.support.compare import by_key
 
@@ -14,7 +19,9 @@ def test_columns_are_found_by_name_and_bad_lines_are_set_aside(spark, tmp_path):
     (folder / "week 1" / "b.csv").write_text("\nalcohol,alcohol\n1e1,word\n1d,2\nalcohol,alcohol")
 
     for _ in range(2):
-        rows = ingest.wine_csv_ingest(spark, str(folder), output).select("file_name", "row_no", "ph", "alcohol", "quality")
+        rows = ingest.wine_csv_ingest(spark, str(folder), output).select(
+            "file_name", "row_no", "ph", "alcohol", "quality"
+        )
         assert sorted(map(tuple, rows.collect())) == [
             ("a+b.csv", 0, 3.1, None, 7),
             ("a+b.csv", 3, None, None, None),
@@ -53,3 +60,28 @@ def test_headerless_files_are_encoded_and_malformed_lines_kept(any_spark, odd_di
     ]
     reasons = by_key(Location(any_spark, output / "car_rejected").read_table(), "line_id", "reason")
     assert reasons == {1: "expected 7 fields, found 1", 2: "expected 7 fields, found 2"}
+
+
+def textbook_advice(age, prescription, astigmatic, tear_rate):
+    """The rules behind the classic table of 24 examinations (Cendrowska, 1987)."""
+    if tear_rate == "reduced":
+        return "no lenses"
+    if astigmatic == "yes":
+        return "hard" if age == "young" or prescription == "myope" else "no lenses"
+    return "no lenses" if (age, prescription) == ("presbyopic", "myope") else "soft"
+
+
+def test_the_classic_lens_table_from_csv_to_a_perfect_tree(spark, tmp_path):
+    profiles = product(*(exams.DICTIONARY[name] for name in exams.FEATURES))
+    lines = [",".join([*profile, textbook_advice(*profile)]) for profile in profiles]
+    (tmp_path / "exams.csv").write_text("\n".join(["Age,Prescription,Astigmatic,TearRate,Label", *lines]))
+    table = ingest.import_table(spark, str(tmp_path), table="lens_exams", csv=str(tmp_path / "exams.csv"))
+    assert [",".join(row[1:]) for row in table.orderBy("exam_id").collect()] == lines
+
+    rows = exams.examples(table).table.selectExpr("*", "1 AS weight")
+    gains = candidate_splits(rows, [], (0, 1, 2), ENTROPY_TREE).orderBy("position", "threshold").collect()
+    assert [row["gain"] for row in gains] == pytest.approx([0.026447, 0.025837, 0.039511, 0.377005, 0.548795], abs=1e-6)
+    accuracy = by_key(lenses.lens_tree_report(spark, str(tmp_path)), "tree_name", "accuracy")
+    assert accuracy["limited"] < accuracy["unlimited"] == 1
+    with pytest.raises(FileExistsError):
+        ingest.import_table(spark, str(tmp_path), table="lens_exams", csv=str(tmp_path / "exams.csv"))

@@ -50,7 +50,9 @@ def _best_split(sample, style, min_leaf):
         cuts = np.unique(values[~np.isnan(values)])
         if style.midpoints:
             cuts = (cuts[:-1] + cuts[1:]) / 2
-        left = np.column_stack([np.sort(values[sample.labels == label]).searchsorted(cuts, "right") for label in classes])
+        left = np.column_stack(
+            [np.sort(values[sample.labels == label]).searchsorted(cuts, "right") for label in classes]
+        )
         sizes = [side.sum(axis=1) for side in (left, whole - left)]
         cost = sizes[0] * _impurity(left, style.impurity) + sizes[1] * _impurity(whole - left, style.impurity)
         rows = np.column_stack([cost / len(values), np.full(len(cuts), feature), cuts])

@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 from foldsmith.datasets import abalone, category_files, lenses, wine
 
 _NOT_READINGS = (None, math.nan, math.inf, -math.inf, -99.0, -0.0, 0.0, 4000.0)
-_NARROW_COLUMNS = {"quality", "grid_order", "outer_split", "inner_split", "actual", "predicted", "field_no", "code", "label"}
+_NARROW_COLUMNS = {
+    "quality", "grid_order", "outer_split", "inner_split", "actual", "predicted", "field_no", "code", "label"
+}
 
 
 def _analyses(rng, count, first_id):
@@ -42,13 +44,19 @@ def _analyses(rng, count, first_id):
 def _csv_lines():
     header = ",".join(name.replace("_", " ") for name in (*wine.FEATURES, "quality"))
     whole = ",".join(["1.5"] * 11)
-    fields = ["7", "7.0", "7.5", "+.5", "5.", "1e2", "1E400", "1d", "0x1p3", "Infinity", "٣", "NA", "n/a", "", " 3\t", "-"]
+    fields = [
+        "7", "7.0", "7.5", "+.5", "5.", "1e2", "1E400", "1d", "0x1p3", "Infinity", "٣", "NA", "n/a", "", " 3\t", "-"
+    ]
     fields += ["2147483648", "9223372036854775808", " 1", "1" * 400 + "x"]
     files = {
         "big.csv": [header] + [f"{whole},{number % 7}" for number in range(150)] + [header, whole, f"{whole},1,2"],
         "marked.csv": [None, " \t", "﻿ pH ,Quality,ph,\r", "3.1,5,word,\r", "\r", "3.1,5,word,\r", "3,1,5,x,\r"],
-        "a b+c%20/d=e.csv": ["alcohol,quality", *(f"{field},1" for field in fields), *(f"1,{field}" for field in fields)],
+        "a b+c%20/d=e.csv": [
+            "alcohol,quality", *(f"{field},1" for field in fields), *(f"1,{field}" for field in fields)
+        ],
         "header only.csv": [header],
+        "": ["ph", "3"],
+        "_viño 😀.csv.gz": ["ph", "4"],
         "blank.csv": ["", None],
         "types.csv": ["whole,wide,empty,decimal", "1,9223372036854775808,NULL,1", "-2,3,nan,2e0"],
     }
