@@ -34,7 +34,8 @@ def find_jobs() -> dict[str, Job]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
+    flag = "--" + parameter.name.replace("_", "-")
+    kind = parameter.annotation
     if parameter.default is parameter.empty:
         settings = {"required": True}
     else:
@@ -66,7 +67,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. Returns 2 if its options, inputs or output folder are unusable."""
     jobs = find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
-    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
+    job = jobs[options.pop("job")]
+    save = options.pop("save")
+    show = options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foldsmith").setLevel(logging.INFO)
     spark = build_session()

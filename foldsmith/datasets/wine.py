@@ -18,7 +18,9 @@ from foldsmith.operators.folds import Fold
 from foldsmith.plans.cleaning import GOOD, Cleaning, CleaningRules
 from foldsmith.plans.preparation import Preparation
 
-SAMPLES, HOLDOUT, CSV_LINES = "wine_samples", "wine_holdout", "wine_csv_lines"
+SAMPLES = "wine_samples"
+HOLDOUT = "wine_holdout"
+CSV_LINES = "wine_csv_lines"
 ID, WINERY, LABEL = "sample_id", "winery_id", "quality"
 
 FEATURES = (
@@ -37,8 +39,19 @@ FEATURES = (
 ANALYSIS_SCHEMA = ", ".join([*(f"{name} double" for name in FEATURES), f"{LABEL} int"])
 SAMPLE_SCHEMA = f"{ID} bigint, {WINERY} bigint, measured_at timestamp, {ANALYSIS_SCHEMA}"
 
-# The lowest physically possible readings: no concentration is negative and no wine has a pH below 2.
-LOWER_LIMITS = {**{name: 0 for name in FEATURES if name != "density"}, "ph": 2}
+# The lowest physically possible reading of each feature. Density has no limit.
+LOWER_LIMITS = {
+    "fixed_acidity": 0,
+    "volatile_acidity": 0,
+    "citric_acid": 0,
+    "residual_sugar": 0,
+    "chlorides": 0,
+    "free_sulfur_dioxide": 0,
+    "total_sulfur_dioxide": 0,
+    "ph": 2,
+    "sulphates": 0,
+    "alcohol": 0,
+}
 
 # The lowest grade of a good wine.
 GOOD_FROM = 7

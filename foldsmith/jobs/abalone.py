@@ -123,9 +123,16 @@ def _tree_results(run: Run, split: Callable[[], DataFrame]) -> DataFrame:
     def results() -> DataFrame:
         outlines = outline_trees(fit_trees(abalone.examples(split()), ENTROPY_TREE, TREE_GRID))
         return outlines.join(CART.grid(run.spark, TREE_GRID), "grid_order", "right").selectExpr(
-            "grid_order", "max_depth", "min_leaf", "leaf_budget", "nodes", "leaves", "internal_nodes",
+            "grid_order",
+            "max_depth",
+            "min_leaf",
+            "leaf_budget",
+            "nodes",
+            "leaves",
+            "internal_nodes",
             f"transform(leaf_labels, label -> {array_literal(RING_CLASSES, 'string')}[label]) AS leaf_labels",
-            "level_features", "test_accuracy AS accuracy",
+            "level_features",
+            "test_accuracy AS accuracy",
         )
 
     return run.table("tree_results", results)
@@ -137,8 +144,12 @@ def _network_results(run: Run, split: Callable[[], DataFrame]) -> DataFrame:
         examples = abalone.examples(standardise(rows, abalone.scaling(rows)))
         scores = score_confusion(MLP.confusion(examples, NETWORK_GRID), ["grid_order"])
         return scores.join(MLP.grid(run.spark, NETWORK_GRID), "grid_order", "right").selectExpr(
-            "grid_order", "hidden_layers", "learning_rate",
-            "coalesce(n, 0) AS test_rows", "coalesce(hits, 0) AS hits", "accuracy",
+            "grid_order",
+            "hidden_layers",
+            "learning_rate",
+            "coalesce(n, 0) AS test_rows",
+            "coalesce(hits, 0) AS hits",
+            "accuracy",
         )
 
     return run.table("mlp_results", results)
@@ -179,7 +190,12 @@ def abalone_tree_vs_mlp(spark: SparkSession, data_dir: str, output_dir: str | No
         mark_first_best(counted, ["model_family"], "accuracy", ["grid_order"])
         .where("is_best")
         .selectExpr(
-            "model_family", "settings", *(f"{rows}L AS {name}" for name, rows in sizes.items()),
-            "grid_order", "accuracy", "leaves", f"max(accuracy) {over([])} - accuracy AS gap_to_best",
+            "model_family",
+            "settings",
+            *(f"{rows}L AS {name}" for name, rows in sizes.items()),
+            "grid_order",
+            "accuracy",
+            "leaves",
+            f"max(accuracy) {over([])} - accuracy AS gap_to_best",
         )
     )

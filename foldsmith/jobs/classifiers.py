@@ -39,8 +39,11 @@ def _holdout_neighbours(spark: SparkSession, data_dir: str, k: int, exact: bool)
 
 def _ranked(neighbours: DataFrame) -> DataFrame:
     return neighbours.selectExpr("*", "posexplode(neighbour_ids) AS (place, neighbour_id)").selectExpr(
-        f"row_id AS {ID}", "place + 1 AS neighbour_rank", "neighbour_id",
-        "neighbour_labels[place] AS neighbour_good", "sqrt(squared_distances[place]) AS distance",
+        f"row_id AS {ID}",
+        "place + 1 AS neighbour_rank",
+        "neighbour_id",
+        "neighbour_labels[place] AS neighbour_good",
+        "sqrt(squared_distances[place]) AS distance",
     )
 
 
@@ -111,7 +114,8 @@ def approx_cart_predict(
 ) -> DataFrame:
     """Fit and save a Gini tree that tries only some thresholds, and classify the hold-out with it."""
     run = Run(spark, "approx_cart_predict", data_dir, output_dir, limits=TreeLimits(max_depth, min_leaf))
-    preparation, holdout = _deferred_preparation(run)(), read_table(spark, data_dir, HOLDOUT)
+    preparation = _deferred_preparation(run)()
+    holdout = read_table(spark, data_dir, HOLDOUT)
     if not is_saved(run.folder):
         nodes = fit_binned_tree(wine.examples(preparation.rows).stashed(), max_depth, min_leaf)
         save_tree(run, preparation, nodes, slack=0.0)
@@ -130,7 +134,8 @@ def mlp_predict(
     """Train and save a small neural network, and give every hold-out analysis its chance of being good."""
     design = NetworkDesign(hidden_layers, learning_rate)
     run = Run(spark, "mlp_predict", data_dir, output_dir, design=design)
-    preparation, holdout = _deferred_preparation(run)(), read_table(spark, data_dir, HOLDOUT)
+    preparation = _deferred_preparation(run)()
+    holdout = read_table(spark, data_dir, HOLDOUT)
     if not is_saved(run.folder):
         save_weights(run, preparation, only_model(fit_networks(wine.examples(preparation.rows), [design])))
     return (

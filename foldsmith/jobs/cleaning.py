@@ -72,7 +72,7 @@ def remove_outliers(
     """
     run = Run(spark, "remove_outliers", data_dir, output_dir, factor=factor)
     cleaning = Cleaning.of(run.read(SAMPLES), replace(RULES, fence_factor=factor))
-    removed = run.table("removed", cleaning.judged.where("outlier_values > 0").select(ID, *RULES.values, "outlier"))
+    removed = run.table("removed", cleaning.assessed.where("outlier_values > 0").select(ID, *RULES.values, "outlier"))
     per_feature = [f"count_if(outlier.{name}) AS {name}" for name in FEATURES]
     run.report(
         "report", removed.selectExpr("count(*) AS removed_rows", f"struct({', '.join(per_feature)}) AS outliers")
@@ -163,8 +163,8 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_grade_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the grades are spread after each step that removes rows, to check that cleaning favours none."""
-    judged = Cleaning.of(read_table(spark, data_dir, SAMPLES), RULES).judged.dropna(subset=[LABEL])
-    counts = judged.groupBy(LABEL).agg(
+    assessed = Cleaning.of(read_table(spark, data_dir, SAMPLES), RULES).assessed.dropna(subset=[LABEL])
+    counts = assessed.groupBy(LABEL).agg(
         F.expr("sum(copies) AS raw"),
         F.expr("count(*) AS without_duplicates"),
         F.expr("count_if(outlier_values = 0) AS without_outliers"),

@@ -28,7 +28,14 @@ def _box_report(stages: dict[str, DataFrame]) -> DataFrame:
         for stage, rows in stages.items()
     )
     return box_figures(counts, ["stage"]).selectExpr(
-        "stage", "feature", "n", "q1", "median", "q3", "whisker_low", "whisker_high",
+        "stage",
+        "feature",
+        "n",
+        "q1",
+        "median",
+        "q3",
+        "whisker_low",
+        "whisker_high",
         "low_outliers + high_outliers AS fliers",
     )
 
@@ -61,7 +68,8 @@ def prepared_box_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Stage 'selection' is the table used for cross-validation; 'train' and 'test' are those of the final models.
     """
     samples, holdout = _training_and_holdout(spark, data_dir)
-    selection, final = Preparation.fit(Cleaning.of(samples, wine.RULES)), wine.final_preparation(samples)
+    selection = Preparation.fit(Cleaning.of(samples, wine.RULES))
+    final = wine.final_preparation(samples)
     return _box_report({"selection": selection.rows, "train": final.rows, "test": final.prepare_unseen(holdout)})
 
 
@@ -98,6 +106,7 @@ def numeric_outlier_counts(spark: SparkSession, data_dir: str, *, table: str = a
 
 def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the category texts that the lens and abalone dictionaries miss, so that they can be mended."""
-    exams, specimens = read_table(spark, data_dir, lenses.EXAMS), read_table(spark, data_dir, abalone.SPECIMENS)
+    exams = read_table(spark, data_dir, lenses.EXAMS)
+    specimens = read_table(spark, data_dir, abalone.SPECIMENS)
     in_exams = unmapped_texts(exams, lenses.ID, lenses.DICTIONARY)
     return in_exams.unionByName(unmapped_texts(specimens, abalone.ID, {"sex": abalone.SEX_CODES}))

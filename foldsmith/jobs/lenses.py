@@ -54,7 +54,13 @@ def lens_tree_report(
     trees = {**TREES, "limited": TreeLimits(max_depth, min_leaf, leaf_budget=leaf_budget)}
     return outline_trees(_fit(read_table(spark, data_dir, EXAMS), *trees.values())).selectExpr(
         f"{text_of('grid_order', list(trees))} AS tree_name",
-        "nodes", "leaves", "internal_nodes", "split_depth", "leaf_depth", "level_features", "leaf_labels",
+        "nodes",
+        "leaves",
+        "internal_nodes",
+        "split_depth",
+        "leaf_depth",
+        "level_features",
+        "leaf_labels",
         "train_accuracy AS accuracy",
     )
 
@@ -77,7 +83,8 @@ def lens_leave_one_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     best = trees.orderBy(F.desc("hits"), "row_id").first()
     return trees.select(
         F.col("row_id").alias(ID),
-        "nodes", "hits",
+        "nodes",
+        "hits",
         F.expr("hits / total_rows AS accuracy"),
         (F.col("row_id") == F.lit(best["row_id"] if best else None)).alias("is_best"),
     )

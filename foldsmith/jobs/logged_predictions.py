@@ -63,7 +63,10 @@ def logged_nested_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the nested selection of every logged study, and rank each study's model families."""
     chosen = nested_choice(_fold_scores(read_table(spark, data_dir, PREDICTIONS)), "f1", FAMILY).where("chosen")
     return chosen.selectExpr(
-        *FAMILY, "grid_order", "mean_outer_score AS mean_outer_f1", "unbiased_score AS unbiased_f1",
+        *FAMILY,
+        "grid_order",
+        "mean_outer_score AS mean_outer_f1",
+        "unbiased_score AS unbiased_f1",
         f"row_number() {over(['study_id'], 'round(mean_outer_score, 9) DESC, model_family')} AS family_rank",
     )
 
@@ -96,5 +99,6 @@ def winery_prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each setting's outer test scores down by winery, to find the producers for whom it fails."""
     wineries = read_table(spark, data_dir, wine.SAMPLES).select(wine.ID, wine.WINERY)
     tests = _outer_tests(spark, data_dir).select("prediction_id", *SETTING, wine.ID, "actual", "predicted")
-    located, group = attach(tests, wineries, [wine.ID], "left", fact_bound=wineries.count()), [*SETTING, wine.WINERY]
+    located = attach(tests, wineries, [wine.ID], "left", fact_bound=wineries.count())
+    group = [*SETTING, wine.WINERY]
     return score_confusion(_confusion(located, group), group).select(*group, "n", "accuracy", "weighted_f1")

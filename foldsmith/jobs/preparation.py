@@ -147,8 +147,14 @@ def fold_local_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     every_pair = spark.range(len(folds), numPartitions=1).select("id", F.explode(F.lit(list(FEATURES)))).toDF(*keys)
     return name_folds(every_pair.join(figures, keys, "left"), folds).selectExpr(
-        "outer_split", "feature", "coalesce(clean_rows, 0) AS train_rows",
-        "lower_fence", "upper_fence", "fill_median", "mean_value", "deviation",
+        "outer_split",
+        "feature",
+        "coalesce(clean_rows, 0) AS train_rows",
+        "lower_fence",
+        "upper_fence",
+        "fill_median",
+        "mean_value",
+        "deviation",
         "coalesce(f_score, 0) AS f_score",
         "coalesce(selected, true) AS selected",
     )

@@ -23,9 +23,12 @@ from foldsmith.sources.csv_files import ParsedLines
 from foldsmith.sources.lines import number_file_lines, scan_lines
 from foldsmith.sources.runs import Run
 from foldsmith.sources.tables import literal_table
-from foldsmith.streaming.queries import read_arrivals, run_batches, run_stream
+from foldsmith.streaming.queries import in_batches, read_arrivals, run_stream
 from foldsmith.streaming.sinks import BatchTable, KeyedTable
 
+# Enough for a state of one row per day, or per feature and class.
+_FEW_PARTITIONS = 2
+
 _LEDGER_SCHEMA = "file_name string, accepted_lines bigint, rejected_lines bigint, complete_lines bigint"
 
 
@@ -46,7 +49,7 @@ def stream_csv_ingest(
         rejected.append(parsed.rejected, batch_id)
         ledger.append(parsed.ledger, batch_id)
 
-    run_batches(scan_lines(spark, data_dir, streaming=True), "append", load, run.folder, follow)
+    run_stream(in_batches(scan_lines(spark, data_dir, streaming=True), "append", load), run.folder, follow)
     return ledger.read(_LEDGER_SCHEMA)
 
 
@@ -62,7 +65,7 @@ def stream_remove_duplicates(
     run = Run(spark, "stream_remove_duplicates", data_dir, output_dir)
     distinct = distinct_readings(read_arrivals(spark, data_dir, SAMPLE_SCHEMA, files_per_batch), RULES)
     table = KeyedTable(run.folder / "distinct", RULES.values)
-    run_batches(distinct, "update", table.upsert, run.folder, follow)
+    run_stream(in_batches(distinct, "update", table.upsert), run.folder, follow)
     return table.read(distinct.schema)
 
 
@@ -88,8 +91,8 @@ def stream_daily_quality(
             F.expr(f"count_if({below_limit_count(RULES.feature_limits)} > 0) AS impossible_rows"),
         )
     )
-    table = KeyedTable(run.folder / "daily", ["measured_on"])
-    run_batches(daily, "update", table.upsert, run.folder, follow)
+    table = KeyedTable(run.folder / "daily", ["measured_on"], small=True)
+    run_stream(in_batches(daily, "update", table.upsert), run.folder, follow, _FEW_PARTITIONS)
     return table.read(daily.schema)
 
 
@@ -116,9 +119,8 @@ def stream_feature_statistics(
         return summary.selectExpr("feature", "coalesce(n, 0) AS n", "mean_value", "deviation", "f_score")
 
     table = BatchTable(run.folder / "statistics")
-    run_batches(
-        moments, "complete", lambda current, batch: table.append(statistics(current), batch), run.folder, follow
-    )
+    publishing = in_batches(moments, "complete", lambda current, batch_id: table.append(statistics(current), batch_id))
+    run_stream(publishing, run.folder, follow, _FEW_PARTITIONS)
     return table.latest() or statistics(literal_table(spark, [], moments.schema))
 
 
@@ -154,7 +156,8 @@ def stream_score_upsert(
     cells a batch changed are scored again.
     """
     run = Run(spark, "stream_score_upsert", data_dir, output_dir)
-    fold, split = prediction_log.FOLD, [*prediction_log.SETTING, "outer_split"]
+    fold = prediction_log.FOLD
+    split = [*prediction_log.SETTING, "outer_split"]
     log = read_arrivals(spark, data_dir, prediction_log.SCHEMA, files_per_batch).where(prediction_log.VALIDATIONS)
     cells = (
         prediction_log.counted_once(log, [*fold, "logged_at"])
@@ -162,7 +165,7 @@ def stream_score_upsert(
         .agg(F.count("*").alias("n"), F.max("logged_at").alias("logged_at"))
     )
     cell_table = KeyedTable(run.folder / "confusion", [*fold, "actual", "predicted"])
-    score_table = KeyedTable(run.folder / "scores", split)
+    score_table = KeyedTable(run.folder / "scores", split, small=True)
 
     def scores(counts: DataFrame) -> DataFrame:
         dated = counts.withColumn("last_logged_at", F.max("logged_at").over(Window.partitionBy(*split)))
@@ -181,5 +184,5 @@ def stream_score_upsert(
         changed = cell_table.upsert(changed_cells, batch_id).select(*split)
         score_table.upsert(scores(cell_table.read(cells.schema).join(changed, split, "semi")), batch_id)
 
-    run_batches(cells, "update", upsert, run.folder, follow)
+    run_stream(in_batches(cells, "update", upsert), run.folder, follow)
     return score_table.read(scores(literal_table(spark, [], cells.schema)).schema)

@@ -92,7 +92,8 @@ class Examples:
     @cached_property
     def block_sizes(self) -> dict[int, np.ndarray]:
         """For each cohort that has training rows, their number in each block."""
-        blocks, most_cohorts = block_count(self.folds), MAX_SHARED_MODELS // len(self.folds)
+        blocks = block_count(self.folds)
+        most_cohorts = MAX_SHARED_MODELS // len(self.folds)
         counts = self.training.groupBy("cohort", "block_no").count().limit(most_cohorts * blocks + 1)
         sizes = {}
         for cohort, block, size in counts.collect():

@@ -84,7 +84,9 @@ class _Descent:
         gradient = sums[1 : size + 1] + self.ridge * self.trial
         hessian = sums[size + 1 :].reshape(size, size) + np.diag(self.ridge)
         step = np.linalg.lstsq(hessian, gradient, rcond=1e-14)[0]
-        self.accepted, self.objective, self.trial = self.trial, objective, self.trial - step
+        self.accepted = self.trial
+        self.objective = objective
+        self.trial = self.trial - step
         self.done = np.abs(step).max() < _LAST_STEP or gradient @ step < _NEGLIGIBLE_GAIN
 
 

@@ -43,7 +43,9 @@ class Atlas:
 
     def with_true_boxes(self, cells: pa.Table) -> Atlas:
         """The same cells with boxes around all their training rows instead of the sampled ones."""
-        low, high, boxed = matrix(cells["low"], self.width), matrix(cells["high"], self.width), {}
+        low = matrix(cells["low"], self.width)
+        high = matrix(cells["high"], self.width)
+        boxed = {}
         for cohort, rows in rows_by_value(column(cells, "cohort")):
             space = self.spaces[cohort]
             leaves = column(cells, "cell")[rows] - space.first_cell
@@ -53,7 +55,8 @@ class Atlas:
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each row's cell. Queries of a cohort without training rows have none and no neighbours either."""
         for batch in batches:
-            points, cells = matrix(batch["vector"], self.width), np.full(len(batch), -1, np.int32)
+            points = matrix(batch["vector"], self.width)
+            cells = np.full(len(batch), -1, np.int32)
             for cohort, rows in rows_by_value(column(batch, "cohort")):
                 if space := self.spaces.get(cohort):
                     cells[rows] = space.first_cell + space.tree.home(points[rows])
@@ -61,7 +64,8 @@ class Atlas:
 
     def visits_within_reach(self, residents: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
         """Send the queries of one tile to every cell in which they may have a neighbour."""
-        space, points = self.spaces[queries["cohort"][0].as_py()], matrix(queries["vector"], self.width)
+        space = self.spaces[queries["cohort"][0].as_py()]
+        points = matrix(queries["vector"], self.width)
         reach = self._unbounded_reach(queries)
         for fold, asking, _, searchable in self._folds(residents, reach):
             reach[asking, fold] = searchable.reach(points[asking])
@@ -71,7 +75,8 @@ class Atlas:
     def visits_by_guess(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each query to its own cell and to those within the reach that is usual there."""
         for batch in batches:
-            queries, points = pa.Table.from_batches([batch]), matrix(batch["vector"], self.width)
+            queries = pa.Table.from_batches([batch])
+            points = matrix(batch["vector"], self.width)
             cells = column(batch, "cell")
             trips = [(np.arange(len(batch)), cells)]
             for cohort, rows in rows_by_value(column(batch, "cohort")):
@@ -83,7 +88,8 @@ class Atlas:
 
     def search(self, residents: pa.Table, visitors: pa.Table) -> Iterator[pa.RecordBatch]:
         """Give each visitor of one tile, for each of its folds, the nearest residents within its reach."""
-        points, reach = matrix(visitors["vector"], self.width), matrix(visitors["reach"], len(self.roles.trains))
+        points = matrix(visitors["vector"], self.width)
+        reach = matrix(visitors["reach"], len(self.roles.trains))
         for fold, asking, training, searchable in self._folds(residents, reach):
             model_id = self.roles.model_id(visitors["cohort"][0].as_py(), fold)
             for query, point, squared in searchable.nearest(points[asking], reach[asking, fold]):
@@ -104,9 +110,11 @@ class Atlas:
 
     def _folds(self, residents: pa.Table, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, PointSet]]:
         """Each fold that has both here: the positions of its queries and of its training rows, and those indexed."""
-        points, blocks = matrix(residents["vector"], self.width), column(residents, "block_no").astype(np.intp)
+        points = matrix(residents["vector"], self.width)
+        blocks = column(residents, "block_no").astype(np.intp)
         for fold, trains in enumerate(self.roles.trains):
-            asking, training = np.flatnonzero(reach[:, fold] != _NOT_ASKED), np.flatnonzero(trains[blocks])
+            asking = np.flatnonzero(reach[:, fold] != _NOT_ASKED)
+            training = np.flatnonzero(trains[blocks])
             if len(asking) and len(training):
                 yield fold, asking, training, PointSet(points[training], self.k)
 

@@ -63,7 +63,8 @@ class CellTree(NamedTuple):
         tree.low[leaves], tree.high[leaves] = low, high
         for node in np.flatnonzero(tree.axis != _LEAF)[::-1]:
             children = slice(tree.left[node], tree.left[node] + 2)
-            tree.low[node], tree.high[node] = tree.low[children].min(axis=0), tree.high[children].max(axis=0)
+            tree.low[node] = tree.low[children].min(axis=0)
+            tree.high[node] = tree.high[children].max(axis=0)
         return tree
 
 
@@ -141,7 +142,8 @@ class PointSet:
 
         Within a run, the pairs are in the order of the queries.
         """
-        nearby, step = np.argsort(self._tree.home(queries)), max(1, _PAIRS_AT_ONCE // self._k)
+        nearby = np.argsort(self._tree.home(queries))
+        step = max(1, _PAIRS_AT_ONCE // self._k)
         for start in range(0, len(nearby), step):
             run = np.sort(nearby[start : start + step])
             query, point, distance = self._search(queries[run], reach[run])
@@ -150,12 +152,14 @@ class PointSet:
     def _search(self, queries: np.ndarray, reach: np.ndarray) -> Pairs:
         unbounded = np.isinf(reach)
         reach[unbounded] = self.reach(queries[unbounded])
-        found, unsorted = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))], 0
+        found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+        unsorted = 0
         for leaf, members in self._tree.near(queries, reach):
             residents = self._leaves[leaf]
             for chunk, distances, error in _estimates(self._points[residents], queries, members):
                 close = np.flatnonzero(distances <= (reach[chunk] + error)[:, None])
-                query, point = chunk[close // len(residents)], residents[close % len(residents)]
+                query = chunk[close // len(residents)]
+                point = residents[close % len(residents)]
                 offsets = queries.take(query, axis=0) - self._points.take(point, axis=0)
                 found.append((query, point, sum(np.square(offsets).T)))
                 unsorted += len(close)

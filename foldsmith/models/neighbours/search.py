@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldsmith.functions.sql import array_of
 from foldsmith.limits import CELL_ROWS
@@ -58,6 +59,9 @@ def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFr
     """
     if k < 1:
         raise ValueError(f"the number of neighbours must be at least 1, not {k}")
+    if not examples.block_sizes:
+        nothing = [f"array() AS {name}" for name in ("neighbour_ids", "neighbour_labels", "squared_distances")]
+        return examples.dealt.selectExpr("*", *nothing).to(StructType.fromDDL(FOUND_SCHEMA))
     width, grain = len(examples.features), _grain(examples, k)
     atlas = Atlas(_cut_spaces(examples, k, grain, guess_reach=not exact), examples.roles, width, k)
 
@@ -128,7 +132,8 @@ def _cut_spaces(examples: Examples, k: int, grain: _Grain, guess_reach: bool) ->
     share = min(per_cell / grain.cell_rows, 1.0)
     drawn = examples.training.where(F.xxhash64("row_id", "cohort") < F.lit((share - 0.5) * 2.0**64))
     sample = drawn.select("cohort", "vector").toArrow()
-    points, sampled = matrix(sample["vector"], width), dict(rows_by_value(column(sample, "cohort")))
+    points = matrix(sample["vector"], width)
+    sampled = dict(rows_by_value(column(sample, "cohort")))
 
     spaces, first_cell = {}, 0
     for cohort in examples.block_sizes:

@@ -35,7 +35,8 @@ def on_tiles(
     """
     spark, layout, tiles = residents.rows.sparkSession, [], 0
     for cell, visits in sorted(visitors.counts.items()):
-        parts, batches = math.ceil(residents.counts[cell] / tile_rows), math.ceil(visits / tile_rows)
+        parts = math.ceil(residents.counts[cell] / tile_rows)
+        batches = math.ceil(visits / tile_rows)
         met = parts if whole_cell else 1
         layout.append((cell, tiles, parts, met, batches))
         tiles += met * batches

@@ -26,7 +26,8 @@ class Voters:
 
 def vote(examples: Examples, settings: Sequence[Voters]) -> DataFrame:
     """``actual`` and ``predicted`` per model, held-out ``row_id`` and ``grid_order``. Ties go to the lower class."""
-    ks, classes = [voters.k for voters in settings], examples.classes or (0,)
+    ks = [voters.k for voters in settings]
+    classes = examples.classes or (0,)
     # The winner is the first class with the fewest votes against it.
     against = array_of(f"size(array_remove(votes, {label}))" for label in classes)
     winner = f"element_at({array_of(map(str, classes))}, int(array_position(against, array_min(against))))"

@@ -43,7 +43,8 @@ class Schedule:
 
     In a sweep a shard makes whole passes over its rows, about ``steps_per_sweep`` steps but at least one pass.
     A model stops when a sweep lowers its training loss by less than ``tolerance``, or once it has had ``steps``
-    steps and ``least_sweeps`` sweeps. So the larger the table, the fewer passes are made over it.
+    steps and ``least_sweeps`` sweeps. So a large table is passed over four times, and even a tiny one hardly more
+    than ``steps`` times.
     """
 
     seed: int = 42
@@ -68,7 +69,8 @@ class Network:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, one per class, and the ``predicted`` class to a table or stream."""
-        kept, signals = list(map(quoted, rows.columns)), list(map(quoted, self.features))
+        kept = list(map(quoted, rows.columns))
+        signals = list(map(quoted, self.features))
         for depth, layer in enumerate(self.layers):
             sums = [" + ".join(f"{literal(w)} * {x}" for w, x in zip(unit, [*signals, "1"])) for unit in layer]
             signals = [f"_unit_{depth}_{unit}" for unit in range(len(layer))]
@@ -188,7 +190,9 @@ class _Trainee:
         steps, loss = means[:2]
         is_spent = self.steps + steps >= schedule.steps and sweep >= schedule.least_sweeps
         self.done = is_spent or not loss < self.loss - schedule.tolerance
-        self.weights, self.loss, self.steps = means[2:].astype(np.float32), loss, self.steps + steps
+        self.weights = means[2:].astype(np.float32)
+        self.loss = loss
+        self.steps = self.steps + steps
 
 
 def fit_networks(

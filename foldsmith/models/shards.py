@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -47,7 +48,8 @@ class TrainingShards:
 
     def __init__(self, examples: Examples, chores: int = 1):
         spark = examples.table.sparkSession
-        shard_rows, cores = SHARD_ROWS.of(spark), spark.sparkContext.defaultParallelism
+        shard_rows = SHARD_ROWS.of(spark)
+        cores = spark.sparkContext.defaultParallelism
         layout, shards = [], 0
         for cohort, sizes in examples.block_sizes.items():
             full_shards = sizes.sum() / shard_rows
@@ -69,7 +71,8 @@ class TrainingShards:
             self._packed = self._packed.repartitionById(self._tasks, F.expr(f"shard * {self._copies} + copy"))
 
     def __enter__(self) -> TrainingShards:
-        self._packed.persist()
+        # Spark shares one cache among equal plans; the mark keeps another trainer from dropping this one's.
+        self._packed = self._packed.withColumn("trainer", F.lit(uuid.uuid4().hex)).persist()
         return self
 
     def __exit__(self, *failure) -> None:
@@ -126,7 +129,8 @@ def _packer(width: int, classes: tuple[int, ...]) -> Callable[[pa.Table], pa.Tab
 
 def _unpack(batches: Iterator[pa.RecordBatch], roles: FoldRoles, chores: int, copies: int) -> Iterator[Shard]:
     for packed in (packed for batch in batches for packed in batch.to_pylist()):
-        targets, blocks = np.frombuffer(packed["targets"], np.int32), np.frombuffer(packed["blocks"], np.int32)
+        targets = np.frombuffer(packed["targets"], np.int32)
+        blocks = np.frombuffer(packed["blocks"], np.int32)
         inputs = np.frombuffer(packed["inputs"]).reshape(len(targets), -1)
         for fold, trains in enumerate(roles.trains):
             own = [chore for chore in range(chores) if (chore * len(roles.trains) + fold) % copies == packed["copy"]]
@@ -139,11 +143,13 @@ def count_outcomes(examples: Examples, classify: Callable[[int, np.ndarray], Ite
 
     ``classify(model_id, inputs)`` gives, for each setting in turn, the rows' positions in the list of classes.
     """
-    width, classes = len(examples.features), np.array(examples.classes, np.int32)
+    width = len(examples.features)
+    classes = np.array(examples.classes, np.int32)
     roles, trained = examples.roles, set(examples.training_sizes)
 
     def held_out_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        inputs, actual = matrix(batch["vector"], width), np.searchsorted(classes, column(batch, "label"))
+        inputs = matrix(batch["vector"], width)
+        actual = np.searchsorted(classes, column(batch, "label"))
         for cohort, members in rows_by_value(column(batch, "cohort")):
             for fold, held in enumerate(roles.holds_out[:, column(batch, "block_no")[members]]):
                 if roles.model_id(cohort, fold) in trained and held.any():

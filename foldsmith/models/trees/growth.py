@@ -68,7 +68,12 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
         merged = collapse_copies(examples.table, "row_id", ["cohort", "block_no", "label", "vector"])
         examples = replace(examples, table=stash(merged.withColumnRenamed("copies", "weight")))
     grown = _grow(examples.dealt, growth).selectExpr(
-        "model_id", "node_path", "parent_n", "n", "majority", "threshold",
+        "model_id",
+        "node_path",
+        "parent_n",
+        "n",
+        "majority",
+        "threshold",
         f"{array_of(map(str, growth.min_leaves))}[variant] AS min_leaf",
         "length(node_path) - 1 AS depth",
         f"map_from_arrays({classes}, class_counts) AS class_counts",
@@ -81,32 +86,35 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
 def _grow(rows: DataFrame, growth: Growth) -> DataFrame:
     spark = rows.sparkSession
     bound = SUBTREE_ROWS.of(spark)
-    roots = rows.groupBy("model_id").agg(
-        F.expr("count(*) AS size"), F.expr(f"count(*) > {_ROOT_SHARE * bound} AS is_large")
-    )
-    models, total, largest, large_nodes = roots.selectExpr(
-        "count(*)", "sum(size)", "max(size)", "count_if(is_large)"
-    ).first()
+    is_large = f"count > {_ROOT_SHARE * bound}"
+    roots = rows.groupBy("model_id").count()
+    census = roots.selectExpr("count(*)", f"count_if({is_large})", "coalesce(sum(count), 0)", "max(count)")
+    models, large_roots, total, largest = census.first()
     rows = rows.selectExpr(
-        "model_id", "is_train", "row_id", "label", "vector",
-        "weight" if "weight" in rows.columns else "1L AS weight",
+        "model_id",
+        "is_train",
+        "row_id",
+        "label",
+        "vector",
+        "weight",
         f"{2 ** len(growth.min_leaves) - 1} AS variants",
         f"{literal(ROOT)} AS node_path",
         "0L AS parent_n",
     )
     levels, small = [], [rows]
-    if large_nodes:
-        if large_nodes == models:
+    if large_roots:
+        if large_roots == models:
             rows = rows.withColumn("is_large", F.lit(True))
         else:
-            rows = attach(rows, roots.where("is_large").drop("size"), ["model_id"], "left").fillna({"is_large": False})
+            marks = roots.where(is_large).selectExpr("model_id", "true AS is_large")
+            rows = attach(rows, marks, ["model_id"], "left").fillna({"is_large": False})
         levels, small = _split_large_nodes(rows, growth, bound, largest)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return finish_nodes(batches, growth)
 
     # Subtrees are dealt to tasks by hash, so it takes a few tasks per core to even out the load.
-    cores, total = spark.sparkContext.defaultParallelism, total or 0
+    cores = spark.sparkContext.defaultParallelism
     tasks = max(min(_TASKS_PER_CORE * cores, total // _LEAST_TASK_ROWS), total // (_SUBTREES_PER_TASK * bound), 1)
     by_node = union_all(small).repartition(tasks, *NODE_KEY).sortWithinPartitions(*NODE_KEY)
     return union_all([*levels, by_node.mapInArrow(finish, from_arrow_schema(NODE_SCHEMA))])
@@ -197,7 +205,12 @@ def _descend(rows: DataFrame, level: DataFrame, style: TreeStyle) -> tuple[DataF
         .where("position IS NOT NULL OR NOT is_large")
         .selectExpr("*", f"vector[position] <= threshold + if(is_train, 0D, {literal(style.slack)}) AS goes_left")
         .selectExpr(
-            "model_id", "is_train", "row_id", "label", "vector", "weight",
+            "model_id",
+            "is_train",
+            "row_id",
+            "label",
+            "vector",
+            "weight",
             "coalesce(child_variants, variants) AS variants",
             "if(position IS NULL, node_path, concat(node_path, if(goes_left, 'L', 'R'))) AS node_path",
             "coalesce(n, parent_n) AS parent_n",

@@ -43,7 +43,9 @@ def leave_one_out(examples: Examples, style: TreeStyle, limits: TreeLimits) -> D
     training = (
         patterns.selectExpr("*", f"explode(sequence(0L, {2 * count - 1}L)) AS model_id")
         .selectExpr(
-            "model_id AS cohort", "0 AS block_no", *_PATTERN,
+            "model_id AS cohort",
+            "0 AS block_no",
+            *_PATTERN,
             "if(model_id = 2 * pattern, second_id, first_id) AS row_id",
             "copies - int(model_id DIV 2 = pattern) AS weight",
         )
@@ -51,7 +53,10 @@ def leave_one_out(examples: Examples, style: TreeStyle, limits: TreeLimits) -> D
     )
     left_out = patterns.selectExpr(
         "explode(array(2 * pattern, 2 * pattern + 1)) AS cohort",
-        "1 AS block_no", *_PATTERN, "first_id AS row_id", "1L AS weight",
+        "1 AS block_no",
+        *_PATTERN,
+        "first_id AS row_id",
+        "1L AS weight",
     )
     outcomes = (
         fit_trees(Examples(training.unionByName(left_out), examples.features, examples.classes), style, [limits])

@@ -57,12 +57,12 @@ def _walk_constant_tree(
         for path, feature, threshold, _ in nodes
     ]
     depth = max(map(len, number), default=1) - 1
-    step = "if(_values[_steps[at].position] <= _steps[at].cut, _steps[at].left, _steps[at].right)"
+    step = "if(own[_steps[at].position] <= _steps[at].cut, _steps[at].left, _steps[at].right)"
     return (
         rows.selectExpr(
             "*", f"{array_literal(steps, 'struct<position:int, cut:double, left:int, right:int>')} AS _steps"
         )
-        .selectExpr("*", f"aggregate(array_repeat(0, {depth}), 0, (at, _) -> {step}) AS _leaf")
+        .selectExpr("*", f"aggregate(array_repeat(_values, {depth}), 0, (at, own) -> {step}) AS _leaf")
         .selectExpr(
             "*",
             f"get({array_literal(list(number), 'string')}, _leaf) AS leaf_path",

@@ -9,7 +9,7 @@ ROOT = "T"
 
 @dataclass(frozen=True)
 class TreeStyle:
-    """How splits are judged and placed.
+    """How splits are rated and placed.
 
     The split with the lowest size-weighted ``impurity`` wins even if it gains nothing; ties go to the
     earlier feature, then the lower threshold. Values at or below the threshold go left, and missing

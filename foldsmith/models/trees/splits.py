@@ -61,7 +61,8 @@ def best_splits(candidates: DataFrame, node: Sequence[str], min_leaves: Sequence
     Each slice first drops the candidates that cannot win: those clearly below its best, and those no
     better than an earlier one. Only a handful per slice meet in the final comparison.
     """
-    within, ascending = [*node, "position", "slice", "variant"], "value NULLS LAST"
+    within = [*node, "position", "slice", "variant"]
+    ascending = "value NULLS LAST"
     contenders = (
         candidates.selectExpr("*", f"posexplode({array_of(map(str, min_leaves))}) AS (variant, min_leaf)")
         .where("least(left_rows, right_rows) >= min_leaf")

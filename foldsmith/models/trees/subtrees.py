@@ -73,7 +73,8 @@ def _finish(table: pa.Table, growth: Growth) -> Iterator[pa.RecordBatch]:
     if not len(table):
         return
     is_first, is_train = _starts_node(table), column(table, "is_train")
-    roots, root = table.select([*NODE_KEY, "parent_n"]).filter(is_first), is_first.cumsum() - 1
+    roots = table.select([*NODE_KEY, "parent_n"]).filter(is_first)
+    root = is_first.cumsum() - 1
     rows = _Rows(
         np.ascontiguousarray(matrix(table["vector"], growth.width, allow_gaps=True).T),
         np.searchsorted(growth.classes, column(table, "label")),
@@ -113,10 +114,12 @@ def _split_level(rows: _Rows, level: _Level, min_leaf: int, growth: Growth) -> t
     nodes, sizes, order, held_out, held_node = level
     members, node = order[0], np.repeat(np.arange(len(sizes)), sizes)
     counts = _class_counts(rows, members, node, (len(sizes), len(growth.classes)))
-    n, depth = counts.sum(axis=1), pc.binary_length(nodes["node_path"]).to_numpy() - 1
+    n = counts.sum(axis=1)
+    depth = pc.binary_length(nodes["node_path"]).to_numpy() - 1
     is_open = (counts.max(axis=1) < n) & (n >= growth.min_split) & growth.may_split_at(depth)
     position, threshold = _best_splits(rows, order, node, counts, is_open, min_leaf, growth)
-    splits, widths = position != _NO_SPLIT, np.full(len(sizes), len(growth.classes))
+    splits = position != _NO_SPLIT
+    widths = np.full(len(sizes), len(growth.classes))
     finished = {
         **{name: nodes[name] for name in ("model_id", "node_path", "parent_n")},
         "n": n,
@@ -178,10 +181,13 @@ def _best_splits(
     growth: Growth,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The winning feature position and threshold of every node of a level."""
-    position, threshold = np.full(len(counts), _NO_SPLIT), np.zeros(len(counts))
+    position = np.full(len(counts), _NO_SPLIT)
+    threshold = np.zeros(len(counts))
     if not is_open.any():
         return position, threshold
-    style, totals, n = growth.style, np.ascontiguousarray(counts.T), counts.sum(axis=1)
+    style = growth.style
+    totals = np.ascontiguousarray(counts.T)
+    n = counts.sum(axis=1)
     before = totals.cumsum(axis=1) - totals
     inside = (node[:-1] == node[1:]) & is_open[node[:-1]]
     lowest, candidates = np.full(len(counts), np.inf), []
@@ -204,7 +210,8 @@ def _best_splits(
     for feature, ranked, cuts, owner, cost in reversed(candidates):
         tying = np.flatnonzero((cost <= lowest[owner] + TIE_TOLERANCE) & (cost < np.inf))
         winners, first = np.unique(owner[tying], return_index=True)
-        below, above = ranked[cuts[tying[first]]], ranked[cuts[tying[first]] + 1]
+        below = ranked[cuts[tying[first]]]
+        above = ranked[cuts[tying[first]] + 1]
         midpoint = (below + above) / 2
         position[winners] = feature
         threshold[winners] = np.where(midpoint < above, midpoint, below) if style.midpoints else below

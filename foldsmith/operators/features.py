@@ -104,7 +104,8 @@ def standardise(rows: DataFrame, scaling: Statistics) -> DataFrame:
     """Subtract each feature's ``mean_value`` and divide by its ``deviation``, or by 1 where that is 0."""
 
     def scaled(name: str) -> str:
-        mean, deviation = scaling.sql("mean_value", name), scaling.sql("deviation", name)
+        mean = scaling.sql("mean_value", name)
+        deviation = scaling.sql("deviation", name)
         return f"({quoted(name)} - {mean}) / if({deviation} = 0, 1, {deviation})"
 
     changes = {name: scaled(name) for name in scaling.features}

@@ -24,7 +24,8 @@ def triage_gaps(
     share is at most ``max_share``; the strict one keeps only rows without any gap.
     """
     values = [*features, label]
-    labelled, dense = f"{quoted(label)} IS NOT NULL", f"missing_share <= {literal(float(max_share))}"
+    labelled = f"{quoted(label)} IS NOT NULL"
+    dense = f"missing_share <= {literal(float(max_share))}"
     return rows.selectExpr("*", f"{missing_count(values)} / {len(values)} AS missing_share").selectExpr(
         "*",
         f"""CASE WHEN NOT {labelled} THEN 'unlabelled' WHEN NOT {dense} THEN 'too_sparse'

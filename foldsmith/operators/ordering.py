@@ -23,7 +23,11 @@ ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def over(by: Sequence[str], order: str = "", frame: str = "") -> str:
-    """SQL text of a window."""
+    """SQL text of a window.
+
+    Without ``by`` one task sees the whole table. That is only for tables with one row per feature, class,
+    setting or partition; rows of data are numbered by :func:`number_rows`.
+    """
     partition = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
     return f"OVER ({partition} {f'ORDER BY {order}' if order else ''} {frame})"
 

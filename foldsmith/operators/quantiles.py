@@ -50,7 +50,9 @@ def quantiles_of_counts(
         position = f"{literal(level)} * (total_copies - 1)"
         neighbours.append(f"min(if(running_copies > floor({position}), value, NULL)) AS _low_{name}")
         neighbours.append(f"min(if(running_copies > ceil({position}), value, NULL)) AS _high_{name}")
-        low, high, share = f"_low_{name}", f"_high_{name}", f"({literal(level)} * (n - 1) % 1)"
+        low = f"_low_{name}"
+        high = f"_high_{name}"
+        share = f"({literal(level)} * (n - 1) % 1)"
         blends.append(f"if({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share}) AS {name}")
     return (
         running_totals(counts, keys, "value", ["copies"], row_bound)

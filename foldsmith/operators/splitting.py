@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import array_literal, quoted
 from foldsmith.functions.values import shuffle_key
@@ -17,9 +18,9 @@ BLOCKS = 6
 TEST_SHARE = 0.15
 
 
-def _shuffled(rows: DataFrame, id_column: str, seed: int, by: Sequence[str] = ()) -> DataFrame:
+def _shuffled(rows: DataFrame, id_column: str, seed: int, within: Sequence[str] = ()) -> DataFrame:
     keyed = rows.selectExpr("*", f"{shuffle_key(id_column, seed)} AS _shuffle")
-    return number_rows(keyed, ["_shuffle", id_column], by).drop("_shuffle")
+    return number_rows(keyed, [*within, "_shuffle", id_column]).drop("_shuffle")
 
 
 def equal_blocks(rows: DataFrame, id_column: str, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
@@ -60,20 +61,19 @@ def split_by_class(
     share = Fraction(test_share).limit_denominator(1_000_000)
     numbered = _shuffled(rows, id_column, seed, [label])
     column = quoted(label)
+    test_rows = f"(n * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
+    gets_leftover = f"row_number() {over([], f'remainder DESC, {column}')} <= test_rows - sum(places) {over([])}"
     # Whole-number arithmetic on one row per class; the products outgrow 64 bits on large tables.
-    quotas = (
-        numbered.where("row_no = 0")
-        .selectExpr(column, "CAST(group_rows AS DECIMAL(19, 0)) AS size", f"sum(group_rows) {over([])} AS n")
-        .selectExpr("*", f"(n * {share.numerator} + {share.denominator - 1}) DIV {share.denominator} AS test_rows")
-        .selectExpr("*", "(size * test_rows) DIV n AS places", "(size * test_rows) % n AS remainder")
-        .selectExpr(
-            column,
-            f"""places + int(row_number() {over([], f"remainder DESC, {column}")}
-                             <= test_rows - sum(places) {over([])}) AS _quota""",
+    borders = (
+        numbered.groupBy(column)
+        .agg(
+            F.expr("CAST(count(*) AS DECIMAL(19, 0)) AS size"),
+            F.expr("min(row_no) AS first_row"),
+            F.expr("max(group_rows) AS n"),
         )
+        .selectExpr("*", f"{test_rows} AS test_rows")
+        .selectExpr("*", "(size * test_rows) DIV n AS places", "(size * test_rows) % n AS remainder")
+        .selectExpr(column, f"first_row + places + int({gets_leftover}) AS _first_train_row")
     )
-    return (
-        attach(numbered, quotas, [label])
-        .selectExpr("*", "if(row_no < _quota, 'test', 'train') AS set_name")
-        .drop("row_no", "group_rows", "_quota")
-    )
+    set_name = "if(row_no < _first_train_row, 'test', 'train') AS set_name"
+    return attach(numbered, borders, [label]).selectExpr(*map(quoted, rows.columns), set_name)

@@ -136,7 +136,7 @@ class Cleaning:
         return fit_fences(self.screened, rules.features, self.by, rules.fence_factor, rules.exact, self._row_count)
 
     @cached_property
-    def judged(self) -> DataFrame:
+    def assessed(self) -> DataFrame:
         """Every duplicate-free row with its outlier flags and the verdict on its gaps."""
         return flag_outliers(self.screened, self.fences)
 
@@ -199,7 +199,7 @@ class Cleaning:
             f"count_if({inlier} AND verdict = 'fillable' AND {self.rules.fills_gaps}) AS filled_rows",
             f"count_if({clean} AND {quoted(self.rules.label)} >= {literal(self.rules.good_from)}) AS good_rows",
         )
-        return self.judged.groupBy(*by).agg(*map(F.expr, figures))
+        return self.assessed.groupBy(*by).agg(*map(F.expr, figures))
 
     @property
     def _good(self) -> str:
@@ -221,12 +221,12 @@ def audit(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """One row of counts on duplicates, impossible values and gaps, over all rows of an unchanged table."""
     distinct = triage_gaps(distinct_readings(raw, rules), rules.features, rules.label)
     distinct = distinct.selectExpr(*map(quoted, rules.values), "copies", "kept_strict AS arrived_complete")
-    judged = triage_gaps(null_impossible(distinct, rules.feature_limits), rules.features, rules.label, 0)
+    assessed = triage_gaps(null_impossible(distinct, rules.feature_limits), rules.features, rules.label, 0)
 
     def rows_where(condition: str, amount: str = "copies") -> str:
         return f"coalesce(sum(if({condition}, {amount}, 0)), 0)"
 
-    return judged.selectExpr(
+    return assessed.selectExpr(
         f"{rows_where('true')} AS total_rows",
         "count_if(arrived_complete AND copies > 1) AS duplicate_groups",
         f"{rows_where('arrived_complete', 'copies - 1')} AS surplus_rows",

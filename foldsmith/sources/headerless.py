@@ -46,7 +46,8 @@ def encode_lines(lines: DataFrame, dictionary: DataFrame, layout: CategoryFile)
     The dictionary has one ``code`` per ``dataset``, ``field_no`` (from 1) and exact ``category`` text. Missing
     markers and unlisted texts give null.
     """
-    width, class_at = len(layout.fields), layout.fields.index(layout.class_field)
+    width = len(layout.fields)
+    class_at = layout.fields.index(layout.class_field)
     entries = (
         dictionary.where((F.col("dataset") == layout.dataset) & ~F.col("category").isin(*MISSING_MARKERS))
         .selectExpr("field_no - 1 AS place", "category", "code")

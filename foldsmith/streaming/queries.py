@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from foldsmith.sources.filesystem import Location
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
@@ -18,14 +22,29 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch
     return reader.parquet(str(folder))
 
 
-def run_stream(writer: DataStreamWriter, folder: Location, follow: bool = False) -> None:
-    """Process all that has arrived since the progress saved in the folder; with ``follow``, never stop."""
-    writer = writer.option("checkpointLocation", (folder / "_progress").path)
-    (writer if follow else writer.trigger(availableNow=True)).start().awaitTermination()
-
-
-def run_batches(
-    stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], folder: Location, follow: bool = False
+def run_stream(
+    writer: DataStreamWriter, folder: Location, follow: bool = False, state_partitions: int | None = None
 ) -> None:
-    """:func:`run_stream` with a function that takes each batch and its number. It must tolerate replays."""
-    run_stream(stream.writeStream.outputMode(mode).foreachBatch(handle), folder, follow)
+    """Process all that has arrived since the progress saved in the folder; with ``follow``, never stop.
+
+    A query keeps one state store per shuffle partition, each saved in every batch. One whose state stays
+    small can ask for fewer ``state_partitions``.
+    """
+    writer = writer.option("checkpointLocation", (folder / "_progress").path)
+    if not follow:
+        writer = writer.trigger(availableNow=True)
+    settings = folder.spark.conf
+    # A query takes the number from the session at the moment it starts.
+    with _starting:
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            query = writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()
+
+
+def in_batches(stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that hands each batch and its number to a function, which must tolerate replays."""
+    return stream.writeStream.outputMode(mode).foreachBatch(handle)

@@ -17,6 +17,7 @@ from foldsmith.sources.filesystem import Location
 from foldsmith.sources.tables import literal_table
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
+_LEAST_MERGED_BATCHES = 10
 
 
 class BatchTable:
@@ -61,20 +62,21 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table with one row per key, to which each batch writes only the rows that it changes.
 
-    Reading merges the changes, the latest winning. After every ``snapshot_every`` batches the merged table
-    is stored too, which bounds the cost of a read; folders older than the last snapshot are never read again.
+    Reading merges the changes, the latest winning. Now and then the merged table is stored as a snapshot, after
+    which older folders are never read again. A ``small`` table gets one with every batch. Any other waits until
+    the changes are many and outweigh the last snapshot, so that rewriting costs no more than they did.
     """
 
-    def __init__(self, folder: Location, keys: Sequence[str], snapshot_every: int = 20):
+    def __init__(self, folder: Location, keys: Sequence[str], small: bool = False):
         super().__init__(folder)
         self._keys = tuple(keys)
-        self._snapshot_every = snapshot_every
+        self._small = small
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored."""
         stored = self.append(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
         snapshot, later = self._current_parts()
-        if len(later) >= self._snapshot_every:
+        if later and (self._small or (len(later) >= _LEAST_MERGED_BATCHES and _bytes(later) >= _bytes(snapshot))):
             self._location(_SNAPSHOT, batch_id).write_table(self._merged([*snapshot, *later], stored.schema))
         return stored.drop("_batch")
 
@@ -94,3 +96,7 @@ class KeyedTable(BatchTable):
             return rows
         aged = rows.selectExpr("*", f"row_number() {over(self._keys, '_batch DESC')} AS _age")
         return aged.where("_age = 1").drop("_age")
+
+
+def _bytes(parts: Sequence[Location]) -> int:
+    return sum(part.signature()["bytes"] for part in parts)

@@ -55,6 +55,7 @@ def test_a_stop_and_a_replay_lose_and_double_nothing(spark, tight_spark, odd_dir
 def test_each_csv_file_is_loaded_once(spark, tmp_path):
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
+    # The broken line is made up for the test.
     (arrivals / "a.csv").write_text("pH,quality\n3.1,5\n3.1,5\nsour,5\n")
     streams.stream_csv_ingest(spark, str(arrivals), str(tmp_path / "out"))
     (arrivals / "b.csv").write_text("quality\n8\n")
@@ -80,11 +81,12 @@ def test_arriving_analyses_are_scored_like_a_batch(spark, odd_dir, tmp_path):
     assert outcomes == {("scored", False), ("rejected", True)}
 
 
-def test_keyed_table_keeps_the_latest_row_across_snapshots_and_replays(spark, tmp_path):
-    table, expected = KeyedTable(Location(spark, tmp_path), ["key"], snapshot_every=2), {}
-    for batch_id in (0, 1, 1, 2, 3, 4):
-        changes = {None: batch_id, batch_id % 3: batch_id}
+@pytest.mark.parametrize(("small", "batches", "snapshots"), [(True, 3, 3), (False, 12, 1)])
+def test_keyed_table_keeps_the_latest_row_across_snapshots_and_replays(spark, tmp_path, small, batches, snapshots):
+    table, expected = KeyedTable(Location(spark, tmp_path), ["key"], small), {}
+    for batch_id in (0, 1, *range(1, batches)):
+        changes = {None: batch_id, batch_id % 5: batch_id}
         table.upsert(literal_table(spark, changes.items(), "key int, value int"), batch_id)
         expected |= changes
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
-    assert len(list(tmp_path.glob("snapshot*"))) == 2
+    assert len(list(tmp_path.glob("snapshot*"))) == snapshots
