@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,15 +75,21 @@ def prepared_box_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _box_report({"selection": selection.rows, "train": final.rows, "test": final.prepare_unseen(holdout)})
 
 
-def class_scatter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count good and other clean wines on a grid of alcohol against density, to see how far they separate."""
+def class_scatter_cells(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = ("alcohol", "density"),
+    cells_per_unit: Sequence[float] = (10, 5000),
+) -> DataFrame:
+    """Count good and other clean wines on a grid over some features, to see how far those separate them."""
+    if len(features) != len(cells_per_unit) or not set(features) <= set(wine.FEATURES):
+        raise ValueError(f"name features among {', '.join(wine.FEATURES)}, and the cells per unit of each")
+    cells = [F.expr(f"{grid_cell(name, scale)} AS {name}_cell") for name, scale in zip(features, cells_per_unit)]
     clean = Cleaning.of(read_table(spark, data_dir, wine.SAMPLES), wine.RULES).rows
     return (
-        clean.dropna(subset=["alcohol", "density"])
-        .selectExpr(
-            "good", f"{grid_cell('alcohol', 10)} AS alcohol_cell", f"{grid_cell('density', 5000)} AS density_cell"
-        )
-        .groupBy("alcohol_cell", "density_cell")
+        clean.dropna(subset=list(features))
+        .groupBy(*cells)
         .agg(F.expr("count_if(good = 1) AS good_rows"), F.expr("count_if(good = 0) AS other_rows"))
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,3 +78,13 @@ CART = Family("cart", TreeLimits, _TREE_COLUMNS, _cart_confusion, _cart_predicti
 MLP = Family("mlp", NetworkDesign, _NETWORK_COLUMNS, network_confusion, _network_predictions)
 
 FAMILIES = {family.name: family for family in (KNN, LOGISTIC, CART, MLP)}
+
+
+def parse_setting(family: str, fields: Mapping[str, object]):
+    """One setting of the named family from the fields of a JSON object, such as ``{"k": 5}``."""
+    if family not in FAMILIES:
+        raise ValueError(f"unknown model family {family!r}; choose among {', '.join(FAMILIES)}")
+    try:
+        return FAMILIES[family].setting_type(**fields)
+    except TypeError as problem:
+        raise ValueError(f"{fields} is not a setting for {family}: {problem}") from problem

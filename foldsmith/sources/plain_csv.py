@@ -6,7 +6,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldsmith.functions.sql import quoted
+from foldsmith.functions.sql import quoted, with_columns
+from foldsmith.functions.text import FIELD_TYPES, is_gap, narrowest_type, trimmed
 from foldsmith.operators.ordering import number_in_place
 
 
@@ -20,7 +21,15 @@ def read_numbered_csv(spark: SparkSession, path: str, id_column: str) -> DataFra
 
     Spark's rows have no order of their own, so the id is what "first" refers to from here on.
     """
-    table = spark.read.options(header=True, inferSchema=True, enforceSchema=False, mode="FAILFAST").csv(str(path))
-    columns = [f"{quoted(name)} AS {quoted(plain_name(name))}" for name in table.columns]
-    placed = table.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _start")
-    return number_in_place(placed, ["_file", "_start"]).selectExpr(f"row_no AS {quoted(id_column)}", *columns)
+    table = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST").csv(str(path))
+    fields = {plain_name(name): trimmed(f"coalesce({quoted(name)}, '')") for name in table.columns}
+    split = {"_file": "_metadata.file_path", "_start": "_metadata.file_block_start"}
+    rows = number_in_place(with_columns(table, fields | split, keep=()), list(split))
+
+    # Spark's own inference knows a single spelling of a gap and would take a column with another for text.
+    widest = rows.selectExpr(*[f"max({narrowest_type(quoted(name))})" for name in fields]).first()
+    typed = [
+        f"CAST(if({is_gap(column)}, NULL, {column}) AS {FIELD_TYPES[kind] if kind else 'double'}) AS {column}"
+        for column, kind in zip(map(quoted, fields), widest)
+    ]
+    return rows.selectExpr(f"row_no AS {quoted(id_column)}", *typed)

@@ -12,7 +12,7 @@ from foldsmith import cli
 from foldsmith.datasets import wine
 from foldsmith.jobs import abalone, category_trees, classifiers, cleaning, holdout, lenses, preparation, selection
 from foldsmith.jobs.logged_predictions import best_config_by_metric
-from foldsmith.models.families import FAMILIES
+from foldsmith.models.families import FAMILIES, parse_setting
 from foldsmith.operators.folds import outer_folds, rows_of_set
 from foldsmith.plans.preparation import FoldPreparation
 from foldsmith.sources.filesystem import Location
@@ -130,6 +130,22 @@ def test_a_stopped_study_resumes_without_repeating_finished_stages(spark, odd_di
     assert document(tmp_path, "winning_settings")["knn"] == {"k": k}
 
 
+def test_winners_of_own_grids_go_on_to_the_holdout(spark, odd_dir, tmp_path):
+    grids = {"cart": [{"max_depth": 0}, {"max_depth": 3}], "logistic": [{"c": 1e-9}, {"c": None}]}
+    (tmp_path / "grids.json").write_text(json.dumps(grids))
+    output = tmp_path / "selection"
+    winners = selection.wine_model_selection(spark, odd_dir, str(output), grids_file=str(tmp_path / "grids.json"))
+    assert by_key(winners, "model_family", "grid_order") == {"cart": 1, "logistic": 1}
+    scores = holdout.holdout_evaluation(spark, odd_dir, settings_file=str(output / "winning_settings.json"))
+    assert {row["model_family"] for row in records(scores) if row["tp"]} == {"cart", "logistic"}
+
+
+@pytest.mark.parametrize(("family", "fields"), [("forest", {}), ("knn", {"depth": 3}), ("knn", {"k": 0})])
+def test_unusable_settings_are_rejected(family, fields):
+    with pytest.raises(ValueError):
+        parse_setting(family, fields)
+
+
 @pytest.mark.parametrize(
     ("job", "options", "message"),
     [

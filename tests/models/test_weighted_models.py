@@ -44,6 +44,19 @@ def test_sums_of_many_tasks_are_added_up_by_spark(tight_spark, monkeypatch):
     assert only_model(fit_logistic(examples, [Penalty()])).weights == pytest.approx(collected.weights, rel=1e-10)
 
 
+def test_training_survives_the_loss_of_all_cached_shards_before_every_pass(tight_spark, monkeypatch):
+    examples, total = noisy_examples(tight_spark), shards.TrainingShards.total
+    undisturbed = only_model(fit_logistic(examples, [Penalty()]))
+    blocks, lost = tight_spark._jvm.org.apache.spark.SparkEnv.get().blockManager(), []
+
+    def lose_blocks_first(self, measure):
+        lost.extend(blocks.removeRdd(rdd) for rdd in tight_spark._jsc.getPersistentRDDs())
+        return total(self, measure)
+
+    monkeypatch.setattr(shards.TrainingShards, "total", lose_blocks_first)
+    assert only_model(fit_logistic(examples, [Penalty()])) == undisturbed and sum(lost) > 0
+
+
 def test_separable_classes_and_a_dead_feature_still_give_a_model(spark):
     points = np.column_stack([np.arange(-20.0, 20.0), np.zeros(40)])
     model = only_model(fit_logistic(examples_of(spark, points, (points[:, 0] > 3).astype(int)), [Penalty(None)]))

@@ -9,6 +9,7 @@ from foldsmith.jobs import ingest, lenses
 from foldsmith.models.trees.rules import ENTROPY_TREE
 from foldsmith.models.trees.splits import candidate_splits
 from foldsmith.sources.filesystem import Location
+from foldsmith.sources.plain_csv import read_numbered_csv
 from tests.support.compare import by_key
 
 
@@ -62,6 +63,14 @@ def test_headerless_files_are_encoded_and_malformed_lines_kept(any_spark, odd_di
     assert reasons == {1: "expected 7 fields, found 1", 2: "expected 7 fields, found 2"}
 
 
+def test_plain_csv_files_get_types_names_and_ids(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('pH,Free Sulfur,note,void\nNA, 7,"one, two",\n3.5,,3,nan\n')
+    (tmp_path / "b.csv").write_text("pH,Free Sulfur,note,void\n3,N/A,null,\n")
+    rows = read_numbered_csv(spark, str(tmp_path), "id")
+    assert rows.schema.simpleString() == "struct<id:bigint,ph:double,free_sulfur:bigint,note:string,void:double>"
+    assert sorted(rows.collect()) == [(0, None, 7, "one, two", None), (1, 3.5, None, "3", None), (2, 3.0, *[None] * 3)]
+
+
 def textbook_advice(age, prescription, astigmatic, tear_rate):
     """The rules behind the classic table of 24 examinations (Cendrowska, 1987)."""
     if tear_rate == "reduced":
