@@ -47,14 +47,20 @@ def test_sums_of_many_tasks_are_added_up_by_spark(tight_spark, monkeypatch):
 def test_training_survives_the_loss_of_all_cached_shards_before_every_pass(tight_spark, monkeypatch):
     examples, total = noisy_examples(tight_spark), shards.TrainingShards.total
     undisturbed = only_model(fit_logistic(examples, [Penalty()]))
-    blocks, lost = tight_spark._jvm.org.apache.spark.SparkEnv.get().blockManager(), []
+    core = tight_spark._jvm.org.apache.spark
+    blocks, losses = core.SparkEnv.get().blockManager(), []
 
     def lose_blocks_first(self, measure):
-        lost.extend(blocks.removeRdd(rdd) for rdd in tight_spark._jsc.getPersistentRDDs())
+        for rdd in tight_spark._jsc.getPersistentRDDs():
+            first_block = core.storage.RDDBlockId(rdd, 0)
+            was_cached = blocks.getStatus(first_block).isDefined()
+            blocks.removeRdd(rdd)
+            losses.append(was_cached and blocks.getStatus(first_block).isEmpty())
         return total(self, measure)
 
     monkeypatch.setattr(shards.TrainingShards, "total", lose_blocks_first)
-    assert only_model(fit_logistic(examples, [Penalty()])) == undisturbed and sum(lost) > 0
+    assert only_model(fit_logistic(examples, [Penalty()])) == undisturbed
+    assert any(losses)
 
 
 def test_separable_classes_and_a_dead_feature_still_give_a_model(spark):
