@@ -111,7 +111,7 @@ def median_fill(spark: SparkSession, data_dir: str, *, max_missing_share: float
     """Treat only the gaps: drop unlabelled and sparse analyses, and fill the rest with their medians."""
     raw = read_table(spark, data_dir, SAMPLES)
     kept = drop_unusable(readings(raw, RULES).select(ID, *RULES.values), FEATURES, LABEL, max_missing_share)
-    return fill_gaps(kept, fit_medians(kept, FEATURES, row_bound=raw.count()))
+    return fill_gaps(kept, fit_medians(kept, FEATURES, group_bound=raw.count()))
 
 
 def _clean(spark: SparkSession, job: str, data_dir: str, output_dir: str | None, rules: CleaningRules) -> DataFrame:

@@ -109,7 +109,7 @@ def numeric_outlier_counts(spark: SparkSession, data_dir: str, *, table: str = a
     """Screen every numeric column of any table for outliers."""
     raw = read_table(spark, data_dir, table)
     rows = null_non_finite(raw, numeric_columns(raw))
-    return outlier_counts(rows, fit_fences(rows, row_bound=raw.count())).withColumnRenamed("feature", "column_name")
+    return outlier_counts(rows, fit_fences(rows, group_bound=raw.count())).withColumnRenamed("feature", "column_name")
 
 
 def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""An entropy tree that advises on contact lenses, and its validation by leaving one examination out."""
+"""An entropy tree that advises on contact lenses, and its validation by leaving one examination out.
+
+The dictionary allows only 72 different rows, so once equal rows are merged the trees cost the same on any table.
+"""
 
 from __future__ import annotations
 

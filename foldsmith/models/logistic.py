@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from foldsmith.functions.sql import literal, quoted
 from foldsmith.models.examples import Examples
-from foldsmith.models.shards import Shard, TrainingShards, count_outcomes
+from foldsmith.models.shards import Measure, Shard, TrainingShards, count_outcomes
 
 log = logging.getLogger(__name__)
 
@@ -90,16 +90,22 @@ class _Descent:
         self.done = np.abs(step).max() < _LAST_STEP or gradient @ step < _NEGLIGIBLE_GAIN
 
 
-def _loss_and_derivatives(trials: dict[int, dict[int, np.ndarray]]):
-    def measure(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
-        design = np.vstack([np.ones(len(shard.targets)), shard.inputs.T])
-        for setting, coefficients in trials[shard.model_id].items():
-            score = coefficients @ design
-            softplus = np.maximum(score, 0) + np.log1p(np.exp(-np.abs(score)))
-            chance = np.exp(score - softplus)
-            loss = softplus.sum() - score @ shard.targets
-            hessian = (design * (chance * (1 - chance))) @ design.T
-            yield setting, np.r_[loss, design @ (chance - shard.targets), hessian.ravel()]
+def _loss_and_derivatives(design: np.ndarray, targets: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    score = coefficients @ design
+    softplus = np.maximum(score, 0) + np.log1p(np.exp(-np.abs(score)))
+    chance = np.exp(score - softplus)
+    hessian = (design * (chance * (1 - chance))) @ design.T
+    return np.r_[softplus.sum() - score @ targets, design @ (chance - targets), hessian.ravel()]
+
+
+def _newton_pass(trials: dict[int, dict[int, np.ndarray]]) -> Measure:
+    def measure(shard: Shard) -> Iterator[tuple[int, int, np.ndarray]]:
+        for model_id, rows in shard.share_of(list(shard.members.items())):
+            design = np.ones((shard.inputs.shape[1] + 1, len(rows)))
+            design[1:] = shard.inputs.take(rows, axis=0).T
+            targets = shard.targets[rows].astype(float)
+            for setting, coefficients in trials[model_id].items():
+                yield model_id, setting, _loss_and_derivatives(design, targets, coefficients)
 
     return measure
 
@@ -120,7 +126,7 @@ def fit_logistic(examples: Examples, settings: Sequence[Penalty]) -> dict[int, l
             }
             if not any(trials.values()):
                 break
-            for (model_id, setting), sums in shards.total(_loss_and_derivatives(trials)).items():
+            for (model_id, setting), sums in shards.total(_newton_pass(trials)).items():
                 descents[model_id][setting].advance(sums)
         else:
             log.warning("some logistic models had not converged after %d passes", _MAX_PASSES)

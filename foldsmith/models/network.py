@@ -11,14 +11,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
+from functools import cache
+from itertools import count, groupby, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from foldsmith.functions.sql import array_of, literal, quoted
 from foldsmith.models.examples import Examples
-from foldsmith.models.shards import Shard, TrainingShards, count_outcomes
+from foldsmith.models.shards import Measure, Shard, TrainingShards, count_outcomes
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _SCALE_DECAY, _GUARD = 0.9, 0.999, 1e-8
@@ -113,32 +114,34 @@ def _activations(layers: Sequence[np.ndarray], inputs: np.ndarray) -> list[np.nd
     return signals
 
 
-def _batches(rows: int, schedule: Schedule, sweep: int) -> Iterator[np.ndarray]:
-    random = np.random.default_rng([schedule.seed, sweep])
-    per_pass = math.ceil(rows / schedule.batch_rows)
-    for _ in range(max(1, round(schedule.steps_per_sweep / per_pass))):
-        yield from np.array_split(random.permutation(rows), per_pass)
+def _batches(shard: Shard, model_id: int, schedule: Schedule, sweep: int) -> np.ndarray:
+    """A model's rows for each step of a sweep. All models of a shard get equally many, equally large batches."""
+    sizes = [len(rows) for rows in shard.members.values()]
+    batch_rows = min(schedule.batch_rows, *sizes)
+    per_pass = math.ceil(max(sizes) / batch_rows)
+    wanted = batch_rows * per_pass * max(1, round(schedule.steps_per_sweep / per_pass))
+    random, rows = np.random.default_rng([schedule.seed, sweep]), shard.members[model_id]
+    passes = [random.permutation(rows) for _ in range(math.ceil(wanted / len(rows)))]
+    return np.concatenate(passes)[:wanted].reshape(-1, batch_rows)
 
 
 def _descend(
     weights: np.ndarray, rates: np.ndarray, widths: Sequence[int], shard: Shard, batches: Sequence[np.ndarray]
 ) -> np.ndarray:
-    """Run Adam in place on a stack of networks of one layout, and return the mean log loss of each."""
-    inputs = np.ascontiguousarray(shard.inputs.T, np.float32)
-    wanted = (shard.targets == np.arange(widths[-1])[:, None]).astype(np.float32)
+    """Run Adam in place on a stack of networks of one layout, each on its own batches. Returns their mean log loss."""
+    inputs, classes = shard.inputs.astype(np.float32), np.arange(widths[-1], dtype=np.int32)[:, None]
     gradient, momentum, scale = (np.zeros_like(weights) for _ in range(3))
     layers, slopes = _layers(weights, widths), _layers(gradient, widths)
-    loss, seen = np.zeros(len(weights)), 0
-    for step, batch in enumerate(batches, start=1):
-        *signals, scores = _activations(layers, inputs.take(batch, axis=1))
-        target = wanted.take(batch, axis=1)
+    loss = np.zeros(len(weights))
+    for step, batch in enumerate(map(np.array, zip(*batches)), start=1):
+        *signals, scores = _activations(layers, inputs.take(batch, axis=0).swapaxes(1, 2))
+        target = (shard.targets.take(batch)[:, None] == classes).astype(np.float32)
         scores -= scores.max(axis=1, keepdims=True)
         odds = np.exp(scores)
         total = odds.sum(axis=1, keepdims=True)
         loss += np.log(total).sum(axis=(1, 2)) - (scores * target).sum(axis=(1, 2))
-        seen += len(batch)
 
-        error = (odds / total - target) / len(batch)
+        error = (odds / total - target) / batch.shape[1]
         for depth in reversed(range(len(layers))):
             slopes[depth][..., :-1] = error @ signals[depth].swapaxes(-1, -2)
             slopes[depth][..., -1] = error.sum(axis=2)
@@ -149,7 +152,7 @@ def _descend(
         scale += (1 - _SCALE_DECAY) * (gradient**2 - scale)
         unbias = math.sqrt(1 - _SCALE_DECAY**step) / (1 - _MOMENTUM_DECAY**step)
         weights -= rates * unbias * momentum / (np.sqrt(scale) + _GUARD)
-    return loss / seen
+    return loss / batches[0].size
 
 
 def _sweep(
@@ -158,20 +161,21 @@ def _sweep(
     widths: Sequence[tuple[int, ...]],
     schedule: Schedule,
     sweep: int,
-):
-    """The task side of one sweep: each open setting's steps, loss and new weights, all times the shard's rows."""
-    layouts = sorted(set(widths))
-
-    def measure(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
-        rows, starts = len(shard.targets), current[shard.model_id]
-        batches = list(_batches(rows, schedule, sweep))
-        for layout in (layouts[chore] for chore in shard.chores):
-            stacked = [setting for setting in starts if widths[setting] == layout]
-            if stacked:
-                weights = np.stack([starts[setting] for setting in stacked])
-                rates = np.array([[settings[setting].learning_rate] for setting in stacked], np.float32)
-                losses = _descend(weights, rates, layout, shard, batches)
-                yield from zip(stacked, rows * np.column_stack([np.full(len(stacked), len(batches)), losses, weights]))
+) -> Measure:
+    """The task side of one sweep: each open network's steps, loss and new weights, all times its rows in the shard."""
+
+    def measure(shard: Shard) -> Iterator[tuple[int, int, np.ndarray]]:
+        batches_of = cache(lambda model_id: _batches(shard, model_id, schedule, sweep))
+        chores = sorted((widths[setting], model, setting) for model in shard.members for setting in current[model])
+        for layout, alike in groupby(shard.share_of(chores), key=lambda chore: chore[0]):
+            stack = [(model_id, setting) for _, model_id, setting in alike]
+            weights = np.stack([current[model_id][setting] for model_id, setting in stack])
+            rates = np.array([[settings[setting].learning_rate] for _, setting in stack], np.float32)
+            batches = [batches_of(model_id) for model_id, _ in stack]
+            losses = _descend(weights, rates, layout, shard, batches)
+            figures = np.column_stack([np.full(len(stack), len(batches[0])), losses, weights])
+            for (model_id, setting), own in zip(stack, figures):
+                yield model_id, setting, len(shard.members[model_id]) * own
 
     return measure
 

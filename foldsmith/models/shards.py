@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,15 +27,24 @@ _COLLECTED_TASKS = 64
 
 
 class Shard(NamedTuple):
-    """A random part of one model's training rows, and the ``chores`` to do on it.
+    """A random part of one cohort's training rows, as one of several ``copies``.
 
-    ``targets`` are positions in the list of classes.
+    ``targets`` index the classes, and ``members`` gives the positions of each model's rows by ``model_id``.
     """
 
-    model_id: int
-    chores: list[int]
     inputs: np.ndarray
     targets: np.ndarray
+    members: dict[int, np.ndarray]
+    copy: int
+    copies: int
+
+    def share_of(self, chores: Sequence) -> Sequence:
+        """This copy's part of the work that is to be done on the shard."""
+        return chores[len(chores) * self.copy // self.copies : len(chores) * (self.copy + 1) // self.copies]
+
+
+# For one shard: a vector of figures per model and setting.
+Measure = Callable[[Shard], Iterable[tuple[int, int, np.ndarray]]]
 
 
 class TrainingShards:
@@ -55,7 +64,7 @@ class TrainingShards:
             full_shards = sizes.sum() / shard_rows
             layout.append((cohort, shards, math.ceil(max(full_shards, min(_FEW_SHARDS * full_shards, _FEW_SHARDS)))))
             shards += layout[-1][2]
-        self._roles, self._chores = examples.roles, chores
+        self._roles = examples.roles
         self._copies = max(1, min(chores * len(examples.folds), cores, 3 * cores // max(shards, 1)))
         self._tasks = max(min(cores, shards * self._copies), math.ceil(shards / _SHARDS_PER_TASK), 1)
         layout = F.broadcast(literal_table(spark, layout, "cohort bigint, first int, shards int"))
@@ -78,13 +87,12 @@ class TrainingShards:
     def __exit__(self, *failure) -> None:
         self._packed.unpersist()
 
-    def total(self, measure: Callable[[Shard], Iterable[tuple[int, np.ndarray]]]) -> dict[tuple[int, int], np.ndarray]:
+    def total(self, measure: Measure) -> dict[tuple[int, int], np.ndarray]:
         """Make one pass: sum, per model and setting, the vectors that ``measure`` gives for each shard."""
-        roles, chores, copies = self._roles, self._chores, self._copies
+        roles, copies = self._roles, self._copies
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shards = _unpack(batches, roles, chores, copies)
-            sums = _add_up((shard.model_id, *measured) for shard in shards for measured in measure(shard))
+            sums = _add_up(figures for shard in _unpack(batches, roles, copies) for figures in measure(shard))
             if sums:
                 model_ids, settings = zip(*sums)
                 yield pa.record_batch({"model_id": model_ids, "setting": settings, "sums": list(sums.values())})
@@ -127,15 +135,17 @@ def _packer(width: int, classes: tuple[int, ...]) -> Callable[[pa.Table], pa.Tab
     return pack
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], roles: FoldRoles, chores: int, copies: int) -> Iterator[Shard]:
+def _unpack(batches: Iterator[pa.RecordBatch], roles: FoldRoles, copies: int) -> Iterator[Shard]:
     for packed in (packed for batch in batches for packed in batch.to_pylist()):
         targets = np.frombuffer(packed["targets"], np.int32)
         blocks = np.frombuffer(packed["blocks"], np.int32)
         inputs = np.frombuffer(packed["inputs"]).reshape(len(targets), -1)
-        for fold, trains in enumerate(roles.trains):
-            own = [chore for chore in range(chores) if (chore * len(roles.trains) + fold) % copies == packed["copy"]]
-            if own and len(rows := np.flatnonzero(trains[blocks])):
-                yield Shard(roles.model_id(packed["cohort"], fold), own, inputs.take(rows, axis=0), targets[rows])
+        members = {
+            roles.model_id(packed["cohort"], fold): np.flatnonzero(trains)
+            for fold, trains in enumerate(roles.trains[:, blocks])
+            if trains.any()
+        }
+        yield Shard(inputs, targets, members, packed["copy"], copies)
 
 
 def count_outcomes(examples: Examples, classify: Callable[[int, np.ndarray], Iterable[np.ndarray]]) -> DataFrame:

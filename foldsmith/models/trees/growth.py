@@ -170,10 +170,10 @@ def _describe_nodes(rows: DataFrame, growth: Growth) -> DataFrame:
     )
 
 
-def _split_level(rows: DataFrame, growth: Growth, depth: int, bound: int, row_bound: int) -> DataFrame:
+def _split_level(rows: DataFrame, growth: Growth, depth: int, bound: int, group_bound: int) -> DataFrame:
     """The large nodes of one level with their splits, and what is needed to send their rows on."""
     training = rows.where(f"is_train AND {growth.may_split_at(depth)}")
-    candidates = candidate_splits(training, NODE_KEY, growth.classes, growth.style, row_bound)
+    candidates = candidate_splits(training, NODE_KEY, growth.classes, growth.style, group_bound)
     winners = best_splits(candidates, NODE_KEY, growth.min_leaves)
     splits = f"n >= {growth.min_split} AND array_max(class_counts) < n"
     agreeing = over([*NODE_KEY, "position", "threshold"])

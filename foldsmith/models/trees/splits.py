@@ -14,7 +14,7 @@ from foldsmith.operators.ordering import ALL_ROWS, EARLIER_ROWS, TIE_TOLERANCE,
 
 
 def candidate_splits(
-    rows: DataFrame, node: Sequence[str], classes: Sequence[int], style: TreeStyle, row_bound: int | None = None
+    rows: DataFrame, node: Sequence[str], classes: Sequence[int], style: TreeStyle, group_bound: int | None = None
 ) -> DataFrame:
     """Every way to cut each node in two, for rows with a ``vector``, a ``label`` and a ``weight``.
 
@@ -38,7 +38,7 @@ def candidate_splits(
     # The midpoint of two neighbouring doubles can be the upper one, which would then go the wrong way.
     midpoint = "if((value + next_value) / 2 >= next_value, value, (value + next_value) / 2)"
     return (
-        running_totals(histogram, [*node, "position"], "value", ["size", *counts], row_bound)
+        running_totals(histogram, [*node, "position"], "value", ["size", *counts], group_bound)
         .selectExpr(
             *node,
             "position",

@@ -44,10 +44,10 @@ def drop_unusable(
 
 
 def fit_medians(
-    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), exact: bool = True, row_bound: int | None = None
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), exact: bool = True, group_bound: int | None = None
 ) -> Statistics:
     """The ``median`` of each feature's present values, per group."""
-    return Statistics(quantiles(rows, features, {"median": 0.5}, by, exact, row_bound), features, by)
+    return Statistics(quantiles(rows, features, {"median": 0.5}, by, exact, group_bound), features, by)
 
 
 def fill_gaps(rows: DataFrame, medians: Statistics) -> DataFrame:

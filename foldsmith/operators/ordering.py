@@ -82,20 +82,23 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<c>`` and ``total_<c>`` for each column, ``next_<order>`` and ``slice``.
 
-    The ``order`` column must be unique within a group; null comes last. The table is counted unless the
-    caller has proven that no group exceeds a small ``group_bound``. A large table is cut into range
-    slices that are summed separately and corrected by the totals of the slices before them. The result
-    is partitioned by group and ``slice``, so further windows over those keys need no shuffle.
+    The ``order`` column must be unique within a group; null comes last. The groups are measured unless the
+    caller has proven a small ``group_bound`` on their size. If one is large, the table is cut into range slices
+    that are summed separately and corrected by the totals of the slices before them. The result is
+    partitioned by group and ``slice``, so further windows over those keys need no shuffle.
     """
     limit = GROUP_VALUES.of(table.sparkSession)
     if group_bound is None or group_bound > limit:
         table = stash(table)
-        group_bound = table.count()
+        size = table.count()
+        group_bound = size if size <= limit else table.groupBy(*by).count().selectExpr("max(count)").first()[0]
     if group_bound <= limit:
-        return _totals_within_slices(table.withColumn("slice", F.lit(0)), by, order, columns)
+        # Counts compress so well that adaptive execution, going by bytes, would leave all groups to one task.
+        spread = table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+        return _totals_within_slices(spread.withColumn("slice", F.lit(0)), by, order, columns)
 
     parallelism = table.sparkSession.sparkContext.defaultParallelism
-    slices = max(math.ceil(2 * group_bound / limit), parallelism)
+    slices = max(math.ceil(2 * size / limit), parallelism)
     ranged = table.repartitionByRange(slices, *by, F.asc_nulls_last(order))
     sliced = stash(ranged.withColumn("slice", F.spark_partition_id()))
     # Only groups that cross a slice boundary need a correction: at most two rows for each slice.

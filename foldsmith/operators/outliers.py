@@ -38,10 +38,10 @@ def fence_table(
     by: Sequence[str] = (),
     factor: float = FENCE_FACTOR,
     exact: bool = True,
-    row_bound: int | None = None,
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Per group and feature: ``n``, ``q1``, ``median``, ``q3``, ``lower_fence`` and ``upper_fence``."""
-    return _with_fences(quantiles(rows, features, QUARTILES, by, exact, row_bound), factor)
+    return _with_fences(quantiles(rows, features, QUARTILES, by, exact, group_bound), factor)
 
 
 def fit_fences(
@@ -50,12 +50,12 @@ def fit_fences(
     by: Sequence[str] = (),
     factor: float = FENCE_FACTOR,
     exact: bool = True,
-    row_bound: int | None = None,
+    group_bound: int | None = None,
 ) -> Statistics:
     """:func:`fence_table`, ready to be applied. Without ``features`` every numeric column is taken."""
     if features is None:
         features = [name for name in numeric_columns(rows) if name not in by]
-    return Statistics(fence_table(rows, features, by, factor, exact, row_bound), features, by)
+    return Statistics(fence_table(rows, features, by, factor, exact, group_bound), features, by)
 
 
 def _beyond_fences(fences: Statistics) -> dict[str, str]:
@@ -105,7 +105,7 @@ def peel_outliers(rows: DataFrame, features: Sequence[str], factor: float = FENC
     rows = rows.selectExpr(*map(quoted, features))
     before = rows.count()
     for passes in itertools.count(1):
-        rows = drop_outliers(rows, fit_fences(rows, features, factor=factor, row_bound=before))
+        rows = drop_outliers(rows, fit_fences(rows, features, factor=factor, group_bound=before))
         if passes % _FILTERS_BETWEEN_STASHES == 0:
             rows = stash(rows)
         after = rows.count()

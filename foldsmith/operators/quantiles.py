@@ -38,7 +38,7 @@ def value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (
 
 
 def quantiles_of_counts(
-    counts: DataFrame, levels: Mapping[str, float], by: Sequence[str] = (), row_bound: int | None = None
+    counts: DataFrame, levels: Mapping[str, float], by: Sequence[str] = (), group_bound: int | None = None
 ) -> DataFrame:
     """Per group and feature of :func:`value_counts`: ``n`` and one column per named level ``p``.
 
@@ -55,7 +55,7 @@ def quantiles_of_counts(
         share = f"({literal(level)} * (n - 1) % 1)"
         blends.append(f"if({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share}) AS {name}")
     return (
-        running_totals(counts, keys, "value", ["copies"], row_bound)
+        running_totals(counts, keys, "value", ["copies"], group_bound)
         .groupBy(*keys)
         .agg(F.max("total_copies").alias("n"), *map(F.expr, neighbours))
         .selectExpr(*map(quoted, keys), "n", *blends)
@@ -68,33 +68,34 @@ def quantiles(
     levels: Mapping[str, float],
     by: Sequence[str] = (),
     exact: bool = True,
-    row_bound: int | None = None,
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Per group and ``feature``: the number ``n`` of present values and one column per named level.
 
-    ``row_bound``, if known, is at least the number of rows. Estimates come from a mergeable sketch and are
-    always observed values.
+    ``group_bound``, if known, is at least the number of rows of any group. Estimates come from a mergeable
+    sketch and are always observed values.
     """
     if any(not 0 <= level <= 1 for level in levels.values()):
         raise ValueError(f"quantile levels must lie between 0 and 1, not {dict(levels)}")
     most_rows = GROUP_VALUES.of(rows.sparkSession) // len(features)
-    if not exact or (row_bound is not None and row_bound <= most_rows):
+    if not exact or (group_bound is not None and group_bound <= most_rows):
         return _by_aggregate(rows, features, levels, by, exact)
-    if not by:
-        return quantiles_of_counts(value_counts(rows, features), levels, by, row_bound)
 
+    def by_counts(part: DataFrame) -> DataFrame:
+        return quantiles_of_counts(value_counts(part, features, by), levels, by, group_bound)
+
+    if not by:
+        return by_counts(rows)
     sizes = stash(rows.groupBy(*by).agg(F.expr(f"count(*) > {most_rows} AS _is_large")))
     groups, large_groups = sizes.selectExpr("count(*)", "count_if(_is_large)").first()
     if not large_groups:
         return _by_aggregate(rows, features, levels, by, exact)
     if large_groups == groups:
-        return quantiles_of_counts(value_counts(rows, features, by), levels, by, row_bound)
+        return by_counts(rows)
     marked = attach(rows, sizes.where("_is_large"), by, "left", fact_bound=large_groups)
     # Partial results of many small groups are bulkier than their rows, so those are shuffled first.
     small = _by_aggregate(marked.where("_is_large IS NULL").repartition(*by), features, levels, by, exact)
-    return small.unionByName(
-        quantiles_of_counts(value_counts(marked.where("_is_large"), features, by), levels, by, row_bound)
-    )
+    return small.unionByName(by_counts(marked.where("_is_large")))
 
 
 def _by_aggregate(

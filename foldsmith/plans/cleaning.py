@@ -111,10 +111,18 @@ class Cleaning:
     """The steps that need statistics, on screened rows. Each stage is worked out on first use and then kept.
 
     With ``by``, every group is cleaned against its own fences and medians, all in the same passes.
-    ``carry`` names further columns to keep in the clean table.
+    ``carry`` names further columns to keep in the clean table. No group may have more than ``group_bound`` rows.
     """
 
-    def __init__(self, screened: DataFrame, rules: CleaningRules, by: Sequence[str] = (), carry: Sequence[str] = ()):
+    def __init__(
+        self,
+        screened: DataFrame,
+        group_bound: int,
+        rules: CleaningRules,
+        by: Sequence[str] = (),
+        carry: Sequence[str] = (),
+    ):
+        self._group_bound = group_bound
         self.screened = screened
         self.rules = rules
         self.by = tuple(by)
@@ -123,17 +131,14 @@ class Cleaning:
     @classmethod
     def of(cls, raw: DataFrame, rules: CleaningRules, by: Sequence[str] = (), carry: Sequence[str] = ()) -> Cleaning:
         """Clean a raw table. Its rows are shuffled once, to find duplicates; all later steps only scan."""
-        return cls(stash(screen(distinct_readings(raw, rules, by, carry), rules)), rules, by, carry)
-
-    @cached_property
-    def _row_count(self) -> int:
-        return self.screened.count()
+        screened = stash(screen(distinct_readings(raw, rules, by, carry), rules))
+        return cls(screened, screened.count(), rules, by, carry)
 
     @cached_property
     def fences(self) -> Statistics:
         """Quartiles and outlier fences. Unlabelled rows count towards them."""
         rules = self.rules
-        return fit_fences(self.screened, rules.features, self.by, rules.fence_factor, rules.exact, self._row_count)
+        return fit_fences(self.screened, rules.features, self.by, rules.fence_factor, rules.exact, self._group_bound)
 
     @cached_property
     def assessed(self) -> DataFrame:
@@ -149,7 +154,7 @@ class Cleaning:
     def medians(self) -> Statistics:
         """The medians of the surviving rows. Filling gaps with them does not move them."""
         survivors = self.inliers.where("kept_lenient")
-        return fit_medians(survivors, self.rules.features, self.by, self.rules.exact, self._row_count)
+        return fit_medians(survivors, self.rules.features, self.by, self.rules.exact, self._group_bound)
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -72,7 +72,7 @@ class FoldPreparation:
         blocked = equal_blocks(screen(distinct_readings(raw, rules), rules), rules.id_column, block_count(folds))
         dealt = deal_to_folds(blocked, folds)
         self._held_out = dealt.where("NOT is_train")
-        self.cleaning = Cleaning(dealt.where("is_train"), rules, by=["model_id"], carry=["is_train"])
+        self.cleaning = Cleaning(dealt.where("is_train"), blocked.count(), rules, by=["model_id"], carry=["is_train"])
         self.ranking = Statistics(rank_features(self.cleaning, share), rules.features, ["model_id"])
 
     @property

@@ -34,6 +34,7 @@ def tied_rows(count=240):
 def test_trees_match_brute_force(spark, style, subtree_rows):
     session = spark.newSession()
     session.conf.set(limits.SUBTREE_ROWS.key, subtree_rows)
+    session.conf.set(limits.GROUP_VALUES.key, 2 * subtree_rows)
     table = literal_table(session, tied_rows(), SCHEMA)
     train, test = (Sample.of(records(table.where(role)), "id", FEATURES, "y") for role in ("is_train", "NOT is_train"))
     trees = [grow_tree(train, style, setting) for setting in SETTINGS]

@@ -17,13 +17,13 @@ from foldsmith.sources.tables import literal_table
 from tests.support.compare import by_key, records
 
 
-@pytest.mark.parametrize("row_bound", [None, 1000])
-def test_exact_quantiles_interpolate_and_skip_missing_values(any_spark, row_bound):
+@pytest.mark.parametrize("group_bound", [None, 1000])
+def test_exact_quantiles_interpolate_and_skip_missing_values(any_spark, group_bound):
     values = np.random.default_rng(3).normal(size=802).round(3).tolist()
     rows = [("many", value) for value in [*values, None, math.nan, math.inf]] + [("one", 4.0), (None, None)]
     levels = {"low": 0.0, "q1": 0.25, "median": 0.5, "high": 1.0}
     table = quantiles(
-        literal_table(any_spark, rows, "key string, x double"), ["x"], levels, ["key"], row_bound=row_bound
+        literal_table(any_spark, rows, "key string, x double"), ["x"], levels, ["key"], group_bound=group_bound
     )
     found = {row["key"]: [row[name] for name in ("n", *levels)] for row in records(table)}
     assert found.pop("many") == pytest.approx([802, *np.quantile(values, list(levels.values()))])

@@ -19,7 +19,7 @@ from tests.support.odd_tables import write_odd_tables
 TIGHT_LIMITS = {
     limits.BROADCAST_ROWS: 20,
     limits.LITERAL_ROWS: 100,
-    limits.GROUP_VALUES: 400,
+    limits.GROUP_VALUES: 200,
     limits.SUBTREE_ROWS: 250,
     limits.CELL_ROWS: 40,
     limits.SHARD_ROWS: 200,
