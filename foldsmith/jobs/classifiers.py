@@ -34,7 +34,7 @@ def _deferred_preparation(run: Run) -> Callable[[], Preparation]:
 def _holdout_neighbours(spark: SparkSession, data_dir: str, k: int, exact: bool) -> DataFrame:
     preparation = wine.final_preparation(read_table(spark, data_dir, SAMPLES))
     test = preparation.prepare_unseen(read_table(spark, data_dir, HOLDOUT))
-    return nearest_neighbours(wine.holdout_examples(preparation.rows, test).stashed(), k, exact)
+    return nearest_neighbours(wine.holdout_examples(preparation.rows, test), k, exact)
 
 
 def _ranked(neighbours: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def approx_cart_predict(
     preparation = _deferred_preparation(run)()
     holdout = read_table(spark, data_dir, HOLDOUT)
     if not is_saved(run.folder):
-        nodes = fit_binned_tree(wine.examples(preparation.rows).stashed(), max_depth, min_leaf)
+        nodes = fit_binned_tree(wine.examples(preparation.rows), max_depth, min_leaf)
         save_tree(run, preparation, nodes, slack=0.0)
     predicted = SavedClassifier(spark, run.folder).predict(preparation.prepare_unseen(holdout))
     return predicted.selectExpr(ID, f"{GOOD} AS actual", "leaf_path", "predicted")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foldsmith.datasets.wine import FEATURES, GOOD_FROM, ID, LABEL, RULES, SAMPLES, both_sets
 from foldsmith.functions.values import hashed_block
 from foldsmith.operators.features import SCORE_SHARE
-from foldsmith.operators.folds import INNER_SHARE, OUTER_SHARE, fold_sets, name_folds, nested_folds, outer_folds
+from foldsmith.operators.folds import INNER_SHARE, OUTER_SHARE, fold_sets, nested_folds, outer_folds
 from foldsmith.operators.splitting import (
     BLOCKS,
     SEED,
@@ -137,24 +137,5 @@ def stratified_split(
 
 def fold_local_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit cleaning, selection and scaling on each outer training set alone, to see how stable they are."""
-    folds, keys = outer_folds(), ["model_id", "feature"]
-    fitted = FoldPreparation(read_table(spark, data_dir, SAMPLES), RULES, folds)
-    figures = (
-        fitted.ranking.table.select(*keys, "mean_value", "deviation", "f_score", "selected")
-        .join(fitted.cleaning.fences.table.select(*keys, "lower_fence", "upper_fence"), keys, "full")
-        .join(fitted.cleaning.medians.table.selectExpr(*keys, "median AS fill_median"), keys, "left")
-        .join(fitted.cleaning.ledger(["model_id"]).select("model_id", "clean_rows"), "model_id", "left")
-    )
-    every_pair = spark.range(len(folds), numPartitions=1).select("id", F.explode(F.lit(list(FEATURES)))).toDF(*keys)
-    return name_folds(every_pair.join(figures, keys, "left"), folds).selectExpr(
-        "outer_split",
-        "feature",
-        "coalesce(clean_rows, 0) AS train_rows",
-        "lower_fence",
-        "upper_fence",
-        "fill_median",
-        "mean_value",
-        "deviation",
-        "coalesce(f_score, 0) AS f_score",
-        "coalesce(selected, true) AS selected",
-    )
+    fitted = FoldPreparation(read_table(spark, data_dir, SAMPLES), RULES, outer_folds())
+    return fitted.statistics().drop("inner_split")

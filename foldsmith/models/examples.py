@@ -13,7 +13,6 @@ from foldsmith.functions.sql import quoted
 from foldsmith.functions.values import vector
 from foldsmith.models.arrays import FoldRoles
 from foldsmith.operators.folds import OUTER_FOLD, Fold, block_count, deal_to_folds
-from foldsmith.sources.scratch import stash
 
 # Counts per class are columns, and weights or cell trees per model go to every task.
 MAX_CLASSES = 1_000
@@ -117,10 +116,6 @@ class Examples:
         """The same examples without the rows that no fold learns from."""
         return replace(self, table=self.training)
 
-    def stashed(self) -> Examples:
-        """The same examples computed once, for rows that are costly to derive."""
-        return replace(self, table=stash(self.table))
-
     def held_out_columns(self) -> DataFrame:
         """The held-out rows as ``row_id``, ``actual`` and one column per feature."""
         columns = [f"vector[{position}] AS {quoted(name)}" for position, name in enumerate(self.features)]

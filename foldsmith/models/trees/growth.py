@@ -64,10 +64,7 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
     if len(growth.min_leaves) > _MAX_VARIANTS:
         raise ValueError(f"one grid may hold at most {_MAX_VARIANTS} different minimum leaf sizes")
     classes = array_of(map(str, growth.classes))
-    if "weight" not in examples.table.columns:
-        merged = collapse_copies(examples.table, "row_id", ["cohort", "block_no", "label", "vector"])
-        examples = replace(examples, table=stash(merged.withColumnRenamed("copies", "weight")))
-    grown = _grow(examples.dealt, growth).selectExpr(
+    grown = _grow(_rows_at_roots(examples, growth), growth).selectExpr(
         "model_id",
         "node_path",
         "parent_n",
@@ -83,6 +80,16 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
     return cut_back(grown, settings)
 
 
+def _rows_at_roots(examples: Examples, growth: Growth) -> DataFrame:
+    rows = examples.table
+    if "weight" not in rows.columns:
+        merged = collapse_copies(rows, "row_id", ["cohort", "block_no", "label", "vector"])
+        rows = merged.withColumnRenamed("copies", "weight")
+    all_variants = 2 ** len(growth.min_leaves) - 1
+    placed = rows.selectExpr("*", f"{all_variants} AS variants", f"{literal(ROOT)} AS node_path", "0L AS parent_n")
+    return replace(examples, table=stash(placed)).dealt
+
+
 def _grow(rows: DataFrame, growth: Growth) -> DataFrame:
     spark = rows.sparkSession
     bound = SUBTREE_ROWS.of(spark)
@@ -90,17 +97,6 @@ def _grow(rows: DataFrame, growth: Growth) -> DataFrame:
     roots = rows.groupBy("model_id").count()
     census = roots.selectExpr("count(*)", f"count_if({is_large})", "coalesce(sum(count), 0)", "max(count)")
     models, large_roots, total, largest = census.first()
-    rows = rows.selectExpr(
-        "model_id",
-        "is_train",
-        "row_id",
-        "label",
-        "vector",
-        "weight",
-        f"{2 ** len(growth.min_leaves) - 1} AS variants",
-        f"{literal(ROOT)} AS node_path",
-        "0L AS parent_n",
-    )
     levels, small = [], [rows]
     if large_roots:
         if large_roots == models:

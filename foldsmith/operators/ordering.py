@@ -32,25 +32,20 @@ def over(by: Sequence[str], order: str = "", frame: str = "") -> str:
     return f"OVER ({partition} {f'ORDER BY {order}' if order else ''} {frame})"
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_no``, from 0 in the given order within each group, and the group's size ``group_rows``.
+def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``row_no``, from 0 in the given order, and the number of all rows as ``total_rows``.
 
-    The order must leave no ties. The table is range-partitioned, so a large group spans many tasks.
+    The order must leave no ties. The table is range-partitioned, and each partition adds one constant offset
+    to the positions of its rows.
     """
-    keys = [*by, *order]
-    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    sliced = ranged.withColumn("_slice", F.spark_partition_id())
-    if by:
-        return number_in_place(sliced, ["_slice"], by).drop("_slice")
-
-    # Without groups there is just one offset per partition, and those can be constants.
-    marked = stash(sliced.withColumn("_mark", F.monotonically_increasing_id()))
+    ranged = rows.repartitionByRange(*map(quoted, order)).sortWithinPartitions(*map(quoted, order))
+    marked = stash(ranged.withColumns({"_slice": F.spark_partition_id(), "_mark": F.monotonically_increasing_id()}))
     spans = {piece: (size, first) for piece, size, first in _spans(marked, ["_slice"]).collect()}
     sizes, firsts = zip(*(spans.get(piece, (0, 0)) for piece in range(max(spans, default=0) + 1)))
     offsets = [before - first for before, first in zip(accumulate(sizes, initial=0), firsts)]
     return marked.selectExpr(
         *map(quoted, rows.columns),
-        f"{sum(sizes)}L AS group_rows",
+        f"{sum(sizes)}L AS total_rows",
         f"_mark + {array_literal(offsets, 'bigint')}[_slice] AS row_no",
     )
 
@@ -60,7 +55,7 @@ def _spans(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def number_in_place(rows: DataFrame, pieces: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """:func:`number_rows` without a shuffle, for rows that already lie in order.
+    """Add ``row_no``, from 0 within each group, to rows that already lie in order. They are not shuffled.
 
     Each piece of a group must be a consecutive run in one partition, as a file split is; the ``pieces``
     columns give the order of the runs. Only one offset per piece crosses the network.
@@ -70,11 +65,8 @@ def number_in_place(rows: DataFrame, pieces: Sequence[str], by: Sequence[str] =
     offsets = _spans(marked, keys).selectExpr(
         *map(quoted, keys),
         f"sum(_rows) {over(by, order, ROWS_SO_FAR)} - _rows - _first AS _offset",
-        f"sum(_rows) {over(by, order, ALL_ROWS)} AS group_rows",
-    )
-    return attach(marked, offsets, keys).selectExpr(
-        *map(quoted, rows.columns), "group_rows", "_mark + _offset AS row_no"
     )
+    return attach(marked, offsets, keys).selectExpr(*map(quoted, rows.columns), "_mark + _offset AS row_no")
 
 
 def running_totals(

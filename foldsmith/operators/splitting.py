@@ -27,10 +27,10 @@ def equal_blocks(rows: DataFrame, id_column: str, blocks: int = BLOCKS, seed: in
     """Shuffle the rows and add ``block_no``. Block sizes differ by at most 1, and the larger come first."""
     if blocks < 1:
         raise ValueError(f"there must be at least one block, not {blocks}")
-    size, larger = f"(group_rows DIV {blocks})", f"(group_rows % {blocks})"
+    size, larger = f"(total_rows DIV {blocks})", f"(total_rows % {blocks})"
     block = f"if(row_no < {larger} * ({size} + 1), row_no DIV ({size} + 1), (row_no - {larger}) DIV {size})"
     numbered = _shuffled(rows, id_column, seed)
-    return numbered.selectExpr("*", f"int({block}) AS block_no").drop("row_no", "group_rows")
+    return numbered.selectExpr("*", f"int({block}) AS block_no").drop("row_no", "total_rows")
 
 
 def check_blocks(listed: Sequence[int], blocks: int = BLOCKS) -> None:
@@ -45,7 +45,7 @@ def concatenate_blocks(rows: DataFrame, id_column: str, listed: Sequence[int], b
     check_blocks(listed, blocks)
     positions = [[at for at, entry in enumerate(listed) if entry == block] for block in range(blocks)]
     repeated = rows.selectExpr("*", f"explode({array_literal(positions, 'array<int>')}[block_no]) AS list_position")
-    return number_rows(repeated, ["list_position", id_column]).drop("group_rows")
+    return number_rows(repeated, ["list_position", id_column]).drop("total_rows")
 
 
 def split_by_class(
@@ -69,7 +69,7 @@ def split_by_class(
         .agg(
             F.expr("CAST(count(*) AS DECIMAL(19, 0)) AS size"),
             F.expr("min(row_no) AS first_row"),
-            F.expr("max(group_rows) AS n"),
+            F.expr("max(total_rows) AS n"),
         )
         .selectExpr("*", f"{test_rows} AS test_rows")
         .selectExpr("*", "(size * test_rows) DIV n AS places", "(size * test_rows) % n AS remainder")

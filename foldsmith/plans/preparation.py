@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import quoted
 from foldsmith.operators.features import SCORE_SHARE, describe_features, fit_scaling, rank_by_score, standardise
-from foldsmith.operators.folds import Fold, block_count, deal_to_folds
+from foldsmith.operators.folds import Fold, block_count, deal_to_folds, name_folds
+from foldsmith.operators.ordering import over
 from foldsmith.operators.splitting import equal_blocks
 from foldsmith.operators.statistics import Statistics
 from foldsmith.plans.cleaning import GOOD, Cleaning, CleaningRules, distinct_readings, screen
+from foldsmith.sources.tables import literal_table
 
 
 def rank_features(cleaning: Cleaning, share: float = SCORE_SHARE) -> DataFrame:
@@ -71,10 +75,35 @@ class FoldPreparation:
     def __init__(self, raw: DataFrame, rules: CleaningRules, folds: Sequence[Fold], share: float = SCORE_SHARE):
         blocked = equal_blocks(screen(distinct_readings(raw, rules), rules), rules.id_column, block_count(folds))
         dealt = deal_to_folds(blocked, folds)
+        self._folds = tuple(folds)
         self._held_out = dealt.where("NOT is_train")
         self.cleaning = Cleaning(dealt.where("is_train"), blocked.count(), rules, by=["model_id"], carry=["is_train"])
         self.ranking = Statistics(rank_features(self.cleaning, share), rules.features, ["model_id"])
 
+    def statistics(self) -> DataFrame:
+        """All that was fitted, per fold and feature. A fold without training rows has nulls."""
+        fences, medians, ranking = self.cleaning.fences.table, self.cleaning.medians.table, self.ranking.table
+        pairs = product(range(len(self._folds)), self.ranking.features)
+        keys, fitted = ("model_id", "feature"), ("lower_fence", "upper_fence", "fill_median", "mean_value", "deviation")
+        figures = (
+            literal_table(ranking.sparkSession, pairs, "model_id bigint, feature string")
+            .unionByName(ranking, allowMissingColumns=True)
+            .unionByName(fences.drop("n"), allowMissingColumns=True)
+            .unionByName(medians.selectExpr(*keys, "median AS fill_median"), allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(*[F.max(name).alias(name) for name in (*fitted, "n", "f_score", "selected")])
+        )
+        return name_folds(
+            figures.selectExpr(
+                *keys,
+                f"coalesce(max(n) {over(['model_id'])}, 0) AS train_rows",
+                *fitted,
+                "coalesce(f_score, 0) AS f_score",
+                "coalesce(selected, true) AS selected",
+            ),
+            self._folds,
+        )
+
     @property
     def rows(self) -> DataFrame:
         """Training and held-out rows of all folds, each scaled by its own fold's statistics.

@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from foldsmith.operators.joins import attach
-from foldsmith.operators.ordering import mark_first_best, number_rows, running_totals
+from foldsmith.operators.ordering import mark_first_best, number_in_place, number_rows, running_totals
 from foldsmith.sources.tables import literal_table
 from tests.support.compare import assert_same_rows, by_key, records
 
@@ -21,7 +21,7 @@ def test_rows_are_numbered_without_gaps(any_spark):
     rows, table = skewed_rows(any_spark)
     numbered = records(number_rows(table, ["place"]))
     assert len(numbered) == len(rows)
-    assert all((row["row_no"], row["group_rows"]) == (row["place"], len(rows)) for row in numbered)
+    assert all((row["row_no"], row["total_rows"]) == (row["place"], len(rows)) for row in numbered)
 
 
 def test_groups_are_numbered_separately_even_when_they_span_tasks(any_spark):
@@ -30,9 +30,9 @@ def test_groups_are_numbered_separately_even_when_they_span_tasks(any_spark):
     for key, place, _ in rows:
         expected[place] = seen[key]
         seen[key] += 1
-    numbered = records(number_rows(table, ["place"], by=["key"]))
+    in_order = table.repartitionByRange(9, "key", "place").sortWithinPartitions("key", "place")
+    numbered = number_in_place(in_order.withColumn("piece", F.spark_partition_id()), ["piece"], by=["key"])
     assert by_key(numbered, "place", "row_no") == expected
-    assert by_key(numbered, "key", "group_rows") == seen
 
 
 def test_running_totals_do_not_depend_on_slicing(any_spark):
