@@ -25,7 +25,7 @@ def literal(value: str | bool | float | None) -> str:
     return str(value)
 
 
-def array_literal(values: Sequence, element_type: str) -> str:
+def array_literal(values: Iterable, element_type: str) -> str:
     """A constant array of any length and nesting, which Spark folds into a single literal."""
     return f"from_json({literal(json.dumps(list(values)))}, 'array<{element_type}>')"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from foldsmith.datasets.abalone import FEATURES, MEASURES
 from foldsmith.jobs.cleaning_sql import each
-from foldsmith.jobs.preparation_sql import split_by_class
+from foldsmith.jobs.preparation_sql import SCALED_BY_TRAIN, split_by_class
 
 _STEPS = f"""
 classes(class_order, ring_class, above, up_to) AS (
@@ -22,12 +22,9 @@ FROM classes LEFT JOIN binned USING (class_order, ring_class) GROUP BY class_ord
 
 SPLIT_SPECIMENS = f"WITH {_STEPS} FROM {split_by_class('usable', 'specimen_id', 'class_order')}"
 
-_SCALED = """({f} - (SELECT avg({f}) FROM train))
-    / (SELECT CASE WHEN min({f}) = max({f}) THEN 1 ELSE stddev_pop({f}) END FROM train) AS {f}"""
-
 ABALONE_PREPARE = f"""
 WITH split AS MATERIALIZED ({SPLIT_SPECIMENS}), train AS (FROM split WHERE set_name = 'train')
-SELECT specimen_id, set_name, ring_class, {each(_SCALED, features=FEATURES)} FROM split"""
+SELECT specimen_id, set_name, ring_class, {each(SCALED_BY_TRAIN, features=FEATURES)} FROM split"""
 
 
 def _entropy(counts: str) -> str:

@@ -15,6 +15,7 @@ from foldsmith.jobs.cleaning_sql import (
     gap_count,
     possible_rows,
 )
+from foldsmith.jobs.preparation_sql import SCALED_BY_TRAIN
 
 HOLDOUT = finite_rows("wine_holdout")
 
@@ -44,9 +45,6 @@ UNION ALL
 SELECT 'test', sample_id, {", ".join(CHOSEN_FEATURES)}, (quality >= 7)::INT
 FROM {possible_rows(HOLDOUT)} WHERE quality IS NOT NULL AND {gap_count(CHOSEN_FEATURES)} = 0"""
 
-_SCALED = """({f} - (SELECT avg({f}) FROM train))
-    / (SELECT CASE WHEN min({f}) = max({f}) THEN 1 ELSE stddev_pop({f}) END FROM train) AS {f}"""
-
 HOLDOUT_PREPARE = f"""
 WITH both_sets AS MATERIALIZED ({HOLDOUT_CLEAN}), train AS (FROM both_sets WHERE set_name = 'train')
-SELECT set_name, sample_id, {each(_SCALED, features=CHOSEN_FEATURES)}, good FROM both_sets"""
+SELECT set_name, sample_id, {each(SCALED_BY_TRAIN, features=CHOSEN_FEATURES)}, good FROM both_sets"""

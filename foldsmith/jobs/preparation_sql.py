@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from foldsmith.jobs.cleaning_sql import STEPS, cleaning_steps, each, first_copies
 
+# One feature, standardised by the rows of `train`.
+SCALED_BY_TRAIN = """({f} - (SELECT CASE WHEN min({f}) = max({f}) THEN min({f}) ELSE avg({f}) END FROM train))
+    / (SELECT CASE WHEN min({f}) = max({f}) THEN 1 ELSE stddev_pop({f}) END FROM train) AS {f}"""
+
 
 def ranking_steps(values: str) -> str:
     """Named steps from rows of ``grp``, ``feature``, ``place``, ``class`` and ``value`` to their ``ranking``."""
     order = "PARTITION BY grp ORDER BY f_score DESC, place DESC"
     return f"""
 centred AS (
-    SELECT *, avg(value) OVER (PARTITION BY grp, place) AS grand,
+    SELECT *, avg(value) OVER (PARTITION BY grp, place) AS grand, min(value) OVER (PARTITION BY grp, place) AS lowest,
            avg(value) OVER own AS centre, min(value) OVER own = max(value) OVER own AS flat
     FROM ({values}) WINDOW own AS (PARTITION BY grp, place, class)),
 scores AS (
-    SELECT grp, feature, place, avg(value) AS mean_value,
+    SELECT grp, feature, place, min(value) + avg(value - lowest) AS mean_value,
            CASE WHEN min(value) = max(value) THEN 0 ELSE stddev_pop(value) END AS deviation,
            coalesce(sum((centre - grand) ** 2) / nullif(count(DISTINCT class) - 1, 0)
                     * (count(value) - count(DISTINCT class))

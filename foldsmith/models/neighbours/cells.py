@@ -172,10 +172,11 @@ class PointSet:
         query, point, distance = map(np.concatenate, zip(*found))
         counts = np.bincount(query, minlength=len(reach))
         full = np.flatnonzero(counts >= self._k)
-        # Sorting plain numbers is many times faster than ranking pairs, and tells each k-th distance closely enough.
-        keys = np.sort(query << 32 | distance.astype(np.float32).view(np.int32))
-        just_beyond = (keys[(counts.cumsum() - counts)[full] + self._k - 1] + 1).astype(np.int32).view(np.float32)
-        reach[full] = np.fmin(reach[full], just_beyond.astype(float) + _TIE_MARGIN)
+        # Sorting whole numbers is many times faster than ranking pairs. Each key is a query and the leading bits of a
+        # distance, which tell the k-th distance closely enough to leave only near ties for the exact ranking below.
+        keys = np.sort(query << 32 | distance.view(np.int64) >> 31)
+        leading_bits = keys[(counts.cumsum() - counts)[full] + self._k - 1] & 0xFFFFFFFF
+        reach[full] = np.fmin(reach[full], ((leading_bits + 1) << 31).view(float) + _TIE_MARGIN)
 
         kept = np.flatnonzero(distance <= reach[query])
         kept = kept[np.argsort(query[kept], kind="stable")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -12,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldsmith.functions.sql import array_literal
 from foldsmith.limits import SHARD_ROWS
 from foldsmith.models.arrays import FoldRoles, column, matrix, rows_by_value
 from foldsmith.models.examples import Examples
-from foldsmith.sources.tables import literal_table
 
 _SHARDS_PER_TASK = 8
 
@@ -57,20 +58,16 @@ class TrainingShards:
 
     def __init__(self, examples: Examples, chores: int = 1):
         spark = examples.table.sparkSession
-        shard_rows = SHARD_ROWS.of(spark)
         cores = spark.sparkContext.defaultParallelism
-        layout, shards = [], 0
-        for cohort, sizes in examples.block_sizes.items():
-            full_shards = sizes.sum() / shard_rows
-            layout.append((cohort, shards, math.ceil(max(full_shards, min(_FEW_SHARDS * full_shards, _FEW_SHARDS)))))
-            shards += layout[-1][2]
+        counts = [_shard_count(sizes.sum(), SHARD_ROWS.of(spark)) for sizes in examples.block_sizes.values()]
+        shards = sum(counts)
         self._roles = examples.roles
         self._copies = max(1, min(chores * len(examples.folds), cores, 3 * cores // max(shards, 1)))
         self._tasks = max(min(cores, shards * self._copies), math.ceil(shards / _SHARDS_PER_TASK), 1)
-        layout = F.broadcast(literal_table(spark, layout, "cohort bigint, first int, shards int"))
+        place = f"int(array_position({array_literal(examples.block_sizes, 'bigint')}, cohort)) - 1"
+        first, count = (f"get({array_literal(of, 'int')}, {place})" for of in (accumulate(counts, initial=0), counts))
         self._packed = (
-            examples.training.join(layout, "cohort")
-            .selectExpr(*examples.table.columns, "int(first + pmod(xxhash64(row_id), shards)) AS shard")
+            examples.training.selectExpr("*", f"int({first} + pmod(xxhash64(row_id), {count})) AS shard")
             .repartitionById(self._tasks, "shard")
             .groupBy("shard")
             .applyInArrow(_packer(len(examples.features), examples.classes), _PACKED_SCHEMA)
@@ -109,6 +106,11 @@ class TrainingShards:
         return _add_up(partial_sums.collect())
 
 
+def _shard_count(rows: int, shard_rows: int) -> int:
+    full_shards = rows / shard_rows
+    return math.ceil(max(full_shards, min(_FEW_SHARDS * full_shards, _FEW_SHARDS)))
+
+
 def _add_up(vectors: Iterable[tuple]) -> dict[tuple[int, int], np.ndarray]:
     sums = {}
     for model_id, setting, values in vectors:

@@ -20,6 +20,11 @@ def allowed_quantiles(values, level):
     return lowest, np.nanquantile(values, level + 0.001, axis=0, method="higher")
 
 
+def is_allowed(estimates, low, high):
+    """Whether each estimate is within its bounds, or missing where its column has no values at all."""
+    return np.where(np.isnan(low), np.isnan(estimates), (low <= estimates) & (estimates <= high))
+
+
 def outside(values, q1, q3):
     return ((values < (q1 - 1.5 * (q3 - q1)).round(9)) | (values > (q3 + 1.5 * (q3 - q1)).round(9))).any(axis=1)
 
@@ -31,8 +36,9 @@ def test_estimated_quartiles_are_within_a_thousandth_of_the_ranks(tables):
     rows = sorted(tables.result(cleaning.approx_outlier_fences), key=lambda row: FEATURES.index(row["feature"]))
     assert [row["n"] for row in rows] == (~np.isnan(columns)).sum(axis=0).tolist()
     for name, level in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
-        assert all(low <= row[name] <= high for row, low, high in zip(rows, *allowed_quantiles(columns, level)))
-    assert [row["upper_fence"] for row in rows] == pytest.approx([2.5 * row["q3"] - 1.5 * row["q1"] for row in rows])
+        assert is_allowed(np.array([row[name] for row in rows], float), *allowed_quantiles(columns, level)).all()
+    q1, q3, upper = (np.array([row[name] for row in rows], float) for name in ("q1", "q3", "upper_fence"))
+    np.testing.assert_allclose(upper, 2.5 * q3 - 1.5 * q1)
 
 
 def test_estimated_cleaning_differs_only_between_the_allowed_fences(tables):
@@ -44,7 +50,7 @@ def test_estimated_cleaning_differs_only_between_the_allowed_fences(tables):
     assert kept[usable & ~outside(sample.values, q1_high, q3_low)].all()
     assert not kept[~usable | outside(sample.values, q1_low, q3_high)].any()
     before, (low, high) = sample.values[kept], allowed_quantiles(sample.values[kept], 0.5)
-    assert np.where(np.isnan(before), (low <= clean.values) & (clean.values <= high), clean.values == before).all()
+    assert np.where(np.isnan(before), is_allowed(clean.values, low, high), clean.values == before).all()
 
 
 def test_distinct_counts_are_within_five_percent(tables):

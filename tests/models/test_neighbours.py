@@ -12,7 +12,7 @@ from foldsmith.sources.tables import literal_table
 from tests.support.brute_force import Sample, neighbours
 from tests.support.compare import by_key
 
-COORDINATES = st.sampled_from([0.0, 0.1, 0.2, 0.3, 1e-5, -1e-5, 1e6, -3e7]) | st.floats(-2, 2)
+COORDINATES = st.sampled_from([0.0, 0.1, 0.2, 0.3, 1e-5, -1e-5, 1e6, -3e7, 1e30]) | st.floats(-2, 2)
 
 
 def search(spark, train, queries, k, exact=True):
