@@ -101,8 +101,7 @@ def missing_row_triage(
     run = Run(spark, "missing_row_triage", data_dir, output_dir, max_missing_share=max_missing_share)
     rows = readings(run.read(SAMPLES), RULES)
     triaged = triage_gaps(rows, FEATURES, LABEL, max_missing_share)
-    for policy in ("kept_lenient", "kept_strict"):
-        run.table(policy, triaged.where(policy).select(*rows.columns))
+    run.tables({policy: triaged.where(policy).select(*rows.columns) for policy in ("kept_lenient", "kept_strict")})
     run.report("report", triaged.selectExpr(*[f"count_if(verdict = '{verdict}') AS {verdict}" for verdict in VERDICTS]))
     return triaged.select(ID, "missing_share", "verdict", "kept_lenient", "kept_strict")
 

@@ -12,6 +12,18 @@ from tests.support import brute_force
 from tests.support.brute_force import Sample, weighted_f1
 from tests.support.compare import assert_same_rows, by_key
 
+JOBS = (
+    classifiers.knn_neighbours,
+    classifiers.knn_predict,
+    classifiers.approx_knn_neighbours,
+    holdout.holdout_evaluation,
+    classifiers.winery_trees,
+    classifiers.logistic_fit,
+    classifiers.cart_fit,
+    classifiers.approx_cart_predict,
+    classifiers.mlp_predict,
+)
+
 
 @cache
 def holdout_sets(tables):
@@ -59,7 +71,7 @@ def f1_of(rows):
 
 
 def test_neighbours_are_exact(tables):
-    tables.start(classifiers.knn_neighbours, classifiers.knn_predict, classifiers.approx_knn_neighbours)
+    tables.start(*JOBS)
     assert_same_rows(tables.result(classifiers.knn_neighbours), true_neighbours(tables))
 
 
@@ -85,9 +97,6 @@ def test_approximate_neighbours_are_mostly_the_true_ones(tables):
 
 
 def test_logistic_coefficients_are_the_optimum(tables):
-    tables.start(
-        classifiers.logistic_fit, classifiers.cart_fit, classifiers.approx_cart_predict, classifiers.mlp_predict
-    )
     optimum = brute_force.logistic_coefficients(holdout_sets(tables)[0], c=10)
     found = by_key(tables.result(classifiers.logistic_fit), "term", "coefficient")
     assert found == pytest.approx(dict(zip(("intercept", *CHOSEN_FEATURES), optimum)), abs=1e-6)
@@ -121,7 +130,6 @@ def test_network_is_about_as_good_as_logistic_regression(tables):
 
 
 def test_holdout_evaluation_counts_the_outcomes_of_each_family(tables):
-    tables.start(holdout.holdout_evaluation, classifiers.winery_trees)
     train, test = holdout_sets(tables)
     rows = {row["model_family"]: row for row in tables.result(holdout.holdout_evaluation)}
     assert rows.pop("mlp")["weighted_f1"] == pytest.approx(f1_of(tables.result(classifiers.mlp_predict)))

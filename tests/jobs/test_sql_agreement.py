@@ -70,11 +70,12 @@ SQL_OF = {
     logged_predictions.majority_baseline_check: logged_predictions_sql.MAJORITY_BASELINE_CHECK,
     logged_predictions.winery_prediction_scores: logged_predictions_sql.WINERY_PREDICTION_SCORES,
 }
+JOBS = list(SQL_OF)
 
 
-@pytest.mark.parametrize("job", SQL_OF)
+@pytest.mark.parametrize("job", JOBS)
 def test_job_agrees_with_sql(tables, job):
-    tables.start(*[other for other in SQL_OF if other.__module__ == job.__module__])
+    tables.start(*JOBS[JOBS.index(job) :][:8])
     expected = tables.sql(SQL_OF[job])
     assert expected
     assert_same_rows(tables.result(job), expected)
