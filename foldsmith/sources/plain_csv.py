@@ -16,6 +16,12 @@ def plain_name(header: str) -> str:
     return re.sub(r"\s+", "_", header.strip().lower())
 
 
+def _narrowest_type(field: str) -> str:
+    """Infinite readings count as numbers here; cleaning treats them as gaps later."""
+    is_infinite = f"{field} RLIKE '(?i)^[+-]?inf(inity)?$'"
+    return f"if({is_infinite}, {FIELD_TYPES.index('double')}, {narrowest_type(field)})"
+
+
 def read_numbered_csv(spark: SparkSession, path: str, id_column: str) -> DataFrame:
     """A file or folder with inferred types, plain column names, and ids that count its rows from 0 in file order.
 
@@ -27,7 +33,7 @@ def read_numbered_csv(spark: SparkSession, path: str, id_column: str) -> DataFra
     rows = number_in_place(with_columns(table, fields | split, keep=()), list(split))
 
     # Spark's own inference knows a single spelling of a gap and would take a column with another for text.
-    widest = rows.selectExpr(*[f"max({narrowest_type(quoted(name))})" for name in fields]).first()
+    widest = rows.selectExpr(*[f"max({_narrowest_type(quoted(name))})" for name in fields]).first()
     typed = [
         f"CAST(if({is_gap(column)}, NULL, {column}) AS {FIELD_TYPES[kind] if kind else 'double'}) AS {column}"
         for column, kind in zip(map(quoted, fields), widest)

@@ -16,7 +16,8 @@ from tests.support.compare import by_key
 def test_columns_are_found_by_name_and_bad_lines_are_set_aside(spark, tmp_path):
     folder, output = tmp_path / "in box", str(tmp_path / "out")
     (folder / "week 1").mkdir(parents=True)
-    (folder / "a+b.csv").write_bytes("﻿Quality, pH ,note\r\n7.0,3.1,x\r\n\r\n6,3,1,x\r\n6.5,3,x\r\nNA,,x\r\n".encode())
+    marked = "\ufeffQuality, pH ,note\r\n7.0,3.1,x\r\n\r\n6,3,1,x\r\n6.5,3,x\r\nNA,,x\r\n"
+    (folder / "a+b.csv").write_bytes(marked.encode())
     (folder / "week 1" / "b.csv").write_text("\nalcohol,alcohol\n1e1,word\n1d,2\nalcohol,alcohol")
 
     for _ in range(2):
@@ -65,10 +66,15 @@ def test_headerless_files_are_encoded_and_malformed_lines_kept(any_spark, odd_di
 
 def test_plain_csv_files_get_types_names_and_ids(spark, tmp_path):
     (tmp_path / "a.csv").write_text('pH,Free Sulfur,note,void\nNA, 7,"one, two",\n3.5,,3,nan\n')
-    (tmp_path / "b.csv").write_text("pH,Free Sulfur,note,void\n3,N/A,null,\n")
+    (tmp_path / "b.csv").write_text("pH,Free Sulfur,note,void\n3,N/A,null,\n-inf,1,x,\n")
     rows = read_numbered_csv(spark, str(tmp_path), "id")
     assert rows.schema.simpleString() == "struct<id:bigint,ph:double,free_sulfur:bigint,note:string,void:double>"
-    assert sorted(rows.collect()) == [(0, None, 7, "one, two", None), (1, 3.5, None, "3", None), (2, 3.0, *[None] * 3)]
+    assert sorted(rows.collect()) == [
+        (0, None, 7, "one, two", None),
+        (1, 3.5, None, "3", None),
+        (2, 3.0, None, None, None),
+        (3, float("-inf"), 1, "x", None),
+    ]
 
 
 def textbook_advice(age, prescription, astigmatic, tear_rate):

@@ -47,10 +47,10 @@ def _csv_lines():
     fields = [
         "7", "7.0", "7.5", "+.5", "5.", "1e2", "1E400", "1d", "0x1p3", "Infinity", "٣", "NA", "n/a", "", " 3\t", "-"
     ]
-    fields += ["2147483648", "9223372036854775808", " 1", "1" * 400 + "x"]
+    fields += ["2147483648", "9223372036854775808", "\u00a01", "1" * 400 + "x"]
     files = {
         "big.csv": [header] + [f"{whole},{number % 7}" for number in range(150)] + [header, whole, f"{whole},1,2"],
-        "marked.csv": [None, " \t", "﻿ pH ,Quality,ph,\r", "3.1,5,word,\r", "\r", "3.1,5,word,\r", "3,1,5,x,\r"],
+        "marked.csv": [None, " \t", "\ufeff pH ,Quality,ph,\r", "3.1,5,word,\r", "\r", "3.1,5,word,\r", "3,1,5,x,\r"],
         "a b+c%20/d=e.csv": [
             "alcohol,quality", *(f"{field},1" for field in fields), *(f"1,{field}" for field in fields)
         ],
@@ -93,7 +93,7 @@ def _exams(rng):
     for number in range(130):
         row = {name: rng.choice(list(codes)) for name, codes in lenses.DICTIONARY.items()}
         if number % 6 == 0:
-            row[rng.choice(list(row))] = rng.choice((None, "", "Soft", " yes", "é", "é", "😀", "￮"))
+            row[rng.choice(list(row))] = rng.choice((None, "", "Soft", " yes", "é", "e\u0301", "😀", "￮"))
         rows.append({"exam_id": 5 * number - 40, **row})
     return rows
 
