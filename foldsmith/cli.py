@@ -9,6 +9,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -20,16 +21,21 @@ from foldsmith.sources.filesystem import Location
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that take a session and a data folder, by name."""
+    jobs = {}
+    for name, function in vars(module).items():
+        is_own = inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            jobs[name] = function
+    return jobs
+
+
 def find_jobs() -> dict[str, Job]:
-    """The public functions of ``foldsmith.jobs`` that take a session and a data folder, by name."""
+    """The jobs of all modules in ``foldsmith.jobs``, by name."""
     jobs = {}
     for found in pkgutil.iter_modules(foldsmith.jobs.__path__, "foldsmith.jobs."):
-        if found.name.endswith("_sql"):
-            continue
-        for name, function in vars(importlib.import_module(found.name)).items():
-            is_own = inspect.isfunction(function) and function.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+        jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
@@ -63,9 +69,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
     """Run one job. Returns 2 if its options, inputs or output folder are unusable."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job = jobs[options.pop("job")]
     save = options.pop("save")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,5 +20,5 @@ def side_by_side(spark: SparkSession, *stages: Callable[[], Result]) -> list[Res
     If one stage fails, the others still finish, so that their results are kept for a resumed run.
     """
     with ThreadPoolExecutor(max(len(stages), 1)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(stage)) for stage in stages]
+        started = [threads.submit(copy_context().run, inheritable_thread_target(spark)(stage)) for stage in stages]
     return [task.result() for task in started]

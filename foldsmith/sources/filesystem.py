@@ -55,17 +55,10 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def signature(self) -> dict[str, int]:
-        """Figures that change when the content is replaced."""
-        summary = self._file_system.getContentSummary(self._hadoop_path)
-        modified = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-        return {"files": summary.getFileCount(), "bytes": summary.getLength(), "modified": modified}
-
-    def temporary_child(self, label: str) -> Location:
-        """Make a folder with a new, unique name inside this one; it is removed when the application ends."""
-        child = self / f"{label}-{uuid.uuid4().hex}"
-        child._file_system.mkdirs(child._hadoop_path)
-        child._file_system.deleteOnExit(child._hadoop_path)
-        return child
+        """A digest of every visible file's path, length and modification time. No content is read."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        figures = ("count(*) AS files", "bit_xor(xxhash64(path, length, modificationTime)) AS digest")
+        return reader.load(self.path).selectExpr(*figures).first().asDict()
 
     def read_document(self):
         """The JSON document at this path."""
@@ -116,3 +109,20 @@ class Location:
     def _adopt(self, draft: Location) -> None:
         if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(f"cannot publish {self}: the path is taken")
+
+
+class OwnFolder(Location):
+    """A folder under a new, unique name. Only such folders can be removed, so nothing of others ever is."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> OwnFolder:
+        """Make the folder now and have it removed when the application ends."""
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+        return self

@@ -2,47 +2,95 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Sequence
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldsmith.sources.filesystem import Location
+from foldsmith.sources.filesystem import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: dict[tuple[str, str], str] = {}
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir`` or, where that is unset, one inside the warehouse."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not named:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="foldsmith-"))
-        named = context.getCheckpointDir()
-    return Location(spark, named)
+    if named:
+        return Location(spark, named)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return Location(spark, warehouse) / "foldsmith"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's own scratch folder, which lasts until the application ends."""
+def _scratch_folder(spark: SparkSession) -> Location:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared.path)
     if key not in _scratch_folders:
-        _scratch_folders[key] = shared.temporary_child("foldsmith-scratch").path
-    return f"{_scratch_folders[key]}/{uuid.uuid4().hex}"
+        _scratch_folders[key] = OwnFolder(shared, "foldsmith-scratch").remove_at_exit().path
+    return Location(spark, _scratch_folders[key])
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in this application's own scratch folder, which lasts until the application ends."""
+    return (_scratch_folder(spark) / uuid.uuid4().hex).path
 
 
 def stash(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, cut their lineage and return them as a scan.
 
     Parquet is used rather than ``checkpoint()`` because later passes then prune columns, the optimiser
-    sees true sizes, and counting the rows reads only file footers.
+    sees true sizes, and counting the rows reads only file footers. The table lasts until it is released,
+    its :class:`ScratchScope` closes or the application ends.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(_scratch_folder(spark), "table")
+    _enlist(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stash` returned and nothing will read again. Any other DataFrame is ignored."""
+    for table in tables:
+        if table in _folder_of:
+            _folder_of.pop(table).remove()
+
+
+def _enlist(folder: OwnFolder) -> None:
+    folders = _open_scope.get()
+    if folders is not None:
+        folders.append(folder)
+
+
+class ScratchScope:
+    """A ``with`` block that removes the tables stashed inside it, except those it is told to keep."""
+
+    def __enter__(self) -> ScratchScope:
+        self._made: list[OwnFolder] = []
+        self._kept: list[OwnFolder] = []
+        self._token = _open_scope.set(self._made)
+        return self
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows as a stashed table that outlives this block and passes to the enclosing one."""
+        table = rows if rows in _folder_of else stash(rows)
+        self._kept.append(_folder_of[table])
+        return table
+
+    def __exit__(self, *_) -> None:
+        _open_scope.reset(self._token)
+        for folder in self._made:
+            if folder in self._kept:
+                _enlist(folder)
+            else:
+                folder.remove()
