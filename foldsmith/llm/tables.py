@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,11 +16,28 @@ from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from foldsmith.functions.sql import array_literal, quoted
 from foldsmith.llm.ragged import offsets_of, runs
-from foldsmith.sources.scratch import stash
+from foldsmith.sources.scratch import ScratchScope, stash
 from foldsmith.sources.tables import SchemaError, require_columns
 
 _OUTPUT_ROWS = 50_000
 _OUTPUT_BYTES = 16 << 20
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def operator_scope(spark: SparkSession) -> Iterator[ScratchScope]:
+    """A scratch scope in which Spark drops the shuffle files of a step as soon as the step's table is written.
+
+    Otherwise they stay until the JVM next collects garbage, and the shuffles of all steps add up on disk.
+    """
+    was_on = spark.conf.get(_DROP_SHUFFLE_FILES) == "true"
+    spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        with ScratchScope() as scope:
+            yield scope
+    finally:
+        if not was_on:
+            spark.conf.set(_DROP_SHUFFLE_FILES, False)
 
 
 def one_row_per_id(rows: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
@@ -81,12 +99,12 @@ def map_groups(
 
     def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = (pa.concat_batches([piece for _, piece in own]) for _, own in groupby(pieces(batches), itemgetter(0)))
-        return gathered((result for group in groups for result in compute(group)), _OUTPUT_ROWS)
+        return gathered(result for group in groups for result in compute(group))
 
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(each_group, schema)
 
 
-def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def gathered(batches: Iterable[pa.RecordBatch], rows: int = _OUTPUT_ROWS) -> Iterator[pa.RecordBatch]:
     """Join small batches into ones of about ``rows`` rows, or fewer if the rows are wide."""
     held, held_rows, held_bytes = [], 0, 0
     for batch in batches:
