@@ -6,14 +6,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldsmith.llm.chat import format_chats
+from foldsmith.llm.embedding_dedup import embedding_classes
+from foldsmith.llm.jaccard import jaccard_classes
 from foldsmith.llm.mixing import cycling_weights, mix_sources
+from foldsmith.llm.pii import find_personal_data, train_span_model
+from foldsmith.llm.pii_examples import made_up_examples
+from foldsmith.llm.repeats import remove_repeats
 from foldsmith.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from foldsmith.llm.token_counts import count_tokens
+from foldsmith.llm.top_k import quantise, top_k_inner_product
+from foldsmith.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from foldsmith.sources.tables import read_table
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXIC_FROM = 0.7
+
+# The third of all documents whose labels are never learned from, so that they can measure the toxicity model.
+_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
 
 def tokenizer_path(name: str) -> str:
@@ -47,3 +59,63 @@ def source_mix(spark: SparkSession, data_dir: str, max_epochs: int = 3, seed: in
     """Mix all documents with sources weighing 1, 2, 3 in turn; report each document's target and words taken."""
     docs = read_table(spark, data_dir, "documents")
     return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS), max_epochs=max_epochs, seed=seed).documents
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """Group the documents whose sets of word shingles are alike; report each one's set size and group."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"), threshold, width)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str, window: int = 400) -> DataFrame:
+    """Remove all long strings that occur twice; report what each document loses and a digest of what it keeps."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), window).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model trained on the documents that the ``labels`` table marks and that are not held out."""
+    return train_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(f"NOT {_HELD_OUT}"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and say whether it was held out of training and is predicted toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}) AS predicted"
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the personal data of every document: counts and a digest of the certain spans, and a list of all."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"), train_span_model(made_up_examples(spark)))
+    counts = [
+        f"bigint(size(filter(spans, span -> span.certain AND span.kind = '{kind}'))) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    digest = f"sha2({listed('filter(spans, span -> span.certain)')}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{listed('spans')} AS spans")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
+    """Group the embeddings of each label that point the same way, and keep the first of every group."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold, within="label")
+
+
+def best_matches(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Search all embeddings for the best matches of those whose id is a multiple of ``query_every``."""
+    vectors = quantise(read_table(spark, data_dir, "embeddings"), 256)
+    return top_k_inner_product(vectors, vectors.where(f"vec_id % {query_every} = 0"), k)
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str, table: str = "chat_events") -> DataFrame:
+    """Turn a log of chat events into training text with loss spans."""
+    return format_chats(read_table(spark, data_dir, table))
