@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import quoted
 from foldsmith.limits import BROADCAST_ROWS
-from foldsmith.sources.scratch import stash
+from foldsmith.sources.scratch import stash, stash_measured
 
 # Only this many of the commonest keys are salted; any other key holds under 0.01% of the rows.
 _HOT_KEYS = 10_000
@@ -39,8 +39,7 @@ def attach(
     as many salts as their number calls for.
     """
     if fact_bound is None:
-        facts = stash(facts)
-        fact_bound = facts.count()
+        facts, fact_bound = stash_measured(facts, "count(*)")
     limit = BROADCAST_ROWS.of(rows.sparkSession)
     if fact_bound <= limit:
         return join_on(rows, F.broadcast(facts), keys, how)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foldsmith.functions.sql import array_literal, literal, quoted
 from foldsmith.limits import GROUP_VALUES
 from foldsmith.operators.joins import attach, join_on
-from foldsmith.sources.scratch import stash
+from foldsmith.sources.scratch import stash, stash_measured
 
 # Scores this close count as equal, so that the order of a floating-point sum never picks a winner.
 TIE_TOLERANCE = 1e-12
@@ -54,19 +54,24 @@ def _spans(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked.groupBy(*keys).agg(F.expr("count(*) AS _rows"), F.expr("min(_mark) AS _first"))
 
 
-def number_in_place(rows: DataFrame, pieces: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def number_in_place(
+    rows: DataFrame, pieces: Sequence[str], by: Sequence[str] = (), flag_first: str | None = None
+) -> DataFrame:
     """Add ``row_no``, from 0 within each group, to rows that already lie in order. They are not shuffled.
 
     Each piece of a group must be a consecutive run in one partition, as a file split is; the ``pieces``
-    columns give the order of the runs. Only one offset per piece crosses the network.
+    columns give the order of the runs. Only one offset per piece crosses the network. ``flag_first`` names a
+    further column that marks the first row of each piece.
     """
     marked = stash(rows.withColumn("_mark", F.monotonically_increasing_id()))
     keys, order = [*by, *pieces], ", ".join(map(quoted, pieces))
     offsets = _spans(marked, keys).selectExpr(
         *map(quoted, keys),
+        "_first",
         f"sum(_rows) {over(by, order, ROWS_SO_FAR)} - _rows - _first AS _offset",
     )
-    return attach(marked, offsets, keys).selectExpr(*map(quoted, rows.columns), "_mark + _offset AS row_no")
+    added = ["_mark + _offset AS row_no", *([f"_mark = _first AS {quoted(flag_first)}"] if flag_first else [])]
+    return attach(marked, offsets, keys).selectExpr(*map(quoted, rows.columns), *added)
 
 
 def running_totals(
@@ -81,8 +86,7 @@ def running_totals(
     """
     limit = GROUP_VALUES.of(table.sparkSession)
     if group_bound is None or group_bound > limit:
-        table = stash(table)
-        size = table.count()
+        table, size = stash_measured(table, "count(*)")
         group_bound = size if size <= limit else table.groupBy(*by).count().selectExpr("max(count)").first()[0]
     if group_bound <= limit:
         # Counts compress so well that adaptive execution, going by bytes, would leave all groups to one task.

@@ -7,27 +7,35 @@ from collections.abc import Sequence
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from foldsmith.sources.filesystem import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_local_default: str | None = None
 _scratch_folders: dict[tuple[str, str], str] = {}
 _folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
+def set_local_default(folder: str) -> None:
+    """Name the folder for single-machine sessions that leave ``spark.checkpoint.dir`` unset."""
+    global _local_default
+    _local_default = folder
+
+
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir`` or, where that is unset, one inside the warehouse."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave that unset. It then gets the local default, or a folder in its warehouse.
+    """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return Location(spark, named)
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and not context.master.startswith("local"):
+    if not named and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return Location(spark, warehouse) / "foldsmith"
+    return Location(spark, named or _local_default or f"{spark.conf.get('spark.sql.warehouse.dir')}/foldsmith")
 
 
 def _scratch_folder(spark: SparkSession) -> Location:
@@ -59,6 +67,16 @@ def stash(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return table
 
 
+def stash_measured(rows: DataFrame, *aggregates: str) -> tuple:
+    """Stash the rows, and return them with the value of each SQL aggregate, taken during the write."""
+    seen = Observation()
+    table = stash(rows.observe(seen, *[F.expr(text).alias(f"_{place}") for place, text in enumerate(aggregates)]))
+    # Spark reports nothing if it finds the rows empty before they reach the observation.
+    if seen._jo.getRow().length():
+        return table, *seen.get.values()
+    return table, *table.selectExpr(*aggregates).first()
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`stash` returned and nothing will read again. Any other DataFrame is ignored."""
     for table in tables:

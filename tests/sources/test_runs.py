@@ -3,8 +3,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from foldsmith.concurrency import side_by_side
 from foldsmith.sources.runs import Run, StaleOutputError
-from foldsmith.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stash
+from foldsmith.sources.scratch import SHARED_FOLDER_SETTING, ScratchScope, release, shared_folder, stash
+from tests.support.fixtures import with_shared_folder
 from tests.support.odd_tables import write_table
 
 
@@ -48,3 +50,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
+
+
+def test_a_scope_removes_only_the_tables_that_it_made_and_does_not_keep(spark, tmp_path):
+    session = with_shared_folder(spark, tmp_path)
+    earlier = stash(session.range(1))
+    with ScratchScope():
+        with ScratchScope() as inner:
+            (step,) = side_by_side(session, lambda: stash(session.range(2)))
+            kept = inner.keep(step.union(earlier))
+        assert kept.count() == 3 and len(list(tmp_path.glob("*/table-*"))) == 2
+    release(earlier.select("id"))
+    assert earlier.count() == 1 and len(list(tmp_path.glob("*/table-*"))) == 1
+    release(earlier)
+    assert not list(tmp_path.glob("*/table-*"))

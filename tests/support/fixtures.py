@@ -13,6 +13,7 @@ import pytest
 
 from foldsmith import limits
 from foldsmith.session import build_session
+from foldsmith.sources.scratch import SHARED_FOLDER_SETTING
 from tests.support.odd_tables import write_odd_tables
 
 # Bounds so low that a few hundred rows take every path meant for huge tables.
@@ -53,6 +54,14 @@ class Tables:
             return [dict(zip(names, row)) for row in database.fetchall()]
 
 
+def with_shared_folder(spark, folder):
+    """A session whose intermediate tables go to a folder of their own."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(SHARED_FOLDER_SETTING, str(folder))
+    return session
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -96,9 +105,21 @@ def odd_dir(tmp_path_factory):
 _tables = cache(Tables)
 
 
+def _supplied(spark, scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return _tables(spark, Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def supplied(spark):
-    return _tables(spark, Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.001"))
+    return _supplied(spark, os.environ.get("TEST_SCALE", "sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def sizeable(spark):
+    """Supplied tables with over a thousand test rows, enough to measure a model."""
+    return _supplied(spark, "sf0.01")
 
 
 @pytest.fixture(params=["supplied", "odd"])
