@@ -14,6 +14,7 @@ from foldsmith.datasets.abalone import FEATURES, ID, NETWORK_GRID, RING_CLASSES,
 from foldsmith.functions.categories import text_of
 from foldsmith.functions.sql import array_literal
 from foldsmith.models.families import CART, MLP
+from foldsmith.models.network import Schedule
 from foldsmith.models.trees.growth import fit_trees
 from foldsmith.models.trees.prediction import predict_with_tree
 from foldsmith.models.trees.pruning import leaf_budget_curve
@@ -138,11 +139,11 @@ def _tree_results(run: Run, split: Callable[[], DataFrame]) -> DataFrame:
     return run.table("tree_results", results)
 
 
-def _network_results(run: Run, split: Callable[[], DataFrame]) -> DataFrame:
+def _network_results(run: Run, split: Callable[[], DataFrame], schedule: Schedule) -> DataFrame:
     def results() -> DataFrame:
         rows = split()
         examples = abalone.examples(standardise(rows, abalone.scaling(rows)))
-        scores = score_confusion(MLP.confusion(examples, NETWORK_GRID), ["grid_order"])
+        scores = score_confusion(MLP.confusion(examples, NETWORK_GRID, schedule), ["grid_order"])
         return scores.join(MLP.grid(run.spark, NETWORK_GRID), "grid_order", "right").selectExpr(
             "grid_order",
             "hidden_layers",
@@ -162,25 +163,41 @@ def abalone_tree_grid(spark: SparkSession, data_dir: str, output_dir: str | None
     return _tree_results(run, lambda: abalone.split(specimens))
 
 
-def abalone_mlp_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def abalone_mlp_grid(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    network_seed: int = Schedule.seed,
+    max_passes: int = Schedule.max_passes,
+) -> DataFrame:
     """Tabulate the test accuracy of eight network layouts at three learning rates. Writes ``mlp_results``."""
-    run = Run(spark, "abalone_mlp_grid", data_dir, output_dir)
+    schedule = Schedule(network_seed, max_passes)
+    run = Run(spark, "abalone_mlp_grid", data_dir, output_dir, schedule=schedule)
     specimens = run.read(SPECIMENS)
-    return _network_results(run, lambda: abalone.split(specimens))
+    return _network_results(run, lambda: abalone.split(specimens), schedule)
 
 
-def abalone_tree_vs_mlp(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def abalone_tree_vs_mlp(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    network_seed: int = Schedule.seed,
+    max_passes: int = Schedule.max_passes,
+) -> DataFrame:
     """Compare the best readable tree with the best network on the same test specimens.
 
     Writes the ``split``, each family's results, and ``results`` with accuracy and leaves of all 32 settings.
     """
-    run = Run(spark, "abalone_tree_vs_mlp", data_dir, output_dir)
+    schedule = Schedule(network_seed, max_passes)
+    run = Run(spark, "abalone_tree_vs_mlp", data_dir, output_dir, schedule=schedule)
     specimens = run.read(SPECIMENS)
     split = run.table("split", lambda: abalone.split(specimens))
     sizes = run.report(
         "set_sizes", split.selectExpr(*[f"count_if(set_name = '{s}') AS {s}_rows" for s in ("train", "test")])
     )
-    stages = [partial(results, run, lambda: split) for results in (_tree_results, _network_results)]
+    stages = partial(_tree_results, run, lambda: split), partial(_network_results, run, lambda: split, schedule)
     trees, networks = side_by_side(spark, *stages)
     trees = trees.selectExpr("'tree' AS model_family", "grid_order", "accuracy", "leaves")
     networks = networks.selectExpr("'mlp' AS model_family", "grid_order", "accuracy")

@@ -40,5 +40,8 @@ SUBTREE_ROWS = Limit("spark.foldsmith.subtreeRows", 250_000)
 # Training rows aimed at per cell of the neighbour search.
 CELL_ROWS = Limit("spark.foldsmith.cellRows", 16_000)
 
-# Training rows aimed at per shard of the logistic and network trainers.
+# Training rows aimed at per shard of the logistic trainer, whose sums are the same however they are split.
 SHARD_ROWS = Limit("spark.foldsmith.shardRows", 200_000)
+
+# Models whose weights or cell trees go to every task at once; more are worked on batch by batch.
+SHARED_MODELS = Limit("spark.foldsmith.sharedModels", 10_000)

@@ -5,18 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from foldsmith.functions.sql import quoted
 from foldsmith.functions.values import vector
+from foldsmith.limits import SHARED_MODELS
 from foldsmith.models.arrays import FoldRoles
 from foldsmith.operators.folds import OUTER_FOLD, Fold, block_count, deal_to_folds
-
-# Counts per class are columns, and weights or cell trees per model go to every task.
-MAX_CLASSES = 1_000
-MAX_SHARED_MODELS = 10_000
+from foldsmith.operators.ordering import number_rows
 
 # The only fold of examples that are simply split in two.
 TRAIN_AND_TEST = Fold(0, OUTER_FOLD, train=(0,), held_out=(1,))
@@ -51,7 +50,7 @@ class Examples:
         """Take examples from a table with whole-number ids, labels and cohorts.
 
         With ``folds`` the rows need a ``block_no``. Otherwise all rows train, except those that an ``is_train``
-        column holds out. Without ``classes`` the table is scanned for them.
+        column holds out. Without ``classes`` the table is scanned for them; a vote of neighbours needs none.
         """
         block = "block_no" if folds else "int(NOT is_train)" if "is_train" in rows.columns else "0"
         table = rows.selectExpr(
@@ -89,19 +88,35 @@ class Examples:
         return FoldRoles(trains, np.array([np.isin(blocks, fold.held_out) for fold in self.folds]))
 
     @cached_property
+    def batches(self) -> list[Examples]:
+        """The examples in ranges of cohorts, each with at most ``spark.foldsmith.sharedModels`` models."""
+        if self._few_block_sizes is not None:
+            return [self]
+        cohorts = number_rows(self.training.select("cohort").distinct(), ["cohort"])
+        firsts = sorted(row["cohort"] for row in cohorts.where(f"row_no % {self._most_cohorts} = 0").collect())
+        ranges = [f"cohort >= {first} AND cohort < {end}" for first, end in pairwise(firsts)]
+        return [replace(self, table=self.table.where(own)) for own in [*ranges, f"cohort >= {firsts[-1]}"]]
+
+    @property
     def block_sizes(self) -> dict[int, np.ndarray]:
         """For each cohort that has training rows, their number in each block."""
-        blocks = block_count(self.folds)
-        most_cohorts = MAX_SHARED_MODELS // len(self.folds)
-        counts = self.training.groupBy("cohort", "block_no").count().limit(most_cohorts * blocks + 1)
-        sizes = {}
+        return {cohort: sizes for part in self.batches for cohort, sizes in part._few_block_sizes.items()}
+
+    @property
+    def _most_cohorts(self) -> int:
+        return max(SHARED_MODELS.of(self.table.sparkSession) // len(self.folds), 1)
+
+    @cached_property
+    def _few_block_sizes(self) -> dict[int, np.ndarray] | None:
+        blocks, sizes = block_count(self.folds), {}
+        counts = self.training.groupBy("cohort", "block_no").count().limit(self._most_cohorts * blocks + 1)
         for cohort, block, size in counts.collect():
             sizes.setdefault(cohort, np.zeros(blocks, np.int64))[block] = size
-        if len(sizes) > most_cohorts or None in sizes:
-            raise ValueError(f"this classifier takes at most {MAX_SHARED_MODELS} models, and no null cohort")
-        return dict(sorted(sizes.items()))
+        if None in sizes:
+            raise ValueError("this classifier takes no null cohort")
+        return dict(sorted(sizes.items())) if len(sizes) <= self._most_cohorts else None
 
-    @property
+    @cached_property
     def training_sizes(self) -> dict[int, int]:
         """The number of training rows of each model that has any."""
         trains = self.roles.trains
@@ -127,8 +142,5 @@ def _in_blocks(blocks: Iterable[int]) -> str:
 
 
 def classes_of(rows: DataFrame) -> tuple[int, ...]:
-    """The distinct values of the ``label`` column, ascending."""
-    labels = rows.select("label").distinct().limit(MAX_CLASSES + 1).collect()
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"the label has more than {MAX_CLASSES} classes")
-    return tuple(sorted(label for (label,) in labels))
+    """The distinct values of the ``label`` column, ascending, for models that have an output for each."""
+    return tuple(sorted(label for (label,) in rows.select("label").distinct().collect()))

@@ -6,7 +6,7 @@ models one by one with Spark ML would take tens of passes for each of them.
 
 from __future__ import annotations
 
-import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,12 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from foldsmith.functions.sql import literal, quoted
+from foldsmith.limits import SHARD_ROWS
 from foldsmith.models.examples import Examples
 from foldsmith.models.shards import Measure, Shard, TrainingShards, count_outcomes
 
-log = logging.getLogger(__name__)
+NEWTON_PASSES = 200
 
-_MAX_PASSES = 60
+# A table that would not fill this many shards gets smaller ones, down to that fraction of their usual size.
+_FEW_SHARDS = 4
 
 # Newton's method converges quadratically: after a step this small, the error left is near its square.
 _LAST_STEP = 1e-4
@@ -28,6 +30,10 @@ _LAST_STEP = 1e-4
 _NEGLIGIBLE_GAIN = 1e-9
 
 
+class NotConvergedError(ValueError):
+    """A fit used up its passes before it reached the optimum."""
+
+
 @dataclass(frozen=True)
 class Penalty:
     """Minimise ``c`` times the summed log loss plus half the squared weights; ``None`` is no penalty.
@@ -110,36 +116,45 @@ def _newton_pass(trials: dict[int, dict[int, np.ndarray]]) -> Measure:
     return measure
 
 
-def fit_logistic(examples: Examples, settings: Sequence[Penalty]) -> dict[int, list[LogisticModel]]:
-    """For each ``model_id``, one fitted model per setting."""
+def fit_logistic(
+    examples: Examples, settings: Sequence[Penalty], max_passes: int = NEWTON_PASSES
+) -> dict[int, list[LogisticModel]]:
+    """For each ``model_id``, one fitted model per setting. Fails if any has not converged after ``max_passes``."""
     if len(examples.classes) != 2:
         raise ValueError(f"logistic regression needs exactly two classes, but found {list(examples.classes)}")
+    return {
+        model_id: [
+            LogisticModel(examples.features, examples.classes, float(descent.trial[0]), descent.trial[1:].tolist())
+            for descent in grid
+        ]
+        for part in examples.batches
+        for model_id, grid in _descend(part, settings, max_passes).items()
+    }
+
+
+def _descend(examples: Examples, settings: Sequence[Penalty], max_passes: int) -> dict[int, list[_Descent]]:
     descents = {
         model_id: [_Descent(len(examples.features), penalty) for penalty in settings]
         for model_id in examples.training_sizes
     }
-    with TrainingShards(examples) as shards:
-        for _ in range(_MAX_PASSES):
+    shard_rows = SHARD_ROWS.of(examples.table.sparkSession)
+
+    def shards_for(rows: int) -> int:
+        return math.ceil(max(rows / shard_rows, min(_FEW_SHARDS * rows / shard_rows, _FEW_SHARDS)))
+
+    with TrainingShards(examples, shards_for, chores=len(examples.folds)) as shards:
+        for _ in range(max_passes):
             trials = {
                 model_id: {setting: descent.trial for setting, descent in enumerate(grid) if not descent.done}
                 for model_id, grid in descents.items()
             }
-            if not any(trials.values()):
-                break
             for (model_id, setting), sums in shards.total(_newton_pass(trials)).items():
                 descents[model_id][setting].advance(sums)
-        else:
-            log.warning("some logistic models had not converged after %d passes", _MAX_PASSES)
-    return {
-        model_id: [
-            LogisticModel(examples.features, examples.classes, float(descent.trial[0]), descent.trial[1:].tolist())
-            for descent in grid
-        ]
-        for model_id, grid in descents.items()
-    }
+            if all(descent.done for grid in descents.values() for descent in grid):
+                return descents
+    raise NotConvergedError(f"logistic regression has not converged after {max_passes} passes; allow more")
 
 
-def logistic_confusion(examples: Examples, settings: Sequence[Penalty]) -> DataFrame:
+def logistic_confusion(examples: Examples, settings: Sequence[Penalty], max_passes: int = NEWTON_PASSES) -> DataFrame:
     """Held-out confusion counts per model and ``grid_order``."""
-    models = fit_logistic(examples, settings)
-    return count_outcomes(examples, lambda model_id, inputs: [model.classify(inputs) for model in models[model_id]])
+    return count_outcomes(examples, lambda part: fit_logistic(part, settings, max_passes))

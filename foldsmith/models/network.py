@@ -1,9 +1,11 @@
 """Small fully connected networks for all folds, layouts and learning rates at once.
 
-Training is data-parallel local descent with model averaging (McMahan et al., 2017). In each sweep every
-shard improves the current weights by mini-batch Adam on its own rows, and Spark averages the results.
-One sweep is one Spark job for all models. Spark ML's perceptron is no substitute here: it takes one job
-per gradient step and model, and its default solver has no learning rate.
+Training is data-parallel local descent with model averaging (McMahan et al., 2017). The training rows are dealt
+into seeded groups. In each sweep every group improves the current weights by mini-batch Adam on its own rows, and
+Spark averages the weights and Adam's moments. One sweep is one Spark job for all models.
+
+Spark ML's perceptron is no substitute here: it takes one job per gradient step and model, and its default
+solver has no learning rate.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import count, groupby, pairwise
 
 import numpy as np
@@ -19,11 +21,13 @@ from pyspark.sql import DataFrame
 
 from foldsmith.functions.sql import array_of, literal, quoted
 from foldsmith.models.examples import Examples
-from foldsmith.models.shards import Measure, Shard, TrainingShards, count_outcomes
+from foldsmith.models.shards import Shard, TrainingShards, count_outcomes
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _SCALE_DECAY, _GUARD = 0.9, 0.999, 1e-8
 
+_LEAST_GROUPS = 2
+
 
 @dataclass(frozen=True)
 class NetworkDesign:
@@ -40,24 +44,25 @@ class NetworkDesign:
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long to train.
+    """How networks are trained. With the design and the rows, this alone decides the result.
 
-    In a sweep a shard makes whole passes over its rows, about ``steps_per_sweep`` steps but at least one pass.
-    A model stops when a sweep lowers its training loss by less than ``tolerance``, or once it has had ``steps``
-    steps and ``least_sweeps`` sweeps. So a large table is passed over four times, and even a tiny one hardly more
-    than ``steps`` times.
+    The rows are dealt by ``seed`` into groups of about ``group_rows``, at least two. In a sweep a group makes whole
+    passes over its rows, about ``steps_per_sweep`` steps but at least one pass. A network has converged when
+    ``patience`` sweeps in a row lower its best loss on all training rows by less than ``tolerance``. It stops then
+    or after ``max_passes`` passes, and keeps the weights that had the best loss.
     """
 
     seed: int = 42
+    max_passes: int = 10_000
     batch_rows: int = 128
-    steps: int = 2_000
-    steps_per_sweep: int = 300
-    least_sweeps: int = 4
+    group_rows: int = 50_000
+    steps_per_sweep: int = 400
     tolerance: float = 5e-4
+    patience: int = 2
 
     def __post_init__(self):
-        if min(self.batch_rows, self.steps, self.steps_per_sweep) < 1:
-            raise ValueError(f"batches and steps must number at least 1: {self}")
+        if min(self.max_passes, self.batch_rows, self.group_rows, self.steps_per_sweep, self.patience) < 1:
+            raise ValueError(f"passes, rows, steps and patience must number at least 1: {self}")
 
 
 @dataclass(frozen=True)
@@ -114,34 +119,37 @@ def _activations(layers: Sequence[np.ndarray], inputs: np.ndarray) -> list[np.nd
     return signals
 
 
-def _batches(shard: Shard, model_id: int, schedule: Schedule, sweep: int) -> np.ndarray:
-    """A model's rows for each step of a sweep. All models of a shard get equally many, equally large batches."""
+def _log_loss(weights: np.ndarray, widths: Sequence[int], inputs: np.ndarray, targets: np.ndarray) -> float:
+    scores = _activations(_layers(weights, widths), inputs.T)[-1]
+    scores -= scores.max(axis=0)
+    return np.mean(np.log(np.exp(scores).sum(axis=0)) - scores[targets, np.arange(len(targets))], dtype=float)
+
+
+def _batches(shard: Shard, schedule: Schedule, sweep: int, passes_left: int, model_id: int) -> np.ndarray:
+    """A model's rows by pass and step of a sweep. All models of a group get equally many, equally large batches."""
     sizes = [len(rows) for rows in shard.members.values()]
     batch_rows = min(schedule.batch_rows, *sizes)
     per_pass = math.ceil(max(sizes) / batch_rows)
-    wanted = batch_rows * per_pass * max(1, round(schedule.steps_per_sweep / per_pass))
+    wanted = batch_rows * per_pass * min(max(1, round(schedule.steps_per_sweep / per_pass)), passes_left)
     random, rows = np.random.default_rng([schedule.seed, sweep]), shard.members[model_id]
     passes = [random.permutation(rows) for _ in range(math.ceil(wanted / len(rows)))]
-    return np.concatenate(passes)[:wanted].reshape(-1, batch_rows)
+    return np.concatenate(passes)[:wanted].reshape(-1, per_pass, batch_rows)
 
 
 def _descend(
-    weights: np.ndarray, rates: np.ndarray, widths: Sequence[int], shard: Shard, batches: Sequence[np.ndarray]
-) -> np.ndarray:
-    """Run Adam in place on a stack of networks of one layout, each on its own batches. Returns their mean log loss."""
-    inputs, classes = shard.inputs.astype(np.float32), np.arange(widths[-1], dtype=np.int32)[:, None]
-    gradient, momentum, scale = (np.zeros_like(weights) for _ in range(3))
+    states: np.ndarray, steps: np.ndarray, rates: np.ndarray, widths: Sequence[int], shard: Shard, batches: np.ndarray
+) -> None:
+    """Run Adam in place on the weights and moments of a stack of networks of one layout, each on its own batches."""
+    weights, momentum, scale = states
+    gradient, classes = np.zeros_like(weights), np.arange(widths[-1], dtype=np.int32)[:, None]
     layers, slopes = _layers(weights, widths), _layers(gradient, widths)
-    loss = np.zeros(len(weights))
-    for step, batch in enumerate(map(np.array, zip(*batches)), start=1):
-        *signals, scores = _activations(layers, inputs.take(batch, axis=0).swapaxes(1, 2))
-        target = (shard.targets.take(batch)[:, None] == classes).astype(np.float32)
-        scores -= scores.max(axis=1, keepdims=True)
-        odds = np.exp(scores)
-        total = odds.sum(axis=1, keepdims=True)
-        loss += np.log(total).sum(axis=(1, 2)) - (scores * target).sum(axis=(1, 2))
-
-        error = (odds / total - target) / batch.shape[1]
+    ages = steps + np.arange(1, len(batches) + 1)[:, None]
+    strides = (rates * np.sqrt(1 - _SCALE_DECAY**ages) / (1 - _MOMENTUM_DECAY**ages)).astype(np.float32)
+    for batch, stride in zip(batches, strides):
+        *signals, scores = _activations(layers, shard.inputs.take(batch, axis=0).swapaxes(1, 2))
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        target = shard.targets.take(batch)[:, None] == classes
+        error = (odds / odds.sum(axis=1, keepdims=True) - target) / batch.shape[1]
         for depth in reversed(range(len(layers))):
             slopes[depth][..., :-1] = error @ signals[depth].swapaxes(-1, -2)
             slopes[depth][..., -1] = error.sum(axis=2)
@@ -150,84 +158,89 @@ def _descend(
 
         momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
         scale += (1 - _SCALE_DECAY) * (gradient**2 - scale)
-        unbias = math.sqrt(1 - _SCALE_DECAY**step) / (1 - _MOMENTUM_DECAY**step)
-        weights -= rates * unbias * momentum / (np.sqrt(scale) + _GUARD)
-    return loss / batches[0].size
+        weights -= stride[:, None] * momentum / (np.sqrt(scale) + _GUARD)
 
 
-def _sweep(
-    current: dict[int, dict[int, np.ndarray]],
-    settings: Sequence[NetworkDesign],
-    widths: Sequence[tuple[int, ...]],
-    schedule: Schedule,
-    sweep: int,
-) -> Measure:
-    """The task side of one sweep: each open network's steps, loss and new weights, all times its rows in the shard."""
-
-    def measure(shard: Shard) -> Iterator[tuple[int, int, np.ndarray]]:
-        batches_of = cache(lambda model_id: _batches(shard, model_id, schedule, sweep))
-        chores = sorted((widths[setting], model, setting) for model in shard.members for setting in current[model])
-        for layout, alike in groupby(shard.share_of(chores), key=lambda chore: chore[0]):
-            stack = [(model_id, setting) for _, model_id, setting in alike]
-            weights = np.stack([current[model_id][setting] for model_id, setting in stack])
-            rates = np.array([[settings[setting].learning_rate] for _, setting in stack], np.float32)
-            batches = [batches_of(model_id) for model_id, _ in stack]
-            losses = _descend(weights, rates, layout, shard, batches)
-            figures = np.column_stack([np.full(len(stack), len(batches[0])), losses, weights])
-            for (model_id, setting), own in zip(stack, figures):
-                yield model_id, setting, len(shard.members[model_id]) * own
-
-    return measure
-
-
-@dataclass
 class _Trainee:
-    """One network between sweeps."""
+    """One network between sweeps. Its ``state`` is its weights and Adam's two moments."""
+
+    def __init__(self, widths: tuple[int, ...], rate: float, seed: int):
+        self.widths, self.rate = widths, rate
+        self.best_weights, self.best_loss = _initial_weights(widths, seed), math.inf
+        self.state = np.pad(self.best_weights[None], ((0, 2), (0, 0)))
+        self.steps = self.passes = self.idle_sweeps = 0
+        self.done = False
+
+    def advance(self, means: np.ndarray, schedule: Schedule) -> None:
+        """Take over what the groups report on average: the loss before the sweep, and the state after it."""
+        loss, steps, passes = means[:3]
+        self.idle_sweeps = 0 if loss < self.best_loss - schedule.tolerance else self.idle_sweeps + 1
+        if loss < self.best_loss:
+            self.best_weights, self.best_loss = self.state[0], loss
+        self.done = self.idle_sweeps >= schedule.patience or self.passes >= schedule.max_passes
+        self.state = means[3:].reshape(3, -1).astype(np.float32)
+        self.steps, self.passes = self.steps + round(steps), self.passes + round(passes)
 
-    weights: np.ndarray
-    loss: float = math.inf
-    steps: float = 0
-    done: bool = False
 
-    def advance(self, means: np.ndarray, schedule: Schedule, sweep: int) -> None:
-        """Take over what the shards report on average."""
-        steps, loss = means[:2]
-        is_spent = self.steps + steps >= schedule.steps and sweep >= schedule.least_sweeps
-        self.done = is_spent or not loss < self.loss - schedule.tolerance
-        self.weights = means[2:].astype(np.float32)
-        self.loss = loss
-        self.steps = self.steps + steps
+def _sweep(
+    current: dict[int, dict[int, _Trainee]], schedule: Schedule, sweep: int, shard: Shard
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The task side of one sweep: each open network's loss, steps, passes and state, times its rows in the group."""
+    shard = shard._replace(inputs=shard.inputs.astype(np.float32))
+    chores = [(own, model, setting) for model in shard.members for setting, own in current[model].items()]
+    chores.sort(key=lambda chore: chore[0].widths)
+    passes_left = max(schedule.max_passes - max((own.passes for own, _, _ in chores), default=0), 1)
+    batches_of = cache(partial(_batches, shard, schedule, sweep, passes_left))
+    for widths, alike in groupby(shard.share_of(chores), key=lambda chore: chore[0].widths):
+        trainees, model_ids, settings = zip(*alike)
+        states = np.stack([own.state for own in trainees], axis=1)
+        passes = np.stack([batches_of(model_id) for model_id in model_ids], axis=2, dtype=np.int32)
+        batches = passes.reshape(-1, *passes.shape[2:])
+        _descend(states, *np.array([(own.steps, own.rate) for own in trainees]).T, widths, shard, batches)
+        for own, model_id, setting, state in zip(trainees, model_ids, settings, states.swapaxes(0, 1)):
+            rows = shard.members[model_id]
+            loss = _log_loss(own.state[0], widths, shard.inputs.take(rows, axis=0), shard.targets[rows])
+            yield model_id, setting, len(rows) * np.concatenate([[loss, len(batches), len(passes)], state.ravel()])
 
 
 def fit_networks(
     examples: Examples, settings: Sequence[NetworkDesign], schedule: Schedule = Schedule()
 ) -> dict[int, list[Network]]:
     """For each ``model_id``, one fitted network per setting. Held-out rows play no part, not even in stopping."""
-    sizes = examples.training_sizes
+    return {
+        model_id: [
+            Network(part.features, part.classes, [layer.tolist() for layer in _layers(own.best_weights, own.widths)])
+            for own in grid
+        ]
+        for part in examples.batches
+        for model_id, grid in _train(part, settings, schedule).items()
+    }
+
+
+def _train(examples: Examples, settings: Sequence[NetworkDesign], schedule: Schedule) -> dict[int, list[_Trainee]]:
     widths = [(len(examples.features), *design.hidden_layers, len(examples.classes)) for design in settings]
     trainees = {
-        model_id: [_Trainee(_initial_weights(layout, schedule.seed)) for layout in widths] for model_id in sizes
+        model_id: [_Trainee(layout, design.learning_rate, schedule.seed) for layout, design in zip(widths, settings)]
+        for model_id in examples.training_sizes
     }
-    with TrainingShards(examples, chores=len(set(widths))) as shards:
+
+    def groups_for(rows: int) -> int:
+        return max(math.ceil(rows / schedule.group_rows), _LEAST_GROUPS)
+
+    with TrainingShards(examples, groups_for, schedule.seed, chores=len(set(widths))) as groups:
         for sweep in count(1):
             current = {
-                model_id: {setting: trainee.weights for setting, trainee in enumerate(grid) if not trainee.done}
+                model_id: {setting: own for setting, own in enumerate(grid) if not own.done}
                 for model_id, grid in trainees.items()
             }
             if not any(current.values()):
-                break
-            for (model_id, setting), sums in shards.total(_sweep(current, settings, widths, schedule, sweep)).items():
-                trainees[model_id][setting].advance(sums / sizes[model_id], schedule, sweep)
-    return {
-        model_id: [
-            Network(examples.features, examples.classes, [layer.tolist() for layer in _layers(trainee.weights, layout)])
-            for trainee, layout in zip(grid, widths)
-        ]
-        for model_id, grid in trainees.items()
-    }
+                return trainees
+            for (model_id, setting), sums in groups.total(partial(_sweep, current, schedule, sweep)).items():
+                trainees[model_id][setting].advance(sums / examples.training_sizes[model_id], schedule)
 
 
-def network_confusion(examples: Examples, settings: Sequence[NetworkDesign]) -> DataFrame:
+def network_confusion(
+    examples: Examples, settings: Sequence[NetworkDesign], schedule: Schedule = Schedule()
+) -> DataFrame:
     """Held-out confusion counts per model and ``grid_order``."""
-    models = fit_networks(examples, settings)
-    return count_outcomes(examples, lambda model_id, inputs: [model.classify(inputs) for model in models[model_id]])
+    return count_outcomes(examples, lambda part: fit_networks(part, settings, schedule))

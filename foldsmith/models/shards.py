@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import array_literal
-from foldsmith.limits import SHARD_ROWS
 from foldsmith.models.arrays import FoldRoles, column, matrix, rows_by_value
 from foldsmith.models.examples import Examples
+from foldsmith.operators.joins import union_all
 
 _SHARDS_PER_TASK = 8
 
-# A table that would not fill this many shards gets smaller ones, down to that fraction of their usual size.
-_FEW_SHARDS = 4
-
 # The sums of up to this many tasks are collected as they are; those of more are first added up by Spark.
 _COLLECTED_TASKS = 64
 
@@ -51,23 +48,23 @@ Measure = Callable[[Shard], Iterable[tuple[int, int, np.ndarray]]]
 class TrainingShards:
     """Training rows packed once into matrices of bounded size, and cached until the ``with`` block ends.
 
-    All folds share the same matrices. A row's shard follows from its id, so results do not depend on how the
-    input was partitioned, and a lost shard is simply rebuilt. The trainer has so many independent ``chores``
-    per fold; when shards are too few to keep the cores busy, they are copied and the chores divided.
+    All folds share the same matrices. ``shards_for`` gives the number of shards for a cohort's number of rows. A
+    row's shard follows from its id and the seed, so results do not depend on how the input was partitioned, and a
+    lost shard is simply rebuilt. The trainer has so many independent ``chores``; when shards are too few to keep
+    the cores busy, they are copied and the chores divided.
     """
 
-    def __init__(self, examples: Examples, chores: int = 1):
-        spark = examples.table.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        counts = [_shard_count(sizes.sum(), SHARD_ROWS.of(spark)) for sizes in examples.block_sizes.values()]
+    def __init__(self, examples: Examples, shards_for: Callable[[int], int], seed: int = 0, chores: int = 1):
+        cores = examples.table.sparkSession.sparkContext.defaultParallelism
+        counts = [shards_for(sizes.sum()) for sizes in examples.block_sizes.values()]
         shards = sum(counts)
         self._roles = examples.roles
-        self._copies = max(1, min(chores * len(examples.folds), cores, 3 * cores // max(shards, 1)))
+        self._copies = max(1, min(chores, cores, 3 * cores // max(shards, 1)))
         self._tasks = max(min(cores, shards * self._copies), math.ceil(shards / _SHARDS_PER_TASK), 1)
         place = f"int(array_position({array_literal(examples.block_sizes, 'bigint')}, cohort)) - 1"
         first, count = (f"get({array_literal(of, 'int')}, {place})" for of in (accumulate(counts, initial=0), counts))
         self._packed = (
-            examples.training.selectExpr("*", f"int({first} + pmod(xxhash64(row_id), {count})) AS shard")
+            examples.training.selectExpr("*", f"int({first} + pmod(xxhash64(row_id, {seed}L), {count})) AS shard")
             .repartitionById(self._tasks, "shard")
             .groupBy("shard")
             .applyInArrow(_packer(len(examples.features), examples.classes), _PACKED_SCHEMA)
@@ -106,11 +103,6 @@ class TrainingShards:
         return _add_up(partial_sums.collect())
 
 
-def _shard_count(rows: int, shard_rows: int) -> int:
-    full_shards = rows / shard_rows
-    return math.ceil(max(full_shards, min(_FEW_SHARDS * full_shards, _FEW_SHARDS)))
-
-
 def _add_up(vectors: Iterable[tuple]) -> dict[tuple[int, int], np.ndarray]:
     sums = {}
     for model_id, setting, values in vectors:
@@ -150,28 +142,32 @@ def _unpack(batches: Iterator[pa.RecordBatch], roles: FoldRoles, copies: int) ->
         yield Shard(inputs, targets, members, packed["copy"], copies)
 
 
-def count_outcomes(examples: Examples, classify: Callable[[int, np.ndarray], Iterable[np.ndarray]]) -> DataFrame:
-    """Confusion counts per model and ``grid_order`` over the held-out rows, in one scan.
+def count_outcomes(examples: Examples, fit: Callable[[Examples], dict[int, list]]) -> DataFrame:
+    """Confusion counts per model and ``grid_order`` over the held-out rows, in one scan per batch of models.
 
-    ``classify(model_id, inputs)`` gives, for each setting in turn, the rows' positions in the list of classes.
+    ``fit`` gives, for each ``model_id``, one model per setting that can ``classify`` a matrix.
     """
+    return union_all(_count_batch(part, fit(part)) for part in examples.batches)
+
+
+def _count_batch(examples: Examples, models: dict[int, list]) -> DataFrame:
     width = len(examples.features)
     classes = np.array(examples.classes, np.int32)
-    roles, trained = examples.roles, set(examples.training_sizes)
+    roles = examples.roles
 
     def held_out_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         inputs = matrix(batch["vector"], width)
         actual = np.searchsorted(classes, column(batch, "label"))
         for cohort, members in rows_by_value(column(batch, "cohort")):
             for fold, held in enumerate(roles.holds_out[:, column(batch, "block_no")[members]]):
-                if roles.model_id(cohort, fold) in trained and held.any():
+                if roles.model_id(cohort, fold) in models and held.any():
                     yield roles.model_id(cohort, fold), inputs[members[held]], actual[members[held]]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = {}
         for batch in batches:
             for model_id, inputs, actual in held_out_sets(batch):
-                cells = [actual * len(classes) + chosen for chosen in classify(model_id, inputs)]
+                cells = [actual * len(classes) + model.classify(inputs) for model in models[model_id]]
                 counts = np.array([np.bincount(cell, minlength=len(classes) ** 2) for cell in cells])
                 tallies[model_id] = tallies.get(model_id, 0) + counts
         for model_id, counts in tallies.items():

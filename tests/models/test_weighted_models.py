@@ -5,12 +5,15 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
+from foldsmith import limits
 from foldsmith.models import shards
 from foldsmith.models.examples import Examples
-from foldsmith.models.families import only_model
-from foldsmith.models.logistic import Penalty, fit_logistic
-from foldsmith.models.network import NetworkDesign, fit_networks
+from foldsmith.models.families import KNN, LOGISTIC, only_model
+from foldsmith.models.logistic import NotConvergedError, Penalty, fit_logistic
+from foldsmith.models.neighbours.voting import Voters
+from foldsmith.models.network import NetworkDesign, Schedule, fit_networks
 from foldsmith.sources.tables import literal_table
+from tests.support.compare import assert_same_rows
 
 
 def examples_of(spark, points, labels, held_out=0):
@@ -85,3 +88,36 @@ def test_network_learns_a_curved_border_from_averaged_shards_and_only_from_train
     assert [row["predicted"] for row in rows] == np.take(network.classes, network.classify(points[:300])).tolist()
     assert all(sum(row["probabilities"]) == pytest.approx(1) for row in rows)
     assert only_model(fit_networks(replace(examples, table=examples.training.repartition(3)), design)) == network
+
+
+def test_an_unconverged_logistic_fit_fails(spark):
+    with pytest.raises(NotConvergedError, match="after 2 passes"):
+        fit_logistic(noisy_examples(spark), [Penalty()], max_passes=2)
+
+
+def test_only_the_schedule_decides_a_network_and_no_memory_bound(spark, tight_spark):
+    def network(session, **schedule):
+        return only_model(fit_networks(noisy_examples(session), [NetworkDesign((3,), 0.01)], Schedule(**schedule)))
+
+    assert limits.SHARD_ROWS.of(spark) != limits.SHARD_ROWS.of(tight_spark)
+    usual = network(spark, max_passes=150)
+    assert usual == network(tight_spark, max_passes=150)
+    assert usual != network(spark, max_passes=1) != network(spark, max_passes=1, seed=1)
+
+
+def test_a_diverging_network_keeps_its_best_weights(spark):
+    ((wild, idle),) = fit_networks(noisy_examples(spark), [NetworkDesign((3,), 1e6), NetworkDesign((3,), 1e-30)]).values()
+    assert wild == idle
+
+
+@pytest.mark.parametrize(("family", "setting"), [(LOGISTIC, Penalty()), (KNN, Voters(3))], ids=["logistic", "knn"])
+def test_more_models_than_can_be_shared_are_worked_on_in_batches(spark, family, setting):
+    def examples(session):
+        columns = ("id", "id % 3 * 7 - 7 AS site", "sin(id) AS a", "int(sin(id) > cos(3 * id)) AS y", "id < 90 AS is_train")
+        return Examples.of(session.range(120).selectExpr(*columns), "id", "a", "y", [0, 1], cohort="site")
+
+    session = spark.newSession()
+    session.conf.set(limits.SHARED_MODELS.key, 2)
+    batched = examples(session)
+    assert [list(part.block_sizes) for part in batched.batches] == [[-7, 0], [7]]
+    assert_same_rows(family.confusion(batched, [setting]), family.confusion(examples(spark), [setting]))
