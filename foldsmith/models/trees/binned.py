@@ -16,7 +16,7 @@ from foldsmith.sources.tables import literal_table
 
 BINS = 128
 
-_NODE_SCHEMA = "node_path string, n bigint, majority int, feature string, threshold double"
+_NODE_SCHEMA = "node_path string, n bigint, good_rows bigint, majority int, feature string, threshold double"
 
 
 def fit_binned_tree(examples: Examples, max_depth: int, min_leaf: int, bins: int = BINS) -> DataFrame:
@@ -42,5 +42,6 @@ def fit_binned_tree(examples: Examples, max_depth: int, min_leaf: int, bins: int
         if node["leftChild"] >= 0:
             split = (examples.features[node["split"]["featureIndex"]], node["split"]["leftCategoriesOrThreshold"][0])
             waiting += [(path + "L", stored[node["leftChild"]]), (path + "R", stored[node["rightChild"]])]
-        records.append((path, node["rawCount"], examples.classes[int(node["prediction"])], *split))
+        good_rows = round(dict(zip(examples.classes, node["impurityStats"])).get(1, 0))
+        records.append((path, node["rawCount"], good_rows, examples.classes[int(node["prediction"])], *split))
     return literal_table(spark, records, _NODE_SCHEMA)

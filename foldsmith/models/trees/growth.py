@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,19 +23,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldsmith.functions.categories import text_of
-from foldsmith.functions.sql import array_of, literal
+from foldsmith.functions.sql import array_literal, array_of, literal
 from foldsmith.limits import SUBTREE_ROWS
 from foldsmith.models.examples import Examples
 from foldsmith.models.trees.pruning import cut_back
 from foldsmith.models.trees.rules import ROOT, Growth, TreeLimits, TreeStyle
-from foldsmith.models.trees.splits import best_splits, candidate_splits
+from foldsmith.models.trees.splits import candidate_splits, contending_splits
 from foldsmith.models.trees.subtrees import NODE_KEY, NODE_SCHEMA, finish_nodes
 from foldsmith.operators.duplicates import collapse_copies
-from foldsmith.operators.joins import attach, join_on, union_all
-from foldsmith.operators.ordering import over
-from foldsmith.sources.scratch import stash
+from foldsmith.operators.joins import attach, union_all
+from foldsmith.operators.ordering import mark_first_best, over
+from foldsmith.sources.scratch import ScratchScope, stash
+from foldsmith.sources.tables import literal_table
+
+# The variants of one run are the bits of an integer.
+_VARIANTS_AT_ONCE = 31
+
+# A level of up to this many nodes is written into the query, where looking a node up is as fast as a join.
+_LISTED_NODES = 64
+_ROUTE = ("n", "position", "threshold", "child_variants", "left_bound", "right_bound")
 
-_MAX_VARIANTS = 31
 _LEVELS_BETWEEN_STASHES = 6
 _TASKS_PER_CORE = 4
 _SUBTREES_PER_TASK = 2
@@ -52,6 +60,15 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
     Equal rows are first merged into one with a ``weight``, unless the examples have that column already. This
     shrinks a much-copied row to one, and categorical data of any size to its few patterns.
     """
+    parts = []
+    for min_leaves in batched(sorted({limits.min_leaf for limits in settings}), _VARIANTS_AT_ONCE):
+        orders = [order for order, limits in enumerate(settings) if limits.min_leaf in min_leaves]
+        nodes = _fit_variants(examples, style, [settings[order] for order in orders])
+        parts.append(nodes.withColumn("grid_order", F.expr(f"{array_literal(orders, 'int')}[grid_order]")))
+    return union_all(parts)
+
+
+def _fit_variants(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimits]) -> DataFrame:
     depths = [limits.max_depth for limits in settings]
     growth = Growth(
         style=style,
@@ -61,8 +78,6 @@ def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimit
         min_split=min(limits.min_split for limits in settings),
         max_depth=None if None in depths else max(depths),
     )
-    if len(growth.min_leaves) > _MAX_VARIANTS:
-        raise ValueError(f"one grid may hold at most {_MAX_VARIANTS} different minimum leaf sizes")
     classes = array_of(map(str, growth.classes))
     grown = _grow(_rows_at_roots(examples, growth), growth).selectExpr(
         "model_id",
@@ -103,8 +118,8 @@ def _grow(rows: DataFrame, growth: Growth) -> DataFrame:
             rows = rows.withColumn("is_large", F.lit(True))
         else:
             marks = roots.where(is_large).selectExpr("model_id", "true AS is_large")
-            rows = attach(rows, marks, ["model_id"], "left").fillna({"is_large": False})
-        levels, small = _split_large_nodes(rows, growth, bound, largest)
+            rows = attach(rows, stash(marks), ["model_id"], "left", large_roots).fillna({"is_large": False})
+        levels, small = _split_large_nodes(rows, growth, bound, large_roots, largest)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return finish_nodes(batches, growth)
@@ -117,19 +132,27 @@ def _grow(rows: DataFrame, growth: Growth) -> DataFrame:
 
 
 def _split_large_nodes(
-    rows: DataFrame, growth: Growth, bound: int, largest: int
+    rows: DataFrame, growth: Growth, bound: int, large_nodes: int, largest: int
 ) -> tuple[list[DataFrame], list[DataFrame]]:
     """Split until no node is large. Returns the nodes of each level, and the rows of the small nodes below them.
 
-    A row finds its node by joining the splits of the levels so far, which is cheaper than rewriting it at every
-    level. Now and then the rows are written after all, sorted by node: a task then sees only a few nodes, so that
-    its counts keep merging before the shuffle, and the rows of small nodes are never scanned again.
+    A row finds its node by looking up the splits of the levels so far, which is cheaper than rewriting it at
+    every level. Now and then the rows are written after all, sorted by node: a task then sees only a few nodes,
+    so that its counts keep merging before the shuffle, and the rows of small nodes are never scanned again.
     """
     levels, small = [], []
     while True:
-        level = stash(_split_level(rows.where("is_large"), growth, len(levels), bound, largest))
+        with ScratchScope() as scope:
+            level = _split_level(rows.where("is_large"), growth, len(levels), largest)
+            if large_nodes <= _LISTED_NODES:
+                level, routed, large_nodes, largest = _route_by_lookup(rows, level, bound)
+            else:
+                level = scope.keep(level)
+                routed = None
+        if routed is None:
+            routed, large_nodes, largest = _route_by_join(rows, level, bound)
         levels.append(level.select(*NODE_SCHEMA.names))
-        rows, large_nodes = _descend(rows, level, growth.style)
+        rows = _descend(routed, growth.style, bound)
         if not large_nodes:
             return levels, [*small, rows]
         if len(levels) % _LEVELS_BETWEEN_STASHES == 0:
@@ -166,39 +189,67 @@ def _describe_nodes(rows: DataFrame, growth: Growth) -> DataFrame:
     )
 
 
-def _split_level(rows: DataFrame, growth: Growth, depth: int, bound: int, group_bound: int) -> DataFrame:
-    """The large nodes of one level with their splits, and what is needed to send their rows on."""
+def _split_level(rows: DataFrame, growth: Growth, depth: int, largest: int) -> DataFrame:
+    """The large nodes of one level, none above ``largest`` rows, with their splits and their children's sizes."""
     training = rows.where(f"is_train AND {growth.may_split_at(depth)}")
-    candidates = candidate_splits(training, NODE_KEY, growth.classes, growth.style, group_bound)
-    winners = best_splits(candidates, NODE_KEY, growth.min_leaves)
+    candidates = candidate_splits(training, NODE_KEY, growth.classes, growth.style, largest)
+    nodes, key = _describe_nodes(rows, growth), [*NODE_KEY, "variant"]
+    # A node's own row competes as "no split", and hands the node's figures to whichever row wins.
+    unsplit = nodes.selectExpr(*key, "-1D AS gain", f"struct({', '.join(nodes.drop(*key).columns)}) AS node")
+    contest = unsplit.unionByName(contending_splits(candidates, NODE_KEY, growth.min_leaves), allowMissingColumns=True)
+    contest = contest.repartition(*NODE_KEY).withColumn("node", F.expr(f"any_value(node, true) {over(key)}"))
     splits = f"n >= {growth.min_split} AND array_max(class_counts) < n"
     agreeing = over([*NODE_KEY, "position", "threshold"])
     return (
-        join_on(_describe_nodes(rows, growth), winners, [*NODE_KEY, "variant"], "left")
+        mark_first_best(contest, key, "gain", ["position", "threshold"])
+        .where("is_best AND node IS NOT NULL")
+        .select("*", "node.*")
         .withColumns({name: F.expr(f"if({splits}, {name}, NULL)") for name in ("position", "threshold")})
         .selectExpr(
-            "*",
+            *NODE_SCHEMA.names,
+            "variants",
             f"bit_or(shiftleft(1, variant)) {agreeing} AS child_variants",
             f"position IS NOT NULL AND variant = min(variant) {agreeing} AS is_route",
             # All held-out rows of a node might go the same way.
-            f"left_size + held_out_rows > {bound} AS left_is_large",
-            f"right_size + held_out_rows > {bound} AS right_is_large",
+            "left_size + held_out_rows AS left_bound",
+            "right_size + held_out_rows AS right_bound",
         )
     )
 
 
-def _descend(rows: DataFrame, level: DataFrame, style: TreeStyle) -> tuple[DataFrame, int]:
-    """Move the rows of a level's nodes into their children, and count the children that are still large.
+def _route_by_lookup(rows: DataFrame, level: DataFrame, bound: int) -> tuple[DataFrame, DataFrame, int, int]:
+    """A level of few nodes as constants, and what :func:`_route_by_join` returns."""
+    node = F.xxhash64(*NODE_KEY)
+    listed = level.withColumn("node", node).collect()
+    routes = {}
+    for route in filter(lambda own: own["is_route"], listed):
+        routes.setdefault(route["node"], []).append({name: route[name] for name in _ROUTE})
+    children = [route[side] for own in routes.values() for route in own for side in ("left_bound", "right_bound")]
+    route_type = f"array<{level.select(*_ROUTE).schema.simpleString()}>"
+    table = F.expr(f"map_from_arrays({array_literal(routes, 'bigint')}, {array_literal(routes.values(), route_type)})")
+    return (
+        literal_table(rows.sparkSession, [own[:-1] for own in listed], level.schema),
+        rows.select("*", F.inline_outer(F.when(F.col("is_large"), table[node]))),
+        sum(size > bound for size in children),
+        max(children, default=0),
+    )
+
+
+def _route_by_join(rows: DataFrame, level: DataFrame, bound: int) -> tuple[DataFrame, int, int]:
+    """The rows with the splits of their nodes, the number of children that are still large, and the largest size.
 
-    Rows of leaves are done with. A row is repeated only where the variants disagree on its node's split.
+    A row is repeated only where the variants disagree on its node's split.
     """
-    routes = level.where("is_route").select(
-        *NODE_KEY, "n", "position", "threshold", "child_variants", "left_is_large", "right_is_large"
-    )
-    count, large_children = routes.selectExpr("count(*)", "count_if(left_is_large) + count_if(right_is_large)").first()
-    moved = (
-        attach(rows, routes, NODE_KEY, "left", fact_bound=count)
-        .where("position IS NOT NULL OR NOT is_large")
+    routes = level.where("is_route").select(*NODE_KEY, *_ROUTE)
+    large = f"count_if(left_bound > {bound}) + count_if(right_bound > {bound})"
+    count, large_children, largest = routes.selectExpr("count(*)", large, "max(greatest(left_bound, right_bound))").first()
+    return attach(rows, routes, NODE_KEY, "left", fact_bound=count), large_children, largest
+
+
+def _descend(routed: DataFrame, style: TreeStyle, bound: int) -> DataFrame:
+    """Move rows that know their node's split into its children. Rows of leaves are done with."""
+    return (
+        routed.where("position IS NOT NULL OR NOT is_large")
         .selectExpr("*", f"vector[position] <= threshold + if(is_train, 0D, {literal(style.slack)}) AS goes_left")
         .selectExpr(
             "model_id",
@@ -210,7 +261,6 @@ def _descend(rows: DataFrame, level: DataFrame, style: TreeStyle) -> tuple[DataF
             "coalesce(child_variants, variants) AS variants",
             "if(position IS NULL, node_path, concat(node_path, if(goes_left, 'L', 'R'))) AS node_path",
             "coalesce(n, parent_n) AS parent_n",
-            "if(goes_left, left_is_large, right_is_large) IS TRUE AS is_large",
+            f"(if(goes_left, left_bound, right_bound) > {bound}) IS TRUE AS is_large",
         )
     )
-    return moved, large_children

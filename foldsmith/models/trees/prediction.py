@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
@@ -11,18 +12,34 @@ from foldsmith.functions.values import vector
 from foldsmith.limits import LITERAL_ROWS
 from foldsmith.models.trees.rules import ROOT
 from foldsmith.operators.joins import attach
-from foldsmith.sources.scratch import stash
+from foldsmith.sources.scratch import release, stash
 
 # The columns of a node table that prediction needs.
 STORED_COLUMNS = ("node_path", "feature", "threshold", "majority")
 
+# A tree of up to this many nodes is one nested condition, which still fits a compiled method.
+_COMPILED_NODES = 127
+
+
+@dataclass(frozen=True)
+class Tree:
+    """A fitted tree: its table of ``nodes``, and how far above a threshold a value still goes left."""
+
+    features: Sequence[str]
+    slack: float
+    nodes: DataFrame
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """See :func:`predict_with_tree`."""
+        return predict_with_tree(rows, self.nodes, self.features, self.slack)
+
 
 def predict_with_tree(rows: DataFrame, nodes: DataFrame, features: Sequence[str], slack: float = 0.0) -> DataFrame:
     """Add the ``leaf_path`` that each row reaches and that leaf's majority as ``predicted``.
 
     A value at most ``slack`` above the threshold goes left; larger and missing values go right. A tree of
-    up to ``spark.foldsmith.literalRows`` nodes becomes one expression, which needs no shuffle and works
-    on streams. A larger one is joined to the rows level by level.
+    up to ``spark.foldsmith.literalRows`` nodes becomes one expression, which needs no shuffle. A larger
+    one is joined to the rows level by level.
     """
     nodes = nodes.select(*STORED_COLUMNS)
     limit = LITERAL_ROWS.of(rows.sparkSession)
@@ -32,8 +49,6 @@ def predict_with_tree(rows: DataFrame, nodes: DataFrame, features: Sequence[str]
         arrived = _walk_constant_tree(
             walkers, listed, features, slack, nodes.schema["majority"].dataType.simpleString()
         )
-    elif rows.isStreaming:
-        raise ValueError(f"raise {LITERAL_ROWS.key} to score a stream with a tree of more than {limit} nodes")
     else:
         arrived = _walk_joined_tree(walkers, nodes, features, slack)
     return arrived.selectExpr(*map(quoted, rows.columns), "leaf_path", "predicted")
@@ -58,16 +73,21 @@ def _walk_constant_tree(
     ]
     depth = max(map(len, number), default=1) - 1
     step = "if(own[_steps[at].position] <= _steps[at].cut, _steps[at].left, _steps[at].right)"
-    return (
-        rows.selectExpr(
-            "*", f"{array_literal(steps, 'struct<position:int, cut:double, left:int, right:int>')} AS _steps"
-        )
-        .selectExpr("*", f"aggregate(array_repeat(_values, {depth}), 0, (at, own) -> {step}) AS _leaf")
-        .selectExpr(
-            "*",
-            f"get({array_literal(list(number), 'string')}, _leaf) AS leaf_path",
-            f"get({array_literal([node['majority'] for node in nodes], class_type)}, _leaf) AS predicted",
-        )
+
+    def condition(at: int) -> str:
+        position, cut, left, right = steps[at].values()
+        return str(at) if left == at else f"if(_values[{position}] <= {literal(cut)}, {condition(left)}, {condition(right)})"
+
+    if 0 < len(nodes) <= _COMPILED_NODES:
+        arrived = rows.selectExpr("*", f"{condition(0)} AS _leaf")
+    else:
+        table = array_literal(steps, "struct<position:int, cut:double, left:int, right:int>")
+        walk = f"aggregate(array_repeat(_values, {depth}), 0, (at, own) -> {step}) AS _leaf"
+        arrived = rows.selectExpr("*", f"{table} AS _steps").selectExpr("*", walk)
+    return arrived.selectExpr(
+        "*",
+        f"get({array_literal(list(number), 'string')}, _leaf) AS leaf_path",
+        f"get({array_literal([node['majority'] for node in nodes], class_type)}, _leaf) AS predicted",
     )
 
 
@@ -83,8 +103,10 @@ def _walk_joined_tree(rows: DataFrame, nodes: DataFrame, features: Sequence[str]
     size, depth = steps.selectExpr("count(*)", "max(length(leaf_path)) - 1").first()
     kept = list(map(quoted, rows.columns))
     turn = "CASE WHEN _position IS NULL THEN '' WHEN _values[_position] <= _cut THEN 'L' ELSE 'R' END"
-    rows = rows.selectExpr("*", f"{literal(ROOT)} AS leaf_path")
-    for _ in range(depth):
-        at_node = attach(rows, steps, ["leaf_path"], fact_bound=size)
+    _, position, cut, _ = steps.where(f"leaf_path = {literal(ROOT)}").first()
+    rows = rows.selectExpr("*", f"{literal(ROOT)} || if(_values[{position}] <= {literal(cut)}, 'L', 'R') AS leaf_path")
+    for _ in range(1, depth):
+        at_node, earlier = attach(rows, steps, ["leaf_path"], fact_bound=size), rows
         rows = stash(at_node.selectExpr(*kept, f"concat(leaf_path, {turn}) AS leaf_path"))
+        release(earlier)
     return attach(rows, steps, ["leaf_path"], fact_bound=size)

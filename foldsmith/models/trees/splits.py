@@ -55,15 +55,14 @@ def candidate_splits(
     )
 
 
-def best_splits(candidates: DataFrame, node: Sequence[str], min_leaves: Sequence[int] = (1,)) -> DataFrame:
-    """The winner among :func:`candidate_splits` per node and ``variant``, a position in ``min_leaves``.
+def contending_splits(candidates: DataFrame, node: Sequence[str], min_leaves: Sequence[int]) -> DataFrame:
+    """The few :func:`candidate_splits` that can win per node and ``variant``, a position in ``min_leaves``.
 
-    Each slice first drops the candidates that cannot win: those clearly below its best, and those no
-    better than an earlier one. Only a handful per slice meet in the final comparison.
+    Each slice drops the candidates that are clearly below its best, and those no better than an earlier one.
     """
     within = [*node, "position", "slice", "variant"]
     ascending = "value NULLS LAST"
-    contenders = (
+    return (
         candidates.selectExpr("*", f"posexplode({array_of(map(str, min_leaves))}) AS (variant, min_leaf)")
         .where("least(left_rows, right_rows) >= min_leaf")
         .selectExpr(
@@ -72,9 +71,12 @@ def best_splits(candidates: DataFrame, node: Sequence[str], min_leaves: Sequence
             f"max(gain) {over(within, ascending, EARLIER_ROWS)} AS earlier_gain",
         )
         .where(f"gain >= top_gain - {literal(TIE_TOLERANCE)} AND (gain <= earlier_gain) IS NOT TRUE")
+        .select(*node, "variant", "gain", "position", "threshold", "left_size", "right_size")
     )
-    return (
-        mark_first_best(contenders, [*node, "variant"], "gain", ["position", "threshold"])
-        .where("is_best")
-        .select(*node, "variant", "position", "threshold", "left_size", "right_size")
-    )
+
+
+def best_splits(candidates: DataFrame, node: Sequence[str], min_leaves: Sequence[int] = (1,)) -> DataFrame:
+    """The winner among :func:`contending_splits`: of those that tie for the best gain, the first."""
+    contenders = contending_splits(candidates, node, min_leaves)
+    marked = mark_first_best(contenders, [*node, "variant"], "gain", ["position", "threshold"])
+    return marked.where("is_best").drop("gain", "is_best")

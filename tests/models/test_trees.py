@@ -5,6 +5,7 @@ import pytest
 
 from foldsmith import limits
 from foldsmith.models.examples import Examples
+from foldsmith.models.trees import growth
 from foldsmith.models.trees.growth import fit_trees
 from foldsmith.models.trees.leave_one_out import leave_one_out
 from foldsmith.models.trees.reports import measure_trees
@@ -31,7 +32,9 @@ def tied_rows(count=240):
 
 @pytest.mark.parametrize("style", [ENTROPY_TREE, GINI_TREE], ids=["entropy", "gini"])
 @pytest.mark.parametrize("subtree_rows", [10, 100_000], ids=["by the cluster", "in one task"])
-def test_trees_match_brute_force(spark, style, subtree_rows):
+def test_trees_match_brute_force(spark, style, subtree_rows, monkeypatch):
+    # The upper levels are then routed by lookup and the lower ones by join.
+    monkeypatch.setattr(growth, "_LISTED_NODES", 6)
     session = spark.newSession()
     session.conf.set(limits.SUBTREE_ROWS.key, subtree_rows)
     session.conf.set(limits.GROUP_VALUES.key, 2 * subtree_rows)
@@ -46,6 +49,18 @@ def test_trees_match_brute_force(spark, style, subtree_rows):
     assert by_key(measure_trees(nodes), "grid_order", "test_hits") == dict(enumerate(hits))
 
 
+def test_a_grid_may_hold_any_number_of_leaf_sizes(spark):
+    table = literal_table(spark, tied_rows(), SCHEMA).drop("is_train")
+    sample, settings = Sample.of(records(table), "id", FEATURES, "y"), [TreeLimits(2, leaf) for leaf in range(70, 0, -2)]
+    expected = [
+        {"grid_order": order, **row}
+        for order, setting in enumerate(settings)
+        for row in node_rows(grow_tree(sample, GINI_TREE, setting), FEATURES)
+    ]
+    nodes = fit_trees(Examples.of(table, "id", FEATURES, "y"), GINI_TREE, settings)
+    assert_same_rows(nodes.select(*expected[0]), expected)
+
+
 def test_a_split_without_gain_is_taken(spark):
     rows = [(2 * a + b, float(a), float(b), 0.0, a ^ b, True) for a in (0, 1) for b in (0, 1)]
     nodes = fit_trees(
