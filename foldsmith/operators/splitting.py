@@ -1,36 +1,73 @@
-"""Seeded cuts of a table into blocks or into training and test rows."""
+"""Seeded cuts of a table into blocks or into training and test rows.
+
+The shuffled order is that of a hash of the id. The table is never put into that order: the few keys at the borders
+are found by counting, and each row then compares its own key with them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.sql import array_literal, quoted
+from foldsmith.functions.sql import array_literal, count_true, literal, quoted
 from foldsmith.functions.values import shuffle_key
-from foldsmith.operators.joins import attach
-from foldsmith.operators.ordering import number_rows, over
+from foldsmith.limits import GROUP_VALUES
+from foldsmith.operators.joins import attach, join_on
+from foldsmith.operators.ordering import ROWS_SO_FAR, number_rows, over
+from foldsmith.sources.scratch import ScratchScope, stash_measured
 
 SEED = 42
 BLOCKS = 6
 TEST_SHARE = 0.15
 
+# Hexadecimal digits of a shuffle key, and how many more of them each counting pass tells apart.
+_KEY_DIGITS = 32
+_DIGITS_PER_PASS = 3
+
 
-def _shuffled(rows: DataFrame, id_column: str, seed: int, within: Sequence[str] = ()) -> DataFrame:
-    keyed = rows.selectExpr("*", f"{shuffle_key(id_column, seed)} AS _shuffle")
-    return number_rows(keyed, [*within, "_shuffle", id_column]).drop("_shuffle")
+def _border_keys(keys: DataFrame, ranks_for: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``key`` that stands at each wanted ``rank``, from 0, of each ``stratum``.
+
+    ``ranks_for`` names the ranks, given the ``size`` of every stratum. Rows are counted by ever longer prefixes of
+    their keys, until the prefixes that hold a border have so few rows that one task can sort them.
+    """
+    limit = GROUP_VALUES.of(keys.sparkSession)
+    near, wanted = keys.withColumn("prefix", F.lit("")), None
+    for digits in range(_DIGITS_PER_PASS, _KEY_DIGITS, _DIGITS_PER_PASS):
+        counts = near.groupBy("stratum", "prefix", F.expr(f"left(key, {digits}) AS longer")).count()
+        if wanted is None:
+            wanted = ranks_for(counts.groupBy("stratum").agg(F.expr("sum(count) AS size"))).withColumn("prefix", F.lit(""))
+        placed = counts.selectExpr("*", f"sum(count) {over(['stratum', 'prefix'], 'longer', ROWS_SO_FAR)} - count AS before")
+        holding = join_on(placed, wanted.select("stratum", "prefix", "rank"), ["stratum", "prefix"])
+        holding = holding.where("rank - before BETWEEN 0 AND count - 1")
+        wanted, borders, most = stash_measured(
+            holding.selectExpr("stratum", "longer AS prefix", "rank - before AS rank", "count"), "count(*)", "max(count)"
+        )
+        prefixes = wanted.groupBy("stratum", "prefix").agg(F.expr("collect_list(rank) AS ranks"))
+        near = attach(keys.withColumn("prefix", F.left("key", F.lit(digits))), prefixes, ["stratum", "prefix"], fact_bound=borders)
+        if (most or 0) <= limit:
+            break
+    ranked = near.selectExpr("*", f"row_number() {over(['stratum', 'prefix'], 'key')} - 1 AS rank")
+    return ranked.where("array_contains(ranks, rank)").select("stratum", "key")
 
 
 def equal_blocks(rows: DataFrame, id_column: str, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
     """Shuffle the rows and add ``block_no``. Block sizes differ by at most 1, and the larger come first."""
     if blocks < 1:
         raise ValueError(f"there must be at least one block, not {blocks}")
-    size, larger = f"(total_rows DIV {blocks})", f"(total_rows % {blocks})"
-    block = f"if(row_no < {larger} * ({size} + 1), row_no DIV ({size} + 1), (row_no - {larger}) DIV {size})"
-    numbered = _shuffled(rows, id_column, seed)
-    return numbered.selectExpr("*", f"int({block}) AS block_no").drop("row_no", "total_rows")
+
+    def first_ranks(sizes: DataFrame) -> DataFrame:
+        numbered = sizes.selectExpr("*", f"explode(sequence(1, {blocks})) AS block")
+        return numbered.selectExpr("stratum", f"block * (size DIV {blocks}) + least(block, size % {blocks}) AS rank")
+
+    keyed = rows.selectExpr("*", f"{shuffle_key(id_column, seed)} AS _key")
+    with ScratchScope():
+        borders = _border_keys(keyed.selectExpr("0 AS stratum", "_key AS key"), first_ranks).collect()
+    passed = count_true(f"_key >= {literal(key)}" for _, key in borders)
+    return keyed.selectExpr(*map(quoted, rows.columns), f"{passed} AS block_no")
 
 
 def check_blocks(listed: Sequence[int], blocks: int = BLOCKS) -> None:
@@ -59,21 +96,19 @@ def split_by_class(
     if not 0 < test_share < 1:
         raise ValueError(f"the test share must lie strictly between 0 and 1, not {test_share}")
     share = Fraction(test_share).limit_denominator(1_000_000)
-    numbered = _shuffled(rows, id_column, seed, [label])
-    column = quoted(label)
     test_rows = f"(n * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
-    gets_leftover = f"row_number() {over([], f'remainder DESC, {column}')} <= test_rows - sum(places) {over([])}"
-    # Whole-number arithmetic on one row per class; the products outgrow 64 bits on large tables.
-    borders = (
-        numbered.groupBy(column)
-        .agg(
-            F.expr("CAST(count(*) AS DECIMAL(19, 0)) AS size"),
-            F.expr("min(row_no) AS first_row"),
-            F.expr("max(total_rows) AS n"),
+    gets_leftover = f"row_number() {over([], 'remainder DESC, stratum')} <= test_rows - sum(places) {over([])}"
+
+    def last_test_ranks(sizes: DataFrame) -> DataFrame:
+        # Whole-number arithmetic on one row per class; the products outgrow 64 bits on large tables.
+        return (
+            sizes.selectExpr("stratum", "CAST(size AS DECIMAL(19, 0)) AS size", f"sum(size) {over([])} AS n")
+            .selectExpr("*", f"{test_rows} AS test_rows")
+            .selectExpr("*", "(size * test_rows) DIV n AS places", "(size * test_rows) % n AS remainder")
+            .selectExpr("stratum", f"places + int({gets_leftover}) - 1 AS rank")
         )
-        .selectExpr("*", f"{test_rows} AS test_rows")
-        .selectExpr("*", "(size * test_rows) DIV n AS places", "(size * test_rows) % n AS remainder")
-        .selectExpr(column, f"first_row + places + int({gets_leftover}) AS _first_train_row")
-    )
-    set_name = "if(row_no < _first_train_row, 'test', 'train') AS set_name"
-    return attach(numbered, borders, [label]).selectExpr(*map(quoted, rows.columns), set_name)
+
+    key = shuffle_key(id_column, seed)
+    borders = _border_keys(rows.selectExpr(f"{quoted(label)} AS stratum", f"{key} AS key"), last_test_ranks)
+    set_name = f"if({key} <= _last_test_key, 'test', 'train') AS set_name"
+    return attach(rows, borders.toDF(label, "_last_test_key"), [label], "left").selectExpr(*map(quoted, rows.columns), set_name)

@@ -13,9 +13,10 @@ from foldsmith.functions.sql import quoted
 from foldsmith.operators.features import SCORE_SHARE, describe_features, fit_scaling, rank_by_score, standardise
 from foldsmith.operators.folds import Fold, block_count, deal_to_folds, name_folds
 from foldsmith.operators.ordering import over
-from foldsmith.operators.splitting import equal_blocks
+from foldsmith.operators.splitting import SEED, equal_blocks
 from foldsmith.operators.statistics import Statistics
 from foldsmith.plans.cleaning import GOOD, Cleaning, CleaningRules, distinct_readings, screen
+from foldsmith.sources.scratch import stash_measured
 from foldsmith.sources.tables import literal_table
 
 
@@ -72,12 +73,14 @@ class FoldPreparation:
     All folds share the same few passes, each as one group keyed by ``model_id``, its position in the list.
     """
 
-    def __init__(self, raw: DataFrame, rules: CleaningRules, folds: Sequence[Fold], share: float = SCORE_SHARE):
-        blocked = equal_blocks(screen(distinct_readings(raw, rules), rules), rules.id_column, block_count(folds))
-        dealt = deal_to_folds(blocked, folds)
+    def __init__(
+        self, raw: DataFrame, rules: CleaningRules, folds: Sequence[Fold], share: float = SCORE_SHARE, seed: int = SEED
+    ):
+        screened, size = stash_measured(screen(distinct_readings(raw, rules), rules), "count(*)")
+        dealt = deal_to_folds(equal_blocks(screened, rules.id_column, block_count(folds), seed), folds)
         self._folds = tuple(folds)
         self._held_out = dealt.where("NOT is_train")
-        self.cleaning = Cleaning(dealt.where("is_train"), blocked.count(), rules, by=["model_id"], carry=["is_train"])
+        self.cleaning = Cleaning(dealt.where("is_train"), size, rules, by=["model_id"], carry=["is_train"])
         self.ranking = Statistics(rank_features(self.cleaning, share), rules.features, ["model_id"])
 
     def statistics(self) -> DataFrame:

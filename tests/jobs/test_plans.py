@@ -28,5 +28,5 @@ def test_row_by_row_jobs_need_neither_a_shuffle_nor_python(plan_of, job):
     assert not re.search("Exchange|Python|Arrow", plan_of(job))
 
 
-def test_blocks_are_cut_without_a_window(plan_of):
-    assert "Window" not in plan_of(preparation.wine_blocks)
+def test_blocks_are_cut_without_a_window_a_sort_or_a_shuffle(plan_of):
+    assert not re.search("Window|Sort|Exchange", plan_of(preparation.wine_blocks))
