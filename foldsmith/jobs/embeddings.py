@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import array_literal, array_of
-from foldsmith.models.examples import Examples, classes_of
+from foldsmith.models.examples import Examples
 from foldsmith.models.families import KNN
 from foldsmith.models.neighbours.voting import Voters
 from foldsmith.operators.features import SCORE_SHARE, class_moments, rank_by_score, summarise_moments
@@ -50,7 +50,7 @@ def embedding_knn_cv(
     table = blocked.selectExpr(
         "0L AS cohort", "block_no", "vec_id AS row_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
     )
-    examples = Examples(table, tuple(map(str, range(width))), classes_of(table), tuple(outer_folds(blocks, 1 / blocks)))
+    examples = Examples(table, tuple(map(str, range(width))), (), tuple(outer_folds(blocks, 1 / blocks)))
     means = (
         score_confusion(KNN.confusion(examples, settings), ["model_id", "grid_order"])
         .groupBy("grid_order")

@@ -14,7 +14,7 @@ from foldsmith.models.arrays import FoldRoles, column, lists, matrix, rows_by_va
 from foldsmith.models.neighbours.cells import NEARNESS_DECIMALS, CellTree, PointSet, places_in_runs
 
 # A visit has one reach per fold; this one stands for a fold that does not hold the row out.
-_NOT_ASKED = -1.0
+NOT_ASKED = -1.0
 
 _QUERY_COLUMNS = ["cohort", "row_id", "label", "vector"]
 VISIT_SCHEMA = "cohort bigint, row_id bigint, label int, vector array<double>, reach array<double>, cell int"
@@ -72,19 +72,23 @@ class Atlas:
         for leaf, members in space.tree.near(points, reach.max(axis=1)):
             yield from _visits(queries, reach, members, np.full(len(members), space.first_cell + leaf))
 
-    def visits_by_guess(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each query to its own cell and to those within the reach that is usual there."""
-        for batch in batches:
-            queries = pa.Table.from_batches([batch])
-            points = matrix(batch["vector"], self.width)
-            cells = column(batch, "cell")
-            trips = [(np.arange(len(batch)), cells)]
+    def place_with_borders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Like :meth:`place`, but a row is also copied to the cells that lie within the guessed reach of its own."""
+        for batch in self.place(batches):
+            points, cells = matrix(batch["vector"], self.width), column(batch, "cell")
+            copies = [(np.arange(len(batch)), cells)]
             for cohort, rows in rows_by_value(column(batch, "cohort")):
                 first_cell, tree, guessed_reach = self.spaces[cohort]
                 for leaf, members in tree.near(points[rows], guessed_reach[cells[rows] - first_cell]):
                     strangers = rows[members][cells[rows[members]] != first_cell + leaf]
-                    trips.append((strangers, np.full(len(strangers), first_cell + leaf)))
-            yield from _visits(queries, self._unbounded_reach(queries), *map(np.concatenate, zip(*trips)))
+                    copies.append((strangers, np.full(len(strangers), first_cell + leaf, np.int32)))
+            rows, cells = map(np.concatenate, zip(*copies))
+            yield batch.drop_columns("cell").take(rows).append_column("cell", pa.array(cells))
+
+    def answer(self, residents: pa.Table, visitors: pa.Table) -> Iterator[pa.RecordBatch]:
+        """:meth:`search` for visitors that meet no other tile, so that their neighbours are final."""
+        for found in filter(len, self.search(residents, visitors)):
+            yield from merge_finds(pa.Table.from_batches([found]), self.k).to_batches()
 
     def search(self, residents: pa.Table, visitors: pa.Table) -> Iterator[pa.RecordBatch]:
         """Give each visitor of one tile, for each of its folds, the nearest residents within its reach."""
@@ -106,14 +110,14 @@ class Atlas:
                 )
 
     def _unbounded_reach(self, queries: pa.Table) -> np.ndarray:
-        return np.where(self.roles.holds_out.T[column(queries, "block_no").astype(np.intp)], np.inf, _NOT_ASKED)
+        return np.where(self.roles.holds_out.T[column(queries, "block_no").astype(np.intp)], np.inf, NOT_ASKED)
 
     def _folds(self, residents: pa.Table, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, PointSet]]:
         """Each fold that has both here: the positions of its queries and of its training rows, and those indexed."""
         points = matrix(residents["vector"], self.width)
         blocks = column(residents, "block_no").astype(np.intp)
         for fold, trains in enumerate(self.roles.trains):
-            asking = np.flatnonzero(reach[:, fold] != _NOT_ASKED)
+            asking = np.flatnonzero(reach[:, fold] != NOT_ASKED)
             training = np.flatnonzero(trains[blocks])
             if len(asking) and len(training):
                 yield fold, asking, training, PointSet(points[training], self.k)

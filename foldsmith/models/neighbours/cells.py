@@ -67,6 +67,15 @@ class CellTree(NamedTuple):
             tree.high[node] = tree.high[children].max(axis=0)
         return tree
 
+    def gapless(self) -> CellTree:
+        """The same cuts with boxes that reach from cut to cut, and so hold every point that falls into them."""
+        tree = self._replace(low=np.full_like(self.low, -np.inf), high=np.full_like(self.high, np.inf))
+        for node in np.flatnonzero(tree.axis != _LEAF):
+            left = tree.left[node]
+            tree.low[left : left + 2], tree.high[left : left + 2] = tree.low[node], tree.high[node]
+            tree.high[left, tree.axis[node]] = tree.low[left + 1, tree.axis[node]] = tree.cut[node]
+        return tree
+
 
 def cut_space(points: np.ndarray, most: int, least: int) -> tuple[CellTree, dict[int, np.ndarray]]:
     """Halve the points until each leaf has at ``most`` so many, never leaving fewer than ``least`` on a side.

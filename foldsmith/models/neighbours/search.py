@@ -9,13 +9,14 @@
 
 All folds share the cells and the shuffles. The sample only balances the work; the result is exact. With few
 features a query visits a few cells whatever the table's size. With many unstructured features boxes exclude
-little, as for any exact method, and the cost tends towards a tiled matrix product, which still never emits
-more than ``k`` pairs per query and tile.
+little, as for any exact method. If the sample shows that, steps 3 and 4 give way to a product of the largest
+tiles that fit in memory, which stores no visits and emits ``k`` pairs per query and tile.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldsmith.functions.sql import array_of
+from foldsmith.functions.sql import array_literal, array_of
 from foldsmith.limits import CELL_ROWS
 from foldsmith.models.arrays import column, matrix, rows_by_value
 from foldsmith.models.examples import Examples
-from foldsmith.models.neighbours.atlas import FOUND_SCHEMA, VISIT_SCHEMA, Atlas, Space, merge_finds
+from foldsmith.models.neighbours.atlas import FOUND_SCHEMA, NOT_ASKED, VISIT_SCHEMA, Atlas, Space, merge_finds
 from foldsmith.models.neighbours.cells import cut_space, typical_reach
 from foldsmith.models.neighbours.tiles import Placed, by_number, on_tiles
+from foldsmith.operators.joins import union_all
 from foldsmith.operators.ordering import over
 from foldsmith.sources.scratch import stash
 
@@ -46,6 +48,13 @@ _MAX_TILE_VALUES = 1 << 24
 # The finds of different tiles are merged in random groups of queries with about this many pairs each.
 _MERGED_PAIRS = 1_000_000
 
+# Cells are given up if, by this many sampled points, a query would visit more than this share of them.
+_TRIAL_POINTS = 64
+_FUTILE_SHARE = 0.9
+
+# The approximate search copies rows over a border from this share of the usual squared neighbour distance.
+_BORDER_REACH = 0.7
+
 
 def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFrame:
     """The ``k`` nearest training rows, or all if there are fewer, of each held-out row of each model.
@@ -54,17 +63,26 @@ def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFr
     ``neighbour_labels`` and ``squared_distances``, nearest first. Squared Euclidean distances that are equal to
     nine decimals tie, and the smaller id is nearer.
 
-    With ``exact`` off, step 3 and its shuffle are skipped: a query visits its own cell and those within the
-    usual neighbour distance there. Distances stay true, but a neighbour across a border may be missed.
+    With ``exact`` off, training rows near a border are copied to the cells beyond it, and each query is answered in
+    its own cell, after one shuffle. Distances stay true, but a neighbour far across a border may be missed.
     """
     if k < 1:
         raise ValueError(f"the number of neighbours must be at least 1, not {k}")
+    return union_all(_search_batch(part, k, exact) for part in examples.batches)
+
+
+def _search_batch(examples: Examples, k: int, exact: bool) -> DataFrame:
     if not examples.block_sizes:
         nothing = [f"array() AS {name}" for name in ("neighbour_ids", "neighbour_labels", "squared_distances")]
         return examples.dealt.selectExpr("*", *nothing).to(StructType.fromDDL(FOUND_SCHEMA))
-    width, grain = len(examples.features), _grain(examples, k)
-    atlas = Atlas(_cut_spaces(examples, k, grain, guess_reach=not exact), examples.roles, width, k)
+    grain = _grain(examples, k)
+    sample = _sample(examples.training, grain.sampled_share)
+    atlas = Atlas(_cut_spaces(examples, sample, k, grain, exact), examples.roles, len(examples.features), k)
+    return _exact_search(examples, atlas, grain) if exact else _approximate_search(examples, sample, atlas, grain)
+
 
+def _exact_search(examples: Examples, atlas: Atlas, grain: _Grain) -> DataFrame:
+    width, k = atlas.width, atlas.k
     rows = examples.training.withColumn("is_train", F.lit(True))
     rows = rows.unionByName(examples.held_out.withColumn("is_train", F.lit(False)))
     placed = stash(rows.mapInArrow(atlas.place, f"{rows.schema.toDDL()}, cell int"))
@@ -74,16 +92,47 @@ def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFr
     residents = _without_surplus_copies(residents, k, crowded_from=_CROWDING * grain.cell_rows)
     queries = Placed(placed.where("NOT is_train").drop("is_train"), _counts_by_cell(cells, "queries"))
 
-    if exact:
-        visits = stash(
-            on_tiles(residents, queries, grain.tile_rows, atlas.visits_within_reach, VISIT_SCHEMA, whole_cell=False)
-        )
+    if all(len(space.tree.axis) == 1 for space in atlas.spaces.values()):
+        visitors = Placed(_with_unbounded_reach(queries.rows, atlas), queries.counts)
+        # Tiles are as large as memory allows, but small enough for every core to get one.
+        sides = math.ceil(math.sqrt(placed.sparkSession.sparkContext.defaultParallelism / len(atlas.spaces)))
+        fair_share = max(math.ceil(max(residents.counts.values()) / sides), min(grain.tile_rows, _LEAST_CELL_ROWS))
+        tile_rows = min(fair_share, _MAX_TILE_VALUES // width)
     else:
-        visits = stash(queries.rows.mapInArrow(atlas.visits_by_guess, VISIT_SCHEMA))
-    visitors = _counted(visits)
-    found = on_tiles(residents, visitors, grain.tile_rows, atlas.search, FOUND_SCHEMA)
+        tile_rows = grain.tile_rows
+        visits = on_tiles(residents, queries, tile_rows, atlas.visits_within_reach, VISIT_SCHEMA, whole_cell=False)
+        visitors = _counted(stash(visits))
+    return _search_tiles(residents, visitors, tile_rows, atlas)
+
+
+def _approximate_search(examples: Examples, sample: pa.Table, atlas: Atlas, grain: _Grain) -> DataFrame:
+    """Rows get their cells on the way into the only shuffle. Samples tell which cells must be dealt over tiles."""
+    schema = f"{examples.table.schema.toDDL()}, cell int"
+    cells = [first + leaf for first, tree, _ in atlas.spaces.values() for leaf in np.flatnonzero(tree.axis < 0).tolist()]
+
+    def estimated(drawn: dict[int, int]) -> dict[int, int]:
+        return {cell: math.ceil(drawn.get(cell, 0) / grain.sampled_share) + 1 for cell in cells}
+
+    drawn = Counter(cell for batch in atlas.place(sample.to_batches()) for cell in batch["cell"].to_pylist())
+    residents = Placed(examples.training.mapInArrow(atlas.place_with_borders, schema), estimated(drawn))
+    residents = _without_surplus_copies(residents, atlas.k, crowded_from=_CROWDING * grain.cell_rows)
+    asked = _counted(_drawn(examples.held_out, grain.sampled_share).mapInArrow(atlas.place, schema)).counts
+    visitors = Placed(_with_unbounded_reach(examples.held_out.mapInArrow(atlas.place, schema), atlas), estimated(asked))
+    if max(residents.counts.values()) > grain.tile_rows:
+        return _search_tiles(residents, visitors, grain.tile_rows, atlas)
+    return on_tiles(residents, visitors, grain.tile_rows, atlas.answer, FOUND_SCHEMA)
 
-    most_pairs = sum(visitors.counts.values()) * int(atlas.roles.holds_out.sum(axis=0).max()) * k
+
+def _with_unbounded_reach(queries: DataFrame, atlas: Atlas) -> DataFrame:
+    by_block = array_literal(np.where(atlas.roles.holds_out.T, np.inf, NOT_ASKED).tolist(), "array<double>")
+    return queries.selectExpr("*", f"{by_block}[block_no] AS reach")
+
+
+def _search_tiles(residents: Placed, visitors: Placed, tile_rows: int, atlas: Atlas) -> DataFrame:
+    k = atlas.k
+    found = on_tiles(residents, visitors, tile_rows, atlas.search, FOUND_SCHEMA)
+    meetings = sum(count * math.ceil(residents.counts[cell] / tile_rows) for cell, count in visitors.counts.items())
+    most_pairs = meetings * int(atlas.roles.holds_out.sum(axis=0).max()) * k
     bundles = max(1, math.ceil(most_pairs / _MERGED_PAIRS))
     bundled = found.withColumn("bundle", F.expr(f"int(pmod(xxhash64(row_id), {bundles}))"))
     return by_number(bundled, "bundle", bundles).applyInArrow(lambda finds: merge_finds(finds, k), FOUND_SCHEMA)
@@ -116,6 +165,11 @@ class _Grain(NamedTuple):
     cell_rows: int
     tile_rows: int
 
+    @property
+    def sampled_share(self) -> float:
+        """The share of all rows that a sample draws."""
+        return min(self.sample_rows_per_cell / self.cell_rows, 1.0)
+
 
 def _grain(examples: Examples, k: int) -> _Grain:
     """Cells shrink on a small table so that all cores get some, and grow on a huge one to keep the sample bounded."""
@@ -127,22 +181,33 @@ def _grain(examples: Examples, k: int) -> _Grain:
     return _Grain(per_cell, cell_rows, min(_CROWDING * cell_rows, _MAX_TILE_VALUES // width))
 
 
-def _cut_spaces(examples: Examples, k: int, grain: _Grain, guess_reach: bool) -> dict[int, Space]:
-    width, per_cell = len(examples.features), grain.sample_rows_per_cell
-    share = min(per_cell / grain.cell_rows, 1.0)
-    drawn = examples.training.where(F.xxhash64("row_id", "cohort") < F.lit((share - 0.5) * 2.0**64))
-    sample = drawn.select("cohort", "vector").toArrow()
+def _drawn(rows: DataFrame, share: float) -> DataFrame:
+    return rows.where(F.xxhash64("row_id", "cohort") < F.lit((share - 0.5) * 2.0**64))
+
+
+def _sample(rows: DataFrame, share: float) -> pa.Table:
+    return _drawn(rows, share).select("cohort", "vector").toArrow()
+
+
+def _cut_spaces(examples: Examples, sample: pa.Table, k: int, grain: _Grain, exact: bool) -> dict[int, Space]:
+    width, share = len(examples.features), grain.sampled_share
     points = matrix(sample["vector"], width)
     sampled = dict(rows_by_value(column(sample, "cohort")))
 
     spaces, first_cell = {}, 0
     for cohort in examples.block_sizes:
         distinct = np.unique(points[sampled[cohort]], axis=0) if cohort in sampled else np.zeros((1, width))
-        tree, leaves = cut_space(distinct, per_cell, k)
+        tree, leaves = cut_space(distinct, grain.sample_rows_per_cell, k)
+        trials = distinct[:: math.ceil(len(distinct) / _TRIAL_POINTS)]
         guesses = np.zeros(len(tree.axis))
-        if guess_reach:
-            guesses[list(leaves)] = [typical_reach(distinct[members], share, k) for members in leaves.values()]
-        spaces[cohort] = Space(first_cell, tree, guesses)
+        for leaf in set(tree.home(trials)) if exact else leaves:
+            guesses[leaf] = typical_reach(distinct[leaves[leaf]], share, k)
+        visits = sum(len(members) for _, members in tree.near(trials, guesses[tree.home(trials)]))
+        if not exact:
+            tree = tree.gapless()
+        elif visits > _FUTILE_SHARE * len(trials) * len(leaves):
+            tree, _ = cut_space(distinct, len(distinct), k)
+        spaces[cohort] = Space(first_cell, tree, _BORDER_REACH * guesses)
         first_cell += len(tree.axis)
     return spaces
 

@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from foldsmith.functions.sql import array_of
+from foldsmith.functions.sql import array_of, quoted
+from foldsmith.functions.values import vector
 from foldsmith.models.examples import Examples
 from foldsmith.models.neighbours.search import nearest_neighbours
 from foldsmith.operators.metrics import confusion
+from foldsmith.sources.scratch import stash
 
 
 @dataclass(frozen=True)
@@ -27,19 +30,41 @@ class Voters:
 def vote(examples: Examples, settings: Sequence[Voters]) -> DataFrame:
     """``actual`` and ``predicted`` per model, held-out ``row_id`` and ``grid_order``. Ties go to the lower class."""
     ks = [voters.k for voters in settings]
-    classes = examples.classes or (0,)
-    # The winner is the first class with the fewest votes against it.
-    against = array_of(f"size(array_remove(votes, {label}))" for label in classes)
-    winner = f"element_at({array_of(map(str, classes))}, int(array_position(against, array_min(against))))"
     ballots = array_of(f"slice(neighbour_labels, 1, {k})" for k in ks)
     return (
         nearest_neighbours(examples, max(ks))
         .selectExpr("model_id", "row_id", "label AS actual", f"posexplode({ballots}) AS (grid_order, votes)")
-        .selectExpr("*", f"{against} AS against")
-        .selectExpr("model_id", "row_id", "grid_order", "actual", f"{winner} AS predicted")
+        .selectExpr("model_id", "row_id", "grid_order", "actual", f"{_winner(examples.classes)} AS predicted")
     )
 
 
+def _winner(classes: Sequence[int]) -> str:
+    """SQL for the lowest label with the fewest ``votes`` against it. Any number of classes needs no list of them."""
+    if len(classes) == 2:
+        return f"if(2 * size(array_remove(votes, {classes[0]})) > size(votes), {classes[1]}, {classes[0]})"
+    standing = "struct(size(array_remove(votes, one)) AS against, one AS label)"
+    return f"array_min(transform(array_distinct(votes), one -> {standing})).label"
+
+
+@dataclass(frozen=True)
+class NeighbourModel:
+    """A fitted neighbour classifier: the ``training`` rows of one model, laid out as examples, and ``k``."""
+
+    features: Sequence[str]
+    k: int
+    training: DataFrame
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the neighbours' ``votes`` and the ``predicted`` class. A row with a missing feature gets nulls."""
+        numbered = stash(rows.withColumn("_row", F.monotonically_increasing_id()))
+        queries = numbered.dropna(subset=list(map(quoted, self.features))).selectExpr(
+            "0L AS cohort", "1 AS block_no", "_row AS row_id", "0 AS label", f"{vector(self.features)} AS vector"
+        )
+        found = nearest_neighbours(Examples(self.training.unionByName(queries), tuple(self.features), ()), self.k)
+        voted = numbered.join(found.selectExpr("row_id AS _row", "neighbour_labels AS votes"), "_row", "left")
+        return voted.selectExpr(*map(quoted, rows.columns), "votes", f"{_winner(())} AS predicted")
+
+
 def vote_confusion(examples: Examples, settings: Sequence[Voters]) -> DataFrame:
     """Held-out confusion counts per model and ``grid_order``."""
     return confusion(vote(examples, settings), ["model_id", "grid_order"])

@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from foldsmith import limits
+from foldsmith.jobs.embeddings import embedding_knn_cv
 from foldsmith.models.examples import Examples
 from foldsmith.models.neighbours.cells import PointSet
 from foldsmith.models.neighbours.search import nearest_neighbours
@@ -11,6 +13,7 @@ from foldsmith.models.neighbours.voting import Voters, vote
 from foldsmith.sources.tables import literal_table
 from tests.support.brute_force import Sample, neighbours
 from tests.support.compare import by_key
+from tests.support.fixtures import with_shared_folder
 
 COORDINATES = st.sampled_from([0.0, 0.1, 0.2, 0.3, 1e-5, -1e-5, 1e6, -3e7, 1e30]) | st.floats(-2, 2)
 
@@ -69,3 +72,19 @@ def test_all_rows_vote_when_there_are_few_and_ties_go_to_the_lower_class(spark):
     table = literal_table(spark, rows, "site int, id int, x double, is_train boolean, y int")
     votes = vote(Examples.of(table, "id", ["x"], "y", cohort="site"), [Voters(1), Voters(5)])
     assert sorted(map(tuple, votes.select("row_id", "grid_order", "predicted").collect())) == [(3, 0, 8), (3, 1, 3)]
+
+
+def test_unstructured_vectors_are_searched_exactly_without_storing_visits(spark, tmp_path):
+    for size in (500, 2_000):
+        session = with_shared_folder(spark, tmp_path / str(size))
+        session.conf.set(limits.CELL_ROWS.key, 100)
+        train, queries = np.random.default_rng(size).normal(size=(2, size, 64))
+        assert search(session, train, queries, 3) == true_neighbours(train, queries, 3)
+        # Every row is stored once with its cell, and each training row once more without its surplus copies.
+        assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / str(size)).rglob("*.parquet")) == 3 * size
+
+
+def test_a_vote_needs_no_bound_on_the_number_of_labels(spark, tmp_path):
+    vectors = spark.range(3_300).selectExpr("id AS vec_id", "int(id % 1100) AS label", "array(float(label)) AS embedding")
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert by_key(embedding_knn_cv(spark, str(tmp_path), max_k=1, width=1), "k", "mean_accuracy")[1] > 0.95
