@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,10 @@ class Location:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def signature(self) -> dict[str, int]:
         """A digest of every visible file's path, length and modification time. No content is read."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -92,6 +96,21 @@ class Location:
         self._adopt(draft)
         return self._scan(rows.schema)
 
+    def write_tables(self, rows: DataFrame, by: str, targets: Mapping[str, tuple[Location, Sequence[str]]]) -> None:
+        """Write rows in one pass to several tables in this folder: a location and columns for each value of ``by``.
+
+        Tables that exist already are left as they are.
+        """
+        draft = OwnFolder(self, ".draft")
+        rows.write.partitionBy(by).parquet(draft.path)
+        for value, (target, columns) in targets.items():
+            if not target.exists():
+                part = draft / f"{by}={value}"
+                (part / _SCHEMA_FILE)._write_json(rows.selectExpr(*map(quoted, columns)).schema.jsonValue())
+                self._file_system.mkdirs(target._hadoop_path.getParent())
+                target._adopt(part)
+        draft.remove()
+
     def _scan(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*map(quoted, schema.names))
 

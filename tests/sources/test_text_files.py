@@ -1,15 +1,16 @@
 """Loading real files. Their broken lines are made up for the tests."""
 
-from itertools import product
+from itertools import batched, product
 
 import pytest
 
 from foldsmith.datasets import lenses as exams
-from foldsmith.jobs import ingest, lenses
+from foldsmith.jobs import ingest, lenses, streams
 from foldsmith.models.trees.rules import ENTROPY_TREE
 from foldsmith.models.trees.splits import candidate_splits
 from foldsmith.sources.filesystem import Location
 from foldsmith.sources.plain_csv import read_numbered_csv
+from foldsmith.sources.runs import StaleOutputError
 from tests.support.compare import by_key
 
 
@@ -37,6 +38,28 @@ def test_columns_are_found_by_name_and_bad_lines_are_set_aside(spark, tmp_path):
         ]
 
 
+@pytest.mark.parametrize("parts", [1, 4])
+def test_only_the_header_may_start_with_a_byte_order_mark(spark, tmp_path, parts):
+    files = {"data": ["ph,quality", *["﻿3.2,6"] * 39], "lone": ["﻿", "ph", "3", "﻿"]}
+    for name, lines in files.items():
+        (tmp_path / f"file_name={name}").mkdir()
+        for part, own in enumerate(batched(lines, len(lines) // parts)):
+            (tmp_path / f"file_name={name}" / f"part-{part}").write_bytes("".join(f"{line}\n" for line in own).encode())
+    accepted = ingest.wine_csv_ingest(spark, str(tmp_path)).select("file_name", "row_no", "ph")
+    assert sorted(map(tuple, accepted.collect())) == [("lone", 0, None), ("lone", 1, None), ("lone", 2, None)]
+    ledger = streams.stream_csv_ingest(spark, str(tmp_path))
+    assert sorted(map(tuple, ledger.collect())) == [("data", 0, 39, 0), ("lone", 3, 0, 0)]
+
+
+def test_an_edit_in_place_of_equal_length_is_noticed(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("ph,quality\n3.1,5\n")
+    ingest.wine_csv_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    (tmp_path / "in" / "a.csv").write_text("ph,quality\n3.4,8\n")
+    with pytest.raises(StaleOutputError):
+        ingest.wine_csv_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
 def test_a_file_read_in_many_splits_keeps_its_line_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
