@@ -39,6 +39,10 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(function, eval_str=True).parameters.values())
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind = parameter.annotation
@@ -64,8 +68,14 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument(
             "--show", metavar="ROWS", type=int, default=20, help="print this many of them (default: 20)"
         )
-        for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
-            _add_option(command, parameter)
+        for parameter in _parameters(job)[2:]:
+            if parameter.kind is parameter.VAR_KEYWORD:
+                shared = get_args(parameter.annotation)[1]
+                group = command.add_argument_group("shared options", inspect.getdoc(shared).replace("``", ""))
+                for field in _parameters(shared):
+                    _add_option(group, field)
+            else:
+                _add_option(command, parameter)
     return parser
 
 

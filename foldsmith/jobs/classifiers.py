@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from foldsmith.datasets import wine
 from foldsmith.datasets.wine import DEFAULT_SETTINGS, HOLDOUT, ID, SAMPLES, WINERY
 from foldsmith.models.examples import Examples
-from foldsmith.models.families import only_model
-from foldsmith.models.logistic import Penalty, fit_logistic
+from foldsmith.models.families import CART, LOGISTIC, MLP
+from foldsmith.models.logistic import NEWTON_PASSES, Penalty
 from foldsmith.models.neighbours.search import nearest_neighbours
-from foldsmith.models.network import NetworkDesign, fit_networks
+from foldsmith.models.network import NetworkDesign, Schedule
 from foldsmith.models.trees.binned import fit_binned_tree
 from foldsmith.models.trees.growth import fit_trees
-from foldsmith.models.trees.rules import ENTROPY_TREE, GINI_TREE, TreeLimits
+from foldsmith.models.trees.prediction import Tree
+from foldsmith.models.trees.rules import ENTROPY_TREE, TreeLimits
 from foldsmith.plans.cleaning import GOOD, Cleaning
 from foldsmith.plans.preparation import Preparation
-from foldsmith.plans.scoring import SavedClassifier, is_saved, save_tree, save_weights
+from foldsmith.plans.scoring import Intake, SavedClassifier, is_saved, save_classifier
 from foldsmith.sources.runs import Run
 from foldsmith.sources.tables import literal_table, read_table
 
@@ -53,7 +54,7 @@ def knn_neighbours(spark: SparkSession, data_dir: str, *, k: int = _VOTERS.k) ->
 
 
 def approx_knn_neighbours(spark: SparkSession, data_dir: str, *, k: int = _VOTERS.k) -> DataFrame:
-    """Find near training analyses of every hold-out analysis, with one shuffle less than the exact search."""
+    """Find near training analyses of every hold-out analysis, each within its own region of the space."""
     return _ranked(_holdout_neighbours(spark, data_dir, k, exact=False)).drop("neighbour_good")
 
 
@@ -68,7 +69,12 @@ def knn_predict(spark: SparkSession, data_dir: str, *, k: int = _VOTERS.k) -> Da
 
 
 def logistic_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c: float = _PENALTY.c
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    c: float = _PENALTY.c,
+    newton_passes: int = NEWTON_PASSES,
 ) -> DataFrame:
     """Fit and save the penalised logistic model, and show its intercept and the weight of each feature."""
     penalty = Penalty(c)
@@ -77,7 +83,8 @@ def logistic_fit(
     if not is_saved(run.folder):
         # The classes are taken from the rows, so that the fit fails unless both occur.
         examples = Examples.of(preparation().rows, ID, preparation().features, GOOD)
-        save_weights(run, preparation(), only_model(fit_logistic(examples, [penalty])))
+        model = LOGISTIC.fit(examples, penalty, max_passes=newton_passes)
+        save_classifier(run, Intake.of(preparation()), model, penalty)
     model = SavedClassifier(spark, run.folder).model
     terms = [("intercept", model.intercept), *zip(model.features, model.weights)]
     return literal_table(spark, terms, "term string, coefficient double")
@@ -97,11 +104,8 @@ def cart_fit(
     run = Run(spark, "cart_fit", data_dir, output_dir, limits=limits)
     preparation = _deferred_preparation(run)
     if not is_saved(run.folder):
-        nodes = fit_trees(wine.examples(preparation().rows), GINI_TREE, [limits]).selectExpr(
-            "node_path", "n", "class_counts[1] AS good_rows", "majority", "feature", "threshold"
-        )
-        save_tree(run, preparation(), nodes, GINI_TREE.slack)
-    return SavedClassifier(spark, run.folder).nodes
+        save_classifier(run, Intake.of(preparation()), CART.fit(wine.examples(preparation().rows), limits), limits)
+    return SavedClassifier(spark, run.folder).model.nodes
 
 
 def approx_cart_predict(
@@ -113,13 +117,14 @@ def approx_cart_predict(
     min_leaf: int = _TREE.min_leaf,
 ) -> DataFrame:
     """Fit and save a Gini tree that tries only some thresholds, and classify the hold-out with it."""
-    run = Run(spark, "approx_cart_predict", data_dir, output_dir, limits=TreeLimits(max_depth, min_leaf))
+    limits = TreeLimits(max_depth, min_leaf)
+    run = Run(spark, "approx_cart_predict", data_dir, output_dir, limits=limits)
     preparation = _deferred_preparation(run)()
     holdout = read_table(spark, data_dir, HOLDOUT)
     if not is_saved(run.folder):
         nodes = fit_binned_tree(wine.examples(preparation.rows), max_depth, min_leaf)
-        save_tree(run, preparation, nodes, slack=0.0)
-    predicted = SavedClassifier(spark, run.folder).predict(preparation.prepare_unseen(holdout))
+        save_classifier(run, Intake.of(preparation), Tree(preparation.features, 0.0, nodes), limits)
+    predicted = SavedClassifier(spark, run.folder).model.predict(preparation.prepare_unseen(holdout))
     return predicted.selectExpr(ID, f"{GOOD} AS actual", "leaf_path", "predicted")
 
 
@@ -130,26 +135,24 @@ def mlp_predict(
     *,
     hidden_layers: Sequence[int] = _NETWORK.hidden_layers,
     learning_rate: float = _NETWORK.learning_rate,
+    network_seed: int = Schedule.seed,
+    max_passes: int = Schedule.max_passes,
 ) -> DataFrame:
     """Train and save a small neural network, and give every hold-out analysis its chance of being good."""
-    design = NetworkDesign(hidden_layers, learning_rate)
-    run = Run(spark, "mlp_predict", data_dir, output_dir, design=design)
+    design, schedule = NetworkDesign(hidden_layers, learning_rate), Schedule(network_seed, max_passes)
+    run = Run(spark, "mlp_predict", data_dir, output_dir, design=design, schedule=schedule)
     preparation = _deferred_preparation(run)()
     holdout = read_table(spark, data_dir, HOLDOUT)
     if not is_saved(run.folder):
-        save_weights(run, preparation, only_model(fit_networks(wine.examples(preparation.rows), [design])))
+        network = MLP.fit(wine.examples(preparation.rows), design, schedule=schedule)
+        save_classifier(run, Intake.of(preparation), network, design)
     return (
         SavedClassifier(spark, run.folder)
-        .predict(preparation.prepare_unseen(holdout))
+        .model.predict(preparation.prepare_unseen(holdout))
         .selectExpr(ID, f"{GOOD} AS actual", "probabilities[1] AS good_probability", "predicted")
     )
 
 
-def score_analyses(spark: SparkSession, data_dir: str, *, model_dir: str, table: str = HOLDOUT) -> DataFrame:
-    """Score a table of raw analyses with the classifier that one of the fitting jobs saved in ``model_dir``."""
-    return SavedClassifier(spark, model_dir).score(read_table(spark, data_dir, table), ID)
-
-
 def winery_trees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_depth: int = 4, min_leaf: int = 3
 ) -> DataFrame:

@@ -3,36 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.models.examples import Examples
-from foldsmith.models.logistic import Penalty, fit_logistic, logistic_confusion
-from foldsmith.models.neighbours.voting import Voters, vote, vote_confusion
-from foldsmith.models.network import NetworkDesign, fit_networks, network_confusion
+from foldsmith.models.logistic import LogisticModel, Penalty, fit_logistic, logistic_confusion
+from foldsmith.models.neighbours.voting import NeighbourModel, Voters, vote_confusion
+from foldsmith.models.network import Network, NetworkDesign, fit_networks, network_confusion
 from foldsmith.models.trees.growth import fit_trees
-from foldsmith.models.trees.prediction import predict_with_tree
+from foldsmith.models.trees.prediction import Tree
 from foldsmith.models.trees.reports import tree_confusion
 from foldsmith.models.trees.rules import GINI_TREE, TreeLimits
-from foldsmith.sources.scratch import stash
 from foldsmith.sources.tables import literal_table
 
+# A fitted classifier. Its ``predict`` adds at least ``predicted`` to rows that have its ``features``.
+Model = NeighbourModel | LogisticModel | Tree | Network
+
 
 @dataclass(frozen=True)
 class Family:
     """A kind of classifier.
 
     ``confusion(examples, settings)`` fits every setting for every model and counts the held-out outcomes
-    per ``model_id``, ``grid_order``, ``actual`` and ``predicted``. ``predict(examples, setting)`` fits a single
-    model and gives at least ``row_id``, ``actual`` and ``predicted`` for each held-out row.
+    per ``model_id``, ``grid_order``, ``actual`` and ``predicted``. ``fit(examples, setting)`` fits a single
+    model of ``model_type``.
     """
 
     name: str
     setting_type: type
     setting_columns: str
+    model_type: type
     confusion: Callable[[Examples, Sequence], DataFrame]
-    predict: Callable[[Examples, object], DataFrame]
+    fit: Callable[[Examples, object], Model]
+
+    def trained_with(self, **options) -> Family:
+        """The same family with options for its trainer, such as a network's ``schedule``."""
+        return replace(self, confusion=partial(self.confusion, **options), fit=partial(self.fit, **options))
 
     def grid(self, spark: SparkSession, settings: Sequence) -> DataFrame:
         """The settings as a table, numbered by ``grid_order``."""
@@ -48,34 +56,36 @@ def only_model(fitted: dict[int, list]):
     return model
 
 
-def _knn_predictions(examples: Examples, voters: Voters) -> DataFrame:
-    return vote(examples, [voters])
+def _fit_knn(examples: Examples, voters: Voters) -> NeighbourModel:
+    return NeighbourModel(examples.features, voters.k, examples.training)
 
 
-def _logistic_predictions(examples: Examples, penalty: Penalty) -> DataFrame:
-    return only_model(fit_logistic(examples, [penalty])).predict(examples.held_out_columns())
+def _fit_logistic(examples: Examples, penalty: Penalty, **options) -> LogisticModel:
+    return only_model(fit_logistic(examples, [penalty], **options))
 
 
 def _cart_confusion(examples: Examples, settings: Sequence[TreeLimits]) -> DataFrame:
     return tree_confusion(fit_trees(examples, GINI_TREE, settings))
 
 
-def _cart_predictions(examples: Examples, limits: TreeLimits) -> DataFrame:
-    nodes = stash(fit_trees(examples.without_held_out(), GINI_TREE, [limits]))
-    return predict_with_tree(examples.held_out_columns(), nodes, examples.features, GINI_TREE.slack)
+def _fit_cart(examples: Examples, limits: TreeLimits) -> Tree:
+    nodes = fit_trees(examples.without_held_out(), GINI_TREE, [limits]).selectExpr(
+        "node_path", "n", "class_counts[1] AS good_rows", "majority", "feature", "threshold"
+    )
+    return Tree(examples.features, GINI_TREE.slack, nodes)
 
 
-def _network_predictions(examples: Examples, design: NetworkDesign) -> DataFrame:
-    return only_model(fit_networks(examples, [design])).predict(examples.held_out_columns())
+def _fit_network(examples: Examples, design: NetworkDesign, **options) -> Network:
+    return only_model(fit_networks(examples, [design], **options))
 
 
 _TREE_COLUMNS = "max_depth int, min_leaf int, min_split int, leaf_budget int"
 _NETWORK_COLUMNS = "hidden_layers array<int>, learning_rate double"
 
-KNN = Family("knn", Voters, "k int", vote_confusion, _knn_predictions)
-LOGISTIC = Family("logistic", Penalty, "c double", logistic_confusion, _logistic_predictions)
-CART = Family("cart", TreeLimits, _TREE_COLUMNS, _cart_confusion, _cart_predictions)
-MLP = Family("mlp", NetworkDesign, _NETWORK_COLUMNS, network_confusion, _network_predictions)
+KNN = Family("knn", Voters, "k int", NeighbourModel, vote_confusion, _fit_knn)
+LOGISTIC = Family("logistic", Penalty, "c double", LogisticModel, logistic_confusion, _fit_logistic)
+CART = Family("cart", TreeLimits, _TREE_COLUMNS, Tree, _cart_confusion, _fit_cart)
+MLP = Family("mlp", NetworkDesign, _NETWORK_COLUMNS, Network, network_confusion, _fit_network)
 
 FAMILIES = {family.name: family for family in (KNN, LOGISTIC, CART, MLP)}
 

@@ -26,7 +26,7 @@ from foldsmith.operators.gaps import MAX_MISSING_SHARE, fill_gaps, fit_medians,
 from foldsmith.operators.outliers import FENCE_FACTOR, drop_outliers, fit_fences, flag_outliers
 from foldsmith.operators.statistics import Statistics
 from foldsmith.operators.validity import null_impossible, null_non_finite
-from foldsmith.sources.scratch import stash
+from foldsmith.sources.scratch import stash_measured
 from foldsmith.sources.tables import require_columns, require_numeric
 
 GOOD = "good"
@@ -38,7 +38,8 @@ class CleaningRules:
     """What a table's columns mean and how strictly to clean it.
 
     ``gap_policy`` says what becomes of rows with few gaps: fill with the 'median', 'drop' the row or
-    'keep' the gap. With ``exact`` off, quartiles and medians are estimated by a sketch.
+    'keep' the gap. With ``exact`` off, quartiles and medians are estimated by a sketch. ``keep_duplicates`` and
+    ``keep_outliers`` leave those steps out.
     """
 
     id_column: str
@@ -50,6 +51,8 @@ class CleaningRules:
     max_missing_share: float = MAX_MISSING_SHARE
     gap_policy: str = "median"
     exact: bool = True
+    keep_duplicates: bool = False
+    keep_outliers: bool = False
 
     def __post_init__(self):
         if not self.features or self.label in self.features:
@@ -131,8 +134,12 @@ class Cleaning:
     @classmethod
     def of(cls, raw: DataFrame, rules: CleaningRules, by: Sequence[str] = (), carry: Sequence[str] = ()) -> Cleaning:
         """Clean a raw table. Its rows are shuffled once, to find duplicates; all later steps only scan."""
-        screened = stash(screen(distinct_readings(raw, rules, by, carry), rules))
-        return cls(screened, screened.count(), rules, by, carry)
+        if rules.keep_duplicates:
+            columns = map(quoted, [rules.id_column, *by, *carry, *rules.values])
+            rows = readings(raw, rules).selectExpr(*columns, "1L AS copies")
+        else:
+            rows = distinct_readings(raw, rules, by, carry)
+        return cls(*stash_measured(screen(rows, rules), "count(*)"), rules, by, carry)
 
     @cached_property
     def fences(self) -> Statistics:
@@ -148,7 +155,7 @@ class Cleaning:
     @cached_property
     def inliers(self) -> DataFrame:
         """The duplicate-free rows without an outlier."""
-        return drop_outliers(self.screened, self.fences)
+        return self.screened if self.rules.keep_outliers else drop_outliers(self.screened, self.fences)
 
     @cached_property
     def medians(self) -> Statistics:
@@ -191,12 +198,12 @@ class Cleaning:
 
         Duplicates count in the group of their first copy.
         """
-        inlier = "outlier_values = 0"
+        inlier = "true" if self.rules.keep_outliers else "outlier_values = 0"
         clean = f"{inlier} AND kept_lenient"
         figures = (
             "coalesce(sum(copies), 0) AS raw_rows",
             "coalesce(sum(copies - 1), 0) AS duplicate_rows",
-            "count_if(outlier_values > 0) AS outlier_rows",
+            f"count_if(NOT {inlier}) AS outlier_rows",
             f"count_if({inlier} AND verdict = 'unlabelled') AS unlabelled_rows",
             f"count_if({inlier} AND verdict = 'too_sparse') AS sparse_rows",
             f"count_if({clean}) AS clean_rows",

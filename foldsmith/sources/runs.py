@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
 import uuid
@@ -44,6 +45,12 @@ class Run:
         self._remember("job", lambda: {"job": job, "options": options})
         log.info("%s writes to %s", job, self.folder)
 
+    def part(self, name: str) -> Run:
+        """The same run, writing to a folder inside its own."""
+        part = copy.copy(self)
+        part.folder = self.folder / name
+        return part
+
     def read(self, name: str) -> DataFrame:
         """Scan an input table."""
         rows = read_table(self.spark, self.data_dir, name)

@@ -12,6 +12,7 @@ from foldsmith import cli
 from foldsmith.datasets import wine
 from foldsmith.jobs import abalone, category_trees, classifiers, cleaning, holdout, lenses, preparation, selection
 from foldsmith.jobs.logged_predictions import best_config_by_metric
+from foldsmith.jobs.scoring import score_analyses
 from foldsmith.models.families import FAMILIES, parse_setting
 from foldsmith.operators.folds import outer_folds, rows_of_set
 from foldsmith.plans.preparation import FoldPreparation
@@ -96,7 +97,7 @@ def test_every_row_is_either_used_or_set_aside_with_a_reason(spark, odd_dir, tmp
 @pytest.mark.parametrize("job", [classifiers.mlp_predict, classifiers.approx_cart_predict])
 def test_a_saved_classifier_scores_raw_rows_as_it_scored_prepared_ones(spark, odd_dir, tmp_path, job):
     predicted = by_key(job(spark, odd_dir, str(tmp_path)), "sample_id", "predicted")
-    scored = by_key(classifiers.score_analyses(spark, odd_dir, model_dir=str(tmp_path)), "sample_id", "predicted")
+    scored = by_key(score_analyses(spark, odd_dir, model_dir=str(tmp_path)), "sample_id", "predicted")
     assert len(scored) == 200 and predicted.items() <= scored.items()
 
 
@@ -128,6 +129,32 @@ def test_a_stopped_study_resumes_without_repeating_finished_stages(spark, odd_di
     assert stored(tmp_path, "audit")[0]["total_rows"] == 200
     k = 2 * by_key(study, "model_family", "grid_order")["knn"] + 1
     assert document(tmp_path, "winning_settings")["knn"] == {"k": k}
+    for name in FAMILIES:
+        scored = score_analyses(spark, odd_dir, model_dir=str(tmp_path / "models" / name))
+        predicted = by_key(stored(tmp_path, f"predictions/{name}"), "sample_id", "predicted")
+        assert predicted and predicted.items() <= by_key(scored, "sample_id", "predicted").items()
+
+
+def test_a_stopped_comparison_resumes_without_growing_its_trees_again(spark, odd_dir, tmp_path, monkeypatch):
+    def crash(*_):
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
+        patch.setattr(abalone, "MLP", replace(abalone.MLP, confusion=crash))
+        abalone.abalone_tree_vs_mlp(spark, odd_dir, str(tmp_path), max_passes=20)
+    monkeypatch.setattr(abalone, "fit_trees", crash)
+    assert abalone.abalone_tree_vs_mlp(spark, odd_dir, str(tmp_path), max_passes=20).count() == 2
+    settings = [(row["model_family"], row["grid_order"]) for row in stored(tmp_path, "results")]
+    assert len(settings) == len(set(settings)) == 32
+
+
+def test_a_search_takes_its_grid_label_threshold_and_blocks_from_the_command_line(spark, odd_dir, tmp_path):
+    raw = pq.read_table(f"{odd_dir}/wine_samples.parquet").rename_columns({"quality": "grade"}).to_pylist()
+    write_table(tmp_path, "wine_samples", raw)
+    (tmp_path / "grids.json").write_text(json.dumps({"cart": [{"max_depth": 0}], "knn": [{"k": 1}]}))
+    options = f"--grids-file {tmp_path}/grids.json --label grade --good-from 0 --blocks 3 --validation-share 0.5 --seed 1"
+    assert cli.main(["cart_grid_search", str(tmp_path), "--output-dir", str(tmp_path / "out"), *options.split()]) == 0
+    assert [row["accuracy"] for row in stored(tmp_path / "out", "fold_scores/cart")] == [1, 1]
 
 
 def test_winners_of_own_grids_go_on_to_the_holdout(spark, odd_dir, tmp_path):
