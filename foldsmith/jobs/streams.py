@@ -19,11 +19,11 @@ from foldsmith.operators.metrics import mean_score, score_confusion
 from foldsmith.operators.statistics import melt
 from foldsmith.plans.cleaning import GOOD, distinct_readings, possible_readings, readings
 from foldsmith.plans.scoring import SavedClassifier
-from foldsmith.sources.csv_files import ParsedLines
+from foldsmith.sources.csv_files import file_ledger, load_lines
 from foldsmith.sources.lines import number_file_lines, scan_lines
 from foldsmith.sources.runs import Run
 from foldsmith.sources.tables import literal_table
-from foldsmith.streaming.queries import in_batches, read_arrivals, run_stream
+from foldsmith.streaming.queries import in_batches, read_arrivals, run_stream, with_state_partitions
 from foldsmith.streaming.sinks import BatchTable, KeyedTable
 
 # Enough for a state of one row per day, or per feature and class.
@@ -33,7 +33,12 @@ _LEDGER_SCHEMA = "file_name string, accepted_lines bigint, rejected_lines bigint
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Load laboratory CSV exports as they land, and keep a ledger of what each file gave.
 
@@ -44,12 +49,13 @@ def stream_csv_ingest(
     schema = StructType.fromDDL(wine.ANALYSIS_SCHEMA)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        parsed = ParsedLines(number_file_lines(lines), schema)
-        analyses.append(parsed.accepted, batch_id)
-        rejected.append(parsed.rejected, batch_id)
-        ledger.append(parsed.ledger, batch_id)
+        tables = analyses.batch(batch_id), rejected.batch(batch_id)
+        if not all(table.exists() for table in tables):
+            load_lines(number_file_lines(lines), schema, run.folder, *tables)
+        ledger.append(file_ledger(*(table.read_table() for table in tables), schema), batch_id)
 
-    run_stream(in_batches(scan_lines(spark, data_dir, streaming=True), "append", load), run.folder, follow)
+    arrivals = scan_lines(spark, data_dir, streaming=True, files_per_batch=files_per_batch)
+    run_stream(in_batches(arrivals, "append", load), run.folder, follow)
     return ledger.read(_LEDGER_SCHEMA)
 
 
@@ -78,6 +84,7 @@ def stream_daily_quality(
     follow: bool = False,
 ) -> DataFrame:
     """Maintain the table ``daily``: gaps, impossible values and class balance per UTC day of measurement."""
+    spark = with_state_partitions(spark, _FEW_PARTITIONS)
     run = Run(spark, "stream_daily_quality", data_dir, output_dir)
     utc_day = "date_from_unix_date(int(floor(unix_seconds(measured_at) / 86400))) AS measured_on"
     daily = (
@@ -92,7 +99,7 @@ def stream_daily_quality(
         )
     )
     table = KeyedTable(run.folder / "daily", ["measured_on"], small=True)
-    run_stream(in_batches(daily, "update", table.upsert), run.folder, follow, _FEW_PARTITIONS)
+    run_stream(in_batches(daily, "update", table.upsert), run.folder, follow)
     return table.read(daily.schema)
 
 
@@ -108,6 +115,7 @@ def stream_feature_statistics(
 
     The state is a few moments per feature and class, so old rows are never read again.
     """
+    spark = with_state_partitions(spark, _FEW_PARTITIONS)
     run = Run(spark, "stream_feature_statistics", data_dir, output_dir)
     arrivals = read_arrivals(spark, data_dir, SAMPLE_SCHEMA, files_per_batch).dropna(subset=[LABEL])
     labelled = possible_readings(arrivals, RULES).withColumn(GOOD, F.expr(reaches(LABEL, GOOD_FROM)))
@@ -120,7 +128,7 @@ def stream_feature_statistics(
 
     table = BatchTable(run.folder / "statistics")
     publishing = in_batches(moments, "complete", lambda current, batch_id: table.append(statistics(current), batch_id))
-    run_stream(publishing, run.folder, follow, _FEW_PARTITIONS)
+    run_stream(publishing, run.folder, follow)
     return table.latest() or statistics(literal_table(spark, [], moments.schema))
 
 
@@ -136,10 +144,14 @@ def stream_holdout_scoring(
     """Classify analyses as they arrive with the classifier saved in ``model_dir``. Appends to ``scored``."""
     run = Run(spark, "stream_holdout_scoring", data_dir, output_dir, model_dir=model_dir)
     classifier = SavedClassifier(spark, model_dir)
-    scored = classifier.score(read_arrivals(spark, data_dir, SAMPLE_SCHEMA, files_per_batch), wine.ID)
-    table = (run.folder / "scored").path
-    run_stream(scored.writeStream.format("parquet").option("path", table), run.folder, follow)
-    return spark.read.schema(scored.schema).parquet(table)
+    table = BatchTable(run.folder / "scored")
+
+    def score(analyses: DataFrame, batch_id: int) -> None:
+        table.append(classifier.score(analyses, wine.ID), batch_id)
+
+    arrivals = read_arrivals(spark, data_dir, SAMPLE_SCHEMA, files_per_batch)
+    run_stream(in_batches(arrivals, "append", score), run.folder, follow)
+    return table.read() if table.latest() else classifier.score(literal_table(spark, [], SAMPLE_SCHEMA), wine.ID)
 
 
 def stream_score_upsert(
@@ -153,7 +165,7 @@ def stream_score_upsert(
     """Maintain the table ``scores``: the mean validation F1 of every setting and outer split of running studies.
 
     Retried predictions are dropped and the rest are counted into ``confusion`` cells. Only the settings whose
-    cells a batch changed are scored again.
+    cells a batch changed are scored again, and only the buckets of their studies are read and written.
     """
     run = Run(spark, "stream_score_upsert", data_dir, output_dir)
     fold = prediction_log.FOLD
@@ -164,8 +176,8 @@ def stream_score_upsert(
         .groupBy(*fold, "actual", "predicted")
         .agg(F.count("*").alias("n"), F.max("logged_at").alias("logged_at"))
     )
-    cell_table = KeyedTable(run.folder / "confusion", [*fold, "actual", "predicted"])
-    score_table = KeyedTable(run.folder / "scores", split, small=True)
+    cell_table = KeyedTable(run.folder / "confusion", [*fold, "actual", "predicted"], bucket_by="study_id")
+    score_table = KeyedTable(run.folder / "scores", split, bucket_by="study_id")
 
     def scores(counts: DataFrame) -> DataFrame:
         dated = counts.withColumn("last_logged_at", F.max("logged_at").over(Window.partitionBy(*split)))
@@ -182,7 +194,7 @@ def stream_score_upsert(
 
     def upsert(changed_cells: DataFrame, batch_id: int) -> None:
         changed = cell_table.upsert(changed_cells, batch_id).select(*split)
-        score_table.upsert(scores(cell_table.read(cells.schema).join(changed, split, "semi")), batch_id)
+        score_table.upsert(scores(cell_table.read_buckets_of(batch_id).join(changed, split, "semi")), batch_id)
 
     run_stream(in_batches(cells, "update", upsert), run.folder, follow)
     return score_table.read(scores(literal_table(spark, [], cells.schema)).schema)

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldsmith.sources.filesystem import Location
+from foldsmith.sources.scratch import ScratchScope
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
+
+def with_state_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session of its own, with the same settings, for a stream whose state stays small.
+
+    A query keeps one state store per shuffle partition, and saves each in every batch.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,29 +31,22 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch
     return reader.parquet(str(folder))
 
 
-def run_stream(
-    writer: DataStreamWriter, folder: Location, follow: bool = False, state_partitions: int | None = None
-) -> None:
-    """Process all that has arrived since the progress saved in the folder; with ``follow``, never stop.
-
-    A query keeps one state store per shuffle partition, each saved in every batch. One whose state stays
-    small can ask for fewer ``state_partitions``.
-    """
+def run_stream(writer: DataStreamWriter, folder: Location, follow: bool = False) -> None:
+    """Process all that has arrived since the progress saved in the folder; with ``follow``, never stop."""
     writer = writer.option("checkpointLocation", (folder / "_progress").path)
     if not follow:
         writer = writer.trigger(availableNow=True)
-    settings = folder.spark.conf
-    # A query takes the number from the session at the moment it starts.
-    with _starting:
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-        try:
-            query = writer.start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
-    query.awaitTermination()
+    writer.start().awaitTermination()
 
 
 def in_batches(stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """A writer that hands each batch and its number to a function, which must tolerate replays."""
-    return stream.writeStream.outputMode(mode).foreachBatch(handle)
+    """A writer that hands each batch and its number to a function, which must tolerate replays.
+
+    The intermediate tables of a batch are removed when it is done.
+    """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with ScratchScope():
+            handle(batch, batch_id)
+
+    return stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)

@@ -18,6 +18,7 @@ from foldsmith.sources.tables import literal_table
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
 _LEAST_MERGED_BATCHES = 10
+_BUCKET, _BUCKETS = "key_bucket", 64
 
 
 class BatchTable:
@@ -26,11 +27,15 @@ class BatchTable:
     def __init__(self, folder: Location):
         self._folder = folder
 
+    def batch(self, batch_id: int) -> Location:
+        """Where one batch lies."""
+        return self._location(_BATCH, batch_id)
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, unless it is a replay, and return it as stored."""
-        location = self._location(_BATCH, batch_id)
+        location = self.batch(batch_id)
         if not location.exists():
-            return location.write_table(rows)
+            return self._write(location, rows)
         # A stateful query saves its state only while its batch is being computed.
         rows.write.format("noop").mode("append").save()
         return location.read_table()
@@ -44,6 +49,9 @@ class BatchTable:
         numbers = self._numbers(_BATCH)
         return self._location(_BATCH, numbers[-1]).read_table() if numbers else None
 
+    def _write(self, location: Location, rows: DataFrame) -> DataFrame:
+        return location.write_table(rows)
+
     def _location(self, kind: str, number: int) -> Location:
         return self._folder / f"{kind}-{number:010d}"
 
@@ -56,7 +64,8 @@ class BatchTable:
             raise FileNotFoundError(f"{self._folder} holds no batch yet")
         if not parts:
             return literal_table(spark, [], schema)
-        return spark.read.schema(parts[-1].table_schema()).parquet(*map(str, parts))
+        reader = spark.read.schema(parts[-1].table_schema()).option("recursiveFileLookup", True)
+        return reader.parquet(*map(str, parts))
 
 
 class KeyedTable(BatchTable):
@@ -64,26 +73,41 @@ class KeyedTable(BatchTable):
 
     Reading merges the changes, the latest winning. Now and then the merged table is stored as a snapshot, after
     which older folders are never read again. A ``small`` table gets one with every batch. Any other waits until
-    the changes are many and outweigh the last snapshot, so that rewriting costs no more than they did.
+    the changes are many and outweigh the last snapshot, so that rewriting costs no more than they did. With
+    ``bucket_by``, one of the keys, rows lie in buckets by that key, and the buckets of a batch can be read alone.
     """
 
-    def __init__(self, folder: Location, keys: Sequence[str], small: bool = False):
+    def __init__(self, folder: Location, keys: Sequence[str], small: bool = False, bucket_by: str | None = None):
         super().__init__(folder)
         self._keys = tuple(keys)
         self._small = small
+        self._bucket_by = bucket_by
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored."""
         stored = self.append(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
         snapshot, later = self._current_parts()
         if later and (self._small or (len(later) >= _LEAST_MERGED_BATCHES and _bytes(later) >= _bytes(snapshot))):
-            self._location(_SNAPSHOT, batch_id).write_table(self._merged([*snapshot, *later], stored.schema))
-        return stored.drop("_batch")
+            self._write(self._location(_SNAPSHOT, batch_id), self._merged([*snapshot, *later], stored.schema))
+        return stored.drop("_batch", _BUCKET)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The present row of every key. Only with a ``schema`` can the table be read before its first batch."""
         snapshot, later = self._current_parts()
-        return self._merged([*snapshot, *later], schema).drop("_batch")
+        return self._merged([*snapshot, *later], schema).drop("_batch", _BUCKET)
+
+    def read_buckets_of(self, batch_id: int) -> DataFrame:
+        """The present rows of the buckets that a batch changed. No file of another bucket is opened."""
+        changed, parts = set(self.batch(batch_id).children()), sum(self._current_parts(), [])
+        paths = [(part / bucket).path for part in parts for bucket in part.children() if bucket in changed]
+        reader = self._folder.spark.read.schema(self.batch(batch_id).table_schema()).option("recursiveFileLookup", True)
+        return self._latest_rows(reader.parquet(*paths)).drop("_batch", _BUCKET)
+
+    def _write(self, location: Location, rows: DataFrame) -> DataFrame:
+        if self._bucket_by is None:
+            return location.write_table(rows)
+        bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self._bucket_by), F.lit(_BUCKETS)))
+        return location.write_table(bucketed.hint("rebalance", _BUCKET), [_BUCKET])
 
     def _current_parts(self) -> tuple[list[Location], list[Location]]:
         snapshot = self._numbers(_SNAPSHOT)[-1:]
@@ -92,11 +116,12 @@ class KeyedTable(BatchTable):
 
     def _merged(self, parts: Sequence[Location], schema: StructType | str | None) -> DataFrame:
         rows = self._scan(parts, schema)
-        if len(parts) < 2:
-            return rows
+        return rows if len(parts) < 2 else self._latest_rows(rows)
+
+    def _latest_rows(self, rows: DataFrame) -> DataFrame:
         aged = rows.selectExpr("*", f"row_number() {over(self._keys, '_batch DESC')} AS _age")
         return aged.where("_age = 1").drop("_age")
 
 
 def _bytes(parts: Sequence[Location]) -> int:
-    return sum(part.signature()["bytes"] for part in parts)
+    return sum(part.size() for part in parts)

@@ -6,13 +6,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from foldsmith import limits
 from foldsmith.jobs import classifiers, streams
 from foldsmith.jobs.cleaning_sql import REMOVE_DUPLICATES
+from foldsmith.plans.scoring import SavedClassifier
 from foldsmith.sources.filesystem import Location
-from foldsmith.sources.tables import literal_table
+from foldsmith.sources.tables import literal_table, read_table
 from foldsmith.streaming.sinks import BatchTable, KeyedTable
 from tests.support.compare import assert_same_rows, by_key, records
-from tests.support.fixtures import Tables
+from tests.support.fixtures import Tables, with_shared_folder
 
 
 def stopped_before_last_commit(output: Path) -> Path:
@@ -73,10 +75,13 @@ def test_arriving_analyses_are_scored_like_a_batch(spark, odd_dir, tmp_path):
     arrivals, model = tmp_path / "arrivals", str(tmp_path / "model")
     classifiers.cart_fit(spark, odd_dir, model)
     arrivals.mkdir()
-    for name, part in {"first": rows[:70], "second": rows[70:]}.items():
-        pq.write_table(part, arrivals / f"{name}.parquet")
-        scored = streams.stream_holdout_scoring(spark, str(arrivals), str(tmp_path / "out"), model_dir=model)
-    assert_same_rows(scored, classifiers.score_analyses(spark, odd_dir, model_dir=model))
+    # For the second delivery the tree is too large to be written into the query.
+    for literal_rows, part in {5_000: rows[:70], 2: rows[70:]}.items():
+        session = spark.newSession()
+        session.conf.set(limits.LITERAL_ROWS.key, literal_rows)
+        pq.write_table(part, arrivals / f"{literal_rows}.parquet")
+        scored = streams.stream_holdout_scoring(session, str(arrivals), str(tmp_path / "out"), model_dir=model)
+    assert_same_rows(scored, SavedClassifier(spark, model).score(read_table(spark, odd_dir, "wine_holdout"), "sample_id"))
     outcomes = {(row["outcome"], row["predicted"] is None) for row in records(scored)}
     assert outcomes == {("scored", False), ("rejected", True)}
 
@@ -90,3 +95,30 @@ def test_keyed_table_keeps_the_latest_row_across_snapshots_and_replays(spark, tm
         expected |= changes
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
     assert len(list(tmp_path.glob("snapshot*"))) == snapshots
+
+
+def test_batches_leave_no_intermediate_tables_behind(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    for number in range(5):
+        (tmp_path / "in" / f"{number}.csv").write_text("quality\n8\n")
+    tables, ledger_of = [], streams.file_ledger
+
+    def count_tables(*arguments):
+        tables.append(len(list(tmp_path.glob("shared/*/table-*"))))
+        return ledger_of(*arguments)
+
+    monkeypatch.setattr(streams, "file_ledger", count_tables)
+    session = with_shared_folder(spark, tmp_path / "shared")
+    assert streams.stream_csv_ingest(session, str(tmp_path / "in"), files_per_batch=1).count() == 5
+    assert tables == [tables[0]] * 5 and tables[0] > 0 and not list(tmp_path.glob("shared/*/table-*"))
+
+
+def test_a_bucketed_table_reads_and_writes_only_the_changed_buckets(spark, tmp_path):
+    table = KeyedTable(Location(spark, tmp_path), ["study", "key"], bucket_by="study")
+    table.upsert(spark.range(8).selectExpr("id DIV 2 AS study", "id AS key", "'old' AS value"), 0)
+    table.upsert(literal_table(spark, [(1, 3, "new")], "study bigint, key bigint, value string"), 1)
+    changed = table.read_buckets_of(1)
+    assert sorted(map(tuple, changed.collect())) == [(1, 2, "old"), (1, 3, "new")]
+    assert len(changed.inputFiles()) == 2 and len(list(tmp_path.rglob("*.parquet"))) == 5
+    assert table.upsert(changed.limit(0), 2).count() == table.read_buckets_of(2).count() == 0
+    assert table.read().count() == 8
