@@ -11,7 +11,7 @@ from foldsmith.datasets import abalone, lenses, wine
 from foldsmith.functions.values import grid_cell, reaches
 from foldsmith.operators.encoding import unmapped_texts
 from foldsmith.operators.joins import union_all
-from foldsmith.operators.outliers import box_figures, fit_fences, outlier_counts
+from foldsmith.operators.outliers import FENCE_DECIMALS, box_figures, fit_fences, outlier_counts
 from foldsmith.operators.profiles import distinct_estimates, label_counts, label_mix, preview, with_row_share
 from foldsmith.operators.quantiles import value_counts
 from foldsmith.operators.validity import null_non_finite
@@ -72,7 +72,13 @@ def prepared_box_report(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, holdout = _training_and_holdout(spark, data_dir)
     selection = Preparation.fit(Cleaning.of(samples, wine.RULES))
     final = wine.final_preparation(samples)
-    return _box_report({"selection": selection.rows, "train": final.rows, "test": final.prepare_unseen(holdout)})
+    stages = {"selection": selection.rows, "train": final.rows, "test": final.prepare_unseen(holdout)}
+    return _box_report({stage: _rounded_like_fences(rows) for stage, rows in stages.items()})
+
+
+def _rounded_like_fences(rows: DataFrame) -> DataFrame:
+    """Unrounded, a scaled value that equals both quartiles would lie outside their rounded fences."""
+    return rows.withColumns({name: F.round(name, FENCE_DECIMALS) for name in rows.columns if name in wine.FEATURES})
 
 
 def class_scatter_cells(

@@ -24,8 +24,8 @@ SELECT set_name, quality, count(*) AS n, n / sum(n) OVER (PARTITION BY set_name)
 FROM {_BOTH_SETS} WHERE quality IS NOT NULL GROUP BY set_name, quality"""
 
 
-def _value_lists(stage: str, source: str, features: Sequence[str] = FEATURES) -> str:
-    values = "coalesce(list({f}) FILTER ({f} IS NOT NULL), [])"
+def _value_lists(stage: str, source: str, features: Sequence[str] = FEATURES, value: str = "{f}") -> str:
+    values = f"coalesce(list({value}) FILTER ({{f}} IS NOT NULL), [])"
     return each(f"SELECT '{stage}' AS stage, '{{f}}' AS feature, {values} AS xs FROM {source}", " UNION ALL ", features)
 
 
@@ -48,9 +48,9 @@ WINE_BOX_REPORT = f"WITH {STEPS}, raw AS {SAMPLES}, holdout AS {HOLDOUT}" + _box
 PREPARED_BOX_REPORT = (
     f"WITH prepared AS MATERIALIZED ({WINE_PREPARE}), final_sets AS MATERIALIZED ({HOLDOUT_PREPARE})"
     + _box_figures(
-        _value_lists("selection", "prepared"),
-        _value_lists("train", "final_sets WHERE set_name = 'train'", CHOSEN_FEATURES),
-        _value_lists("test", "final_sets WHERE set_name = 'test'", CHOSEN_FEATURES),
+        _value_lists("selection", "prepared", FEATURES, "round({f}, 9)"),
+        _value_lists("train", "final_sets WHERE set_name = 'train'", CHOSEN_FEATURES, "round({f}, 9)"),
+        _value_lists("test", "final_sets WHERE set_name = 'test'", CHOSEN_FEATURES, "round({f}, 9)"),
     )
     + f" WHERE stage <> 'selection' OR feature IN (SELECT feature FROM ({FEATURE_RANKING}) WHERE selected)"
 )
