@@ -8,6 +8,7 @@ from foldsmith.llm.components import connected_components
 from foldsmith.llm.jaccard import jaccard_classes
 from foldsmith.llm.overlaps import overlap_counts
 from foldsmith.llm.queries import near_duplicate_classes
+from foldsmith.llm.queries_sql import NEAR_DUPLICATE_CLASSES
 from foldsmith.sources.tables import literal_table
 from tests.llm.support import DOCUMENTS, classes, documents, prose, supplied_texts, words_of
 from tests.support.compare import assert_same_rows, by_key
@@ -57,6 +58,10 @@ def test_job_equals_brute_force(supplied):
     assert_same_rows(supplied.result(near_duplicate_classes), brute_force(supplied_texts(supplied)))
 
 
+def test_job_agrees_with_sql(supplied):
+    assert_same_rows(supplied.result(near_duplicate_classes), supplied.sql(NEAR_DUPLICATE_CLASSES))
+
+
 def test_an_id_names_one_document(spark):
     rows = [(1, "b"), (1, "b"), (2, "a"), (2, "b"), (None, "b"), (-(2**63), "b")]
     found = jaccard_classes(literal_table(spark, rows, DOCUMENTS))
