@@ -23,7 +23,7 @@ from foldsmith.functions.sql import quoted
 from foldsmith.limits import Limit
 from foldsmith.llm.components import connected_components, smallest_reachable
 from foldsmith.llm.overlaps import overlap_counts
-from foldsmith.llm.ragged import from_lists, offsets_of, to_lists
+from foldsmith.llm.ragged import from_lists
 from foldsmith.llm.shingles import ShingleCensus
 from foldsmith.llm.tables import keyed, map_groups, operator_scope, stash_measured, task_count
 from foldsmith.llm.texts import text_sql
@@ -66,7 +66,9 @@ def jaccard_classes(
         firsts, n_sets = stash_measured(
             firsts.agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS copies")), "count(*)"
         )
-        found = _multiply(_matrix_rows(census.shared(), firsts, least), least, count_links)
+        least_overlap = f"({least.numerator} * size - 1) DIV {least.denominator} + 1 AS least"
+        rows = census.shared_rows(firsts.selectExpr("first_id AS id", "size", "copies", least_overlap))
+        found = _multiply(rows, least, count_links)
 
         components = connected_components(found.select("id", "parent")).withColumnRenamed("id", "first_id")
         firsts = firsts.join(components, "first_id", "left")
@@ -79,30 +81,6 @@ def jaccard_classes(
         return scope.keep(classes.selectExpr(f"id AS {quoted(id_column)}", *columns))
 
 
-def _matrix_rows(shared: DataFrame, firsts: DataFrame, least: Fraction) -> DataFrame:
-    """One row per distinct set that shares enough of its shingles to link, with those shingles rarest first."""
-    sets = shared.join(firsts.selectExpr("first_id AS id", "size", "copies"), "id").groupBy("id", "size", "copies")
-    rows = (
-        sets.agg(F.expr("collect_list(struct(shingles, grades)) AS parts"))
-        .selectExpr("id", "size", "copies", "flatten(parts.shingles) AS shingles", "flatten(parts.grades) AS grades")
-        .where(f"{least.denominator}L * size(shingles) >= {least.numerator} * size")
-    )
-    return rows.mapInArrow(_rarest_first, "id bigint, size bigint, copies bigint, shingles array<bigint>, family bigint")
-
-
-def _rarest_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Also names a row's family: its least shingle of middling grade, on which near copies mostly agree."""
-    for batch in batches:
-        (shingles, lengths), (grades, _) = from_lists(batch["shingles"]), from_lists(batch["grades"])
-        ordered, families, offsets = np.empty_like(shingles), np.empty(len(batch), np.int64), offsets_of(lengths)
-        for row, own in enumerate(map(slice, offsets, offsets[1:])):
-            order = np.lexsort((shingles[own], grades[own]))
-            ordered[own], own_grades = shingles[own][order], grades[own][order]
-            families[row] = ordered[own][np.searchsorted(own_grades, own_grades[len(order) // 2])]
-        rows = batch.select(["id", "size", "copies"])
-        yield rows.append_column("shingles", to_lists(ordered, lengths)).append_column("family", pa.array(families))
-
-
 def _multiply(rows: DataFrame, least: Fraction, count_links: bool) -> DataFrame:
     """``id``, a ``parent`` that it is connected with and its number of ``partners``, once per product."""
     spark = rows.sparkSession
@@ -117,7 +95,8 @@ def _multiply(rows: DataFrame, least: Fraction, count_links: bool) -> DataFrame:
         return stash(map_groups(tiled, _TILE, partial(_link_tile, least=least), schema, tasks))
 
     rows = rows.withColumn("label", F.col("id"))
-    crowds, n_crowds = _crowded_families(rows, block_rows)
+    # Blocks that meet only envoys cost less per row the smaller they are.
+    crowds, n_crowds = _crowded_families(rows, block_rows if count_links else max(block_rows // 4, _ENVOYS))
     met = None
     if n_crowds and not count_links:
         met = products(_with_envoys(attach(rows, crowds, ["family"], fact_bound=n_crowds)))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.ragged import offsets_of, owners, ranges, reduce_each, runs, scramble, to_lists, totals
+from foldsmith.llm.ragged import offsets_of, ranges, reduce_each, runs, scramble, to_lists, totals
 from foldsmith.llm.tables import map_groups, stash_measured, task_count
 from foldsmith.llm.texts import cut_bytes, distinct, flat_bytes, split_words, text_slices
 
@@ -74,11 +74,12 @@ class ShingleCensus:
         )
         self.sets = self._census.where("id IS NOT NULL").select("id", "size", "digest")
 
-    def shared(self) -> DataFrame:
-        """The incidence matrix without its columns of one entry, which add to no overlap.
+    def shared_rows(self, wanted: DataFrame) -> DataFrame:
+        """Rows of the incidence matrix without its columns of one entry, which add to no overlap.
 
-        A document comes in several rows of ``id``, ``shingles`` and ``grades``. A shingle's grade is the binary
-        logarithm of how many documents hold it, and the same in all of them.
+        ``wanted`` has ``id``, ``size``, ``copies`` and the ``least`` number of shared shingles, at least 1, with which
+        a document is returned. Its ``shingles`` come rarest first, by the binary logarithm of how many documents hold
+        them. Its ``family`` is its least shingle of middling rarity, on which near copies mostly agree.
         """
         frequent = (
             self._census.where("shingle IS NOT NULL")
@@ -92,8 +93,12 @@ class ShingleCensus:
         buckets = task_count(self._docs.sparkSession, self.entries, _ENTRIES_PER_BUCKET)
         deal = partial(_deal_entries, width=self._width, frequent=holders.index, buckets=buckets)
         packets = self._docs.mapInArrow(deal, "bucket bigint, shingles binary, ids binary")
-        schema = "id bigint, shingles array<bigint>, grades array<tinyint>"
-        return map_groups(packets, ["bucket"], partial(_keep_shared, frequent=holders), schema, buckets)
+        keep = partial(_keep_shared, frequent=holders, homes=buckets)
+        shared = map_groups(packets, ["bucket"], keep, "bucket bigint, shingles binary, ids binary, grades binary", buckets)
+        home = F.arrow_udf(lambda ids: pa.array(_home(ids.to_numpy(), buckets), pa.int64()), "bigint")
+        parts = shared.unionByName(wanted.withColumn("bucket", home("id")), allowMissingColumns=True)
+        schema = "id bigint, size bigint, copies bigint, shingles array<bigint>, family bigint"
+        return map_groups(parts, ["bucket"], _assemble_rows, schema, buckets)
 
 
 def _take_census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -113,39 +118,54 @@ def _take_census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
 
 
 def _packed(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Runs of 64-bit numbers as byte strings, which Spark moves without looking at each number."""
-    return cut_bytes(numbers.view(np.uint8), 8 * starts).cast(pa.binary())
+    """Runs of numbers as byte strings, which Spark moves without looking at each number."""
+    return cut_bytes(numbers.view(np.uint8), numbers.itemsize * starts).cast(pa.binary())
+
+
+def _unpacked(packets: pa.RecordBatch, name: str, kind: type = np.int64) -> np.ndarray:
+    return flat_bytes(packets[name].drop_null())[0].view(kind)
+
+
+def _packets(buckets: np.ndarray, **entries: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with its entries packed in their order."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts, _ = runs(buckets[order])
+    packed = {name: _packed(values[order], starts) for name, values in entries.items()}
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})
+
+
+def _home(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return scramble(ids.view(np.uint64)) % buckets
 
 
 def _deal_entries(
     batches: Iterator[pa.RecordBatch], width: int, frequent: pd.Index, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for ids, shingles, sizes in _sets_by_slice(batches, width):
-        ids = ids[owners(sizes)]
-        route = shingles.view(np.uint64).copy()
         salted = frequent.get_indexer(shingles) >= 0
-        route[salted] = scramble(ids[salted].view(np.uint64))
-        bucket = (route % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        starts, _ = runs(bucket[order])
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[starts]].astype(np.int64),
-                "shingles": _packed(shingles[order], starts),
-                "ids": _packed(ids[order], starts),
-            }
-        )
+        bucket = np.where(salted, np.repeat(_home(ids, buckets), sizes), shingles.view(np.uint64) % buckets)
+        yield _packets(bucket, shingles=shingles, ids=np.repeat(ids, sizes))
 
 
-def _keep_shared(packets: pa.RecordBatch, frequent: pd.Series) -> Iterator[pa.RecordBatch]:
-    shingles, ids = (flat_bytes(packets[name])[0].view(np.int64) for name in ("shingles", "ids"))
+def _keep_shared(packets: pa.RecordBatch, frequent: pd.Series, homes: int) -> Iterator[pa.RecordBatch]:
+    shingles, ids = _unpacked(packets, "shingles"), _unpacked(packets, "ids")
     different, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     known = frequent.index.get_indexer(different)
     holders[known >= 0] = frequent.to_numpy()[known[known >= 0]]
-    kept = np.flatnonzero(holders[which] > 1)
-    kept = kept[np.argsort(ids[kept])]
-    starts, lengths = runs(ids[kept])
+    kept = holders[which] > 1
     grades = np.log2(holders[which[kept]]).astype(np.int8)
-    yield pa.record_batch(
-        {"id": ids[kept[starts]], "shingles": to_lists(shingles[kept], lengths), "grades": to_lists(grades, lengths)}
-    )
+    yield _packets(_home(ids[kept], homes), shingles=shingles[kept], ids=ids[kept], grades=grades)
+
+
+def _assemble_rows(parts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    wanted = parts.select(["id", "size", "copies", "least"]).drop_null()
+    row = pd.Index(wanted["id"].to_numpy()).get_indexer(_unpacked(parts, "ids"))
+    lengths = np.bincount(row[row >= 0], minlength=len(wanted))
+    enough = lengths >= wanted["least"].to_numpy()
+    kept = np.append(enough, False)[row]
+    row, shingles, grades = row[kept], _unpacked(parts, "shingles")[kept], _unpacked(parts, "grades", np.int8)[kept]
+    order, lengths = np.lexsort((shingles, grades, row)), lengths[enough]
+    ranks, shingles = row[order] << 8 | grades[order], shingles[order]
+    families = shingles[np.searchsorted(ranks, ranks[offsets_of(lengths)[:-1] + lengths // 2])]
+    rows = wanted.filter(enough).drop_columns("least")
+    yield rows.append_column("shingles", to_lists(shingles, lengths)).append_column("family", pa.array(families))
