@@ -35,6 +35,10 @@ class CellTree(NamedTuple):
     low: np.ndarray
     high: np.ndarray
 
+    def leaves(self) -> list[int]:
+        """The nodes that are not cut."""
+        return np.flatnonzero(self.axis == _LEAF).tolist()
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point falls into."""
         node = np.zeros(len(points), np.intp)

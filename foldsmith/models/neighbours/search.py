@@ -76,7 +76,7 @@ def _search_batch(examples: Examples, k: int, exact: bool) -> DataFrame:
         nothing = [f"array() AS {name}" for name in ("neighbour_ids", "neighbour_labels", "squared_distances")]
         return examples.dealt.selectExpr("*", *nothing).to(StructType.fromDDL(FOUND_SCHEMA))
     grain = _grain(examples, k)
-    sample = _sample(examples.training, grain.sampled_share)
+    sample = _drawn(examples.training, grain.sampled_share).select("cohort", "vector").toArrow()
     atlas = Atlas(_cut_spaces(examples, sample, k, grain, exact), examples.roles, len(examples.features), k)
     return _exact_search(examples, atlas, grain) if exact else _approximate_search(examples, sample, atlas, grain)
 
@@ -92,7 +92,7 @@ def _exact_search(examples: Examples, atlas: Atlas, grain: _Grain) -> DataFrame:
     residents = _without_surplus_copies(residents, k, crowded_from=_CROWDING * grain.cell_rows)
     queries = Placed(placed.where("NOT is_train").drop("is_train"), _counts_by_cell(cells, "queries"))
 
-    if all(len(space.tree.axis) == 1 for space in atlas.spaces.values()):
+    if all(len(space.tree.leaves()) == 1 for space in atlas.spaces.values()):
         visitors = Placed(_with_unbounded_reach(queries.rows, atlas), queries.counts)
         # Tiles are as large as memory allows, but small enough for every core to get one.
         sides = math.ceil(math.sqrt(placed.sparkSession.sparkContext.defaultParallelism / len(atlas.spaces)))
@@ -108,7 +108,7 @@ def _exact_search(examples: Examples, atlas: Atlas, grain: _Grain) -> DataFrame:
 def _approximate_search(examples: Examples, sample: pa.Table, atlas: Atlas, grain: _Grain) -> DataFrame:
     """Rows get their cells on the way into the only shuffle. Samples tell which cells must be dealt over tiles."""
     schema = f"{examples.table.schema.toDDL()}, cell int"
-    cells = [first + leaf for first, tree, _ in atlas.spaces.values() for leaf in np.flatnonzero(tree.axis < 0).tolist()]
+    cells = [first + leaf for first, tree, _ in atlas.spaces.values() for leaf in tree.leaves()]
 
     def estimated(drawn: dict[int, int]) -> dict[int, int]:
         return {cell: math.ceil(drawn.get(cell, 0) / grain.sampled_share) + 1 for cell in cells}
@@ -185,10 +185,6 @@ def _drawn(rows: DataFrame, share: float) -> DataFrame:
     return rows.where(F.xxhash64("row_id", "cohort") < F.lit((share - 0.5) * 2.0**64))
 
 
-def _sample(rows: DataFrame, share: float) -> pa.Table:
-    return _drawn(rows, share).select("cohort", "vector").toArrow()
-
-
 def _cut_spaces(examples: Examples, sample: pa.Table, k: int, grain: _Grain, exact: bool) -> dict[int, Space]:
     width, share = len(examples.features), grain.sampled_share
     points = matrix(sample["vector"], width)

@@ -142,15 +142,11 @@ def _split_large_nodes(
     """
     levels, small = [], []
     while True:
+        is_listed = large_nodes <= _LISTED_NODES
         with ScratchScope() as scope:
             level = _split_level(rows.where("is_large"), growth, len(levels), largest)
-            if large_nodes <= _LISTED_NODES:
-                level, routed, large_nodes, largest = _route_by_lookup(rows, level, bound)
-            else:
-                level = scope.keep(level)
-                routed = None
-        if routed is None:
-            routed, large_nodes, largest = _route_by_join(rows, level, bound)
+            level = literal_table(level.sparkSession, level.collect(), level.schema) if is_listed else scope.keep(level)
+        routed, large_nodes, largest = (_route_by_lookup if is_listed else _route_by_join)(rows, level, bound)
         levels.append(level.select(*NODE_SCHEMA.names))
         rows = _descend(routed, growth.style, bound)
         if not large_nodes:
@@ -217,22 +213,16 @@ def _split_level(rows: DataFrame, growth: Growth, depth: int, largest: int) -> D
     )
 
 
-def _route_by_lookup(rows: DataFrame, level: DataFrame, bound: int) -> tuple[DataFrame, DataFrame, int, int]:
-    """A level of few nodes as constants, and what :func:`_route_by_join` returns."""
-    node = F.xxhash64(*NODE_KEY)
-    listed = level.withColumn("node", node).collect()
-    routes = {}
-    for route in filter(lambda own: own["is_route"], listed):
+def _route_by_lookup(rows: DataFrame, level: DataFrame, bound: int) -> tuple[DataFrame, int, int]:
+    """:func:`_route_by_join` for a level of so few nodes that its splits are written into the query."""
+    node, routes = F.xxhash64(*NODE_KEY), {}
+    for route in level.where("is_route").withColumn("node", node).collect():
         routes.setdefault(route["node"], []).append({name: route[name] for name in _ROUTE})
     children = [route[side] for own in routes.values() for route in own for side in ("left_bound", "right_bound")]
     route_type = f"array<{level.select(*_ROUTE).schema.simpleString()}>"
     table = F.expr(f"map_from_arrays({array_literal(routes, 'bigint')}, {array_literal(routes.values(), route_type)})")
-    return (
-        literal_table(rows.sparkSession, [own[:-1] for own in listed], level.schema),
-        rows.select("*", F.inline_outer(F.when(F.col("is_large"), table[node]))),
-        sum(size > bound for size in children),
-        max(children, default=0),
-    )
+    routed = rows.select("*", F.inline_outer(F.when(F.col("is_large"), table[node])))
+    return routed, sum(size > bound for size in children), max(children, default=0)
 
 
 def _route_by_join(rows: DataFrame, level: DataFrame, bound: int) -> tuple[DataFrame, int, int]:
@@ -242,7 +232,8 @@ def _route_by_join(rows: DataFrame, level: DataFrame, bound: int) -> tuple[DataF
     """
     routes = level.where("is_route").select(*NODE_KEY, *_ROUTE)
     large = f"count_if(left_bound > {bound}) + count_if(right_bound > {bound})"
-    count, large_children, largest = routes.selectExpr("count(*)", large, "max(greatest(left_bound, right_bound))").first()
+    figures = routes.selectExpr("count(*)", large, "max(greatest(left_bound, right_bound))")
+    count, large_children, largest = figures.first()
     return attach(rows, routes, NODE_KEY, "left", fact_bound=count), large_children, largest
 
 

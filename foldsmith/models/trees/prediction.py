@@ -76,7 +76,9 @@ def _walk_constant_tree(
 
     def condition(at: int) -> str:
         position, cut, left, right = steps[at].values()
-        return str(at) if left == at else f"if(_values[{position}] <= {literal(cut)}, {condition(left)}, {condition(right)})"
+        if left == at:
+            return str(at)
+        return f"if(_values[{position}] <= {literal(cut)}, {condition(left)}, {condition(right)})"
 
     if 0 < len(nodes) <= _COMPILED_NODES:
         arrived = rows.selectExpr("*", f"{condition(0)} AS _leaf")

@@ -34,23 +34,26 @@ def _border_keys(keys: DataFrame, ranks_for: Callable[[DataFrame], DataFrame]) -
     ``ranks_for`` names the ranks, given the ``size`` of every stratum. Rows are counted by ever longer prefixes of
     their keys, until the prefixes that hold a border have so few rows that one task can sort them.
     """
-    limit = GROUP_VALUES.of(keys.sparkSession)
+    limit, bucket = GROUP_VALUES.of(keys.sparkSession), ["stratum", "prefix"]
     near, wanted = keys.withColumn("prefix", F.lit("")), None
     for digits in range(_DIGITS_PER_PASS, _KEY_DIGITS, _DIGITS_PER_PASS):
-        counts = near.groupBy("stratum", "prefix", F.expr(f"left(key, {digits}) AS longer")).count()
+        longer = F.expr(f"left(key, {digits})")
+        counts = near.groupBy(*bucket, longer.alias("longer")).count()
         if wanted is None:
-            wanted = ranks_for(counts.groupBy("stratum").agg(F.expr("sum(count) AS size"))).withColumn("prefix", F.lit(""))
-        placed = counts.selectExpr("*", f"sum(count) {over(['stratum', 'prefix'], 'longer', ROWS_SO_FAR)} - count AS before")
-        holding = join_on(placed, wanted.select("stratum", "prefix", "rank"), ["stratum", "prefix"])
-        holding = holding.where("rank - before BETWEEN 0 AND count - 1")
-        wanted, borders, most = stash_measured(
-            holding.selectExpr("stratum", "longer AS prefix", "rank - before AS rank", "count"), "count(*)", "max(count)"
+            sizes = counts.groupBy("stratum").agg(F.expr("sum(count) AS size"))
+            wanted = ranks_for(sizes).withColumn("prefix", F.lit(""))
+        placed = counts.selectExpr("*", f"sum(count) {over(bucket, 'longer', ROWS_SO_FAR)} - count AS before")
+        holding = (
+            join_on(placed, wanted.select(*bucket, "rank"), bucket)
+            .where("rank - before BETWEEN 0 AND count - 1")
+            .selectExpr("stratum", "longer AS prefix", "rank - before AS rank", "count")
         )
-        prefixes = wanted.groupBy("stratum", "prefix").agg(F.expr("collect_list(rank) AS ranks"))
-        near = attach(keys.withColumn("prefix", F.left("key", F.lit(digits))), prefixes, ["stratum", "prefix"], fact_bound=borders)
-        if (most or 0) <= limit:
+        wanted, borders, most = stash_measured(holding, "count(*)", "coalesce(max(count), 0)")
+        prefixes = wanted.groupBy(*bucket).agg(F.expr("collect_list(rank) AS ranks"))
+        near = attach(keys.withColumn("prefix", longer), prefixes, bucket, fact_bound=borders)
+        if most <= limit:
             break
-    ranked = near.selectExpr("*", f"row_number() {over(['stratum', 'prefix'], 'key')} - 1 AS rank")
+    ranked = near.selectExpr("*", f"row_number() {over(bucket, 'key')} - 1 AS rank")
     return ranked.where("array_contains(ranks, rank)").select("stratum", "key")
 
 
@@ -111,4 +114,5 @@ def split_by_class(
     key = shuffle_key(id_column, seed)
     borders = _border_keys(rows.selectExpr(f"{quoted(label)} AS stratum", f"{key} AS key"), last_test_ranks)
     set_name = f"if({key} <= _last_test_key, 'test', 'train') AS set_name"
-    return attach(rows, borders.toDF(label, "_last_test_key"), [label], "left").selectExpr(*map(quoted, rows.columns), set_name)
+    bounded = attach(rows, borders.toDF(label, "_last_test_key"), [label], "left")
+    return bounded.selectExpr(*map(quoted, rows.columns), set_name)

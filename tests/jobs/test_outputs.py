@@ -152,7 +152,8 @@ def test_a_search_takes_its_grid_label_threshold_and_blocks_from_the_command_lin
     raw = pq.read_table(f"{odd_dir}/wine_samples.parquet").rename_columns({"quality": "grade"}).to_pylist()
     write_table(tmp_path, "wine_samples", raw)
     (tmp_path / "grids.json").write_text(json.dumps({"cart": [{"max_depth": 0}], "knn": [{"k": 1}]}))
-    options = f"--grids-file {tmp_path}/grids.json --label grade --good-from 0 --blocks 3 --validation-share 0.5 --seed 1"
+    options = f"--grids-file {tmp_path}/grids.json --label grade --good-from 0"
+    options += " --blocks 3 --validation-share 0.5 --seed 1"
     assert cli.main(["cart_grid_search", str(tmp_path), "--output-dir", str(tmp_path / "out"), *options.split()]) == 0
     assert [row["accuracy"] for row in stored(tmp_path / "out", "fold_scores/cart")] == [1, 1]
 

@@ -81,7 +81,8 @@ def test_arriving_analyses_are_scored_like_a_batch(spark, odd_dir, tmp_path):
         session.conf.set(limits.LITERAL_ROWS.key, literal_rows)
         pq.write_table(part, arrivals / f"{literal_rows}.parquet")
         scored = streams.stream_holdout_scoring(session, str(arrivals), str(tmp_path / "out"), model_dir=model)
-    assert_same_rows(scored, SavedClassifier(spark, model).score(read_table(spark, odd_dir, "wine_holdout"), "sample_id"))
+    analyses = read_table(spark, odd_dir, "wine_holdout")
+    assert_same_rows(scored, SavedClassifier(spark, model).score(analyses, "sample_id"))
     outcomes = {(row["outcome"], row["predicted"] is None) for row in records(scored)}
     assert outcomes == {("scored", False), ("rejected", True)}
 

@@ -85,6 +85,6 @@ def test_unstructured_vectors_are_searched_exactly_without_storing_visits(spark,
 
 
 def test_a_vote_needs_no_bound_on_the_number_of_labels(spark, tmp_path):
-    vectors = spark.range(3_300).selectExpr("id AS vec_id", "int(id % 1100) AS label", "array(float(label)) AS embedding")
-    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    columns = ("id AS vec_id", "int(id % 1100) AS label", "array(float(label)) AS embedding")
+    spark.range(3_300).selectExpr(*columns).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert by_key(embedding_knn_cv(spark, str(tmp_path), max_k=1, width=1), "k", "mean_accuracy")[1] > 0.95

@@ -51,7 +51,8 @@ def test_trees_match_brute_force(spark, style, subtree_rows, monkeypatch):
 
 def test_a_grid_may_hold_any_number_of_leaf_sizes(spark):
     table = literal_table(spark, tied_rows(), SCHEMA).drop("is_train")
-    sample, settings = Sample.of(records(table), "id", FEATURES, "y"), [TreeLimits(2, leaf) for leaf in range(70, 0, -2)]
+    sample = Sample.of(records(table), "id", FEATURES, "y")
+    settings = [TreeLimits(2, leaf) for leaf in range(70, 0, -2)]
     expected = [
         {"grid_order": order, **row}
         for order, setting in enumerate(settings)

@@ -106,15 +106,17 @@ def test_only_the_schedule_decides_a_network_and_no_memory_bound(spark, tight_sp
 
 
 def test_a_diverging_network_keeps_its_best_weights(spark):
-    ((wild, idle),) = fit_networks(noisy_examples(spark), [NetworkDesign((3,), 1e6), NetworkDesign((3,), 1e-30)]).values()
+    designs = [NetworkDesign((3,), 1e6), NetworkDesign((3,), 1e-30)]
+    ((wild, idle),) = fit_networks(noisy_examples(spark), designs).values()
     assert wild == idle
 
 
 @pytest.mark.parametrize(("family", "setting"), [(LOGISTIC, Penalty()), (KNN, Voters(3))], ids=["logistic", "knn"])
 def test_more_models_than_can_be_shared_are_worked_on_in_batches(spark, family, setting):
     def examples(session):
-        columns = ("id", "id % 3 * 7 - 7 AS site", "sin(id) AS a", "int(sin(id) > cos(3 * id)) AS y", "id < 90 AS is_train")
-        return Examples.of(session.range(120).selectExpr(*columns), "id", "a", "y", [0, 1], cohort="site")
+        columns = ("id", "id % 3 * 7 - 7 AS site", "sin(id) AS a", "int(sin(id) > cos(3 * id)) AS y")
+        rows = session.range(120).selectExpr(*columns, "id < 90 AS is_train")
+        return Examples.of(rows, "id", "a", "y", [0, 1], cohort="site")
 
     session = spark.newSession()
     session.conf.set(limits.SHARED_MODELS.key, 2)

@@ -40,7 +40,7 @@ def test_columns_are_found_by_name_and_bad_lines_are_set_aside(spark, tmp_path):
 
 @pytest.mark.parametrize("parts", [1, 4])
 def test_only_the_header_may_start_with_a_byte_order_mark(spark, tmp_path, parts):
-    files = {"data": ["ph,quality", *["﻿3.2,6"] * 39], "lone": ["﻿", "ph", "3", "﻿"]}
+    files = {"data": ["ph,quality", *["\ufeff3.2,6"] * 39], "lone": ["\ufeff", "ph", "3", "\ufeff"]}
     for name, lines in files.items():
         (tmp_path / f"file_name={name}").mkdir()
         for part, own in enumerate(batched(lines, len(lines) // parts)):
