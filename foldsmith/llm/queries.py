@@ -13,7 +13,7 @@ from foldsmith.llm.mixing import cycling_weights, mix_sources
 from foldsmith.llm.pii import find_personal_data, train_span_model
 from foldsmith.llm.pii_examples import made_up_examples
 from foldsmith.llm.repeats import remove_repeats
-from foldsmith.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from foldsmith.llm.sentence_pieces import PieceModel, round_trip_pieces
 from foldsmith.llm.token_counts import count_tokens
 from foldsmith.llm.top_k import quantise, top_k_inner_product
 from foldsmith.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -47,7 +47,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_PAIR_
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = PIECE_FILE) -> DataFrame:
     """Encode every document and decode it again; report the number of ids and digests of ids and decoded text."""
     model = PieceModel(tokenizer_path(tokenizer))
-    return decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model).selectExpr(
+    return round_trip_pieces(read_table(spark, data_dir, "documents"), model).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",

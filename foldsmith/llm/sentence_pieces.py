@@ -31,7 +31,18 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text")
     Null and empty texts give no ids. Every row is encoded on its own, so repeated rows stay, an empty table stays
     empty and nothing is shuffled.
     """
-    return docs.withColumn("ids", map_texts(text_column, model.encode, "array<int>"))
+    return docs.withColumn("ids", map_texts(text_column, model.encode, "array<int>", once=True))
+
+
+def round_trip_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
+    """:func:`encode_pieces` and then :func:`decode_pieces`, without the ids leaving the worker in between."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts)
+        return pa.StructArray.from_arrays([ids, model.decode(ids)], ["ids", "decoded"])
+
+    trip = docs.withColumn("ids", map_texts(text_column, there_and_back, "ids array<int>, decoded string", once=True))
+    return trip.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids_column: str = "ids") -> DataFrame:

@@ -27,13 +27,17 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
 
 
-def map_texts(name: str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply a function from texts to as many results to a column, slice by slice."""
+def map_texts(name: str, compute: Callable[[pa.Array], pa.Array], result_type: str, once: bool = False) -> Column:
+    """Apply a function from texts to as many results to a column, slice by slice.
+
+    With ``once`` the optimiser may not repeat the call for each later use of the result, nor move filters past it.
+    """
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
 
-    return F.arrow_udf(in_slices, result_type)(F.expr(text_sql(name)))
+    function = F.arrow_udf(in_slices, result_type)
+    return (function.asNondeterministic() if once else function)(F.expr(text_sql(name)))
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
