@@ -5,7 +5,7 @@
 3. A bucket sorts the suffixes that run forwards from its anchors, and those that run backwards. Two windows are
    equal exactly if their anchors agree far enough in both directions.
 4. A seed too common for one bucket is dealt over several. Each of those passes on one of every set of equal
-   windows, now keyed by the whole window, and the steps repeat on these.
+   windows, keyed by nearly the whole window and later by all of it, and the steps repeat with the stretches as texts.
 
 Hashes only route and order. Every removal rests on a comparison of bytes.
 """
@@ -26,7 +26,7 @@ from foldsmith.limits import Limit
 from foldsmith.llm.anchors import RollingHash, anchored_runs
 from foldsmith.llm.ragged import bounded_slices, from_lists, offsets_of, owners, ranges, runs, scramble, to_lists
 from foldsmith.llm.suffix_sort import sort_suffixes
-from foldsmith.llm.tables import gathered, keyed, map_groups, operator_scope, stash_measured, task_count
+from foldsmith.llm.tables import gathered, keyed, map_buckets, operator_scope, stash_measured, task_count
 from foldsmith.llm.texts import cut_bytes, distinct, flat_bytes, text_slices
 from foldsmith.operators.joins import attach, union_all
 from foldsmith.sources.scratch import release, stash
@@ -38,8 +38,14 @@ BUCKET_ANCHORS = Limit("spark.foldsmith.llm.bucketAnchors", 20_000)
 _PIECE_WINDOWS = 1 << 16
 _STRETCH_BYTES = 2 << 20
 
+# The first sort passes windows on in runs of up to this many, keyed by the bytes that they have in common.
+_BUNDLED_WINDOWS = 16
+
+# A piece is known by its document and the place there at which it begins.
+_PIECE = ("id", "origin")
 _RUN = ("start", "windows", "lead", "key")
-_RUNS_SCHEMA = ", ".join(f"{name} bigint" for name in ("id", *_RUN))
+_RUNS_SCHEMA = ", ".join(f"{name} bigint" for name in (*_PIECE, *_RUN))
+_RESULT_SCHEMA = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
 def remove_repeats(
@@ -57,23 +63,23 @@ def remove_repeats(
     with operator_scope(docs.sparkSession) as scope:
         texts = keyed(docs, id_column, data=f"binary(coalesce(string({quoted(text_column)}), ''))")
         pieces = _pieces(texts, window)
-        unsettled = pieces.mapInArrow(partial(_find_anchors, window=window), _RUNS_SCHEMA)
+        unsettled = stash(pieces.mapInArrow(partial(_find_anchors, window=window), _RUNS_SCHEMA))
         repeated, more = [], True
         while more:
-            outcome, more = _settle(unsettled, pieces, window)
-            repeated.append(outcome.where("key IS NULL"))
-            unsettled = outcome.where("key IS NOT NULL")
+            outcome, more = _settle(unsettled, pieces, window, 1 if repeated else min(_BUNDLED_WINDOWS, window))
+            repeated.append(outcome.where("key IS NULL AND windows > 0"))
+            unsettled = outcome.where("key IS NOT NULL").drop("data")
+            pieces = outcome.where("data IS NOT NULL").select(*_PIECE, "data")
         spans = F.expr(f"collect_list(struct(start, start + windows + {window - 1} AS end)) AS spans")
         covered = scope.keep(union_all(repeated).groupBy("id").agg(spans))
-    schema = f"{quoted(id_column)} bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+    schema = f"{quoted(id_column)} bigint, {_RESULT_SCHEMA}"
     return texts.join(covered, "id", "left").mapInArrow(partial(_cut_out, id_column=id_column), schema)
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
-    numbers = f"sequence(0, (length(data) - {window}) DIV {_PIECE_WINDOWS})"
-    piece = f"substring(data, int(number * {_PIECE_WINDOWS}) + 1, {_PIECE_WINDOWS + window - 1})"
-    long_enough = texts.where(f"length(data) >= {window}")
-    return long_enough.selectExpr("id", f"posexplode(transform({numbers}, number -> {piece})) AS (piece, data)")
+    origins = f"sequence(0L, length(data) - {window}, {_PIECE_WINDOWS})"
+    piece = f"struct(origin AS origin, substring(data, int(origin) + 1, {_PIECE_WINDOWS + window - 1}) AS data)"
+    return texts.where(f"length(data) >= {window}").selectExpr("id", f"inline(transform({origins}, origin -> {piece}))")
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -83,31 +89,34 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     def runs_of(pieces: pa.RecordBatch) -> pa.RecordBatch:
         found = anchored_runs(*flat_bytes(pieces["data"]), window, rolling)
         rows = found.pop("row")
-        found["start"] += pieces["piece"].to_numpy()[rows] * np.int64(_PIECE_WINDOWS)
-        return pa.record_batch({"id": pieces["id"].to_numpy()[rows], **found})
+        ids, origins = (pieces[name].to_numpy()[rows] for name in _PIECE)
+        return pa.record_batch({"id": ids, "origin": origins, **found, "start": origins + found["start"]})
 
     return gathered(runs_of(batch[rows]) for batch in batches for rows in text_slices(batch["data"], longest))
 
 
-def _settle(unsettled: DataFrame, pieces: DataFrame, window: int) -> tuple[DataFrame, int]:
-    """Runs of windows proven to repeat (with a null ``key``) and runs to look at again, and the number of those."""
+def _settle(anchors: DataFrame, pieces: DataFrame, window: int, bundle: int) -> tuple[DataFrame, int]:
+    """The outcome of one sort, and the number of runs in it that need another.
+
+    It holds runs of windows proven to repeat, runs to look at again (with a ``key``) and their pieces (with ``data``).
+    """
     spark = pieces.sparkSession
     limit = max(BUCKET_ANCHORS.of(spark), 2)
-    anchors = stash(unsettled)
     seeds, n_seeds, n_anchors = stash_measured(
         anchors.groupBy("key").count().where("count > 1"), "count(*)", "coalesce(sum(count), 0)"
     )
     wanted = (
         attach(anchors, seeds.selectExpr("key", f"ceil(count / {limit}) AS parts"), ["key"], fact_bound=n_seeds)
-        .groupBy("id", F.expr(f"int(start DIV {_PIECE_WINDOWS})").alias("piece"))
+        .groupBy(*_PIECE)
         .agg(F.collect_list(F.struct(*_RUN, "parts")).alias("runs"))
     )
     buckets = task_count(spark, n_anchors, limit)
-    stretches = pieces.join(wanted, ["id", "piece"]).mapInArrow(
+    stretches = pieces.join(wanted, list(_PIECE)).mapInArrow(
         partial(_cut_stretches, window=window, buckets=buckets),
         "bucket bigint, key bigint, dealt boolean, lead bigint, data binary, ids array<bigint>, starts array<bigint>",
     )
-    outcome = map_groups(stretches, ["bucket"], partial(_match_bucket, window=window), _RUNS_SCHEMA, buckets)
+    match = partial(_match_bucket, window=window, bundle=bundle)
+    outcome = map_buckets(stretches, match, f"{_RUNS_SCHEMA}, data binary", buckets)
     result = stash_measured(outcome, "count(key)")
     release(anchors, seeds)
     return result
@@ -117,32 +126,34 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
     """The bytes that each run covers. Equal stretches travel once, with the ``ids`` and ``starts`` of all."""
     for batch in batches:
         data, lengths = flat_bytes(batch["data"])
-        origins = offsets_of(lengths)[:-1] - batch["piece"].to_numpy() * np.int64(_PIECE_WINDOWS)
+        origins = offsets_of(lengths)[:-1] - batch["origin"].to_numpy()
         all_runs, rows = batch["runs"].flatten(), owners(batch["runs"].value_lengths().to_numpy())
         all_sizes = all_runs.field("windows").to_numpy() + window - 1
         for part in bounded_slices(all_sizes, _STRETCH_BYTES):
             starts, _, leads, keys, parts = (field.to_numpy() for field in all_runs[part].flatten())
             ids, sizes = batch["id"].to_numpy()[rows[part]], all_sizes[part]
             stretches = cut_bytes(data[ranges(origins[rows[part]] + starts, sizes)], offsets_of(sizes)[:-1])
-            stretches, which = distinct(stretches)
-            order, copies = np.argsort(which, kind="stable"), np.bincount(which)
-            first = order[offsets_of(copies)[:-1]]
-            salts = scramble(scramble(ids[first].view(np.uint64)) + starts[first].view(np.uint64)).view(np.int64)
-            routes = scramble(keys[first].view(np.uint64)).view(np.int64) % buckets + salts % parts[first]
+            # A run's bucket depends on nothing but the run, so a retried task deals its runs the same way again.
+            salts = scramble(scramble(ids.view(np.uint64)) + starts.view(np.uint64)).view(np.int64) % parts
+            routes = (scramble(keys.view(np.uint64)).view(np.int64) % buckets + salts) % buckets
+            alike = distinct(stretches)[1] * np.int64(buckets) + routes
+            order = np.argsort(alike, kind="stable")
+            firsts, copies = runs(alike[order])
+            first = order[firsts]
             yield pa.record_batch(
                 {
-                    "bucket": routes % buckets,
+                    "bucket": routes[first],
                     "key": keys[first],
                     "dealt": parts[first] > 1,
                     "lead": leads[first],
-                    "data": stretches.cast(pa.binary()),
+                    "data": stretches.take(first).cast(pa.binary()),
                     "ids": to_lists(ids[order], copies),
                     "starts": to_lists(starts[order], copies),
                 }
             )
 
 
-def _match_bucket(bucket: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+def _match_bucket(bucket: pa.RecordBatch, window: int, bundle: int) -> Iterator[pa.RecordBatch]:
     bucket = bucket.sort_by("key")
     stretches, which = distinct(bucket["data"])
     first = np.unique(which, return_index=True)[1]
@@ -156,26 +167,40 @@ def _match_bucket(bucket: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatc
     twinned, leading = _equal_windows(data, sizes, leads, keys, window)
     twinned |= (np.bincount(stretch_of_place) > 1)[stretch]
 
-    firsts, lengths = runs(stretch, twinned)
-    firsts, lengths = firsts[twinned[firsts]], lengths[twinned[firsts]]
+    firsts, lengths = _runs_where(twinned, stretch)
     n_runs = np.bincount(stretch[firsts], minlength=len(sizes))
     run = ranges(offsets_of(n_runs)[stretch_of_place], n_runs[stretch_of_place])
     place = owners(n_runs[stretch_of_place])
-    yield _runs_batch(ids[place], starts[place] + shift[firsts[run]], lengths[run], pa.nulls(len(run), pa.int64()))
+    yield _outcome(id=ids[place], start=starts[place] + shift[firsts[run]], windows=lengths[run])
 
     if dealt.any():
-        rolling, offsets, window_offsets = RollingHash(_STRETCH_BYTES + 2 * window), offsets_of(sizes), offsets_of(n_windows)
-        for part in bounded_slices(sizes, _STRETCH_BYTES):
-            own = np.arange(window_offsets[part.start], window_offsets[part.stop])
-            own = own[leading[own] & dealt[stretch[own]]]
-            hashes = rolling.of(data[offsets[part.start] : offsets[part.stop]], window).view(np.int64)
-            hashes = hashes[offsets[stretch[own]] - offsets[part.start] + shift[own]]
-            place = offsets_of(places)[first[stretch[own]]]
-            yield _runs_batch(ids[place], starts[place] + shift[own], np.ones_like(own), hashes)
-
-
-def _runs_batch(ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, keys) -> pa.RecordBatch:
-    return pa.record_batch([ids, starts, windows, np.zeros_like(starts), keys], ["id", *_RUN])
+        ids, origins = ids[offsets_of(places)[first]], starts[offsets_of(places)[first]]
+        yield _outcome(id=ids[dealt], origin=origins[dealt], data=stretches.filter(dealt))
+        lead = leads[stretch].astype(np.int32) - shift
+        firsts, lengths = _runs_where(leading & dealt[stretch], stretch, lead // bundle)
+        own, lead, shift = stretch[firsts], lead[firsts].astype(np.int64), shift[firsts]
+        keys = _hashes_at(data, offsets_of(sizes)[own] + shift + lead % bundle, window - bundle + 1)
+        ids, origins = ids[own], origins[own]
+        yield _outcome(id=ids, origin=origins, start=origins + shift, windows=lengths, lead=lead, key=keys)
+
+
+def _runs_where(chosen: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    firsts, lengths = runs(chosen, *keys)
+    return firsts[chosen[firsts]], lengths[chosen[firsts]]
+
+
+def _hashes_at(data: np.ndarray, ascending_places: np.ndarray, length: int) -> np.ndarray:
+    rolling, hashes = RollingHash(_PIECE_WINDOWS + length), np.empty(len(ascending_places), np.uint64)
+    for first, number in zip(*runs(ascending_places // _PIECE_WINDOWS)):
+        places = ascending_places[first : first + number]
+        hashes[first : first + number] = rolling.of(data[places[0] : places[-1] + length], length)[places - places[0]]
+    return hashes.view(np.int64)
+
+
+def _outcome(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    size = len(columns["id"])
+    unset = dict.fromkeys((*_PIECE, *_RUN), pa.nulls(size, pa.int64()))
+    return pa.record_batch({**unset, "data": pa.nulls(size, pa.binary()), **columns})
 
 
 def _equal_windows(

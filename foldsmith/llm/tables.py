@@ -23,6 +23,8 @@ _OUTPUT_ROWS = 50_000
 _OUTPUT_BYTES = 16 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+GroupWork = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
+
 
 @contextmanager
 def operator_scope(spark: SparkSession) -> Iterator[ScratchScope]:
@@ -78,19 +80,21 @@ def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
-def map_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
-    schema: str,
-    tasks: int,
-) -> DataFrame:
+def map_groups(rows: DataFrame, keys: Sequence[str], compute: GroupWork, schema: str, tasks: int) -> DataFrame:
     """Call a function on each group of rows with equal integer keys. The caller bounds the size of a group.
 
     Unlike ``applyInArrow`` this moves many small groups per batch, and adaptive execution, which goes by bytes,
     cannot leave much arithmetic on few bytes to a single task.
     """
+    return _map_dealt_groups(rows.repartition(tasks, *keys), keys, compute, schema)
+
+
+def map_buckets(rows: DataFrame, compute: GroupWork, schema: str, buckets: int) -> DataFrame:
+    """:func:`map_groups` by a ``bucket`` that counts from 0. Each gets its own task; hashed, some would share one."""
+    return _map_dealt_groups(rows.repartitionById(buckets, F.col("bucket").cast("int")), ["bucket"], compute, schema)
+
 
+def _map_dealt_groups(rows: DataFrame, keys: Sequence[str], compute: GroupWork, schema: str) -> DataFrame:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in batches:
             columns = [batch[key].to_numpy() for key in keys]
@@ -101,7 +105,7 @@ def map_groups(
         groups = (pa.concat_batches([piece for _, piece in own]) for _, own in groupby(pieces(batches), itemgetter(0)))
         return gathered(result for group in groups for result in compute(group))
 
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(each_group, schema)
+    return rows.sortWithinPartitions(*keys).mapInArrow(each_group, schema)
 
 
 def gathered(batches: Iterable[pa.RecordBatch], rows: int = _OUTPUT_ROWS) -> Iterator[pa.RecordBatch]:
