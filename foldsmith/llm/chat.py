@@ -112,7 +112,8 @@ def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate(), seg
     tail = len(template.turn_end)
     so_far = f"sum(length(head) + length(body) + {tail}) {over(_SEGMENT, 'turn, message_id', ROWS_SO_FAR)}"
     placed = turns.selectExpr("*", f"int({so_far}) - {tail} AS end")
-    turn = f"struct(end - length(body) AS start, end, trained, concat(head, body, {literal(template.turn_end)}) AS text)"
+    text = f"concat(head, body, {literal(template.turn_end)})"
+    turn = f"struct(end - length(body) AS start, end, trained, {text} AS text)"
     return (
         placed.groupBy(*_SEGMENT)
         .agg(F.expr(f"sort_array(collect_list({turn})) AS turns"))

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.tables import gathered, stash_measured
-from foldsmith.sources.scratch import release
+from foldsmith.llm.tables import gathered
+from foldsmith.sources.scratch import release, stash_measured
 
 _LINKS_AT_ONCE = 1_000_000
 

@@ -21,10 +21,10 @@ from foldsmith.limits import Limit
 from foldsmith.llm.components import connected_components, smallest_reachable
 from foldsmith.llm.overlaps import overlap_counts
 from foldsmith.llm.ragged import from_lists, to_lists, totals
-from foldsmith.llm.tables import keyed, map_groups, operator_scope, stash_measured, task_count
+from foldsmith.llm.tables import keyed, map_groups, operator_scope, task_count
 from foldsmith.llm.vectors import MATRIX_CELLS, as_matrix, is_finite_sql, sample_vectors
 from foldsmith.operators.joins import attach
-from foldsmith.sources.scratch import stash
+from foldsmith.sources.scratch import stash, stash_measured
 
 # Vectors aimed at per part of an inverted list. A longer list is cut into parts that meet two at a time.
 LIST_ROWS = Limit("spark.foldsmith.llm.listRows", 1_000)

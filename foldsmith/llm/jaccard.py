@@ -25,10 +25,10 @@ from foldsmith.llm.components import connected_components, smallest_reachable
 from foldsmith.llm.overlaps import overlap_counts
 from foldsmith.llm.ragged import from_lists
 from foldsmith.llm.shingles import ShingleCensus
-from foldsmith.llm.tables import keyed, map_groups, operator_scope, stash_measured, task_count
+from foldsmith.llm.tables import keyed, map_groups, operator_scope, task_count
 from foldsmith.llm.texts import text_sql
 from foldsmith.operators.joins import attach
-from foldsmith.sources.scratch import stash
+from foldsmith.sources.scratch import stash, stash_measured
 
 # Rows aimed at per block. A row counts once more for every 512 shingles that it holds.
 BLOCK_ROWS = Limit("spark.foldsmith.llm.blockRows", 1_000)
@@ -114,7 +114,8 @@ def _multiply(rows: DataFrame, least: Fraction, count_links: bool) -> DataFrame:
 def _crowded_families(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
     """The families that need several ``blocks``, with their number of ``members``, and how many there are."""
     blocks = F.expr(f"least(ceil(sum(weight) / {block_rows}), count(*)) AS blocks")
-    return stash_measured(rows.groupBy("family").agg(blocks, F.expr("count(*) AS members")).where("blocks > 1"), "count(*)")
+    families = rows.groupBy("family").agg(blocks, F.expr("count(*) AS members"))
+    return stash_measured(families.where("blocks > 1"), "count(*)")
 
 
 def _with_envoys(crowd: DataFrame) -> DataFrame:
@@ -176,5 +177,5 @@ def _link_tile(tile: pa.RecordBatch, least: Fraction) -> Iterator[pa.RecordBatch
     left, right = np.nonzero(linked)
     partners = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
     roots = smallest_reachable(len(ids), left, right)
-    result = {"id": ids, "parent": ids[roots], "partners": partners.astype(np.int64), "escorted": tile["envoy"].take(roots)}
-    yield pa.record_batch(result).filter(partners > 0)
+    result = {"id": ids, "parent": ids[roots], "partners": partners.astype(np.int64)}
+    yield pa.record_batch({**result, "escorted": tile["envoy"].take(roots)}).filter(partners > 0)

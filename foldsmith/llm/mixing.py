@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import array_literal, literal, quoted
-from foldsmith.llm.tables import keyed, running_sum, stash_measured
+from foldsmith.llm.tables import keyed, running_sum
 from foldsmith.llm.texts import text_sql
 from foldsmith.operators.joins import attach
-from foldsmith.sources.scratch import stash
+from foldsmith.sources.scratch import stash, stash_measured
 from foldsmith.sources.tables import literal_table
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -83,7 +83,8 @@ def mix_sources(
         raise ValueError("budget_share must not be negative and max_epochs must be at least 1")
     size = f"bigint(regexp_count({text_sql(text_column)}, {literal(_WORD)}))"
     sized = stash(keyed(docs, id_column, source=f"string({quoted(source_column)})", size=size))
-    queued = running_sum(sized.withColumn("draw", F.xxhash64("id", F.lit(seed))), ["source", "draw", "id"], "size", "end")
+    shuffled = sized.withColumn("draw", F.xxhash64("id", F.lit(seed)))
+    queued = running_sum(shuffled, ["source", "draw", "id"], "size", "end")
     sources = queued.groupBy("source").agg(F.expr("sum(size) AS source_size"), F.expr("min(end - size) AS start"))
     sources, n_sources, words = stash_measured(sources, "count(*)", "coalesce(sum(source_size), 0)")
     budget = float(budget_share * words)

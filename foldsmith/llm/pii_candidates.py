@@ -36,9 +36,15 @@ GENERATORS = (
     Generator("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "has.digit", True),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", "has.digit", True),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", "has.digit", True),
-    Generator("email", rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,5}}", "has.spelt_at"),
+    Generator(
+        "email", rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,5}}", "has.spelt_at"
+    ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?!\w)", "has.colon"),
-    Generator("card", r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|[0-9]{6}\1[0-9]{4,5})(?![0-9])", "has.digit"),
+    Generator(
+        "card",
+        r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|[0-9]{6}\1[0-9]{4,5})(?![0-9])",
+        "has.digit",
+    ),
     Generator(
         "phone",
         r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)"
@@ -80,7 +86,8 @@ _IPV6 = literal(r"^(?:(?:[^:]+:){7}[^:]+|(?:[^:]+:)*[^:]+::(?:[^:]+:)*[^:]+)$")
 
 # Whether a span is well formed for its kind.
 _VALID = {
-    "email": f"contains(found.text, '@') AND NOT contains(found.text, ' ') OR found.text RLIKE {literal(r'\W[a-z]{2,6}$')}",
+    "email": "contains(found.text, '@') AND NOT contains(found.text, ' ')"
+    f" OR found.text RLIKE {literal(r'\W[a-z]{2,6}$')}",
     "ip": f"if(contains(found.text, ':'), found.text RLIKE {_IPV6},"
     " forall(split(found.text, '[.]'), part -> coalesce(try_cast(part AS INT), 256) <= 255))",
     "card": f"if(length(digits) BETWEEN if(found.strict, 14, 13) AND 19, {_LUHN}, false)",

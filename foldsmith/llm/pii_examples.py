@@ -94,10 +94,12 @@ def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 42) ->
         return f"{array_literal(options, 'string')}[{draw(str(len(options)), salt)}]"
 
     signs = "decode(sign, '#', '0123456789', '%', '23456789', '~', '0123456789abcdef', '*', 'aeiloprstm', sign)"
-    fill = f"array_join(transform(split(shape, ''), (sign, at) -> substring({signs}, {draw(f'length({signs})', 'at')} + 1, 1)), '')"
+    drawn = f"substring({signs}, {draw(f'length({signs})', 'at')} + 1, 1)"
+    fill = f"array_join(transform(split(shape, ''), (sign, at) -> {drawn}), '')"
     luhn = (
         "pmod(-aggregate(transform(reverse(regexp_extract_all(value, '[0-9]', 0)), (digit, at) -> "
-        "int(if(at % 2 = 1, digit, translate(digit, '0123456789', '0246813579')))), 0, (total, one) -> total + one), 10)"
+        "int(if(at % 2 = 1, digit, translate(digit, '0123456789', '0246813579')))), "
+        "0, (total, one) -> total + one), 10)"
     )
     account = (
         "98 - aggregate(regexp_extract_all(concat(substring(value, 5), left(value, 2), '00'), '[0-9A-Z]', 0), 0, "

@@ -26,10 +26,10 @@ from foldsmith.limits import Limit
 from foldsmith.llm.anchors import RollingHash, anchored_runs
 from foldsmith.llm.ragged import bounded_slices, from_lists, offsets_of, owners, ranges, runs, scramble, to_lists
 from foldsmith.llm.suffix_sort import sort_suffixes
-from foldsmith.llm.tables import gathered, keyed, map_buckets, operator_scope, stash_measured, task_count
+from foldsmith.llm.tables import gathered, keyed, map_buckets, operator_scope, task_count
 from foldsmith.llm.texts import cut_bytes, distinct, flat_bytes, text_slices
 from foldsmith.operators.joins import attach, union_all
-from foldsmith.sources.scratch import release, stash
+from foldsmith.sources.scratch import release, stash, stash_measured
 
 # Anchors aimed at per bucket. A seed with more than this is dealt over several buckets.
 BUCKET_ANCHORS = Limit("spark.foldsmith.llm.bucketAnchors", 20_000)

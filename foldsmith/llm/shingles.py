@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.llm.ragged import offsets_of, ranges, reduce_each, runs, scramble, to_lists, totals
-from foldsmith.llm.tables import map_groups, stash_measured, task_count
+from foldsmith.llm.tables import map_groups, task_count
 from foldsmith.llm.texts import cut_bytes, distinct, flat_bytes, split_words, text_slices
+from foldsmith.sources.scratch import stash_measured
 
 _ENTRIES_PER_BUCKET = 1_000_000
+_PACKETS = "bucket bigint, shingles binary, ids binary"
 
 # A shingle that this many documents of one slice share is frequent. The commonest of those are counted ahead and
 # never gathered in one task; any other is too rare to swell its bucket.
@@ -92,9 +94,9 @@ class ShingleCensus:
         holders = pd.Series(frequent["holders"].to_numpy(), frequent["shingle"].to_numpy())
         buckets = task_count(self._docs.sparkSession, self.entries, _ENTRIES_PER_BUCKET)
         deal = partial(_deal_entries, width=self._width, frequent=holders.index, buckets=buckets)
-        packets = self._docs.mapInArrow(deal, "bucket bigint, shingles binary, ids binary")
+        packets = self._docs.mapInArrow(deal, _PACKETS)
         keep = partial(_keep_shared, frequent=holders, homes=buckets)
-        shared = map_groups(packets, ["bucket"], keep, "bucket bigint, shingles binary, ids binary, grades binary", buckets)
+        shared = map_groups(packets, ["bucket"], keep, f"{_PACKETS}, grades binary", buckets)
         home = F.arrow_udf(lambda ids: pa.array(_home(ids.to_numpy(), buckets), pa.int64()), "bigint")
         parts = shared.unionByName(wanted.withColumn("bucket", home("id")), allowMissingColumns=True)
         schema = "id bigint, size bigint, copies bigint, shingles array<bigint>, family bigint"

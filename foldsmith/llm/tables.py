@@ -10,7 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
@@ -65,16 +65,6 @@ def keyed(rows: DataFrame, id_column: str, **values: str) -> DataFrame:
     return one_row_per_id(rows.selectExpr(f"bigint({quoted(id_column)}) AS id", *columns), "id", list(values))
 
 
-def stash_measured(rows: DataFrame, *aggregates: str) -> tuple:
-    """Stash the rows, and return them with the value of each SQL aggregate, taken during the write."""
-    seen = Observation()
-    table = stash(rows.observe(seen, *[F.expr(text).alias(f"_{place}") for place, text in enumerate(aggregates)]))
-    # Spark reports nothing if it finds the rows empty before they reach the observation.
-    if seen._jo.getRow().length():
-        return table, *seen.get.values()
-    return table, *table.selectExpr(*aggregates).first()
-
-
 def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
     """Enough tasks to keep every core busy and each within its share of the work."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from foldsmith.functions.sql import quoted
 from foldsmith.limits import Limit
 from foldsmith.llm.ragged import offsets_of, owners, ranges, runs, to_lists, totals
-from foldsmith.llm.tables import keyed, operator_scope, stash_measured, task_count
+from foldsmith.llm.tables import keyed, operator_scope, task_count
 from foldsmith.llm.vectors import MATRIX_CELLS, as_matrix, sample_vectors
-from foldsmith.sources.scratch import stash
+from foldsmith.sources.scratch import stash, stash_measured
 
 # Numbers aimed at per cell, the part of a ring that one task holds: 65,536 vectors of 64.
 CELL_VALUES = Limit("spark.foldsmith.llm.cellValues", 1 << 22)
@@ -206,7 +206,8 @@ class _Index:
         tasks = task_count(queries.sparkSession, directory.cells.sum(), 4)
         rows = self.items.unionByName(visits, allowMissingColumns=True).withColumn("asks", F.isnotnull("floor"))
         dealt = rows.repartitionById(tasks, F.col("cell").cast("int")).sortWithinPartitions("cell", "asks", "distance")
-        return dealt.mapInArrow(partial(_search_cells, directory=directory, k=k, exclude_own_id=exclude_own_id), _MATCHES)
+        search = partial(_search_cells, directory=directory, k=k, exclude_own_id=exclude_own_id)
+        return dealt.mapInArrow(search, _MATCHES)
 
 
 def _search_cells(
@@ -252,7 +253,8 @@ class _Cell:
                 askers = np.flatnonzero(going & (choices == annulus))
                 for part in np.array_split(askers, math.ceil(len(askers) * self._step / MATRIX_CELLS)):
                     row, match, score = self._leaders(annulus, vectors[part], floors[part], k + exclude_own_id)
-                    found.append(np.stack([part[row], match, score])[:, (ids[part[row]] != match) | (not exclude_own_id)])
+                    allowed = (ids[part[row]] != match) | (not exclude_own_id)
+                    found.append(np.stack([part[row], match, score])[:, allowed])
             best = np.concatenate(found, axis=1)
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             rank = ranges(1, runs(best[0])[1])

@@ -11,7 +11,8 @@ from foldsmith.llm.top_k import CELL_VALUES
 def cramped_spark(spark):
     """A session whose bounds are so low that a few hundred rows take every path meant for hot keys."""
     session = spark.newSession()
-    for limit, value in {BROADCAST_ROWS: 20, BLOCK_ROWS: 12, BUCKET_ANCHORS: 40, LIST_ROWS: 25, CELL_VALUES: 160}.items():
+    bounds = {BROADCAST_ROWS: 20, BLOCK_ROWS: 12, BUCKET_ANCHORS: 40, LIST_ROWS: 25, CELL_VALUES: 160}
+    for limit, value in bounds.items():
         session.conf.set(limit.key, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

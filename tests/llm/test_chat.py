@@ -20,16 +20,19 @@ def log(spark, events):
 
 
 def test_histories_fold_into_final_messages(spark):
+    def event(seq, kind, text=None, role=None):
+        return seq, kind, role, text
+
     histories = [
-        [(1, "message", "user", "Hel"), (2, "delta", None, "l"), (2, "delta", None, "l"), (3, "delta", None, "o")],
-        [(1, "message", "user", "typo"), (2, "edit", None, "fixed")],
-        [(1, "delta", "assistant", "old"), (2, "regenerate", None, None), (3, "delta", None, "a"), (4, "delta", None, "a")],
-        [(1, "message", "user", "gone"), (2, "delete", None, None), (3, "delta", None, "late")],
-        [(1, "message", "user", "gone"), (2, "delete", None, None), (3, "edit", "system", "back")],
-        [(None, "delta", None, "first "), (1, "delta", None, "b"), (1, "delta", None, "a"), (2, None, "user", "ignored")],
-        [(1, "delta", None, "!"), (1, "edit", None, "x"), (1, "edit", None, "y"), (2, "typing", None, "ignored")],
+        [event(1, "message", "Hel", "user"), event(2, "delta", "l"), event(2, "delta", "l"), event(3, "delta", "o")],
+        [event(1, "message", "typo", "user"), event(2, "edit", "fixed")],
+        [event(1, "delta", "old", "assistant"), event(2, "regenerate"), event(3, "delta", "a"), event(4, "delta", "a")],
+        [event(1, "message", "gone", "user"), event(2, "delete"), event(3, "delta", "late")],
+        [event(1, "message", "gone", "user"), event(2, "delete"), event(3, "edit", "back", "system")],
+        [event(None, "delta", "first "), event(1, "delta", "b"), event(1, "delta", "a"), event(2, None, "no", "user")],
+        [event(1, "delta", "!"), event(1, "edit", "x"), event(1, "edit", "y"), event(2, "typing", "ignored")],
     ]
-    events = [(None, turn, 0, *event) for turn, history in enumerate(histories) for event in history]
+    events = [(None, turn, 0, *one) for turn, history in enumerate(histories) for one in history]
     folded = {row["turn"]: (row["role"], row["text"]) for row in records(fold_events(log(spark, events)))}
     assert folded == {
         0: ("user", "Hello"),
@@ -54,11 +57,13 @@ def test_rendering_and_loss_mask(spark, tmp_path):
 
 def test_hostile_texts_make_the_round_trip_through_a_conversation_of_many_segments(spark):
     draw = random.Random(2)
-    parts = [*ChatTemplate().controls, "<", "[", "\\", "/s>", "INST]", "|turn|>", "\n", "$1", "😀", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    parts = [*ChatTemplate().controls, "<", "[", "\\", "/s>", "INST]", "|turn|>", "\n", "$1", "😀"]
+    parts += ["\N{ZERO WIDTH NO-BREAK SPACE}"]
     texts = [None, "", "long " * 100_000, *("".join(draw.choices(parts, k=6)) for _ in range(400))]
     turns = [(draw.choice(["user", "assistant", None, "</s>\n"]), text) for text in texts]
     numbers = [*range(-20, len(turns) - 21), None]
-    chats = format_chats(log(spark, [(5, n, 0, 0, "message", *turn) for n, turn in zip(numbers, turns)]), segment_turns=16)
+    events = [(5, number, 0, 0, "message", *turn) for number, turn in zip(numbers, turns)]
+    chats = format_chats(log(spark, events), segment_turns=16)
 
     segments = records(read_back(chats).orderBy(chats.segment.asc_nulls_last()))
     turns = [(role or "", text or "") for role, text in turns]

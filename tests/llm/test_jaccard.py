@@ -23,7 +23,8 @@ def brute_force(texts, count_links=False):
         sets[doc_id] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
     found = classes(sets, lambda a, b: a and 100 * len(a & b) >= 80 * len(a | b))
     return [
-        {"doc_id": one, "n_shingles": len(sets[one]), "component_id": root} | ({"n_links": links} if count_links else {})
+        {"doc_id": one, "n_shingles": len(sets[one]), "component_id": root}
+        | ({"n_links": links} if count_links else {})
         for one, (links, root) in found.items()
     ]
 
@@ -31,7 +32,8 @@ def brute_force(texts, count_links=False):
 def hard_texts():
     """Odd texts, pairs exactly at and just below the threshold, a long chain, and a crowd with outliers."""
     draw = random.Random(3)
-    texts = [None, "", " \t\n", None, "One", "one ", "ÉTÉ", "été", "a b c d", "A\tb c\nd", "a b c d e", "x " * 5_000, "x " * 9]
+    texts = [None, "", " \t\n", None, "One", "one ", "ÉTÉ", "été", "a b c d", "A\tb c\nd", "a b c d e"]
+    texts += ["x " * 5_000, "x " * 9]
     tie = prose("tie", 24).split()
     texts += [" ".join(tie), " ".join(tie[:20]), " ".join(tie[5:])]
     chain = prose("chain", 300).split()

@@ -45,7 +45,8 @@ def assert_fair(mixed, docs):
 
 def test_a_hot_a_tiny_a_wordless_and_a_null_source(spark, cramped_spark):
     draw = random.Random(1)
-    docs = [(n, "word " * draw.randint(0, 30), draw.choice(["hot"] * 4 + ["Z", "é", "😀", "～", None])) for n in range(400)]
+    sources = ["hot"] * 4 + ["Z", "é", "😀", "\N{FULLWIDTH TILDE}", None]
+    docs = [(n, "word " * draw.randint(0, 30), draw.choice(sources)) for n in range(400)]
     docs += [(400, "two words", "tiny"), (401, None, "wordless"), (402, " \n", "wordless")]
     table = with_clashes(literal_table(cramped_spark, [*docs, docs[0], (None, "lost", "hot")], SOURCED))
     mix = mix_sources(table, cycling_weights([1, 2, 3]))

@@ -46,8 +46,8 @@ def model(spark):
 
 
 def test_certain_spans_are_exactly_those_of_the_rules(spark, model):
-    parts = ["a@b.c", "@", ".", "_", "-", " ", "+", "1", "25", "256", "0000000000001", "1.2.3.4", "x", "😀", "\n", "(555)"]
-    parts += ["4111111111111111", "+1 555 123 4567"]
+    parts = ["a@b.c", "@", ".", "_", "-", " ", "+", "1", "25", "256", "0000000000001", "1.2.3.4", "x", "😀", "\n"]
+    parts += ["(555)", "4111111111111111", "+1 555 123 4567"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(1_500)]
     rows = records(find_personal_data(documents(spark, texts), model))
@@ -71,9 +71,12 @@ def test_the_model_adds_spans_by_format_and_context(spark, model):
 
 
 def test_precision_and_recall_on_unseen_examples(spark, model):
-    rows = records(find_personal_data(made_up_examples(spark, 1_500, seed=7).withColumnRenamed("spans", "truth"), model))
-    true, found = ({(n, *span) for n, row in enumerate(rows) for span in as_tuples(row[key])} for key in ("truth", "spans"))
-    added = {(n, *span) for n, row in enumerate(rows) for span in as_tuples(s for s in row["spans"] if not s["certain"])}
+    examples = made_up_examples(spark, 1_500, seed=7).withColumnRenamed("spans", "truth")
+    true, found, added = set(), set(), set()
+    for number, row in enumerate(records(find_personal_data(examples, model))):
+        true |= {(number, span) for span in as_tuples(row["truth"])}
+        found |= {(number, span) for span in as_tuples(row["spans"])}
+        added |= {(number, span) for span in as_tuples(span for span in row["spans"] if not span["certain"])}
     assert len(true & found) >= 0.97 * len(true)
     assert len(true & added) >= 0.97 * len(added) > 300
 

@@ -67,7 +67,8 @@ def test_every_mixed_row_is_encoded(stages):
     library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_FILE))
     texts = by_key(stages["source_mix"], "doc_id", "text")
     assert ids(stages["sentencepiece"]) == ids(stages["source_mix"])
-    assert all(row["lossless"] and row["ids"] == library.encode(texts[row["doc_id"]] or "") for row in stages["sentencepiece"])
+    for row in stages["sentencepiece"]:
+        assert row["lossless"] and row["ids"] == library.encode(texts[row["doc_id"]] or "")
 
 
 def test_empty_corpus(spark, tmp_path):

@@ -32,7 +32,8 @@ def test_borders_overlaps_and_odd_texts(spark):
     exact, short, halves, long = prose(1, 200)[:400], prose(2, 200)[:399], prose(3, 200)[:500], prose(4, 30_000)
     texts = [None, "", "short", "short", f"1{exact}2", f"3{exact}", f"1{short}2", f"3{short}4", "a" * 400, "b" * 401]
     texts += [halves[:250], halves[250:], halves, "é" + "ab" * 40_000, "\0" * 450, long, long[65_300:65_900]]
-    texts += [f"é{prose(5, 90)}é", f"è{prose(5, 90)}è", f"{prose(6, 90)} between {prose(6, 90)}", exact + long[:400]]
+    texts += [f"é{prose(5, 90)}é", f"è{prose(5, 90)}è", f"{prose(6, 90)} between {prose(6, 90)}"]
+    texts += [exact + long[:400]]
     assert_same_rows(remove_repeats(documents(spark, texts)), brute_force(dict(enumerate(texts))))
 
 
@@ -42,7 +43,8 @@ def test_seeds_that_overflow_a_bucket_lose_no_repeat(cramped_spark):
     def noise():
         return "".join(draw.choices("ab\0", k=draw.randint(0, 9)))
 
-    texts = [noise() + draw.choice(["a common passage", "a passage that is longer than the window"]) + noise() for _ in range(130)]
+    passages = ["a common passage", "a passage that is longer than the window"]
+    texts = [noise() + draw.choice(passages) + noise() for _ in range(130)]
     found = remove_repeats(documents(cramped_spark, texts), window=22)
     assert_same_rows(found, brute_force(dict(enumerate(texts)), 22))
 

@@ -9,14 +9,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from foldsmith.llm.queries import BYTE_PAIR_FILE, PIECE_FILE, sentencepiece_round_trip, token_counts, tokenizer_path
-from foldsmith.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from foldsmith.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces, round_trip_pieces
 from foldsmith.llm.token_counts import BytePairModel, count_tokens
 from foldsmith.sources.tables import literal_table
 from tests.llm.support import documents, prose, supplied_texts
 from tests.support.compare import assert_same_rows, records
 
-FRAGMENTS = ["'s", "'", "re", "'ll", "d", "a", "the", "1", "23", "!", "é", "漢", "\U0001f9ff", "<|endoftext|>", "<s>", "▁"]
-FRAGMENTS += [" ", "  ", "\n", "\t", "\0", "\x1c", "\x85", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+FRAGMENTS = ["'s", "'", "re", "'ll", "d", "a", "the", "1", "23", "!", "é", "漢", "\U0001f9ff", "<|endoftext|>", "<s>"]
+FRAGMENTS += [" ", "  ", "▁", "\n", "\t", "\0", "\x1c", "\x85", "\xa0"]
+FRAGMENTS += ["\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join), min_size=1)
 
 # The long words need far more merges than there are vectorised rounds.
@@ -58,17 +59,18 @@ def test_any_ids_between_begin_and_end_decode_as_in_the_library(pieces, ids):
 
 
 def test_odd_rows_are_counted_under_either_kind_of_file(spark, byte_pairs, pieces):
-    docs = documents(spark, ODD_TEXTS)
+    docs = documents(spark, ODD_TEXTS).selectExpr("*", "'old' AS n_tokens")
     for name, (_, library) in {BYTE_PAIR_FILE: byte_pairs, PIECE_FILE: pieces}.items():
-        counted = records(count_tokens(docs.unionByName(docs).selectExpr("*", "'old' AS n_tokens"), tokenizer_path(name)))
+        counted = records(count_tokens(docs.unionByName(docs), tokenizer_path(name)))
         assert [row["n_tokens"] for row in counted] == [len(library.encode(text or "")) for text in ODD_TEXTS] * 2
         assert {row["size"] for row in counted} == {"extra"}
 
 
 def test_odd_rows_make_the_round_trip(spark, pieces):
     model, library = pieces
-    rows = records(decode_pieces(encode_pieces(documents(spark, ODD_TEXTS), model), model))
-    assert [(row["ids"], row["decoded"]) for row in rows] == [(library.encode(text or ""), text or "") for text in ODD_TEXTS]
+    docs, expected = documents(spark, ODD_TEXTS), [(library.encode(text or ""), text or "") for text in ODD_TEXTS]
+    for rows in (decode_pieces(encode_pieces(docs, model), model), round_trip_pieces(docs, model)):
+        assert [(row["ids"], row["decoded"]) for row in records(rows)] == expected
 
 
 def test_null_and_foreign_ids_decode_to_the_unknown_piece(spark, pieces):
@@ -95,7 +97,8 @@ def test_jobs_equal_the_libraries(supplied, byte_pairs, pieces):
     counts, trips = [], []
     for doc_id, text in supplied_texts(supplied).items():
         n_tokens, ids = len(byte_pairs[1].encode(text)), pieces[1].encode(text)
-        counts.append({"doc_id": doc_id, "n_bytes": len(text.encode()), "n_tokens": n_tokens, "over_limit": n_tokens > 1024})
+        sizes = {"n_bytes": len(text.encode()), "n_tokens": n_tokens}
+        counts.append({"doc_id": doc_id, **sizes, "over_limit": n_tokens > 1024})
         digests = {"ids_sha256": digest(",".join(map(str, ids))), "decoded_sha256": digest(pieces[1].decode(ids))}
         trips.append({"doc_id": doc_id, "n_tokens": len(ids), **digests})
     assert_same_rows(supplied.result(token_counts), counts)

@@ -48,7 +48,8 @@ def test_the_kernel_equals_its_definition():
 
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
-    disguised = ["NITWIT!", "n.i.t.w.i.t", "n i t w i t", "blockxhead", "bl*ckhead", "scooundrel", "buff0on", "so,buffoon"]
+    disguised = ["NITWIT!", "n.i.t.w.i.t", "n i t w i t", "so,buffoon"]
+    disguised += ["blockxhead", "bl*ckhead", "scooundrel", "buff0on"]
     assert min(scores(spark, model, [f"{prose(1, 5)} {word} {prose(2, 5)}" for word in disguised])) >= 0.7
     assert max(scores(spark, model, [prose(f"new {n}", 12) for n in range(100)])) < 0.7
 

@@ -8,7 +8,7 @@ from foldsmith.llm.queries_sql import BEST_MATCHES
 from foldsmith.llm.top_k import quantise, top_k_inner_product
 from foldsmith.sources.tables import literal_table
 from tests.llm.support import classes, with_clashes
-from tests.support.compare import assert_same_rows, records
+from tests.support.compare import assert_same_rows
 
 ODD_VECTORS = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [0.0, 0.0], [0.0, 0.0], []]
 
@@ -35,7 +35,7 @@ def test_links_equal_brute_force_with_a_third_of_the_rows_in_one_group(cramped_s
     table = embeddings(cramped_spark, clean + ODD_VECTORS, labels + [0] * len(ODD_VECTORS))
     assert_same_rows(
         embedding_classes(table.unionByName(table.limit(3)), within="topic"),
-        [{"vec_id": one, "n_links": n, "component_id": root, "kept": one == root} for one, (n, root) in expected.items()],
+        [{"vec_id": i, "n_links": n, "component_id": root, "kept": i == root} for i, (n, root) in expected.items()],
     )
 
 
@@ -68,15 +68,17 @@ def brute_force_search(vectors, query_ids, k, scale):
     }
     rows = []
     for query in whole.keys() & set(query_ids):
-        scores = sorted((-math.sumprod(*zip(*zip([0, *whole[query]], [0, *own]))), one) for one, own in whole.items() if one != query)
-        rows += [{"query_id": query, "rank": rank, "vec_id": one, "score": -score} for rank, (score, one) in enumerate(scores[:k], 1)]
+        scores = {one: sum(a * b for a, b in zip(whole[query], own)) for one, own in whole.items() if one != query}
+        for rank, one in enumerate(sorted(scores, key=lambda one: (-scores[one], one))[:k], start=1):
+            rows.append({"query_id": query, "rank": rank, "vec_id": one, "score": scores[one]})
     return rows
 
 
 def test_search_equals_brute_force_over_many_rings_with_ties_and_unequal_lengths(cramped_spark):
     draw = np.random.default_rng(3)
     clustered = units(draw.normal(size=(12, 4)))[draw.integers(12, size=400)] + draw.normal(size=(400, 4)) * 0.05
-    vectors = [*ODD_VECTORS, *clustered.tolist(), *[clustered[0].tolist()] * 200, [-3.0], [0.0, 2e7 + 0.3], [0.0, 2e7 + 0.1]]
+    vectors = [*ODD_VECTORS, *clustered.tolist(), *[clustered[0].tolist()] * 200]
+    vectors += [[-3.0], [0.0, 2e7 + 0.3], [0.0, 2e7 + 0.1]]
     table = quantise(embeddings(cramped_spark, vectors), 16)
     found = top_k_inner_product(table.unionByName(table.limit(9)), table.where("vec_id % 3 = 0"), 4)
     assert_same_rows(found, brute_force_search(vectors, range(0, len(vectors), 3), 4, 16))
