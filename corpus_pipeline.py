@@ -17,7 +17,7 @@ from foldsmith.llm.mixing import cycling_weights, mix_sources
 from foldsmith.llm.pii import find_personal_data, redact, train_span_model
 from foldsmith.llm.pii_examples import made_up_examples
 from foldsmith.llm.queries import PIECE_FILE, SOURCE_WEIGHTS, TOXIC_FROM, tokenizer_path, toxicity_model
-from foldsmith.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from foldsmith.llm.sentence_pieces import PieceModel, round_trip_pieces
 from foldsmith.llm.tables import one_row_per_id
 from foldsmith.llm.toxicity import score_toxicity
 from foldsmith.sources.runs import Run
@@ -60,7 +60,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``source``, the ``ids``, their number, and whether they decode to the very same text."""
     model = PieceModel(tokenizer_path(PIECE_FILE))
-    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
+    return round_trip_pieces(docs, model).selectExpr(
         "doc_id", "source", "ids", "bigint(size(ids)) AS n_tokens", "decoded = coalesce(text, '') AS lossless"
     )
 
