@@ -31,6 +31,7 @@ from foldsmith.models.arrays import column, matrix, rows_by_value
 from foldsmith.models.examples import Examples
 from foldsmith.models.neighbours.atlas import FOUND_SCHEMA, NOT_ASKED, VISIT_SCHEMA, Atlas, Space, merge_finds
 from foldsmith.models.neighbours.cells import cut_space, typical_reach
+from foldsmith.models.neighbours.own_cell import border_reach, search_own_cells
 from foldsmith.models.neighbours.tiles import Placed, by_number, on_tiles
 from foldsmith.operators.joins import union_all
 from foldsmith.operators.ordering import over
@@ -52,9 +53,6 @@ _MERGED_PAIRS = 1_000_000
 _TRIAL_POINTS = 64
 _FUTILE_SHARE = 0.9
 
-# The approximate search copies rows over a border from this share of the usual squared neighbour distance.
-_BORDER_REACH = 0.7
-
 
 def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFrame:
     """The ``k`` nearest training rows, or all if there are fewer, of each held-out row of each model.
@@ -76,6 +74,8 @@ def _search_batch(examples: Examples, k: int, exact: bool) -> DataFrame:
         nothing = [f"array() AS {name}" for name in ("neighbour_ids", "neighbour_labels", "squared_distances")]
         return examples.dealt.selectExpr("*", *nothing).to(StructType.fromDDL(FOUND_SCHEMA))
     grain = _grain(examples, k)
+    # Where a cell has outgrown a tile, no query can be answered in one place.
+    exact = exact or grain.cell_rows > grain.tile_rows
     sample = _drawn(examples.training, grain.sampled_share).select("cohort", "vector").toArrow()
     atlas = Atlas(_cut_spaces(examples, sample, k, grain, exact), examples.roles, len(examples.features), k)
     return _exact_search(examples, atlas, grain) if exact else _approximate_search(examples, sample, atlas, grain)
@@ -106,21 +106,17 @@ def _exact_search(examples: Examples, atlas: Atlas, grain: _Grain) -> DataFrame:
 
 
 def _approximate_search(examples: Examples, sample: pa.Table, atlas: Atlas, grain: _Grain) -> DataFrame:
-    """Rows get their cells on the way into the only shuffle. Samples tell which cells must be dealt over tiles."""
-    schema = f"{examples.table.schema.toDDL()}, cell int"
-    cells = [first + leaf for first, tree, _ in atlas.spaces.values() for leaf in tree.leaves()]
-
-    def estimated(drawn: dict[int, int]) -> dict[int, int]:
-        return {cell: math.ceil(drawn.get(cell, 0) / grain.sampled_share) + 1 for cell in cells}
-
+    """Samples tell whether copies crowd a cell, and which cells are asked too often for one tile."""
+    training = examples.training
     drawn = Counter(cell for batch in atlas.place(sample.to_batches()) for cell in batch["cell"].to_pylist())
-    residents = Placed(examples.training.mapInArrow(atlas.place_with_borders, schema), estimated(drawn))
-    residents = _without_surplus_copies(residents, atlas.k, crowded_from=_CROWDING * grain.cell_rows)
-    asked = _counted(_drawn(examples.held_out, grain.sampled_share).mapInArrow(atlas.place, schema)).counts
-    visitors = Placed(_with_unbounded_reach(examples.held_out.mapInArrow(atlas.place, schema), atlas), estimated(asked))
-    if max(residents.counts.values()) > grain.tile_rows:
-        return _search_tiles(residents, visitors, grain.tile_rows, atlas)
-    return on_tiles(residents, visitors, grain.tile_rows, atlas.answer, FOUND_SCHEMA)
+    if max(drawn.values(), default=0) >= _CROWDING * grain.sample_rows_per_cell:
+        training = _first_copies(training, atlas.k)
+    probes = _drawn(examples.held_out, grain.sampled_share)
+    asked = _counted(probes.mapInArrow(atlas.place, f"{probes.schema.toDDL()}, cell int")).counts
+    tiles = np.zeros(sum(len(space.tree.axis) for space in atlas.spaces.values()), np.int64)
+    for cell in (first + leaf for first, tree, _ in atlas.spaces.values() for leaf in tree.leaves()):
+        tiles[cell] = asked.get(cell, 0) / grain.sampled_share // grain.tile_rows + 1
+    return search_own_cells(training, _with_unbounded_reach(examples.held_out, atlas), atlas, tiles)
 
 
 def _with_unbounded_reach(queries: DataFrame, atlas: Atlas) -> DataFrame:
@@ -143,17 +139,17 @@ def _without_surplus_copies(residents: Placed, k: int, crowded_from: int) -> Pla
     if not crowded:
         return residents
     is_crowded = f"cell IN ({', '.join(map(str, crowded))})"
-    # Spark applies this limit before the shuffle as well, so a much-copied vector never gathers in one task.
-    first_copies = stash(
-        residents.rows.where(is_crowded)
-        .selectExpr("*", f"row_number() {over(['cell', 'block_no', 'vector'], 'row_id')} AS copy")
-        .where(f"copy <= {k}")
-        .drop("copy")
-    )
+    first_copies = stash(_first_copies(residents.rows.where(is_crowded), k))
     rows = residents.rows.where(f"NOT {is_crowded}").unionByName(first_copies)
     return Placed(rows, {**residents.counts, **_counted(first_copies).counts})
 
 
+def _first_copies(training: DataFrame, k: int) -> DataFrame:
+    """Spark applies this limit before the shuffle as well, so a much-copied vector never gathers in one task."""
+    numbered = training.selectExpr("*", f"row_number() {over(['cohort', 'block_no', 'vector'], 'row_id')} AS copy")
+    return numbered.where(f"copy <= {k}").drop("copy")
+
+
 def _counted(rows: DataFrame) -> Placed:
     return Placed(rows, _counts_by_cell(rows.groupBy("cell").count().toArrow(), "count"))
 
@@ -203,7 +199,7 @@ def _cut_spaces(examples: Examples, sample: pa.Table, k: int, grain: _Grain, exa
             tree = tree.gapless()
         elif visits > _FUTILE_SHARE * len(trials) * len(leaves):
             tree, _ = cut_space(distinct, len(distinct), k)
-        spaces[cohort] = Space(first_cell, tree, _BORDER_REACH * guesses)
+        spaces[cohort] = Space(first_cell, tree, border_reach(k, grain.cell_rows, width) * guesses)
         first_cell += len(tree.axis)
     return spaces
 

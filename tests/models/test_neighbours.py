@@ -67,6 +67,11 @@ def test_approximate_search_misses_few_neighbours_even_with_many_cells(spark):
     assert np.mean([len(set(found) & set(true)) / 5 for found, true in pairs]) >= 0.95
 
 
+def test_approximate_search_copes_with_a_much_copied_and_much_asked_point(tight_spark):
+    train = np.vstack([np.zeros((700, 2)), np.random.default_rng(3).normal(size=(700, 2))])
+    assert search(tight_spark, train, np.zeros((500, 2)), 3, exact=False) == [[0, 1, 2]] * 500
+
+
 def test_all_rows_vote_when_there_are_few_and_ties_go_to_the_lower_class(spark):
     rows = [(1, 1, 0.0, True, 8), (1, 2, 1.0, True, 3), (1, 3, 0.1, False, 8), (2, 4, 0.1, False, 8)]
     table = literal_table(spark, rows, "site int, id int, x double, is_train boolean, y int")
