@@ -16,9 +16,7 @@ def with_state_partitions(spark: SparkSession, partitions: int) -> SparkSession:
 
     A query keeps one state store per shuffle partition, and saves each in every batch.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
 
