@@ -28,6 +28,10 @@ _MOMENTUM_DECAY, _SCALE_DECAY, _GUARD = 0.9, 0.999, 1e-8
 
 _LEAST_GROUPS = 2
 
+# Learning noise by heart lowers the loss by about this much per sweep, times the weights per row. Below the brisk
+# learning rate it does so in proportion to the rate.
+_NOISE_GAIN, _BRISK_RATE = 0.1, 0.001
+
 
 @dataclass(frozen=True)
 class NetworkDesign:
@@ -48,8 +52,9 @@ class Schedule:
 
     The rows are dealt by ``seed`` into groups of about ``group_rows``, at least two. In a sweep a group makes whole
     passes over its rows, about ``steps_per_sweep`` steps but at least one pass. A network has converged when
-    ``patience`` sweeps in a row lower its best loss on all training rows by less than ``tolerance``. It stops then
-    or after ``max_passes`` passes, and keeps the weights that had the best loss.
+    ``patience`` sweeps in a row lower its best loss on all training rows by less than ``tolerance`` times the loss
+    of guessing, or by less than it would gain from fitting mere noise. It stops then or after ``max_passes`` passes,
+    and keeps the weights that had the best loss.
     """
 
     seed: int = 42
@@ -57,7 +62,7 @@ class Schedule:
     batch_rows: int = 128
     group_rows: int = 50_000
     steps_per_sweep: int = 400
-    tolerance: float = 5e-4
+    tolerance: float = 8e-4
     patience: int = 2
 
     def __post_init__(self):
@@ -171,10 +176,13 @@ class _Trainee:
         self.steps = self.passes = self.idle_sweeps = 0
         self.done = False
 
-    def advance(self, means: np.ndarray, schedule: Schedule) -> None:
+    def advance(self, sums: np.ndarray, rows: int, schedule: Schedule) -> None:
         """Take over what the groups report on average: the loss before the sweep, and the state after it."""
+        means = sums / rows
         loss, steps, passes = means[:3]
-        self.idle_sweeps = 0 if loss < self.best_loss - schedule.tolerance else self.idle_sweeps + 1
+        noise_gain = _NOISE_GAIN * self.best_weights.size / rows * min(self.rate / _BRISK_RATE, 1)
+        least_gain = max(schedule.tolerance * math.log(self.widths[-1]), noise_gain)
+        self.idle_sweeps = 0 if loss < self.best_loss - least_gain else self.idle_sweeps + 1
         if loss < self.best_loss:
             self.best_weights, self.best_loss = self.state[0], loss
         self.done = self.idle_sweeps >= schedule.patience or self.passes >= schedule.max_passes
@@ -236,7 +244,7 @@ def _train(examples: Examples, settings: Sequence[NetworkDesign], schedule: Sche
             if not any(current.values()):
                 return trainees
             for (model_id, setting), sums in groups.total(partial(_sweep, current, schedule, sweep)).items():
-                trainees[model_id][setting].advance(sums / examples.training_sizes[model_id], schedule)
+                trainees[model_id][setting].advance(sums, examples.training_sizes[model_id], schedule)
 
 
 def network_confusion(
