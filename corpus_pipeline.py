@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.limits import BROADCAST_ROWS
 from foldsmith.llm.jaccard import jaccard_classes
 from foldsmith.llm.mixing import cycling_weights, mix_sources
 from foldsmith.llm.pii import find_personal_data, redact, train_span_model
@@ -38,7 +39,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of every group of copies and near copies. One row per id stays, and none without."""
     docs = one_row_per_id(docs, "doc_id", ["text"])
-    return docs.join(jaccard_classes(docs).where("doc_id != component_id"), "doc_id", "anti").select(docs["*"])
+    surplus = jaccard_classes(docs).where("doc_id != component_id").select("doc_id")
+    if surplus.count() <= BROADCAST_ROWS.of(spark):
+        surplus = F.broadcast(surplus)
+    return docs.join(surplus, "doc_id", "anti").select(docs["*"])
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
