@@ -7,9 +7,12 @@ text around it is. The machine is trained on labelled sentences, each of which c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,11 +24,14 @@ from foldsmith.llm.ragged import owners, runs
 from foldsmith.llm.spellings import Spellings
 from foldsmith.llm.string_kernel import KernelMachine, Landmarks, SubsequenceKernel
 from foldsmith.llm.tables import keyed
-from foldsmith.llm.texts import map_texts, text_sql
+from foldsmith.llm.texts import map_texts, text_slices, text_sql
 from foldsmith.operators.joins import union_all
 from foldsmith.sources.scratch import ScratchScope, stash
+from foldsmith.sources.tables import literal_table
 
 _SENTENCE_END = r"[.!?]\s+|\n"
+_READ_BYTES = 1 << 19
+_FITTED = "names array<bigint>, weights array<double>, bias double, slope double, offset double"
 
 # One clean text in this many is kept out of training, so that calibration sees words that are new to the machine.
 _CALIBRATION_EVERY = 5
@@ -106,12 +112,27 @@ def train_toxicity(
             labelled.where(f"label = {label}").orderBy("draw", "id").limit(training.sample_rows) for label in (0, 1)
         )
         sample = stash(texts.join(F.broadcast(stash(drawn)), "id").withColumn("bytes", F.octet_length("text")))
-        so_far = F.expr("sum(bytes) OVER (PARTITION BY label ORDER BY draw, id)")
-        fitting = sample.where(f"bytes <= {training.sample_bytes}").select("id", so_far.alias("bytes"))
-        fitting = fitting.where(f"bytes <= {training.sample_bytes}")
-        rows = sample.join(F.broadcast(fitting), "id", "semi").toArrow()
-    rows = rows.sort_by([("draw", "ascending"), ("id", "ascending")])
-    return fit_toxicity(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1, training)
+        room, fitting = [training.sample_bytes] * 2, []
+        for _, doc_id, label, size in sorted(sample.select("draw", "id", "label", "bytes").collect()):
+            if size <= room[label]:
+                room[label] -= size
+                fitting.append((doc_id,))
+        sample = sample.join(F.broadcast(literal_table(docs.sparkSession, fitting, "id bigint")), "id")
+        fitted = sample.repartition(1).mapInArrow(partial(_fit_in_task, training=training), _FITTED).collect()
+    if not fitted:
+        return ToxicityModel(None, 0.0, 0.0)
+    ((names, weights, bias, slope, offset),) = fitted
+    machine = KernelMachine(training.kernel, pd.Index(names), np.array(weights), bias) if names else None
+    return ToxicityModel(machine, slope, offset)
+
+
+def _fit_in_task(batches: Iterator[pa.RecordBatch], training: ToxicityTraining) -> Iterator[pa.RecordBatch]:
+    if sample := list(batches):
+        rows = pa.concat_batches(sample).sort_by([("draw", "ascending"), ("id", "ascending")])
+        model = fit_toxicity(rows["text"], rows["label"].to_numpy() == 1, training)
+        machine = model.machine or KernelMachine(training.kernel, pd.Index([], np.int64), np.zeros(1), 0.0)
+        values = (machine.names.to_numpy(), machine.weights, machine.bias, model.slope, model.offset)
+        yield pa.record_batch([[value] for value in values], ["names", "weights", "bias", "slope", "offset"])
 
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
@@ -119,25 +140,20 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining)
     constant = ToxicityModel(None, 0.0, float(np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))))
     if toxic.all() or not toxic.any():
         return constant
-    split = pc.split_pattern_regex(texts, _SENTENCE_END)
-    text_of = owners(split.value_lengths().to_numpy())
-    sentences = Spellings.of(split.flatten())
-    sentence, word = sentences.occurrences()
+    words, text_of, sentence, word = _read_sentences(texts)
     held_back = ~toxic & (np.cumsum(~toxic) % _CALIBRATION_EVERY == 0)
-    in_training = ~held_back[text_of][sentence]
-    sentence, word = sentence[in_training], word[in_training]
-
-    insults = _witnesses(text_of[sentence], word, toxic, len(sentences.words))[: training.insults]
-    is_clean = ~toxic[text_of][sentence]
+    trains, is_clean = ~held_back[text_of][sentence], ~(held_back | toxic)[text_of][sentence]
+    insults = _witnesses(text_of[sentence[trains]], word[trains], toxic, len(words))[: training.insults]
     if not len(insults) or not is_clean.any():
         return constant
     random = np.random.default_rng(training.seed)
-    machine, margins = _train_machine(sentences, insults, sentence[is_clean], word[is_clean], training, random)
+    machine, margins = _train_machine(words, insults, sentence[is_clean], word[is_clean], training, random)
 
-    by_text = np.full(len(texts), -np.inf)
-    np.maximum.at(by_text, text_of, sentences.highest(margins, min(machine.bias, -1)))
+    by_text = np.full(len(texts), min(machine.bias, -1.0))
+    starts, _ = runs(sentence)
+    np.maximum.at(by_text, text_of[sentence[starts]], np.maximum.reduceat(margins[word], starts))
     judged, counts = toxic | held_back | ~held_back.any(), np.where(held_back, _CALIBRATION_EVERY, 1)
-    disguised = machine.margins(_disguises(sentences.words.take(insults).to_pylist(), random))
+    disguised = machine.margins(_disguises(words.take(insults).to_pylist(), random))
     line = fit_sigmoid(
         np.append(by_text[judged], disguised),
         np.append(toxic[judged], np.ones(len(disguised), bool)),
@@ -146,6 +162,19 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining)
     return ToxicityModel(machine, *line)
 
 
+def _read_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The different words, the text of each sentence, and the sentence and word of each occurrence."""
+    numbers, parts, n_sentences = {}, [], 0
+    for rows in text_slices(texts, _READ_BYTES):
+        split = pc.split_pattern_regex(texts[rows], _SENTENCE_END)
+        text_of, spellings = rows.start + owners(split.value_lengths().to_numpy()), Spellings.of(split.flatten())
+        known = np.array([numbers.setdefault(word, len(numbers)) for word in spellings.words.to_pylist()], np.int32)
+        sentence, word = spellings.occurrences()
+        parts.append((text_of.astype(np.int32), (n_sentences + sentence).astype(np.int32), known[word]))
+        n_sentences += len(text_of)
+    return pa.array(list(numbers), pa.large_string()), *map(np.concatenate, zip(*parts))
+
+
 def _witnesses(text: np.ndarray, word: np.ndarray, toxic: np.ndarray, n_words: int) -> np.ndarray:
     """The words that mark which sentences of the toxic texts are the toxic ones, the commonest first.
 
@@ -171,12 +200,14 @@ def _witnesses(text: np.ndarray, word: np.ndarray, toxic: np.ndarray, n_words: i
 
 
 def _distinct_pairs(group: np.ndarray, word: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(group * n_words + word)
-    return np.divmod(pairs[runs(pairs)[0]], n_words)
+    pairs = group * np.int64(n_words) + word
+    pairs.sort()
+    pairs = pairs[runs(pairs)[0]]
+    return (pairs // n_words).astype(np.int32), (pairs % n_words).astype(np.int32)
 
 
 def _train_machine(
-    sentences: Spellings,
+    words: pa.Array,
     insults: np.ndarray,
     clean_sentence: np.ndarray,
     clean_word: np.ndarray,
@@ -187,7 +218,7 @@ def _train_machine(
 
     The landmarks are insults and the clean words nearest to them. Also returns the margin of every word.
     """
-    words = sentences.words
+    starts, lengths = runs(clean_sentence)
     clean_uses = np.bincount(clean_word, minlength=len(words))
     clean_uses[insults] = 0
     disguised = _disguises(words.take(insults).to_pylist(), random)
@@ -204,8 +235,8 @@ def _train_machine(
             training.cost * np.append(positive_costs, np.log2(1 + clean_uses[negatives])),
         )
         margins = machine.margins(words)
-        worst = clean_word[margins[clean_word] == sentences.highest(margins, -1.0)[clean_sentence]]
-        violators = np.setdiff1d(worst, np.append(negatives, insults))
+        worst = clean_word[margins[clean_word] == np.repeat(np.maximum.reduceat(margins[clean_word], starts), lengths)]
+        violators = np.setdiff1d(worst[margins[worst] > -1], np.append(negatives, insults))
         violators = violators[np.argsort(-margins[violators], kind="stable")[:_NEGATIVES_PER_ROUND]]
         negatives = np.append(negatives, violators)
         negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
