@@ -2,6 +2,9 @@
 
 Each vector is described by its nearest pivots, in order, and joins the inverted list of each. Vectors that meet
 in a list and share enough pivots are candidates, and a candidate links if its exact cosine reaches the threshold.
+
+Vectors that lie within half the link angle of their first pivot form its core. They all link with each other, by
+the triangle inequality, so a crowd of near copies, which the sample of pivots is sure to hit, is only counted.
 """
 
 from __future__ import annotations
@@ -64,8 +67,7 @@ def embedding_classes(
     equal vectors. With ``within``, only rows with the same non-null value of that column are compared. A vector that
     is null, zero or has a null or non-finite component links with nothing. Shorter vectors end in zeros.
 
-    Equal vectors are compared once. Pairs are counted inside bounded tiles and never written out, though counting
-    the links among n different near copies takes n squared steps.
+    Equal vectors are compared once. Pairs are counted inside bounded tiles and never written out.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -96,28 +98,42 @@ def embedding_classes(
 
 
 def _search(vectors: DataFrame, count: int, width: int, threshold: float, indexing: PivotIndexing) -> DataFrame:
-    """``id``, a ``parent`` that it is connected with and its number of ``partners``, once per tile."""
+    """``id``, a ``parent`` that it is connected with and its number of ``partners``, once per tile and core."""
     spark = vectors.sparkSession
     list_rows = LIST_ROWS.of(spark)
     sample = sample_vectors(vectors, math.ceil(indexing.pivot_factor * math.sqrt(count)), width, indexing.seed)
-    pivots = _spread_out(_unit(sample).astype(np.float32), threshold)
+    pivots = _spread_out(_unit(sample), threshold)
     nearest = min(indexing.nearest, len(pivots))
 
-    describe = F.arrow_udf(lambda column: _permutations(column, pivots, nearest), "array<int>")
-    described = stash(vectors.withColumn("pivots", describe("vector")))
-    postings = described.withColumn("pivot", F.explode("pivots"))
-    lists = postings.groupBy(*_LIST).agg(F.expr(f"ceil(count(*) / {list_rows}) AS parts"))
-    tiled = (
-        attach(postings, lists.where("parts > 1"), _LIST, "left")
-        .withColumn("part", F.expr("pmod(xxhash64(id), coalesce(parts, 1))"))
-        .withColumn("other", F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
-        .selectExpr(
-            *_LIST, "least(part, other) AS low", "greatest(part, other) AS high", "part", "id", "copies", "pivots", "vector"
-        )
-    )
+    describe = F.arrow_udf(lambda column: _describe(column, pivots, nearest, threshold), "pivots array<int>, core int")
+    described = stash(vectors.withColumn("view", describe("vector")).select(*vectors.columns, "view.*"))
+    tiled = _tiled(described.withColumn("pivot", F.explode("pivots")), list_rows)
     link = partial(_link_tile, width=width, threshold=threshold, shared=min(indexing.shared, nearest))
     tasks = task_count(spark, count * nearest, 20 * list_rows)
-    return stash(map_groups(tiled, [*_LIST, "low", "high"], link, "id bigint, parent bigint, partners bigint", tasks))
+    verified = map_groups(tiled, [*_LIST, "low", "high"], link, "id bigint, parent bigint, partners bigint", tasks)
+
+    inside = described.where("core IS NOT NULL")
+    cores = inside.groupBy("group_id", "core").agg(F.expr("min(id) AS parent"), F.expr("sum(copies) AS members"))
+    counted = attach(inside, cores, ["group_id", "core"]).selectExpr("id", "parent", "members - copies AS partners")
+    return stash(verified.unionByName(counted.where("partners > 0")))
+
+
+def _tiled(postings: DataFrame, list_rows: int) -> DataFrame:
+    """Cut long lists into parts and pair those up, except the parts of a list's largest core among themselves."""
+    crowded = "coalesce(max(if(core IS NULL, NULL, count)), 0)"
+    lists = postings.groupBy(*_LIST, "core").count().groupBy(*_LIST).agg(
+        F.expr("sum(count) AS length"),
+        F.expr("max_by(core, if(core IS NULL, NULL, count)) AS crowd"),
+        F.expr(f"ceil({crowded} / {list_rows}) AS crowd_parts"),
+        F.expr(f"greatest(ceil((sum(count) - {crowded}) / {list_rows}), 1) AS parts"),
+    )
+    placed = attach(postings, lists.where(f"length > {list_rows}"), _LIST, "left")
+    paired = placed.fillna({"parts": 1, "crowd_parts": 0}).selectExpr(
+        *postings.columns,
+        "if(core = crowd, parts + pmod(xxhash64(id), crowd_parts), pmod(xxhash64(id), parts)) AS part",
+        "explode(sequence(0, parts - 1 + if(core = crowd, 0, crowd_parts))) AS other",
+    )
+    return paired.selectExpr(*postings.columns, "part", "least(part, other) AS low", "greatest(part, other) AS high")
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -135,24 +151,29 @@ def _spread_out(sample: np.ndarray, threshold: float) -> np.ndarray:
     return sample[~crowded]
 
 
-def _permutations(vectors: pa.Array, pivots: np.ndarray, nearest: int) -> pa.Array:
-    units = _unit(as_matrix(vectors, pivots.shape[1])).astype(np.float32)
-    ranked = []
-    for block in np.array_split(units, math.ceil(len(units) * len(pivots) / MATRIX_CELLS)):
-        distances = -(block @ pivots.T)
+def _describe(vectors: pa.Array, pivots: np.ndarray, nearest: int, threshold: float) -> pa.Array:
+    """Each vector's nearest ``pivots`` in order, and the first of them as ``core`` if it lies in that."""
+    units, axes, ranked = _unit(as_matrix(vectors, pivots.shape[1])), pivots.T.astype(np.float32), []
+    for block in np.array_split(units.astype(np.float32), math.ceil(len(units) * len(pivots) / MATRIX_CELLS)):
+        distances = -(block @ axes)
         closest = np.argpartition(distances, nearest - 1, axis=1)[:, :nearest]
         ranked.append(np.take_along_axis(closest, np.take_along_axis(distances, closest, 1).argsort(axis=1), 1))
-    return to_lists(np.concatenate(ranked, dtype=np.int32).ravel(), np.full(len(units), nearest))
+    ranked = np.concatenate(ranked, dtype=np.int32)
+    outside = np.einsum("ij,ij->i", units, pivots[ranked[:, 0]]) < math.sqrt((1 + threshold) / 2) + 1e-9
+    columns = [to_lists(ranked.ravel(), np.full(len(units), nearest)), pa.array(ranked[:, 0], mask=outside)]
+    return pa.StructArray.from_arrays(columns, ["pivots", "core"])
 
 
 def _link_tile(tile: pa.RecordBatch, width: int, threshold: float, shared: int) -> Iterator[pa.RecordBatch]:
-    """Verify the candidates of one tile. A pair belongs to the list of the lowest pivot that it shares."""
+    """Verify the candidates of one tile. A pair belongs to the list of its lowest shared pivot, if not to a core."""
     if len(tile) < 2:
         return
     pivots, lengths = from_lists(tile["pivots"])
     lower, higher = pivots < tile["pivot"][0].as_py(), pivots > tile["pivot"][0].as_py()
     candidates = 1 + overlap_counts(pivots[higher], totals(higher, lengths)) >= shared
     candidates = np.triu(candidates & (overlap_counts(pivots[lower], totals(lower, lengths)) == 0), 1)
+    cores = tile["core"].fill_null(-1).to_numpy()
+    candidates &= (cores[:, None] != cores) | (cores < 0)
     if tile["low"][0] != tile["high"][0]:
         candidates &= tile["part"].to_numpy()[:, None] != tile["part"].to_numpy()
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
@@ -166,4 +187,5 @@ def _link_tile(tile: pa.RecordBatch, width: int, threshold: float, shared: int)
         ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
         partners = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
         parents = ids[smallest_reachable(len(ids), left, right)]
-        yield pa.record_batch({"id": ids, "parent": parents, "partners": partners.astype(np.int64)}).filter(partners > 0)
+        found = pa.record_batch({"id": ids, "parent": parents, "partners": partners.astype(np.int64)})
+        yield found.filter(partners > 0)
