@@ -66,6 +66,8 @@ def embedding_classes(
     No link has a cosine, in double precision, below ``threshold``; the index may miss a few near it, but never
     equal vectors. With ``within``, only rows with the same non-null value of that column are compared. A vector that
     is null, zero or has a null or non-finite component links with nothing. Shorter vectors end in zeros.
+    Rows without an id are left out, of rows with the same id only the greatest counts, other columns are not read,
+    and an empty table gives an empty result.
 
     Equal vectors are compared once. Pairs are counted inside bounded tiles and never written out.
     """

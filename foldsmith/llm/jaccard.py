@@ -53,6 +53,8 @@ def jaccard_classes(
     A document's set holds the distinct runs of ``width`` words of its whole text, with A-Z lower-cased and words
     split at ASCII white space; fewer words make one shingle. Two documents link if intersection over union is at
     least ``threshold``, compared in integers, so a tie links. A null, empty or blank text links with nothing.
+    Rows without an id are left out, of rows with the same id only the greatest counts, other columns are not read,
+    and an empty table gives an empty result.
 
     Pairs that are known to be connected already are skipped, which keeps a huge group of near copies linear.
     ``count_links`` gives that up to add ``n_links``, the number of other documents linked directly.

@@ -78,6 +78,8 @@ def mix_sources(
 
     Null is a source like any other. A null or blank text has size 0, and a source without words is never taken.
     Documents are taken whole however long they are. Equal texts under different ids are different documents.
+    Rows without an id are left out, of rows with the same id only the greatest counts, other columns are not read,
+    and an empty table gives an empty result.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative and max_epochs must be at least 1")

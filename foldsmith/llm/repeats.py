@@ -57,6 +57,8 @@ def remove_repeats(
     the remaining bytes; they are binary, as a cut may fall inside a character. All occurrences go, the first too.
     Repeats may overlap and lie in the same document, but never reach across documents. A null text is empty, a
     text shorter than the window is kept whole, and equal longer texts under different ids are removed whole.
+    Rows without an id are left out, of rows with the same id only the greatest counts, other columns are not read,
+    and an empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

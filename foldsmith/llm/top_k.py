@@ -64,6 +64,9 @@ def top_k_inner_product(
     (2^31) that a score could overflow. Shorter vectors end in zeros. The pivots are a seeded sample of at most 4,096
     items; they affect only the speed. Where vectors have no structure, no bound excludes anything, and every query
     meets every cell.
+
+    Rows without an id are left out, of rows with the same id only the greatest counts, other columns are not read,
+    and an empty table gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -102,7 +102,8 @@ def train_toxicity(
     """Train on a bounded sample of the texts, sentences or whole documents, that ``labels`` marks 1 or 0.
 
     Null labels, other labels and labels without a text are ignored. If one label is absent there is nothing to
-    separate, and the model gives every text the smoothed share of toxic ones.
+    separate, and the model gives every text the smoothed share of toxic ones. Of rows with the same id only the
+    greatest counts. The sample is fitted by one task, and only the model comes back.
     """
     texts = keyed(docs, id_column, text=text_sql(text_column))
     labelled = keyed(labels, id_column, label=f"int({quoted(label_column)})").join(texts.select("id"), "id", "semi")
