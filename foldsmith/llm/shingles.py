@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.llm.ragged import offsets_of, ranges, reduce_each, runs, scramble, to_lists, totals
-from foldsmith.llm.tables import map_groups, task_count
+from foldsmith.llm.tables import map_buckets, task_count
 from foldsmith.llm.texts import cut_bytes, distinct, flat_bytes, split_words, text_slices
 from foldsmith.sources.scratch import stash_measured
 
@@ -96,11 +96,11 @@ class ShingleCensus:
         deal = partial(_deal_entries, width=self._width, frequent=holders.index, buckets=buckets)
         packets = self._docs.mapInArrow(deal, _PACKETS)
         keep = partial(_keep_shared, frequent=holders, homes=buckets)
-        shared = map_groups(packets, ["bucket"], keep, f"{_PACKETS}, grades binary", buckets)
+        shared = map_buckets(packets, keep, f"{_PACKETS}, grades binary", buckets)
         home = F.arrow_udf(lambda ids: pa.array(_home(ids.to_numpy(), buckets), pa.int64()), "bigint")
         parts = shared.unionByName(wanted.withColumn("bucket", home("id")), allowMissingColumns=True)
         schema = "id bigint, size bigint, copies bigint, shingles array<bigint>, family bigint"
-        return map_groups(parts, ["bucket"], _assemble_rows, schema, buckets)
+        return map_buckets(parts, _assemble_rows, schema, buckets)
 
 
 def _take_census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
