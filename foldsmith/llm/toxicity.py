@@ -7,12 +7,9 @@ text around it is. The machine is trained on labelled sentences, each of which c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -31,7 +28,6 @@ from foldsmith.sources.tables import literal_table
 
 _SENTENCE_END = r"[.!?]\s+|\n"
 _READ_BYTES = 1 << 19
-_FITTED = "names array<bigint>, weights array<double>, bias double, slope double, offset double"
 
 # One clean text in this many is kept out of training, so that calibration sees words that are new to the machine.
 _CALIBRATION_EVERY = 5
@@ -103,7 +99,7 @@ def train_toxicity(
 
     Null labels, other labels and labels without a text are ignored. If one label is absent there is nothing to
     separate, and the model gives every text the smoothed share of toxic ones. Of rows with the same id only the
-    greatest counts. The sample is fitted by one task, and only the model comes back.
+    greatest counts.
     """
     texts = keyed(docs, id_column, text=text_sql(text_column))
     labelled = keyed(labels, id_column, label=f"int({quoted(label_column)})").join(texts.select("id"), "id", "semi")
@@ -118,22 +114,10 @@ def train_toxicity(
             if size <= room[label]:
                 room[label] -= size
                 fitting.append((doc_id,))
-        sample = sample.join(F.broadcast(literal_table(docs.sparkSession, fitting, "id bigint")), "id")
-        fitted = sample.repartition(1).mapInArrow(partial(_fit_in_task, training=training), _FITTED).collect()
-    if not fitted:
-        return ToxicityModel(None, 0.0, 0.0)
-    ((names, weights, bias, slope, offset),) = fitted
-    machine = KernelMachine(training.kernel, pd.Index(names), np.array(weights), bias) if names else None
-    return ToxicityModel(machine, slope, offset)
-
-
-def _fit_in_task(batches: Iterator[pa.RecordBatch], training: ToxicityTraining) -> Iterator[pa.RecordBatch]:
-    if sample := list(batches):
-        rows = pa.concat_batches(sample).sort_by([("draw", "ascending"), ("id", "ascending")])
-        model = fit_toxicity(rows["text"], rows["label"].to_numpy() == 1, training)
-        machine = model.machine or KernelMachine(training.kernel, pd.Index([], np.int64), np.zeros(1), 0.0)
-        values = (machine.names.to_numpy(), machine.weights, machine.bias, model.slope, model.offset)
-        yield pa.record_batch([[value] for value in values], ["names", "weights", "bias", "slope", "offset"])
+        rows = sample.join(F.broadcast(literal_table(docs.sparkSession, fitting, "id bigint")), "id").toArrow()
+    rows = rows.sort_by([("draw", "ascending"), ("id", "ascending")]).combine_chunks()
+    texts = rows["text"].chunk(0) if len(rows) else pa.array([], pa.string())
+    return fit_toxicity(texts, rows["label"].to_numpy() == 1, training)
 
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
