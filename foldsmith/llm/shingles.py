@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldsmith.llm.memory import return_free_memory
 from foldsmith.llm.ragged import offsets_of, ranges, reduce_each, runs, scramble, to_lists, totals
 from foldsmith.llm.tables import map_buckets, task_count
 from foldsmith.llm.texts import cut_bytes, distinct, flat_bytes, split_words, text_slices
@@ -60,6 +61,7 @@ def _sets_by_slice(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tu
     for batch in batches:
         for rows in text_slices(batch["text"]):
             yield batch["id"][rows].to_numpy(), *shingle_sets(batch["text"][rows], width)
+        return_free_memory()
 
 
 class ShingleCensus:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from foldsmith.functions.sql import array_literal, quoted
+from foldsmith.llm.memory import return_free_memory
 from foldsmith.llm.ragged import offsets_of, runs
 from foldsmith.sources.scratch import ScratchScope, stash
 from foldsmith.sources.tables import SchemaError, require_columns
@@ -93,7 +94,8 @@ def _map_dealt_groups(rows: DataFrame, keys: Sequence[str], compute: GroupWork,
 
     def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = (pa.concat_batches([piece for _, piece in own]) for _, own in groupby(pieces(batches), itemgetter(0)))
-        return gathered(result for group in groups for result in compute(group))
+        yield from gathered(result for group in groups for result in compute(group))
+        return_free_memory()
 
     return rows.sortWithinPartitions(*keys).mapInArrow(each_group, schema)
 

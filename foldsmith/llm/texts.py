@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import quoted
+from foldsmith.llm.memory import return_free_memory
 from foldsmith.llm.ragged import bounded_slices, totals
 
 # Bytes of text worked on at once. Only a single longer text makes a task need more memory.
@@ -34,7 +35,9 @@ def map_texts(name: str, compute: Callable[[pa.Array], pa.Array], result_type: s
     """
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        return_free_memory()
+        return results
 
     function = F.arrow_udf(in_slices, result_type)
     return (function.asNondeterministic() if once else function)(F.expr(text_sql(name)))
