@@ -14,6 +14,7 @@ from foldsmith.llm.ragged import offsets_of, ranges, runs
 from foldsmith.llm.texts import code_points
 
 _SUBSEQUENCES_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE = 1 << 10
 _GAP_BITS = 3
 
 
@@ -102,7 +103,9 @@ class Landmarks:
 
     def fit(self, words: pa.Array, signs: np.ndarray, costs: np.ndarray) -> KernelMachine:
         """Train a support vector machine on the words' Nyström features, with a cost of error for each word."""
-        features = np.column_stack([self.likeness(words) @ self._whitening, np.ones(len(words))])
+        features = np.ones((len(words), self._whitening.shape[1] + 1))
+        for rows in _blocks(len(words)):
+            features[rows, :-1] = self.likeness(words[rows]) @ self._whitening
         plane = _widest_margin(features, signs, costs)
         pull = (self._whitening @ plane[:-1])[self._landmark] * self._weights
         return KernelMachine(self.kernel, self._names, np.append(np.add.reduceat(pull, self._starts), 0), plane[-1])
@@ -129,6 +132,10 @@ class KernelMachine:
         return margins
 
 
+def _blocks(size: int) -> Iterator[slice]:
+    return (slice(first, first + _WORDS_AT_ONCE) for first in range(0, size, _WORDS_AT_ONCE))
+
+
 def _widest_margin(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Minimise the squared norm plus the squared hinge losses, by Newton steps over the support vectors."""
 
@@ -138,8 +145,11 @@ def _widest_margin(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -
     plane = np.zeros(features.shape[1])
     while True:
         support = signs * (features @ plane) < 1
-        scaled = features[support] * np.sqrt(costs[support, None])
-        optimum = np.linalg.solve(scaled.T @ scaled + np.eye(len(plane)), (costs * signs * support) @ features)
+        vectors, curvature = np.flatnonzero(support), np.eye(len(plane))
+        for rows in _blocks(len(vectors)):
+            scaled = features[vectors[rows]] * np.sqrt(costs[vectors[rows], None])
+            curvature += scaled.T @ scaled
+        optimum = np.linalg.solve(curvature, (costs * signs * support) @ features)
         stepped = min((plane + (optimum - plane) / 2**halvings for halvings in range(6)), key=objective)
         if objective(stepped) > objective(plane) * (1 - 1e-4):
             return stepped

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.sql import quoted
 from foldsmith.llm.calibration import fit_sigmoid, sigmoid
+from foldsmith.llm.memory import return_free_memory
 from foldsmith.llm.ragged import owners, runs
 from foldsmith.llm.spellings import Spellings
 from foldsmith.llm.string_kernel import KernelMachine, Landmarks, SubsequenceKernel
@@ -117,7 +118,9 @@ def train_toxicity(
         rows = sample.join(F.broadcast(literal_table(docs.sparkSession, fitting, "id bigint")), "id").toArrow()
     rows = rows.sort_by([("draw", "ascending"), ("id", "ascending")]).combine_chunks()
     texts = rows["text"].chunk(0) if len(rows) else pa.array([], pa.string())
-    return fit_toxicity(texts, rows["label"].to_numpy() == 1, training)
+    model = fit_toxicity(texts, rows["label"].to_numpy() == 1, training)
+    return_free_memory()
+    return model
 
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
@@ -126,6 +129,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining)
     if toxic.all() or not toxic.any():
         return constant
     words, text_of, sentence, word = _read_sentences(texts)
+    return_free_memory()
     held_back = ~toxic & (np.cumsum(~toxic) % _CALIBRATION_EVERY == 0)
     trains, is_clean = ~held_back[text_of][sentence], ~(held_back | toxic)[text_of][sentence]
     insults = _witnesses(text_of[sentence[trains]], word[trains], toxic, len(words))[: training.insults]
@@ -185,9 +189,12 @@ def _witnesses(text: np.ndarray, word: np.ndarray, toxic: np.ndarray, n_words: i
 
 
 def _distinct_pairs(group: np.ndarray, word: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    pairs = group * np.int64(n_words) + word
+    pairs = group * np.int64(n_words)
+    pairs += word
     pairs.sort()
-    pairs = pairs[runs(pairs)[0]]
+    fresh = np.ones(len(pairs), bool)
+    fresh[1:] = pairs[1:] != pairs[:-1]
+    pairs = pairs[fresh]
     return (pairs // n_words).astype(np.int32), (pairs % n_words).astype(np.int32)
 
 
@@ -213,6 +220,7 @@ def _train_machine(
 
     negatives = np.argsort(-clean_uses, kind="stable")[: min(np.count_nonzero(clean_uses), _NEGATIVES_PER_ROUND)]
     for _ in range(_MINING_ROUNDS):
+        return_free_memory()
         chosen = np.append(insults[: (training.landmarks + 1) // 2], negatives)[: training.landmarks]
         machine = Landmarks(training.kernel, words.take(chosen)).fit(
             pa.concat_arrays([positives, words.take(negatives)]),
