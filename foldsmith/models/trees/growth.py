@@ -24,16 +24,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldsmith.functions.categories import text_of
 from foldsmith.functions.sql import array_literal, array_of, literal
-from foldsmith.limits import SUBTREE_ROWS
+from foldsmith.limits import GROUP_VALUES, SUBTREE_ROWS
 from foldsmith.models.examples import Examples
 from foldsmith.models.trees.pruning import cut_back
 from foldsmith.models.trees.rules import ROOT, Growth, TreeLimits, TreeStyle
-from foldsmith.models.trees.splits import candidate_splits, contending_splits
+from foldsmith.models.trees.splits import candidate_splits, contending_splits, count_values, histogram_splits
 from foldsmith.models.trees.subtrees import NODE_KEY, NODE_SCHEMA, finish_nodes
 from foldsmith.operators.duplicates import collapse_copies
 from foldsmith.operators.joins import attach, union_all
 from foldsmith.operators.ordering import mark_first_best, over
-from foldsmith.sources.scratch import ScratchScope, stash
+from foldsmith.sources.scratch import ScratchScope, stash, stash_measured
 from foldsmith.sources.tables import literal_table
 
 # The variants of one run are the bits of an integer.
@@ -43,6 +43,9 @@ _VARIANTS_AT_ONCE = 31
 _LISTED_NODES = 64
 _ROUTE = ("n", "position", "threshold", "child_variants", "left_bound", "right_bound")
 
+# Positions before the first feature, at which a histogram counts the labels of training and of held-out rows.
+_TRAINING_LABEL, _HELD_OUT_LABEL = -1, -2
+
 _LEVELS_BETWEEN_STASHES = 6
 _TASKS_PER_CORE = 4
 _SUBTREES_PER_TASK = 2
@@ -158,7 +161,7 @@ def _split_large_nodes(
 
 
 def _describe_nodes(rows: DataFrame, growth: Growth) -> DataFrame:
-    """Class counts and majority of each node, once for every variant that shares it."""
+    """Class counts and majority of each node, once per variant that shares it. A row stands for ``size`` rows."""
 
     def counts(role: str) -> list[str]:
         return [f"sum(if({role} AND label = {label}, weight, 0))" for label in growth.classes]
@@ -175,7 +178,7 @@ def _describe_nodes(rows: DataFrame, growth: Growth) -> DataFrame:
         .agg(
             F.expr("max(parent_n) AS parent_n"),
             F.expr("sum(if(is_train, weight, 0)) AS n"),
-            F.expr("count_if(NOT is_train) AS held_out_rows"),
+            F.expr("sum(if(is_train, 0, size)) AS held_out_rows"),
             F.expr(f"{array_of(counts('is_train'))} AS class_counts"),
             F.expr(f"{array_of(counts('NOT is_train'))} AS held_out_counts"),
             F.expr(f"array_min({ranks}).label AS majority"),
@@ -185,11 +188,36 @@ def _describe_nodes(rows: DataFrame, growth: Growth) -> DataFrame:
     )
 
 
+def _count_level(rows: DataFrame, growth: Growth, depth: int, largest: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes of one level and their candidate splits.
+
+    The histogram of huge nodes has to be written anyway. It then counts the labels too, so that the rows are
+    scanned once. For lesser nodes a second scan is cheaper than writing a histogram that may be as large as they are.
+    """
+    votes = f"is_train AND {growth.may_split_at(depth)}"
+    if largest <= GROUP_VALUES.of(rows.sparkSession):
+        candidates = candidate_splits(rows.where(votes), NODE_KEY, growth.classes, growth.style, largest)
+        return _describe_nodes(rows.withColumn("size", F.lit(1)), growth), candidates
+
+    every_position = array_of(map(str, [_TRAINING_LABEL, *range(growth.width)]))
+    label_position = f"array(if(is_train, {_TRAINING_LABEL}, {_HELD_OUT_LABEL}))"
+    values = rows.withColumn("position", F.expr(f"explode(if({votes}, {every_position}, {label_position}))"))
+    values = values.withColumn("value", F.expr("if(position < 0, label, vector[position])"))
+    figures = ("sum(weight) AS weight", "min(if(position < 0, row_id, NULL)) AS row_id", "max(parent_n) AS parent_n")
+    histogram = count_values(values, NODE_KEY, growth.classes, *figures)
+    histogram, size = stash_measured(histogram, "count_if(position >= 0)")
+    labels = histogram.where("position < 0").selectExpr(
+        "*", f"position = {_TRAINING_LABEL} AS is_train", "int(value) AS label"
+    )
+    features = histogram.where("position >= 0").drop("weight", "row_id", "parent_n")
+    candidates = histogram_splits(features, NODE_KEY, growth.classes, growth.style, size=size)
+    return _describe_nodes(labels, growth), candidates
+
+
 def _split_level(rows: DataFrame, growth: Growth, depth: int, largest: int) -> DataFrame:
     """The large nodes of one level, none above ``largest`` rows, with their splits and their children's sizes."""
-    training = rows.where(f"is_train AND {growth.may_split_at(depth)}")
-    candidates = candidate_splits(training, NODE_KEY, growth.classes, growth.style, largest)
-    nodes, key = _describe_nodes(rows, growth), [*NODE_KEY, "variant"]
+    nodes, candidates = _count_level(rows, growth, depth, largest)
+    key = [*NODE_KEY, "variant"]
     # A node's own row competes as "no split", and hands the node's figures to whichever row wins.
     unsplit = nodes.selectExpr(*key, "-1D AS gain", f"struct({', '.join(nodes.drop(*key).columns)}) AS node")
     contest = unsplit.unionByName(contending_splits(candidates, NODE_KEY, growth.min_leaves), allowMissingColumns=True)

@@ -22,15 +22,26 @@ def candidate_splits(
     right side, its weight (``left_rows``) and its number of stored rows (``left_size``). The rows are reduced to
     class counts per distinct value before they are shuffled.
     """
-    counts = [f"class_{position}" for position in range(len(classes))]
-    histogram = (
-        rows.selectExpr(*node, "label", "weight", "posexplode(vector) AS (position, value)")
-        .groupBy(*node, "position", "value")
-        .agg(
-            F.expr("count(*) AS size"),
-            *[F.expr(f"sum(if(label = {label}, weight, 0)) AS {name}") for label, name in zip(classes, counts)],
-        )
-    )
+    values = rows.selectExpr(*node, "label", "weight", "posexplode(vector) AS (position, value)")
+    return histogram_splits(count_values(values, node, classes), node, classes, style, group_bound)
+
+
+def count_values(values: DataFrame, node: Sequence[str], classes: Sequence[int], *aggregates: str) -> DataFrame:
+    """Per node, ``position`` and ``value``: the number of stored rows, each class's weight and further aggregates."""
+    weights = [f"sum(if(label = {label}, weight, 0)) AS class_{place}" for place, label in enumerate(classes)]
+    return values.groupBy(*node, "position", "value").agg(*map(F.expr, ["count(*) AS size", *weights, *aggregates]))
+
+
+def histogram_splits(
+    histogram: DataFrame,
+    node: Sequence[str],
+    classes: Sequence[int],
+    style: TreeStyle,
+    group_bound: int | None = None,
+    size: int | None = None,
+) -> DataFrame:
+    """:func:`candidate_splits` from the result of :func:`count_values`, which has a ``size`` if it is stashed."""
+    counts = [f"class_{place}" for place in range(len(classes))]
     whole = [f"total_{name}" for name in counts]
     left = [f"running_{name}" for name in counts]
     right = [f"(total_{name} - running_{name})" for name in counts]
@@ -38,7 +49,7 @@ def candidate_splits(
     # The midpoint of two neighbouring doubles can be the upper one, which would then go the wrong way.
     midpoint = "if((value + next_value) / 2 >= next_value, value, (value + next_value) / 2)"
     return (
-        running_totals(histogram, [*node, "position"], "value", ["size", *counts], group_bound)
+        running_totals(histogram, [*node, "position"], "value", ["size", *counts], group_bound, size)
         .selectExpr(
             *node,
             "position",

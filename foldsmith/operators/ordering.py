@@ -75,18 +75,25 @@ def number_in_place(
 
 
 def running_totals(
-    table: DataFrame, by: Sequence[str], order: str, columns: Sequence[str], group_bound: int | None = None
+    table: DataFrame,
+    by: Sequence[str],
+    order: str,
+    columns: Sequence[str],
+    group_bound: int | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add ``running_<c>`` and ``total_<c>`` for each column, ``next_<order>`` and ``slice``.
 
     The ``order`` column must be unique within a group; null comes last. The groups are measured unless the
     caller has proven a small ``group_bound`` on their size. If one is large, the table is cut into range slices
     that are summed separately and corrected by the totals of the slices before them. The result is
-    partitioned by group and ``slice``, so further windows over those keys need no shuffle.
+    partitioned by group and ``slice``, so further windows over those keys need no shuffle. A caller that has
+    stashed the table already passes its ``size``, and it is not written again to be measured.
     """
     limit = GROUP_VALUES.of(table.sparkSession)
     if group_bound is None or group_bound > limit:
-        table, size = stash_measured(table, "count(*)")
+        if size is None:
+            table, size = stash_measured(table, "count(*)")
         group_bound = size if size <= limit else table.groupBy(*by).count().selectExpr("max(count)").first()[0]
     if group_bound <= limit:
         # Counts compress so well that adaptive execution, going by bytes, would leave all groups to one task.

@@ -49,6 +49,26 @@ def test_trees_match_brute_force(spark, style, subtree_rows, monkeypatch):
     assert by_key(measure_trees(nodes), "grid_order", "test_hits") == dict(enumerate(hits))
 
 
+def test_a_level_of_huge_nodes_reads_its_rows_once(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(limits.SUBTREE_ROWS.key, 500)
+    session.conf.set(limits.GROUP_VALUES.key, 100)
+    reads, split_level = spark.sparkContext.accumulator(0), growth._split_level
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(
+        growth, "_split_level", lambda rows, *rest: split_level(rows.mapInArrow(counted, rows.schema), *rest)
+    )
+    rows = [(at, float(at), 0.0, 0.0, int(at >= 80), at % 4 > 0) for at in range(200)]
+    nodes = fit_trees(Examples.of(literal_table(session, rows, SCHEMA), "id", FEATURES, "y"), GINI_TREE, [TreeLimits()])
+    assert by_key(nodes, "node_path", "n") == {"T": 150, "TL": 60, "TR": 90}
+    assert reads.value == len(rows)
+
+
 def test_a_grid_may_hold_any_number_of_leaf_sizes(spark):
     table = literal_table(spark, tied_rows(), SCHEMA).drop("is_train")
     sample = Sample.of(records(table), "id", FEATURES, "y")
