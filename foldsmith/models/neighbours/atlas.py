@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -23,6 +23,9 @@ FOUND_SCHEMA = (
     "neighbour_ids array<bigint>, neighbour_labels array<int>, squared_distances array<double>"
 )
 
+# Gives each point a leaf of the tree.
+Locator = Callable[[CellTree, np.ndarray], np.ndarray]
+
 
 class Space(NamedTuple):
     """One cohort's cells. Node ``i`` of its tree is cell ``first_cell + i`` of the whole search."""
@@ -52,14 +55,14 @@ class Atlas:
             boxed[cohort] = space._replace(tree=space.tree.widened(leaves, low[rows], high[rows]))
         return replace(self, spaces=boxed)
 
-    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(self, batches: Iterator[pa.RecordBatch], locate: Locator = CellTree.home) -> Iterator[pa.RecordBatch]:
         """Add each row's cell. Queries of a cohort without training rows have none and no neighbours either."""
         for batch in batches:
             points = matrix(batch["vector"], self.width)
             cells = np.full(len(batch), -1, np.int32)
             for cohort, rows in rows_by_value(column(batch, "cohort")):
                 if space := self.spaces.get(cohort):
-                    cells[rows] = space.first_cell + space.tree.home(points[rows])
+                    cells[rows] = space.first_cell + locate(space.tree, points[rows])
             yield batch.append_column("cell", pa.array(cells)).filter(cells >= 0)
 
     def visits_within_reach(self, residents: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:

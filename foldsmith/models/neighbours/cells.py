@@ -61,6 +61,22 @@ class CellTree(NamedTuple):
             elif len(members):
                 waiting += [(self.left[node], members), (self.left[node] + 1, members)]
 
+    def closest(self, points: np.ndarray) -> np.ndarray:
+        """The leaf whose box is closest to each point. Far outside the boxes that need not be the point's home."""
+
+        def distances(own: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+            return np.square(own - own.clip(self.low[nodes], self.high[nodes])).sum(axis=1)
+
+        leaves = self.home(points)
+        gaps = distances(points, leaves)
+        outside = np.flatnonzero(gaps > 0)
+        points, gaps = points[outside], gaps[outside]
+        for leaf, members in self.near(points, gaps):
+            own_gaps = distances(points[members], leaf)
+            closer = own_gaps < gaps[members]
+            leaves[outside[members[closer]]], gaps[members[closer]] = leaf, own_gaps[closer]
+        return leaves
+
     def widened(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> CellTree:
         """The same cuts with new boxes for some leaves, and every node's box around those below it."""
         tree = self._replace(low=self.low.copy(), high=self.high.copy())

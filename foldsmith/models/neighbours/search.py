@@ -3,7 +3,7 @@
 1. A bounded sample cuts each cohort's space into cells of about equal size, and every row gets its cell.
 2. Copies of one vector cannot be cut apart and crowd their cell. Only the first ``k`` of them can ever be
    neighbours, so the others are set aside, which removes the hot spot without changing any answer.
-3. Each query learns from its own cell how far away its ``k``-th neighbour can be at most.
+3. Each query learns from the closest cell how far away its ``k``-th neighbour can be at most.
 4. It then visits just the cells whose bounding box is within that reach. Each gives at most ``k`` rows,
    and the best ``k`` of those are kept.
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ from foldsmith.limits import CELL_ROWS
 from foldsmith.models.arrays import column, matrix, rows_by_value
 from foldsmith.models.examples import Examples
 from foldsmith.models.neighbours.atlas import FOUND_SCHEMA, NOT_ASKED, VISIT_SCHEMA, Atlas, Space, merge_finds
-from foldsmith.models.neighbours.cells import cut_space, typical_reach
+from foldsmith.models.neighbours.cells import CellTree, cut_space, typical_reach
 from foldsmith.models.neighbours.own_cell import border_reach, search_own_cells
 from foldsmith.models.neighbours.tiles import Placed, by_number, on_tiles
 from foldsmith.operators.joins import union_all
@@ -83,9 +84,13 @@ def _search_batch(examples: Examples, k: int, exact: bool) -> DataFrame:
 
 def _exact_search(examples: Examples, atlas: Atlas, grain: _Grain) -> DataFrame:
     width, k = atlas.width, atlas.k
-    rows = examples.training.withColumn("is_train", F.lit(True))
-    rows = rows.unionByName(examples.held_out.withColumn("is_train", F.lit(False)))
-    placed = stash(rows.mapInArrow(atlas.place, f"{rows.schema.toDDL()}, cell int"))
+
+    def place(rows: DataFrame, is_train: bool) -> DataFrame:
+        # Any cell gives a query a safe reach, and a close one gives it a short reach.
+        in_cells = partial(atlas.place, locate=CellTree.home if is_train else CellTree.closest)
+        return rows.mapInArrow(in_cells, f"{rows.schema.toDDL()}, cell int").withColumn("is_train", F.lit(is_train))
+
+    placed = stash(place(examples.training, True).unionByName(place(examples.held_out, False)))
     cells = _measure_cells(placed, width)
     atlas = atlas.with_true_boxes(cells)
     residents = Placed(placed.where("is_train").drop("is_train"), _counts_by_cell(cells, "residents"))

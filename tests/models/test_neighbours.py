@@ -7,7 +7,7 @@ from hypothesis.extra.numpy import arrays
 from foldsmith import limits
 from foldsmith.jobs.embeddings import embedding_knn_cv
 from foldsmith.models.examples import Examples
-from foldsmith.models.neighbours.cells import PointSet
+from foldsmith.models.neighbours.cells import PointSet, cut_space
 from foldsmith.models.neighbours.search import nearest_neighbours
 from foldsmith.models.neighbours.voting import Voters, vote
 from foldsmith.sources.tables import literal_table
@@ -43,6 +43,15 @@ def test_search_within_a_task_is_exact(points, queries, k):
     )
 
 
+def test_near_and_far_points_find_the_closest_box():
+    rng = np.random.default_rng(5)
+    tree, _ = cut_space(rng.normal(size=(4_000, 4)), 40, 5)
+    points = rng.normal(size=(300, 4)) * rng.choice([1, 10, 1e4], size=(300, 4))
+    gaps = np.square(points[:, None] - points[:, None].clip(tree.low, tree.high)).sum(axis=2)
+    assert np.allclose(gaps[np.arange(300), tree.closest(points)], gaps[:, tree.leaves()].min(axis=1), rtol=1e-12)
+    assert (tree.closest(points) != tree.home(points)).any()
+
+
 def test_copies_lattices_and_far_queries(any_spark):
     rng = np.random.default_rng(2)
     train = rng.permutation(np.vstack([np.zeros((700, 3)), rng.normal(size=(1400, 3)).round(1)]))
