@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -11,13 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from foldsmith.models.arrays import FoldRoles, column, lists, matrix, rows_by_value
-from foldsmith.models.neighbours.cells import NEARNESS_DECIMALS, CellTree, PointSet, places_in_runs
+from foldsmith.models.neighbours.borders import NO_BORDER, is_covered, within_borders
+from foldsmith.models.neighbours.cells import NEARNESS_DECIMALS, CellTree, Pairs, PointSet, places_in_runs, with_ties
 
 # A visit has one reach per fold; this one stands for a fold that does not hold the row out.
 NOT_ASKED = -1.0
 
 _QUERY_COLUMNS = ["cohort", "row_id", "label", "vector"]
 VISIT_SCHEMA = "cohort bigint, row_id bigint, label int, vector array<double>, reach array<double>, cell int"
+FOUND_KEY = ("model_id", "row_id", "label")
+FOUND_ARRAYS = ("neighbour_ids", "neighbour_labels", "squared_distances")
 FOUND_SCHEMA = (
     "model_id bigint, row_id bigint, label int, "
     "neighbour_ids array<bigint>, neighbour_labels array<int>, squared_distances array<double>"
@@ -32,7 +35,7 @@ class Space(NamedTuple):
 
     first_cell: int
     tree: CellTree
-    guessed_reach: np.ndarray
+    borders: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,14 @@ class Atlas:
             boxed[cohort] = space._replace(tree=space.tree.widened(leaves, low[rows], high[rows]))
         return replace(self, spaces=boxed)
 
+    def without_borders(self, cells: Collection[int]) -> Atlas:
+        """The same cells, of which the given ones get no copies and give no final answers."""
+        spaces = {}
+        for cohort, space in self.spaces.items():
+            is_meant = np.isin(space.first_cell + np.arange(len(space.borders)), list(cells))
+            spaces[cohort] = space._replace(borders=np.where(is_meant, NO_BORDER, space.borders))
+        return replace(self, spaces=spaces)
+
     def place(self, batches: Iterator[pa.RecordBatch], locate: Locator = CellTree.home) -> Iterator[pa.RecordBatch]:
         """Add each row's cell. Queries of a cohort without training rows have none and no neighbours either."""
         for batch in batches:
@@ -65,15 +76,38 @@ class Atlas:
                     cells[rows] = space.first_cell + locate(space.tree, points[rows])
             yield batch.append_column("cell", pa.array(cells)).filter(cells >= 0)
 
-    def visits_within_reach(self, residents: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Send the queries of one tile to every cell in which they may have a neighbour."""
-        space = self.spaces[queries["cohort"][0].as_py()]
+    def copy_over_borders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each placed training row for its own cell, and for every cell within whose border it lies."""
+        for batch in batches:
+            points, cargo = matrix(batch["vector"], self.width), batch.drop_columns("cell")
+            for cohort, rows in rows_by_value(column(batch, "cohort")):
+                first_cell, tree, borders = self.spaces[cohort]
+                for leaf, members in within_borders(tree, borders, points[rows]):
+                    cells = pa.array(np.full(len(members), first_cell + leaf, np.int32))
+                    yield cargo.take(rows[members]).append_column("cell", cells)
+
+    def settle(self, residents: pa.Table, queries: pa.Table, arrays: Sequence[str]) -> Iterator[pa.RecordBatch]:
+        """Search the queries' closest cell. Gives the answers that are final, and the other queries' visits."""
+        cohort, k = queries["cohort"][0].as_py(), self.k
+        first_cell, tree, borders = self.spaces[cohort]
         points = matrix(queries["vector"], self.width)
+        leaf = queries["cell"][0].as_py() - first_cell
         reach = self._unbounded_reach(queries)
-        for fold, asking, _, searchable in self._folds(residents, reach):
-            reach[asking, fold] = searchable.reach(points[asking])
-        for leaf, members in space.tree.near(points, reach.max(axis=1)):
-            yield from _visits(queries, reach, members, np.full(len(members), space.first_cell + leaf))
+        for fold, asking, training, searchable in self._folds(residents, reach):
+            for query, point, squared in searchable.nearest(points[asking], reach[asking, fold]):
+                has_all = np.bincount(query)[query] == k
+                query, point, squared = (values[has_all].reshape(-1, k) for values in (query, point, squared))
+                rows = asking[query[:, 0]]
+                reach[rows, fold] = with_ties(squared.max(axis=1))
+                is_final = is_covered(tree, leaf, borders[leaf], points[rows], reach[rows, fold])
+                rows, point, squared = rows[is_final], point[is_final], squared[is_final]
+                reach[rows, fold] = NOT_ASKED
+                order = np.lexsort((point, squared.round(NEARNESS_DECIMALS)))
+                point, squared = (np.take_along_axis(values, order, axis=1).ravel() for values in (point, squared))
+                pairs = (np.repeat(rows, k), training[point], squared)
+                yield _finds(self.roles.model_id(cohort, fold), residents, queries, pairs).select([*FOUND_KEY, *arrays])
+        for leaf, members in tree.near(points, reach.max(axis=1)):
+            yield from _visits(queries, reach, members, np.full(len(members), first_cell + leaf))
 
     def place_with_borders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Like :meth:`place`, but a row is also copied to the cells that lie within the guessed reach of its own."""
@@ -81,8 +115,8 @@ class Atlas:
             points, cells = matrix(batch["vector"], self.width), column(batch, "cell")
             copies = [(np.arange(len(batch)), cells)]
             for cohort, rows in rows_by_value(column(batch, "cohort")):
-                first_cell, tree, guessed_reach = self.spaces[cohort]
-                for leaf, members in tree.near(points[rows], guessed_reach[cells[rows] - first_cell]):
+                first_cell, tree, borders = self.spaces[cohort]
+                for leaf, members in tree.near(points[rows], borders[cells[rows] - first_cell]):
                     strangers = rows[members][cells[rows[members]] != first_cell + leaf]
                     copies.append((strangers, np.full(len(strangers), first_cell + leaf, np.int32)))
             rows, cells = map(np.concatenate, zip(*copies))
@@ -100,23 +134,15 @@ class Atlas:
         for fold, asking, training, searchable in self._folds(residents, reach):
             model_id = self.roles.model_id(visitors["cohort"][0].as_py(), fold)
             for query, point, squared in searchable.nearest(points[asking], reach[asking, fold]):
-                answered, counts = np.unique(query, return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "model_id": np.full(len(answered), model_id),
-                        "row_id": column(visitors, "row_id")[asking[answered]],
-                        "label": column(visitors, "label")[asking[answered]],
-                        "neighbour_ids": lists(column(residents, "row_id")[training[point]], counts),
-                        "neighbour_labels": lists(column(residents, "label")[training[point]], counts),
-                        "squared_distances": lists(squared, counts),
-                    }
-                )
+                yield _finds(model_id, residents, visitors, (asking[query], training[point], squared))
 
     def _unbounded_reach(self, queries: pa.Table) -> np.ndarray:
         return np.where(self.roles.holds_out.T[column(queries, "block_no").astype(np.intp)], np.inf, NOT_ASKED)
 
     def _folds(self, residents: pa.Table, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, PointSet]]:
         """Each fold that has both here: the positions of its queries and of its training rows, and those indexed."""
+        if not len(residents):
+            return
         points = matrix(residents["vector"], self.width)
         blocks = column(residents, "block_no").astype(np.intp)
         for fold, trains in enumerate(self.roles.trains):
@@ -126,6 +152,22 @@ class Atlas:
                 yield fold, asking, training, PointSet(points[training], self.k)
 
 
+def _finds(model_id: int, residents: pa.Table, visitors: pa.Table, pairs: Pairs) -> pa.RecordBatch:
+    visitor, resident, squared = pairs
+    starts = np.flatnonzero(np.diff(visitor, prepend=-1))
+    counts = np.diff(starts, append=len(visitor))
+    return pa.record_batch(
+        {
+            "model_id": np.full(len(starts), model_id),
+            "row_id": column(visitors, "row_id")[visitor[starts]],
+            "label": column(visitors, "label")[visitor[starts]],
+            "neighbour_ids": lists(column(residents, "row_id")[resident], counts),
+            "neighbour_labels": lists(column(residents, "label")[resident], counts),
+            "squared_distances": lists(squared, counts),
+        }
+    )
+
+
 def _visits(queries: pa.Table, reach: np.ndarray, members: np.ndarray, cells: np.ndarray) -> list[pa.RecordBatch]:
     reaches = lists(reach[members].ravel(), np.full(len(members), reach.shape[1]))
     visitors = queries.select(_QUERY_COLUMNS).take(members)
@@ -137,10 +179,9 @@ def merge_finds(finds: pa.Table, k: int) -> pa.Table:
     finds = finds.sort_by([("model_id", "ascending"), ("row_id", "ascending")])
     is_first = np.r_[True, (np.diff(column(finds, "model_id")) != 0) | (np.diff(column(finds, "row_id")) != 0)]
     query = np.repeat(is_first.cumsum() - 1, pc.list_value_length(finds["neighbour_ids"]))
-    names = ("neighbour_ids", "neighbour_labels", "squared_distances")
-    ids, labels, squared = (pc.list_flatten(finds[name]).to_numpy() for name in names)
+    ids, labels, squared = (pc.list_flatten(finds[name]).to_numpy() for name in FOUND_ARRAYS)
     kept = np.lexsort((ids, squared.round(NEARNESS_DECIMALS), query))[places_in_runs(query) < k]
-    merged = finds.select(["model_id", "row_id", "label"]).filter(is_first)
-    for name, values in zip(names, (ids, labels, squared)):
+    merged = finds.select(FOUND_KEY).filter(is_first)
+    for name, values in zip(FOUND_ARRAYS, (ids, labels, squared)):
         merged = merged.append_column(name, lists(values[kept], np.bincount(query[kept])))
     return merged

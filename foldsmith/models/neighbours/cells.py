@@ -77,6 +77,15 @@ class CellTree(NamedTuple):
             leaves[outside[members[closer]]], gaps[members[closer]] = leaf, own_gaps[closer]
         return leaves
 
+    def gaps(self, points: np.ndarray, node: int) -> np.ndarray:
+        """The distance of each point to the box of one node."""
+        return np.square(points - points.clip(self.low[node], self.high[node])).sum(axis=1)
+
+    def depths(self, points: np.ndarray, node: int) -> np.ndarray:
+        """How far each point lies inside the box of one node, or below 0 how far outside. Not squared."""
+        inside = np.minimum(points - self.low[node], self.high[node] - points).min(axis=1)
+        return np.where(inside >= 0, inside, -np.sqrt(self.gaps(points, node)))
+
     def widened(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> CellTree:
         """The same cuts with new boxes for some leaves, and every node's box around those below it."""
         tree = self._replace(low=self.low.copy(), high=self.high.copy())
@@ -158,10 +167,10 @@ class PointSet:
                 self._leaves[leaf] = members[order[places_in_runs(original[order]) < k]]
 
     def reach(self, queries: np.ndarray) -> np.ndarray:
-        """A cheap but safe reach: the distance to the ``k``-th nearest point of the query's own leaf."""
+        """A cheap but safe reach: the distance to the ``k``-th nearest point of the closest leaf."""
         reach = np.full(len(queries), np.inf)
         if len(self._points) >= self._k:
-            for leaf, members in rows_by_value(self._tree.home(queries)):
+            for leaf, members in rows_by_value(self._tree.closest(queries)):
                 for chunk, distances, error in _estimates(self._points[self._leaves[leaf]], queries, members):
                     reach[chunk] = np.partition(distances, self._k - 1)[:, self._k - 1] + 2 * error + _TIE_MARGIN
         return reach
@@ -216,6 +225,11 @@ class PointSet:
         return query[kept], point[kept], distance[kept]
 
 
+def with_ties(distances: np.ndarray) -> np.ndarray:
+    """Reaches that take in every point that ties with these distances, however its own is rounded."""
+    return distances * (1 + _RELATIVE_ERROR) + _TIE_MARGIN
+
+
 def places_in_runs(ascending: np.ndarray) -> np.ndarray:
     """For each of some ascending positions, how many equal ones precede it."""
     counts = np.bincount(ascending)

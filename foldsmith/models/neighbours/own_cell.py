@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame
 
 from foldsmith.models.arrays import column, rows_by_value
 from foldsmith.models.neighbours.atlas import FOUND_SCHEMA, Atlas
-from foldsmith.models.neighbours.tiles import by_number
-
-_PACKETS = "tile int, is_resident boolean, packet binary"
-_PACKED_BYTES = 16 << 20
+from foldsmith.models.neighbours.tiles import PACKET_SCHEMA, on_packets, packet_row
+from foldsmith.models.packets import enlarged, packed
 
 # The share of true neighbours that may be missed, and the measured rate at which that share falls per usual
 # neighbour distance that is copied over the borders.
@@ -35,25 +33,16 @@ def border_reach(k: int, cell_rows: int, width: int) -> float:
 def search_own_cells(training: DataFrame, queries: DataFrame, atlas: Atlas, tiles_of_cell: np.ndarray) -> DataFrame:
     """The neighbours of the queries. Those of a busy cell are dealt over several tiles, each with all its rows."""
     deal = partial(_deal, atlas=atlas, tiles_of_cell=tiles_of_cell)
-    packets = training.mapInArrow(partial(deal, is_resident=True), _PACKETS)
-    packets = packets.union(queries.mapInArrow(partial(deal, is_resident=False), _PACKETS))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = {True: [], False: []}
-        for row in pa.Table.from_batches(batches).to_pylist():
-            sides[row["is_resident"]].append(pa.ipc.open_stream(row["packet"]).read_all())
-        if sides[False]:
-            residents, visitors = (pa.concat_tables(side).combine_chunks() for side in sides.values())
-            yield from atlas.answer(residents.sort_by("row_id"), visitors)
-
-    return by_number(packets, "tile", int(tiles_of_cell.sum())).applyInArrow(answer, FOUND_SCHEMA)
+    packets = training.mapInArrow(partial(deal, is_resident=True), PACKET_SCHEMA)
+    packets = packets.union(queries.mapInArrow(partial(deal, is_resident=False), PACKET_SCHEMA))
+    return on_packets(packets, int(tiles_of_cell.sum()), atlas.answer, FOUND_SCHEMA)
 
 
 def _deal(
     batches: Iterator[pa.RecordBatch], atlas: Atlas, tiles_of_cell: np.ndarray, is_resident: bool
 ) -> Iterator[pa.RecordBatch]:
     first_tile = tiles_of_cell.cumsum() - tiles_of_cell
-    for placed in (atlas.place_with_borders if is_resident else atlas.place)(_enlarged(batches)):
+    for placed in (atlas.place_with_borders if is_resident else atlas.place)(enlarged(batches)):
         cells = column(placed, "cell")
         if is_resident:
             loads = [
@@ -64,28 +53,4 @@ def _deal(
         else:
             draws = column(placed, "row_id") * 0x2545F4914F6CDD1D >> 32
             loads = list(rows_by_value(first_tile[cells] + draws % tiles_of_cell[cells]))
-        yield pa.record_batch(
-            {
-                "tile": pa.array([tile for tile, _ in loads], pa.int32()),
-                "is_resident": np.full(len(loads), is_resident),
-                "packet": pa.array([_packed(placed.take(rows)) for _, rows in loads], pa.binary()),
-            }
-        )
-
-
-def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        held, size = [*held, batch], size + batch.nbytes
-        if size >= _PACKED_BYTES:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _packed(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
-        writer.write_batch(rows)
-    return sink.getvalue().to_pybytes()
+        yield from (packet_row(tile, is_resident, packed(placed.take(rows))) for tile, rows in loads)

@@ -3,9 +3,10 @@
 1. A bounded sample cuts each cohort's space into cells of about equal size, and every row gets its cell.
 2. Copies of one vector cannot be cut apart and crowd their cell. Only the first ``k`` of them can ever be
    neighbours, so the others are set aside, which removes the hot spot without changing any answer.
-3. Each query learns from the closest cell how far away its ``k``-th neighbour can be at most.
-4. It then visits just the cells whose bounding box is within that reach. Each gives at most ``k`` rows,
-   and the best ``k`` of those are kept.
+3. Each cell also gets copies of the rows just beyond its cuts, and answers the queries that are closest to it. An
+   answer is final if no row that the cell lacks can be as near as its ``k``-th neighbour. Most are.
+4. Each other query visits just the cells whose bounding box is within the reach of that neighbour. Each gives at
+   most ``k`` rows, and the best ``k`` of those are kept.
 
 All folds share the cells and the shuffles. The sample only balances the work; the result is exact. With few
 features a query visits a few cells whatever the table's size. With many unstructured features boxes exclude
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -24,13 +26,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldsmith.functions.sql import array_literal, array_of
-from foldsmith.limits import CELL_ROWS
+from foldsmith.limits import CELL_ROWS, EXACT_CELL_ROWS
 from foldsmith.models.arrays import column, matrix, rows_by_value
 from foldsmith.models.examples import Examples
-from foldsmith.models.neighbours.atlas import FOUND_SCHEMA, NOT_ASKED, VISIT_SCHEMA, Atlas, Space, merge_finds
+from foldsmith.models.neighbours.atlas import (
+    FOUND_ARRAYS,
+    FOUND_KEY,
+    FOUND_SCHEMA,
+    NOT_ASKED,
+    VISIT_SCHEMA,
+    Atlas,
+    Space,
+    merge_finds,
+)
+from foldsmith.models.neighbours.borders import size_borders
 from foldsmith.models.neighbours.cells import CellTree, cut_space, typical_reach
 from foldsmith.models.neighbours.own_cell import border_reach, search_own_cells
 from foldsmith.models.neighbours.tiles import Placed, by_number, on_tiles
@@ -55,34 +68,42 @@ _TRIAL_POINTS = 64
 _FUTILE_SHARE = 0.9
 
 
-def nearest_neighbours(examples: Examples, k: int, exact: bool = True) -> DataFrame:
+def nearest_neighbours(
+    examples: Examples, k: int, exact: bool = True, arrays: Sequence[str] = FOUND_ARRAYS
+) -> DataFrame:
     """The ``k`` nearest training rows, or all if there are fewer, of each held-out row of each model.
 
     One row per ``model_id`` and ``row_id``, with the row's ``label`` and the arrays ``neighbour_ids``,
     ``neighbour_labels`` and ``squared_distances``, nearest first. Squared Euclidean distances that are equal to
-    nine decimals tie, and the smaller id is nearer.
+    nine decimals tie, and the smaller id is nearer. Naming only the ``arrays`` that are needed saves storing the rest.
 
     With ``exact`` off, training rows near a border are copied to the cells beyond it, and each query is answered in
     its own cell, after one shuffle. Distances stay true, but a neighbour far across a border may be missed.
     """
     if k < 1:
         raise ValueError(f"the number of neighbours must be at least 1, not {k}")
-    return union_all(_search_batch(part, k, exact) for part in examples.batches)
+    return union_all(_search_batch(part, k, exact, arrays).select(*FOUND_KEY, *arrays) for part in examples.batches)
 
 
-def _search_batch(examples: Examples, k: int, exact: bool) -> DataFrame:
+def _search_batch(examples: Examples, k: int, exact: bool, arrays: Sequence[str]) -> DataFrame:
     if not examples.block_sizes:
         nothing = [f"array() AS {name}" for name in ("neighbour_ids", "neighbour_labels", "squared_distances")]
         return examples.dealt.selectExpr("*", *nothing).to(StructType.fromDDL(FOUND_SCHEMA))
-    grain = _grain(examples, k)
+    spark = examples.table.sparkSession
+    grain = _grain(examples, k, CELL_ROWS.of(spark))
     # Where a cell has outgrown a tile, no query can be answered in one place.
     exact = exact or grain.cell_rows > grain.tile_rows
+    if exact:
+        roomy = max(_MAX_TILE_VALUES // len(examples.features) // _CROWDING, 1)
+        grain = _grain(examples, k, min(EXACT_CELL_ROWS.of(spark), roomy))
     sample = _drawn(examples.training, grain.sampled_share).select("cohort", "vector").toArrow()
     atlas = Atlas(_cut_spaces(examples, sample, k, grain, exact), examples.roles, len(examples.features), k)
-    return _exact_search(examples, atlas, grain) if exact else _approximate_search(examples, sample, atlas, grain)
+    if exact:
+        return _exact_search(examples, atlas, grain, arrays)
+    return _approximate_search(examples, sample, atlas, grain)
 
 
-def _exact_search(examples: Examples, atlas: Atlas, grain: _Grain) -> DataFrame:
+def _exact_search(examples: Examples, atlas: Atlas, grain: _Grain, arrays: Sequence[str]) -> DataFrame:
     width, k = atlas.width, atlas.k
 
     def place(rows: DataFrame, is_train: bool) -> DataFrame:
@@ -102,12 +123,32 @@ def _exact_search(examples: Examples, atlas: Atlas, grain: _Grain) -> DataFrame:
         # Tiles are as large as memory allows, but small enough for every core to get one.
         sides = math.ceil(math.sqrt(placed.sparkSession.sparkContext.defaultParallelism / len(atlas.spaces)))
         fair_share = max(math.ceil(max(residents.counts.values()) / sides), min(grain.tile_rows, _LEAST_CELL_ROWS))
-        tile_rows = min(fair_share, _MAX_TILE_VALUES // width)
-    else:
-        tile_rows = grain.tile_rows
-        visits = on_tiles(residents, queries, tile_rows, atlas.visits_within_reach, VISIT_SCHEMA, whole_cell=False)
-        visitors = _counted(stash(visits))
-    return _search_tiles(residents, visitors, tile_rows, atlas)
+        return _search_tiles(residents, visitors, min(fair_share, _MAX_TILE_VALUES // width), atlas)
+
+    final, visitors = _settle(residents, queries, grain.tile_rows, atlas, arrays)
+    if not visitors.counts:
+        return final
+    return final.unionByName(_search_tiles(residents, visitors, grain.tile_rows, atlas).select(final.columns))
+
+
+def _settle(
+    residents: Placed, queries: Placed, tile_rows: int, atlas: Atlas, arrays: Sequence[str]
+) -> tuple[DataFrame, Placed]:
+    """The final answers of the closest cells, and the visits that the other queries still have to make."""
+    atlas = atlas.without_borders([cell for cell, count in residents.counts.items() if count > tile_rows])
+    found, visit = StructType.fromDDL(FOUND_SCHEMA), StructType.fromDDL(VISIT_SCHEMA)
+    either = StructType([found[name] for name in ("model_id", *arrays)] + visit.fields)
+    layout = to_arrow_schema(either)
+
+    def settle(own: pa.Table, asking: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in atlas.settle(own, asking, arrays):
+            blanks = {field.name: pa.nulls(len(batch), field.type) for field in layout}
+            yield pa.record_batch(blanks | dict(zip(batch.column_names, batch.columns)), layout)
+
+    bordered = residents._replace(copier=atlas.copy_over_borders)
+    outcomes = stash(on_tiles(bordered, queries, tile_rows, settle, either.toDDL(), whole_cell=False))
+    final = outcomes.where("cell IS NULL").select(*FOUND_KEY, *arrays)
+    return final, _counted(outcomes.where("cell IS NOT NULL").select(visit.names))
 
 
 def _approximate_search(examples: Examples, sample: pa.Table, atlas: Atlas, grain: _Grain) -> DataFrame:
@@ -172,13 +213,13 @@ class _Grain(NamedTuple):
         return min(self.sample_rows_per_cell / self.cell_rows, 1.0)
 
 
-def _grain(examples: Examples, k: int) -> _Grain:
+def _grain(examples: Examples, k: int, wanted_rows: int) -> _Grain:
     """Cells shrink on a small table so that all cores get some, and grow on a huge one to keep the sample bounded."""
     spark, width = examples.table.sparkSession, len(examples.features)
     total = int(sum(sizes.sum() for sizes in examples.block_sizes.values()))
     per_cell = max(_SAMPLE_ROWS_PER_CELL, 4 * k)
     fair_share = max(_LEAST_CELL_ROWS, 3 * total // (2 * spark.sparkContext.defaultParallelism))
-    cell_rows = max(min(CELL_ROWS.of(spark), fair_share), total * per_cell * width // _MAX_SAMPLE_VALUES)
+    cell_rows = max(min(wanted_rows, fair_share), total * per_cell * width // _MAX_SAMPLE_VALUES)
     return _Grain(per_cell, cell_rows, min(_CROWDING * cell_rows, _MAX_TILE_VALUES // width))
 
 
@@ -187,24 +228,30 @@ def _drawn(rows: DataFrame, share: float) -> DataFrame:
 
 
 def _cut_spaces(examples: Examples, sample: pa.Table, k: int, grain: _Grain, exact: bool) -> dict[int, Space]:
-    width, share = len(examples.features), grain.sampled_share
+    width, share, trains = len(examples.features), grain.sampled_share, examples.roles.trains
     points = matrix(sample["vector"], width)
     sampled = dict(rows_by_value(column(sample, "cohort")))
 
     spaces, first_cell = {}, 0
-    for cohort in examples.block_sizes:
-        distinct = np.unique(points[sampled[cohort]], axis=0) if cohort in sampled else np.zeros((1, width))
+    for cohort, sizes in examples.block_sizes.items():
+        drawn = points[sampled[cohort]] if cohort in sampled else np.zeros((1, width))
+        distinct = np.unique(drawn, axis=0)
         tree, leaves = cut_space(distinct, grain.sample_rows_per_cell, k)
         trials = distinct[:: math.ceil(len(distinct) / _TRIAL_POINTS)]
         guesses = np.zeros(len(tree.axis))
         for leaf in set(tree.home(trials)) if exact else leaves:
             guesses[leaf] = typical_reach(distinct[leaves[leaf]], share, k)
         visits = sum(len(members) for _, members in tree.near(trials, guesses[tree.home(trials)]))
-        if not exact:
-            tree = tree.gapless()
-        elif visits > _FUTILE_SHARE * len(trials) * len(leaves):
-            tree, _ = cut_space(distinct, len(distinct), k)
-        spaces[cohort] = Space(first_cell, tree, border_reach(k, grain.cell_rows, width) * guesses)
+        if exact:
+            if visits > _FUTILE_SHARE * len(trials) * len(leaves):
+                tree, leaves = cut_space(distinct, len(distinct), k)
+            # The fold with the fewest training rows has the farthest neighbours.
+            sampled_k = k * share * sizes.sum() / min(filter(None, trains @ sizes))
+            by_leaf = {leaf: distinct[members] for leaf, members in leaves.items()}
+            borders = size_borders(tree, by_leaf, drawn, sampled_k, share * grain.tile_rows)
+        else:
+            tree, borders = tree.gapless(), border_reach(k, grain.cell_rows, width) * guesses
+        spaces[cohort] = Space(first_cell, tree, borders)
         first_cell += len(tree.axis)
     return spaces
 

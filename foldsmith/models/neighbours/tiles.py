@@ -4,25 +4,38 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
-from foldsmith.models.arrays import column
-from foldsmith.sources.tables import literal_table
+from foldsmith.models.arrays import column, rows_by_value
+from foldsmith.models.packets import enlarged, one_by_one, packed, unpacked
+
+PACKET_SCHEMA = "tile int, is_resident boolean, packet binary"
 
 _GROUPS_PER_TASK = 16
+_TASKS_PER_CORE = 8
 
 TileWork = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
+Copier = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class Placed(NamedTuple):
-    """Rows with a ``cell``, and how many of them each cell has."""
+    """Rows with a ``cell``, and how many of them each cell has. A ``copier`` sends some to further cells."""
 
     rows: DataFrame
     counts: Mapping[int, int]
+    copier: Copier = iter
+
+
+class _Tiling(NamedTuple):
+    """The numbers of one cell's ``tiles``, by part that is met and by batch, and how many ``parts`` it has."""
+
+    tiles: np.ndarray
+    parts: int
 
 
 def on_tiles(
@@ -33,30 +46,54 @@ def on_tiles(
     A cell's residents are dealt into parts and its visitors into batches, both of up to ``tile_rows`` rows; a tile
     is one part with one batch. A visitor meets every part if it needs the ``whole_cell``, otherwise just the first.
     """
-    spark, layout, tiles = residents.rows.sparkSession, [], 0
+    layout, tiles = {}, 0
     for cell, visits in sorted(visitors.counts.items()):
         parts = math.ceil(residents.counts[cell] / tile_rows)
         batches = math.ceil(visits / tile_rows)
         met = parts if whole_cell else 1
-        layout.append((cell, tiles, parts, met, batches))
+        layout[cell] = _Tiling(tiles + np.arange(met * batches).reshape(met, batches), parts)
         tiles += met * batches
-    layout = F.broadcast(literal_table(spark, layout, "cell int, first int, parts int, met int, batches int"))
 
-    def dealt(side: DataFrame, is_resident: bool, part: str, batch: str) -> DataFrame:
-        spread = side.join(layout, "cell").selectExpr("*", f"{part} AS part", f"{batch} AS batch").where("part < met")
-        return spread.selectExpr(
-            *side.columns, f"{is_resident} AS is_resident", "int(first + part * batches + batch) AS tile"
-        )
+    def dealt(side: Placed, is_resident: bool) -> DataFrame:
+        deal = partial(_deal, copier=side.copier, layout=layout, is_resident=is_resident)
+        return side.rows.selectExpr("*", "xxhash64(row_id) AS draw").mapInArrow(deal, PACKET_SCHEMA)
+
+    return on_packets(dealt(residents, True).union(dealt(visitors, False)), tiles, work, schema)
+
+
+def _deal(
+    batches: Iterator[pa.RecordBatch], copier: Copier, layout: Mapping[int, _Tiling], is_resident: bool
+) -> Iterator[pa.RecordBatch]:
+    for batch in copier(enlarged(batches)):
+        draws, cargo, loads = column(batch, "draw"), batch.drop_columns("draw"), []
+        for cell, rows in rows_by_value(column(batch, "cell")):
+            if cell in layout:
+                tiles, parts = layout[cell]
+                tiles, lots = (tiles, parts) if is_resident else (tiles.T, tiles.shape[1])
+                for lot, members in rows_by_value(draws[rows] % lots):
+                    if lot < len(tiles):
+                        packet = packed(cargo.take(rows[members]))
+                        loads += [(tile, packet) for tile in tiles[lot]]
+        yield from (packet_row(tile, is_resident, packet) for tile, packet in loads)
+
+
+def packet_row(tile: int, is_resident: bool, packet: bytes) -> pa.RecordBatch:
+    """Some packed rows on their way to a tile."""
+    return pa.record_batch({"tile": pa.array([tile], pa.int32()), "is_resident": [is_resident], "packet": [packet]})
+
+
+def on_packets(packets: DataFrame, tiles: int, work: TileWork, schema: str) -> DataFrame:
+    """:func:`on_tiles` for rows that are packed and have their tiles already."""
 
     def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        is_resident = column(rows, "is_resident")
-        if not is_resident.all():
-            yield from work(rows.filter(is_resident).sort_by("row_id"), rows.filter(~is_resident).combine_chunks())
+        sides = {True: [], False: []}
+        for row in one_by_one(batches):
+            sides[row["is_resident"]].append(unpacked(row["packet"]))
+        if sides[False]:
+            residents = pa.Table.from_batches(sides[True]).sort_by("row_id") if sides[True] else pa.table({})
+            yield from work(residents, pa.Table.from_batches(sides[False]).combine_chunks())
 
-    own = dealt(residents.rows, True, "pmod(xxhash64(row_id), parts)", "explode(sequence(0, batches - 1))")
-    guests = dealt(visitors.rows, False, "explode(sequence(0, met - 1))", "pmod(xxhash64(row_id), batches)")
-    return by_number(own.unionByName(guests, allowMissingColumns=True), "tile", tiles).applyInArrow(on_tile, schema)
+    return by_number(packets, "tile", tiles).applyInArrow(on_tile, schema)
 
 
 def by_number(rows: DataFrame, number: str, groups: int) -> GroupedData:
@@ -65,5 +102,5 @@ def by_number(rows: DataFrame, number: str, groups: int) -> GroupedData:
     Hashing would let a few heavy groups collide, and adaptive execution would merge small but costly tasks.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(groups, 2 * cores), math.ceil(groups / _GROUPS_PER_TASK), 1)
+    tasks = max(min(groups, _TASKS_PER_CORE * cores), math.ceil(groups / _GROUPS_PER_TASK), 1)
     return rows.repartitionById(tasks, number).groupBy(number)

@@ -15,6 +15,8 @@ from foldsmith.models.neighbours.search import nearest_neighbours
 from foldsmith.operators.metrics import confusion
 from foldsmith.sources.scratch import stash
 
+_BALLOTS = ("neighbour_labels",)
+
 
 @dataclass(frozen=True)
 class Voters:
@@ -32,7 +34,7 @@ def vote(examples: Examples, settings: Sequence[Voters]) -> DataFrame:
     ks = [voters.k for voters in settings]
     ballots = array_of(f"slice(neighbour_labels, 1, {k})" for k in ks)
     return (
-        nearest_neighbours(examples, max(ks))
+        nearest_neighbours(examples, max(ks), arrays=_BALLOTS)
         .selectExpr("model_id", "row_id", "label AS actual", f"posexplode({ballots}) AS (grid_order, votes)")
         .selectExpr("model_id", "row_id", "grid_order", "actual", f"{_winner(examples.classes)} AS predicted")
     )
@@ -60,7 +62,8 @@ class NeighbourModel:
         queries = numbered.dropna(subset=list(map(quoted, self.features))).selectExpr(
             "0L AS cohort", "1 AS block_no", "_row AS row_id", "0 AS label", f"{vector(self.features)} AS vector"
         )
-        found = nearest_neighbours(Examples(self.training.unionByName(queries), tuple(self.features), ()), self.k)
+        examples = Examples(self.training.unionByName(queries), tuple(self.features), ())
+        found = nearest_neighbours(examples, self.k, arrays=_BALLOTS)
         voted = numbered.join(found.selectExpr("row_id AS _row", "neighbour_labels AS votes"), "_row", "left")
         return voted.selectExpr(*map(quoted, rows.columns), "votes", f"{_winner(())} AS predicted")
 

@@ -7,9 +7,11 @@ from hypothesis.extra.numpy import arrays
 from foldsmith import limits
 from foldsmith.jobs.embeddings import embedding_knn_cv
 from foldsmith.models.examples import Examples
+from foldsmith.models.neighbours import search as spatial_join
 from foldsmith.models.neighbours.cells import PointSet, cut_space
 from foldsmith.models.neighbours.search import nearest_neighbours
 from foldsmith.models.neighbours.voting import Voters, vote
+from foldsmith.operators.folds import nested_folds
 from foldsmith.sources.tables import literal_table
 from tests.support.brute_force import Sample, neighbours
 from tests.support.compare import by_key
@@ -59,6 +61,30 @@ def test_copies_lattices_and_far_queries(any_spark):
     assert search(any_spark, train, queries, 7) == true_neighbours(train, queries, 7)
 
 
+def test_most_queries_of_all_folds_are_answered_exactly_without_visits(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(limits.CELL_ROWS.key, 400)
+    visits, search_tiles = [], spatial_join._search_tiles
+
+    def counted(residents, visitors, *rest):
+        visits.extend(visitors.counts.values())
+        return search_tiles(residents, visitors, *rest)
+
+    monkeypatch.setattr(spatial_join, "_search_tiles", counted)
+    points, folds = np.random.default_rng(7).standard_t(3, size=(3_000, 3)).round(2), nested_folds()
+    rows = [(at, at % 6, *point, 0) for at, point in enumerate(points.tolist())]
+    table = literal_table(session, rows, "id int, block_no int, a double, b double, c double, y int")
+    found = nearest_neighbours(Examples.of(table, "id", list("abc"), "y", [0], folds), 9).collect()
+    expected = {}
+    for model_id, fold in enumerate(folds):
+        train, asked = (np.flatnonzero(np.isin(np.arange(len(rows)) % 6, own)) for own in (fold.train, fold.held_out))
+        for at, nearest in zip(asked, true_neighbours(points[train], points[asked], 9)):
+            expected[model_id, at] = train[nearest].tolist()
+    assert len(found) == len(expected)
+    assert {(row["model_id"], row["row_id"]): row["neighbour_ids"] for row in found} == expected
+    assert 0 < sum(visits) < len(rows) / 2
+
+
 def test_a_crowded_cell_is_searched_in_tiles(spark):
     session = spark.newSession()
     session.conf.set(limits.CELL_ROWS.key, 2)
