@@ -5,16 +5,18 @@ task, which finishes its subtree (the scheme of Panda et al., "PLANET", 2009). S
 of all rows and thousands with a dozen each are trained by the same job, and no task holds more than
 ``spark.foldsmith.subtreeRows`` rows.
 
-Three things are shared to save passes. Trees that differ only in their minimum leaf size share a node,
-and its rows, for as long as they agree on the splits; ``variants`` is the bit set of those trees. Other
-limits only shorten a tree, so they are applied afterwards to its nodes. And held-out rows travel down
-with the training rows without a say in any split, which scores every node without a prediction pass.
+Four things are shared to save passes. All folds count a level from one reading of the rows. Trees
+that differ only in their minimum leaf size share a node, and its rows, for as long as they agree on the
+splits; ``variants`` is the bit set of those trees. Other limits only shorten a tree, so they are applied
+afterwards to its nodes. And held-out rows travel down with the training rows without a say in any split,
+which scores every node without a prediction pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -26,25 +28,26 @@ from foldsmith.functions.categories import text_of
 from foldsmith.functions.sql import array_literal, array_of, literal
 from foldsmith.limits import GROUP_VALUES, SUBTREE_ROWS
 from foldsmith.models.examples import Examples
+from foldsmith.models.trees.crown import HELD_OUT_LABEL, TRAINING_LABEL, Crown, Node
 from foldsmith.models.trees.pruning import cut_back
 from foldsmith.models.trees.rules import ROOT, Growth, TreeLimits, TreeStyle
 from foldsmith.models.trees.splits import candidate_splits, contending_splits, count_values, histogram_splits
 from foldsmith.models.trees.subtrees import NODE_KEY, NODE_SCHEMA, finish_nodes
 from foldsmith.operators.duplicates import collapse_copies
+from foldsmith.operators.folds import block_count
 from foldsmith.operators.joins import attach, union_all
 from foldsmith.operators.ordering import mark_first_best, over
-from foldsmith.sources.scratch import ScratchScope, stash, stash_measured
-from foldsmith.sources.tables import literal_table
+from foldsmith.sources.scratch import ScratchScope, release, stash, stash_measured
 
 # The variants of one run are the bits of an integer.
 _VARIANTS_AT_ONCE = 31
 
-# A level of up to this many nodes is written into the query, where looking a node up is as fast as a join.
-_LISTED_NODES = 64
+# The splits of levels of up to this many large nodes go to every task; those of wider ones are joined to the rows.
+_LISTED_NODES = 20_000
 _ROUTE = ("n", "position", "threshold", "child_variants", "left_bound", "right_bound")
 
-# Positions before the first feature, at which a histogram counts the labels of training and of held-out rows.
-_TRAINING_LABEL, _HELD_OUT_LABEL = -1, -2
+# Equal rows are merged if that leaves at most this share of them, which repays the shuffle.
+_MERGED_SHARE = 0.5
 
 _LEVELS_BETWEEN_STASHES = 6
 _TASKS_PER_CORE = 4
@@ -54,14 +57,17 @@ _LEAST_TASK_ROWS = 5_000
 # A root is split by the cluster from this share of the size bound on, so that a lone tree is not left to one core.
 _ROOT_SHARE = 0.1
 
+# From the rows of a level to its nodes and their candidate splits.
+_Counter = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def fit_trees(examples: Examples, style: TreeStyle, settings: Sequence[TreeLimits]) -> DataFrame:
     """One tree per ``model_id`` and setting (``grid_order``), as a table of nodes.
 
     A node has its ``node_path``, ``depth``, number of training rows ``n``, ``majority`` class, the maps
     ``class_counts`` and ``held_out_counts``, and, unless it is a leaf, a ``feature`` and a ``threshold``.
-    Equal rows are first merged into one with a ``weight``, unless the examples have that column already. This
-    shrinks a much-copied row to one, and categorical data of any size to its few patterns.
+    Where many rows are equal, they are first merged into one with a ``weight``, unless the examples have that column
+    already. This shrinks categorical data of any size to its few patterns.
     """
     parts = []
     for min_leaves in batched(sorted({limits.min_leaf for limits in settings}), _VARIANTS_AT_ONCE):
@@ -82,7 +88,7 @@ def _fit_variants(examples: Examples, style: TreeStyle, settings: Sequence[TreeL
         max_depth=None if None in depths else max(depths),
     )
     classes = array_of(map(str, growth.classes))
-    grown = _grow(_rows_at_roots(examples, growth), growth).selectExpr(
+    grown = _grow(_weighted(examples), growth).selectExpr(
         "model_id",
         "node_path",
         "parent_n",
@@ -98,62 +104,103 @@ def _fit_variants(examples: Examples, style: TreeStyle, settings: Sequence[TreeL
     return cut_back(grown, settings)
 
 
-def _rows_at_roots(examples: Examples, growth: Growth) -> DataFrame:
-    rows = examples.table
-    if "weight" not in rows.columns:
-        merged = collapse_copies(rows, "row_id", ["cohort", "block_no", "label", "vector"])
-        rows = merged.withColumnRenamed("copies", "weight")
-    all_variants = 2 ** len(growth.min_leaves) - 1
-    placed = rows.selectExpr("*", f"{all_variants} AS variants", f"{literal(ROOT)} AS node_path", "0L AS parent_n")
-    return replace(examples, table=stash(placed)).dealt
-
-
-def _grow(rows: DataFrame, growth: Growth) -> DataFrame:
-    spark = rows.sparkSession
-    bound = SUBTREE_ROWS.of(spark)
+def _weighted(examples: Examples) -> Examples:
+    values = ["cohort", "block_no", "label", "vector"]
+    rows = examples.table.where(f"block_no BETWEEN 0 AND {block_count(examples.folds) - 1}")
+    if "weight" in rows.columns:
+        return replace(examples, table=stash(rows.select(*values, "row_id", "weight")))
+    patterns = f"approx_count_distinct(xxhash64({', '.join(values)}))"
+    single, size, distinct = stash_measured(rows.selectExpr(*values, "row_id", "1L AS weight"), "count(*)", patterns)
+    if distinct > _MERGED_SHARE * size:
+        return replace(examples, table=single)
+    merged = stash(collapse_copies(single, "row_id", values).withColumnRenamed("copies", "weight"))
+    release(single)
+    return replace(examples, table=merged)
+
+
+def _grow(examples: Examples, growth: Growth) -> DataFrame:
+    bound = SUBTREE_ROWS.of(examples.table.sparkSession)
+    at_root = (f"{growth.all_variants} AS variants", f"{literal(ROOT)} AS node_path", "0L AS parent_n")
+    rows = examples.dealt.selectExpr("*", *at_root)
     is_large = f"count > {_ROOT_SHARE * bound}"
     roots = rows.groupBy("model_id").count()
-    census = roots.selectExpr("count(*)", f"count_if({is_large})", "coalesce(sum(count), 0)", "max(count)")
-    models, large_roots, total, largest = census.first()
-    levels, small = [], [rows]
-    if large_roots:
-        if large_roots == models:
-            rows = rows.withColumn("is_large", F.lit(True))
-        else:
-            marks = roots.where(is_large).selectExpr("model_id", "true AS is_large")
-            rows = attach(rows, stash(marks), ["model_id"], "left", large_roots).fillna({"is_large": False})
-        levels, small = _split_large_nodes(rows, growth, bound, large_roots, largest)
+    census = roots.selectExpr(f"count_if({is_large})", f"coalesce(sum(if({is_large}, 0, count)), 0)", "max(count)")
+    large_roots, small_rows, largest = census.first()
+    if not large_roots:
+        return _finish_rows(rows, growth, small_rows)
+
+    def marked() -> DataFrame:
+        marks = stash(roots.where(is_large).selectExpr("model_id", "true AS is_large"))
+        return attach(rows, marks, ["model_id"], "left", large_roots).fillna({"is_large": False})
+
+    if large_roots > _LISTED_NODES:
+        return _grow_by_join(marked(), growth, 0, largest, rows.count())
+    listed = [Node(model, growth.all_variants, ROOT, 0, size) for model, size in roots.where(is_large).collect()]
+    grown = _grow_by_lookup(examples.table, Crown(growth, examples.roles), listed)
+    return grown.unionByName(_finish_rows(marked().where("NOT is_large"), growth, small_rows)) if small_rows else grown
+
+
+def _tasks(rows: DataFrame, size: int) -> int:
+    """Subtrees differ in size, so it takes a few tasks per core to even out the load."""
+    cores, bound = rows.sparkSession.sparkContext.defaultParallelism, SUBTREE_ROWS.of(rows.sparkSession)
+    return max(min(_TASKS_PER_CORE * cores, size // _LEAST_TASK_ROWS), size // (_SUBTREES_PER_TASK * bound), 1)
+
+
+def _finish_rows(rows: DataFrame, growth: Growth, size: int) -> DataFrame:
+    """The subtrees below small nodes, from about ``size`` rows that know their node."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return finish_nodes(batches, growth)
 
-    # Subtrees are dealt to tasks by hash, so it takes a few tasks per core to even out the load.
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(min(_TASKS_PER_CORE * cores, total // _LEAST_TASK_ROWS), total // (_SUBTREES_PER_TASK * bound), 1)
-    by_node = union_all(small).repartition(tasks, *NODE_KEY).sortWithinPartitions(*NODE_KEY)
-    return union_all([*levels, by_node.mapInArrow(finish, from_arrow_schema(NODE_SCHEMA))])
+    by_node = rows.repartition(_tasks(rows, size), *NODE_KEY).sortWithinPartitions(*NODE_KEY)
+    return by_node.mapInArrow(finish, from_arrow_schema(NODE_SCHEMA))
 
 
-def _split_large_nodes(
-    rows: DataFrame, growth: Growth, bound: int, large_nodes: int, largest: int
-) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Split until no node is large. Returns the nodes of each level, and the rows of the small nodes below them.
+def _grow_by_lookup(rows: DataFrame, crown: Crown, large: list[Node]) -> DataFrame:
+    """The trees below some large roots, from rows that are stored once for all folds and variants.
 
-    A row finds its node by looking up the splits of the levels so far, which is cheaper than rewriting it at
+    A row finds its nodes by looking up the splits of the levels so far, which is cheaper than rewriting it at
     every level. Now and then the rows are written after all, sorted by node: a task then sees only a few nodes,
     so that its counts keep merging before the shuffle, and the rows of small nodes are never scanned again.
     """
-    levels, small = [], []
+    growth, bound = crown.growth, SUBTREE_ROWS.of(rows.sparkSession)
+    parts, small, depth = [], [], 0
+    while 0 < len(large) <= _LISTED_NODES:
+        with ScratchScope() as scope:
+            level = scope.keep(_split_level(rows, growth, partial(_count_listed, crown=crown, nodes=large)))
+        parts.append(level.select(*NODE_SCHEMA.names))
+        children, depth = crown.extend(level), depth + 1
+        # Nodes at the depth limit are only counted, for which their rows need not be brought together.
+        least = bound if growth.may_split_at(depth) else -1
+        large = [node for node in children if node.size > least]
+        small += [node for node in children if node.size <= least]
+        goes_on = 0 < len(large) <= _LISTED_NODES
+        regroups = goes_on and depth % _LEVELS_BETWEEN_STASHES == 0 and growth.may_split_at(depth)
+        if small and (regroups or not goes_on):
+            tasks = min(_tasks(rows, sum(node.size for node in small)), len(small))
+            parts.append(crown.finish(rows, small, tasks))
+            small = []
+        if regroups:
+            rows = stash(crown.regroup(rows, large, _tasks(rows, min(rows.count(), sum(node.size for node in large)))))
+    if large:
+        sizes = [node.size for node in large]
+        dealt = crown.deal(rows, large).withColumn("is_large", F.lit(True))
+        parts.append(_grow_by_join(stash(dealt), growth, depth, max(sizes), sum(sizes)))
+    return union_all(parts)
+
+
+def _grow_by_join(rows: DataFrame, growth: Growth, depth: int, largest: int, size: int) -> DataFrame:
+    """:func:`_grow_by_lookup` for any number of nodes, from ``size`` rows that know their node at this depth."""
+    bound, levels, small = SUBTREE_ROWS.of(rows.sparkSession), [], []
     while True:
-        is_listed = large_nodes <= _LISTED_NODES
+        count = partial(_count_level, growth=growth, depth=depth + len(levels), largest=largest)
         with ScratchScope() as scope:
-            level = _split_level(rows.where("is_large"), growth, len(levels), largest)
-            level = literal_table(level.sparkSession, level.collect(), level.schema) if is_listed else scope.keep(level)
-        routed, large_nodes, largest = (_route_by_lookup if is_listed else _route_by_join)(rows, level, bound)
+            level = scope.keep(_split_level(rows.where("is_large"), growth, count))
+        routed, large_nodes, largest = _route_by_join(rows, level, bound)
         levels.append(level.select(*NODE_SCHEMA.names))
         rows = _descend(routed, growth.style, bound)
         if not large_nodes:
-            return levels, [*small, rows]
+            return union_all([*levels, _finish_rows(union_all([*small, rows]), growth, size)])
         if len(levels) % _LEVELS_BETWEEN_STASHES == 0:
             rows = stash(rows.repartitionByRange(*NODE_KEY, "row_id"), partition_by=["is_large"])
             small.append(rows.where("NOT is_large"))
@@ -199,24 +246,31 @@ def _count_level(rows: DataFrame, growth: Growth, depth: int, largest: int) -> t
         candidates = candidate_splits(rows.where(votes), NODE_KEY, growth.classes, growth.style, largest)
         return _describe_nodes(rows.withColumn("size", F.lit(1)), growth), candidates
 
-    every_position = array_of(map(str, [_TRAINING_LABEL, *range(growth.width)]))
-    label_position = f"array(if(is_train, {_TRAINING_LABEL}, {_HELD_OUT_LABEL}))"
+    every_position = array_of(map(str, [TRAINING_LABEL, *range(growth.width)]))
+    label_position = f"array(if(is_train, {TRAINING_LABEL}, {HELD_OUT_LABEL}))"
     values = rows.withColumn("position", F.expr(f"explode(if({votes}, {every_position}, {label_position}))"))
     values = values.withColumn("value", F.expr("if(position < 0, label, vector[position])"))
     figures = ("sum(weight) AS weight", "min(if(position < 0, row_id, NULL)) AS row_id", "max(parent_n) AS parent_n")
-    histogram = count_values(values, NODE_KEY, growth.classes, *figures)
+    return _read_histogram(count_values(values, NODE_KEY, growth.classes, *figures), growth, largest)
+
+
+def _count_listed(rows: DataFrame, crown: Crown, nodes: Sequence[Node]) -> tuple[DataFrame, DataFrame]:
+    return _read_histogram(crown.histogram(rows, nodes), crown.growth, max(node.size for node in nodes))
+
+
+def _read_histogram(histogram: DataFrame, growth: Growth, largest: int) -> tuple[DataFrame, DataFrame]:
     histogram, size = stash_measured(histogram, "count_if(position >= 0)")
     labels = histogram.where("position < 0").selectExpr(
-        "*", f"position = {_TRAINING_LABEL} AS is_train", "int(value) AS label"
+        "*", f"position = {TRAINING_LABEL} AS is_train", "int(value) AS label"
     )
     features = histogram.where("position >= 0").drop("weight", "row_id", "parent_n")
-    candidates = histogram_splits(features, NODE_KEY, growth.classes, growth.style, size=size)
+    candidates = histogram_splits(features, NODE_KEY, growth.classes, growth.style, largest, size)
     return _describe_nodes(labels, growth), candidates
 
 
-def _split_level(rows: DataFrame, growth: Growth, depth: int, largest: int) -> DataFrame:
-    """The large nodes of one level, none above ``largest`` rows, with their splits and their children's sizes."""
-    nodes, candidates = _count_level(rows, growth, depth, largest)
+def _split_level(rows: DataFrame, growth: Growth, count: _Counter) -> DataFrame:
+    """The large nodes of one level, with their splits and their children's sizes."""
+    nodes, candidates = count(rows)
     key = [*NODE_KEY, "variant"]
     # A node's own row competes as "no split", and hands the node's figures to whichever row wins.
     unsplit = nodes.selectExpr(*key, "-1D AS gain", f"struct({', '.join(nodes.drop(*key).columns)}) AS node")
@@ -241,18 +295,6 @@ def _split_level(rows: DataFrame, growth: Growth, depth: int, largest: int) -> D
     )
 
 
-def _route_by_lookup(rows: DataFrame, level: DataFrame, bound: int) -> tuple[DataFrame, int, int]:
-    """:func:`_route_by_join` for a level of so few nodes that its splits are written into the query."""
-    node, routes = F.xxhash64(*NODE_KEY), {}
-    for route in level.where("is_route").withColumn("node", node).collect():
-        routes.setdefault(route["node"], []).append({name: route[name] for name in _ROUTE})
-    children = [route[side] for own in routes.values() for route in own for side in ("left_bound", "right_bound")]
-    route_type = f"array<{level.select(*_ROUTE).schema.simpleString()}>"
-    table = F.expr(f"map_from_arrays({array_literal(routes, 'bigint')}, {array_literal(routes.values(), route_type)})")
-    routed = rows.select("*", F.inline_outer(F.when(F.col("is_large"), table[node])))
-    return routed, sum(size > bound for size in children), max(children, default=0)
-
-
 def _route_by_join(rows: DataFrame, level: DataFrame, bound: int) -> tuple[DataFrame, int, int]:
     """The rows with the splits of their nodes, the number of children that are still large, and the largest size.
 

@@ -66,6 +66,11 @@ class Growth:
     min_split: int
     max_depth: int | None
 
+    @property
+    def all_variants(self) -> int:
+        """The bit set of all variants, which share every root."""
+        return 2 ** len(self.min_leaves) - 1
+
     def may_split_at(self, depth: int) -> bool:
         """Whether the depth limit lets a node at this depth have children."""
         return self.max_depth is None or depth < self.max_depth

@@ -1,12 +1,14 @@
 """Finishing nodes of bounded size inside a task.
 
 Array operations run over one level of many subtrees at a time, so neither thousands of tiny trees nor the
-thousands of nodes of a deep one cost a Python call each.
+thousands of nodes of a deep one cost a Python call each. A tree with a larger minimum leaf size takes over the nodes of
+one with a smaller, and is grown on its own only below the splits that it cannot make.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -39,12 +41,13 @@ _NO_SPLIT = -1
 
 
 class _Rows(NamedTuple):
-    """The rows of some nodes. ``values`` has one line per feature, and ``targets`` index the classes."""
+    """The rows of some nodes. ``values`` and ``class_weights`` have one line per feature and class."""
 
     values: np.ndarray
     targets: np.ndarray
     weights: np.ndarray
     ids: np.ndarray
+    class_weights: np.ndarray
 
 
 def finish_nodes(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterator[pa.RecordBatch]:
@@ -75,23 +78,28 @@ def _finish(table: pa.Table, growth: Growth) -> Iterator[pa.RecordBatch]:
     is_first, is_train = _starts_node(table), column(table, "is_train")
     roots = table.select([*NODE_KEY, "parent_n"]).filter(is_first)
     root = is_first.cumsum() - 1
-    rows = _Rows(
-        np.ascontiguousarray(matrix(table["vector"], growth.width, allow_gaps=True).T),
-        np.searchsorted(growth.classes, column(table, "label")),
-        column(table, "weight"),
-        column(table, "row_id"),
-    )
-    order = np.argsort(rows.values, axis=1)
-    order = np.take_along_axis(order, np.argsort(root[order], axis=1, kind="stable"), axis=1)
-    sizes = np.bincount(root[is_train], minlength=len(roots))
-    for variant, min_leaf in enumerate(growth.min_leaves):
-        grows = (column(roots, "variants") >> variant & 1 == 1) & (sizes > 0)
-        own_order = order[(grows[root] & is_train)[order]].reshape(growth.width, -1)
-        held_out = np.flatnonzero(grows[root] & ~is_train)
-        level = _Level(roots.filter(grows), sizes[grows], own_order, held_out, (grows.cumsum() - 1)[root[held_out]])
+    values = np.ascontiguousarray(matrix(table["vector"], growth.width, allow_gaps=True).T)
+    targets, weights = np.searchsorted(growth.classes, column(table, "label")), column(table, "weight")
+    class_weights = (targets == np.arange(len(growth.classes))[:, None]) * weights
+    class_weights = class_weights.astype(np.min_scalar_type(weights.max()))
+    rows = _Rows(values, targets, weights, column(table, "row_id"), class_weights)
+    training = np.flatnonzero(is_train)
+    order = training[np.argsort(values.take(training, axis=1), axis=1)]
+    if len(roots) > 1:
+        order = np.take_along_axis(order, np.argsort(root[order], axis=1, kind="stable"), axis=1)
+    sizes, held_out = np.bincount(root[training], minlength=len(roots)), np.flatnonzero(~is_train)
+    at_roots = _Level(roots.drop_columns("variants"), column(roots, "variants"), sizes, order, held_out, root[held_out])
+    waiting = [at_roots.only(sizes > 0)]
+    for leader in range(len(growth.min_leaves)):
+        level = _joined([own.only(own.variants & -own.variants == 1 << leader) for own in waiting])
         while len(level.sizes):
-            nodes, level = _split_level(rows, level, min_leaf, growth)
-            yield from pa.table({**nodes, "variant": np.full(len(nodes["n"]), variant)}, NODE_SCHEMA).to_batches()
+            nodes, agreeing, children = _split_level(rows, level, growth.min_leaves[leader], growth)
+            for variant in range(leader, len(growth.min_leaves)):
+                own = pa.table({**nodes, "variant": np.full(len(agreeing), variant)}, NODE_SCHEMA)
+                yield from own.filter(agreeing >> variant & 1 == 1).to_batches()
+            if (others := level.variants & ~agreeing).any():
+                waiting.append(level._replace(variants=others).only(others != 0))
+            level = children
 
 
 class _Level(NamedTuple):
@@ -103,21 +111,38 @@ class _Level(NamedTuple):
     """
 
     nodes: pa.Table
+    variants: np.ndarray
     sizes: np.ndarray
     order: np.ndarray
     held_out: np.ndarray
     held_node: np.ndarray
 
+    def only(self, kept: np.ndarray) -> _Level:
+        """The level of the nodes that a mask keeps."""
+        held = kept[self.held_node]
+        order = self.order.compress(np.repeat(kept, self.sizes), axis=1)
+        held_out = (self.held_out[held], (kept.cumsum() - 1)[self.held_node[held]])
+        return _Level(self.nodes.filter(kept), self.variants[kept], self.sizes[kept], order, *held_out)
 
-def _split_level(rows: _Rows, level: _Level, min_leaf: int, growth: Growth) -> tuple[dict, _Level]:
-    """The finished nodes of a level, as columns, and the level of their children."""
-    nodes, sizes, order, held_out, held_node = level
+
+def _joined(levels: list[_Level]) -> _Level:
+    """One level out of several that have no row in common."""
+    nodes, variants, sizes, orders, held_out, held_nodes = zip(*levels)
+    held_nodes = [own + first for own, first in zip(held_nodes, accumulate(map(len, sizes), initial=0))]
+    nodes = pa.concat_tables(nodes, promote_options="default")
+    return _Level(nodes, *map(np.hstack, (variants, sizes, orders, held_out, held_nodes)))
+
+
+def _split_level(rows: _Rows, level: _Level, min_leaf: int, growth: Growth) -> tuple[dict, np.ndarray, _Level]:
+    """The finished nodes of a level, as columns, the variants that each holds for, and the level of their children."""
+    nodes, variants, sizes, order, held_out, held_node = level
     members, node = order[0], np.repeat(np.arange(len(sizes)), sizes)
     counts = _class_counts(rows, members, node, (len(sizes), len(growth.classes)))
     n = counts.sum(axis=1)
     depth = pc.binary_length(nodes["node_path"]).to_numpy() - 1
     is_open = (counts.max(axis=1) < n) & (n >= growth.min_split) & growth.may_split_at(depth)
-    position, threshold = _best_splits(rows, order, node, counts, is_open, min_leaf, growth)
+    position, threshold, narrowest = _best_splits(rows, order, node, counts, is_open, min_leaf, growth)
+    agreeing = variants & (1 << np.searchsorted(growth.min_leaves, narrowest, side="right")) - 1
     splits = position != _NO_SPLIT
     widths = np.full(len(sizes), len(growth.classes))
     finished = {
@@ -144,7 +169,8 @@ def _split_level(rows: _Rows, level: _Level, min_leaf: int, growth: Growth) -> t
     parents = np.tile(np.flatnonzero(splits), 2)
     paths = column(nodes, "node_path")[parents] + np.repeat(["L", "R"], inner).astype(object)
     children = pa.table({"model_id": nodes["model_id"].take(parents), "node_path": paths, "parent_n": n[parents]})
-    return finished, _Level(children, np.bincount(child), order, *descend(held_out, held_node, growth.style.slack))
+    held_below = descend(held_out, held_node, growth.style.slack)
+    return finished, agreeing, _Level(children, agreeing[parents], np.bincount(child), order, *held_below)
 
 
 def _class_counts(rows: _Rows, members: np.ndarray, node: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -179,12 +205,13 @@ def _best_splits(
     is_open: np.ndarray,
     min_leaf: int,
     growth: Growth,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The winning feature position and threshold of every node of a level."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node of a level: the winning feature position and threshold, and the smallest side of any tying split."""
     position = np.full(len(counts), _NO_SPLIT)
     threshold = np.zeros(len(counts))
+    narrowest = np.full(len(counts), growth.min_leaves[-1])
     if not is_open.any():
-        return position, threshold
+        return position, threshold, narrowest
     style = growth.style
     totals = np.ascontiguousarray(counts.T)
     n = counts.sum(axis=1)
@@ -198,21 +225,23 @@ def _best_splits(
             rises |= np.isnan(ranked[1:]) & ~np.isnan(ranked[:-1])
         cuts = np.flatnonzero(inside & rises)
         owner = node[cuts]
-        by_class = (rows.targets.take(members) == np.arange(len(totals))[:, None]) * rows.weights.take(members)
-        left = by_class.cumsum(axis=1).take(cuts, axis=1) - before.take(owner, axis=1)
+        running = rows.class_weights.take(members, axis=1).astype(np.int64)
+        left = running.cumsum(axis=1, out=running).take(cuts, axis=1) - before.take(owner, axis=1)
         right = totals.take(owner, axis=1) - left
         cost = (_impurity_mass(left, style.impurity) + _impurity_mass(right, style.impurity)) / n[owner]
-        cost[np.minimum(left.sum(axis=0), right.sum(axis=0)) < min_leaf] = np.inf
+        smaller_side = np.minimum(left.sum(axis=0), right.sum(axis=0))
+        cost[smaller_side < min_leaf] = np.inf
         np.minimum.at(lowest, owner, cost)
-        candidates.append((feature, ranked, cuts, owner, cost))
+        candidates.append((feature, ranked, cuts, owner, cost, smaller_side))
 
     # Later features are written first, so the earliest tying feature has the last word.
-    for feature, ranked, cuts, owner, cost in reversed(candidates):
+    for feature, ranked, cuts, owner, cost, smaller_side in reversed(candidates):
         tying = np.flatnonzero((cost <= lowest[owner] + TIE_TOLERANCE) & (cost < np.inf))
+        np.minimum.at(narrowest, owner[tying], smaller_side[tying])
         winners, first = np.unique(owner[tying], return_index=True)
         below = ranked[cuts[tying[first]]]
         above = ranked[cuts[tying[first]] + 1]
         midpoint = (below + above) / 2
         position[winners] = feature
         threshold[winners] = np.where(midpoint < above, midpoint, below) if style.midpoints else below
-    return position, threshold
+    return position, threshold, narrowest

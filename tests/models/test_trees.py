@@ -1,15 +1,17 @@
 """The cluster-wide and the single-task grower must build the same trees as a plain recursive search."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from foldsmith import limits
 from foldsmith.models.examples import Examples
-from foldsmith.models.trees import growth
+from foldsmith.models.trees import growth, subtrees
 from foldsmith.models.trees.growth import fit_trees
 from foldsmith.models.trees.leave_one_out import leave_one_out
 from foldsmith.models.trees.reports import measure_trees
-from foldsmith.models.trees.rules import ENTROPY_TREE, GINI_TREE, TreeLimits
+from foldsmith.models.trees.rules import ENTROPY_TREE, GINI_TREE, Growth, TreeLimits
+from foldsmith.operators.folds import outer_folds
 from foldsmith.sources.scratch import stash
 from foldsmith.sources.tables import literal_table
 from tests.support.brute_force import Sample, grow_tree, node_rows, tree_predictions
@@ -69,6 +71,36 @@ def test_a_level_of_huge_nodes_reads_its_rows_once(spark, monkeypatch):
     assert reads.value == len(rows)
 
 
+def test_all_folds_count_a_level_from_one_reading_of_the_rows(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(limits.SUBTREE_ROWS.key, 40)
+    monkeypatch.setattr(growth, "_LEVELS_BETWEEN_STASHES", 2)
+    sizes, split_level = [], growth._split_level
+    monkeypatch.setattr(growth, "_split_level", lambda *given: sizes.append(given[0].count()) or split_level(*given))
+    rows = [(*row[:-1], at % 6) for at, row in enumerate(tied_rows())]
+    table = literal_table(session, rows, "id int, a double, b double, c double, y int, block_no int")
+    folds, settings, expected = outer_folds(), [TreeLimits(4), TreeLimits(4, 12)], []
+    for model_id, fold in enumerate(folds):
+        train = Sample.of([row for row in records(table) if row["block_no"] in fold.train], "id", FEATURES, "y")
+        for order, setting in enumerate(settings):
+            tree = node_rows(grow_tree(train, GINI_TREE, setting), FEATURES)
+            expected += [{"model_id": model_id, "grid_order": order, **row} for row in tree]
+    nodes = fit_trees(Examples.of(table, "id", FEATURES, "y", folds=folds), GINI_TREE, settings)
+    assert_same_rows(nodes.select(*expected[0]), expected)
+    assert max(sizes) == len(rows)
+
+
+def test_leaf_sizes_that_agree_share_the_work_of_a_task(monkeypatch):
+    levels, split_level = [], subtrees._split_level
+    monkeypatch.setattr(subtrees, "_split_level", lambda *given: levels.append(given) or split_level(*given))
+    root = {"model_id": 0, "variants": 7, "node_path": "T", "parent_n": 0, "is_train": True, "weight": 1}
+    rows = [{**root, "row_id": at, "label": int(at >= 8), "vector": [float(at)]} for at in range(20)]
+    run = Growth(GINI_TREE, (0, 1), 1, (1, 2, 8), 2, None)
+    nodes = pa.Table.from_batches(subtrees.finish_nodes([pa.RecordBatch.from_pylist(rows)], run))
+    assert sorted(nodes["n"].to_pylist()) == [8] * 3 + [12] * 3 + [20] * 3
+    assert len(levels) == 2
+
+
 def test_a_grid_may_hold_any_number_of_leaf_sizes(spark):
     table = literal_table(spark, tied_rows(), SCHEMA).drop("is_train")
     sample = Sample.of(records(table), "id", FEATURES, "y")
