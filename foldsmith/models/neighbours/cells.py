@@ -18,7 +18,7 @@ NEARNESS_DECIMALS = 9
 _TIE_MARGIN = 2 * 10.0**-NEARNESS_DECIMALS
 _RELATIVE_ERROR = 1e-12
 _LEAF_POINTS = 512
-_MATRIX_ENTRIES = 1 << 18
+_MATRIX_ENTRIES = 1 << 16
 _PAIRS_AT_ONCE = 1 << 19
 _LEAF = -1
 
