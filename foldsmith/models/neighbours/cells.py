@@ -113,21 +113,31 @@ def cut_space(points: np.ndarray, most: int, least: int) -> tuple[CellTree, dict
     """
     groups, nodes, leaves = [np.arange(len(points))], [], {}
     for node, members in enumerate(groups):
-        own = np.ascontiguousarray(points[members].T)
+        own = _coordinates(points, members)
         axis, cut = _halving_cut(own, least) if len(members) > most else (_LEAF, 0.0)
         nodes.append((axis, cut, len(groups), own.min(axis=1), own.max(axis=1)))
         if axis == _LEAF:
             leaves[node] = members
         else:
             groups += [members[own[axis] <= cut], members[own[axis] > cut]]
-        groups[node] = None
+        groups[node] = own = None
     return CellTree(*map(np.array, zip(*nodes))), leaves
 
 
+def _coordinates(points: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Some points in one line per axis. Turning them block by block needs no second copy."""
+    lines, step = np.empty((points.shape[1], len(members))), max(1, _MATRIX_ENTRIES // points.shape[1])
+    for start in range(0, len(members), step):
+        lines[:, start : start + step] = points.take(members[start : start + step], axis=0).T
+    return lines
+
+
 def _halving_cut(coordinates: np.ndarray, least: int) -> tuple[int, float]:
     """The most even cut at the median of the widest axis that allows one. Equal values stay together."""
     size = coordinates.shape[1]
-    for axis in np.argsort(-coordinates.var(axis=1)):
+    step = max(1, _MATRIX_ENTRIES // size)
+    spreads = [coordinates[first : first + step].var(axis=1) for first in range(0, len(coordinates), step)]
+    for axis in np.argsort(-np.concatenate(spreads)):
         values = coordinates[axis]
         median = np.partition(values, size // 2)[size // 2]
         lower = {cut: np.count_nonzero(values <= cut) for cut in (median, np.nextafter(median, -np.inf))}
@@ -181,7 +191,7 @@ class PointSet:
         Within a run, the pairs are in the order of the queries.
         """
         nearby = np.argsort(self._tree.home(queries))
-        step = max(1, _PAIRS_AT_ONCE // self._k)
+        step = max(1, _PAIRS_AT_ONCE // max(self._k, 2 * queries.shape[1]))
         for start in range(0, len(nearby), step):
             run = np.sort(nearby[start : start + step])
             query, point, distance = self._search(queries[run], reach[run])

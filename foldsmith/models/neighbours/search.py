@@ -58,7 +58,7 @@ _LEAST_CELL_ROWS = 1_000
 
 # A cell is crowded from this many times the usual rows on. A tile holds that many, up to a fixed number of values.
 _CROWDING = 4
-_MAX_TILE_VALUES = 1 << 24
+_MAX_TILE_VALUES = 1 << 23
 
 # The finds of different tiles are merged in random groups of queries with about this many pairs each.
 _MERGED_PAIRS = 1_000_000

@@ -88,14 +88,24 @@ def on_packets(packets: DataFrame, tiles: int, work: TileWork, schema: str) -> D
     def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = {True: [], False: []}
         for row in one_by_one(batches):
-            sides[row["is_resident"]].append(unpacked(row["packet"]))
+            sides[row["is_resident"]].append(row["packet"])
         if sides[False]:
-            residents = pa.Table.from_batches(sides[True]).sort_by("row_id") if sides[True] else pa.table({})
-            yield from work(residents, pa.Table.from_batches(sides[False]).combine_chunks())
+            yield from work(_opened(sides.pop(True)), _opened(sides.pop(False)))
 
     return by_number(packets, "tile", tiles).applyInArrow(on_tile, schema)
 
 
+def _opened(packets: list[bytes]) -> pa.Table:
+    """The rows of one side of a tile in id order. Only this one copy of them stays in memory."""
+    if not packets:
+        return pa.table({})
+    rows = pa.concat_batches([unpacked(packets.pop()) for _ in range(len(packets))])
+    pa.default_memory_pool().release_unused()
+    rows = rows.sort_by("row_id")
+    pa.default_memory_pool().release_unused()
+    return pa.Table.from_batches([rows])
+
+
 def by_number(rows: DataFrame, number: str, groups: int) -> GroupedData:
     """Group by a column that counts from 0, dealing the groups to tasks in turn.
 
