@@ -101,6 +101,17 @@ def test_leaf_sizes_that_agree_share_the_work_of_a_task(monkeypatch):
     assert len(levels) == 2
 
 
+def test_shallow_trees_of_large_cohorts_need_no_shuffle_of_distinct_rows(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(limits.SUBTREE_ROWS.key, 500)
+    monkeypatch.delattr(growth, "collapse_copies")
+    monkeypatch.delattr(growth, "_tasks")
+    rows = session.range(400).selectExpr("id", "if(id % 2 = 0, 4, NULL) AS site", "id AS a", "id >= 100 AS y")
+    nodes = fit_trees(Examples.of(rows, "id", "a", "y", (0, 1), cohort="site"), GINI_TREE, [TreeLimits(1)])
+    expected = {(site, path, n) for site in (4, None) for path, n in (("T", 200), ("TL", 50), ("TR", 150))}
+    assert set(map(tuple, nodes.select("model_id", "node_path", "n").collect())) == expected
+
+
 def test_a_grid_may_hold_any_number_of_leaf_sizes(spark):
     table = literal_table(spark, tied_rows(), SCHEMA).drop("is_train")
     sample = Sample.of(records(table), "id", FEATURES, "y")
