@@ -73,6 +73,11 @@ class Examples:
         """The rows that some fold is scored on."""
         return self.table.where(_in_blocks(block for fold in self.folds for block in fold.held_out))
 
+    @property
+    def used(self) -> DataFrame:
+        """The rows that some fold learns from or is scored on."""
+        return self.table.where(_in_blocks(block for fold in self.folds for block in fold.train + fold.held_out))
+
     @property
     def dealt(self) -> DataFrame:
         """Each row once for every model that uses it, with ``model_id`` and ``is_train``."""

@@ -5,9 +5,11 @@ A row is read once per pass, however many folds and variants use it. The task se
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from foldsmith.models.arrays import FoldRoles, column, matrix, rows_by_value
-from foldsmith.models.packets import enlarged, one_by_one, packed, unpacked
+from foldsmith.models.arrays import FoldRoles, column, rows_by_value
+from foldsmith.models.packets import enlarged, one_by_one
+from foldsmith.models.trees.chunks import PACKET, Chunk, read_chunks
 from foldsmith.models.trees.rules import ROOT, Growth
 from foldsmith.models.trees.subtrees import NODE_KEY, NODE_SCHEMA, finish_nodes
 from foldsmith.sources.tables import literal_table
@@ -26,8 +30,7 @@ from foldsmith.sources.tables import literal_table
 # Positions before the first feature, at which a histogram counts the labels of training and of held-out rows.
 TRAINING_LABEL, HELD_OUT_LABEL = -1, -2
 
-_CHUNK_BYTES = 32 << 20
-_ROW_COLUMNS = ["row_id", "label", "vector", "weight"]
+_DEALT_SCHEMA = "row_id bigint, label int, weight bigint, is_train boolean, vector array<double>"
 _PLACE = pa.schema({"model_id": pa.int64(), "variants": pa.int32(), "node_path": pa.string(), "parent_n": pa.int64()})
 
 
@@ -49,6 +52,9 @@ class _Arrival(NamedTuple):
     held_out: np.ndarray
 
 
+_Work = Callable[[Chunk, Iterator[_Arrival]], Iterable[pa.RecordBatch]]
+
+
 @dataclass(frozen=True)
 class Crown:
     """The ``splits`` so far: by node key, each feature position and threshold with the variants that chose them."""
@@ -73,14 +79,13 @@ class Crown:
         figures = dict.fromkeys(["row_id", "size", *classes], pa.int64())
         schema = pa.schema({"node": pa.int32(), "position": pa.int32(), "value": pa.float64(), **figures})
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, values, arrivals in self._walk(batches, nodes):
-                yield from enlarged(_count(batch, values, arrivals, nodes, self.growth, schema))
+        def count(chunk: Chunk, arrivals: Iterator[_Arrival]) -> Iterator[pa.RecordBatch]:
+            return enlarged(_count(chunk, arrivals, nodes, self.growth, schema))
 
         listed = [(number, *node[: len(_PLACE)]) for number, node in enumerate(nodes)]
         places = literal_table(rows.sparkSession, listed, f"node int, {from_arrow_schema(_PLACE).toDDL()}")
         return (
-            rows.mapInArrow(count, from_arrow_schema(schema))
+            self._walk(rows, nodes, count, from_arrow_schema(schema))
             .groupBy("node", "position", "value")
             .agg(F.min("row_id").alias("row_id"), *[F.sum(name).alias(name) for name in ("size", *classes)])
             .join(F.broadcast(places), "node")
@@ -92,61 +97,59 @@ class Crown:
         """The subtrees below small nodes, which are dealt to the tasks in turn, largest first."""
         nodes, growth = sorted(nodes, key=lambda node: -node.size), self.growth
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, own in self._rows_by_node(batches, nodes):
-                yield pa.record_batch({"node": pa.array([number], pa.int32()), "packet": [packed(own)]})
+        def pack(chunk: Chunk, arrivals: Iterator[_Arrival]) -> Iterator[pa.RecordBatch]:
+            for number, own in _rows_by_node(chunk, arrivals, with_ids=growth.style.first_seen_wins):
+                yield pa.record_batch({"node": pa.array([number], pa.int32()), PACKET: [own.packet()]})
 
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, packets in groupby(one_by_one(batches), key=lambda row: row["node"]):
-                yield from finish_nodes((_placed(unpacked(row["packet"]), nodes[number]) for row in packets), growth)
+                chunks = (Chunk.opened(row[PACKET], growth.width) for row in packets)
+                batches_of_node = enlarged(map(Chunk.batch, chunks))
+                yield from finish_nodes((_placed(batch, nodes[number]) for batch in batches_of_node), growth)
 
-        by_node = rows.mapInArrow(pack, "node int, packet binary").repartitionById(tasks, "node").groupBy("node")
-        return by_node.applyInArrow(grow, from_arrow_schema(NODE_SCHEMA))
+        by_node = self._walk(rows, nodes, pack, f"node int, {PACKET} binary").repartitionById(tasks, "node")
+        return by_node.groupBy("node").applyInArrow(grow, from_arrow_schema(NODE_SCHEMA))
 
     def deal(self, rows: DataFrame, nodes: Sequence[Node]) -> DataFrame:
         """Each row once for every one of the nodes that it reaches, with that node's key and ``is_train``."""
 
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_placed(own, nodes[number]) for number, own in self._rows_by_node(batches, nodes))
+        def place(chunk: Chunk, arrivals: Iterator[_Arrival]) -> Iterator[pa.RecordBatch]:
+            return (_placed(own.batch(), nodes[number]) for number, own in _rows_by_node(chunk, arrivals))
 
-        own_columns = rows.select(_ROW_COLUMNS).schema.toDDL()
-        return rows.mapInArrow(place, f"{own_columns}, is_train boolean, {from_arrow_schema(_PLACE).toDDL()}")
+        return self._walk(rows, nodes, place, f"{_DEALT_SCHEMA}, {from_arrow_schema(_PLACE).toDDL()}")
 
-    def regroup(self, rows: DataFrame, nodes: Sequence[Node], tasks: int) -> DataFrame:
-        """The rows that reach any of the nodes, once each, ordered by the first that they reach.
+    def regroup(self, rows: DataFrame, nodes: Sequence[Node], tasks: int, lot_rows: int) -> DataFrame:
+        """The rows that reach any of the nodes, once each, in packets ordered by the first that they reach.
 
-        The trees of different folds are much alike, so a task then sees only a few nodes of each.
+        The trees of different folds are much alike, so a task then sees only a few nodes of each. A node is dealt
+        to the tasks in lots of about ``lot_rows``.
         """
         nodes = sorted(nodes, key=lambda node: (node.model_id or 0, node.node_path))
-
-        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, _, arrivals in self._walk(batches, nodes):
-                first = np.full(len(batch), len(nodes), np.int32)
-                for number, *sets in arrivals:
-                    members = np.concatenate(sets)
-                    first[members] = np.minimum(first[members], number)
-                yield batch.append_column("node", pa.array(first)).filter(first < len(nodes))
-
-        marked = rows.mapInArrow(mark, f"{rows.schema.toDDL()}, node int")
-        return marked.repartitionByRange(tasks, "node", "row_id").sortWithinPartitions("node").drop("node")
-
-    def _rows_by_node(
-        self, batches: Iterator[pa.RecordBatch], nodes: Sequence[Node]
-    ) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch, _, arrivals in self._walk(batches, nodes):
-            for number, training, held_out in arrivals:
-                own = batch.select(_ROW_COLUMNS).take(np.concatenate([training, held_out]))
-                yield number, own.append_column("is_train", pa.array(np.arange(len(own)) < len(training)))
-
-    def _walk(
-        self, batches: Iterator[pa.RecordBatch], nodes: Sequence[Node]
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Iterator[_Arrival]]]:
-        """Batches of bounded size, each with its values in one line per feature and its arrivals at the nodes."""
+        lots = [max(math.ceil(node.size / lot_rows), 1) for node in nodes]
+        first_lots = list(accumulate(lots, initial=0))
+
+        def pack(chunk: Chunk, arrivals: Iterator[_Arrival]) -> Iterator[pa.RecordBatch]:
+            first = np.full(len(chunk.rows), len(nodes), np.min_scalar_type(len(nodes)))
+            for number, *sets in arrivals:
+                members = np.concatenate(sets)
+                first[members] = np.minimum(first[members], number)
+            for number, members in rows_by_value(first):
+                if number < len(nodes):
+                    packet = chunk.take(members).packet()
+                    lot = first_lots[number] + zlib.crc32(packet) % lots[number]
+                    yield pa.record_batch({"lot": pa.array([lot], pa.int32()), PACKET: [packet]})
+
+        by_lot = self._walk(rows, nodes, pack, f"lot int, {PACKET} binary").repartitionById(tasks, "lot")
+        return by_lot.sortWithinPartitions("lot")
+
+    def _walk(self, rows: DataFrame, nodes: Sequence[Node], work: _Work, schema: StructType | str) -> DataFrame:
+        """One pass over plain rows or stored chunks: the ``work`` gets each chunk with its arrivals at the nodes."""
         numbers = {node[: len(NODE_KEY)]: number for number, node in enumerate(nodes)}
         ways = {(model_id, path[: end + 1]) for model_id, _, path in numbers for end in range(len(path))}
+        are_packets = PACKET in rows.columns
 
-        def arrivals(batch: pa.RecordBatch, values: np.ndarray) -> Iterator[_Arrival]:
-            for model_id, *sets in self._roots(batch):
+        def arrivals(chunk: Chunk) -> Iterator[_Arrival]:
+            for model_id, *sets in self._roots(chunk.rows):
                 waiting = [(self.growth.all_variants, ROOT, *sets)]
                 while waiting:
                     variants, path, training, held_out = waiting.pop()
@@ -155,14 +158,16 @@ class Crown:
                     if (key := (model_id, variants, path)) in numbers:
                         yield _Arrival(numbers[key], training, held_out)
                     for position, threshold, agreeing in self.splits.get(key, ()):
-                        left = values[position].take(training) <= threshold
-                        held_left = values[position].take(held_out) <= threshold + self.growth.style.slack
+                        left = chunk.is_at_most(training, position, threshold)
+                        held_left = chunk.is_at_most(held_out, position, threshold + self.growth.style.slack)
                         waiting.append((agreeing, path + "L", training.compress(left), held_out.compress(held_left)))
                         waiting.append((agreeing, path + "R", training.compress(~left), held_out.compress(~held_left)))
 
-        for batch in enlarged(batches, _CHUNK_BYTES):
-            values = np.ascontiguousarray(matrix(batch["vector"], self.growth.width, allow_gaps=True).T)
-            yield batch, values, arrivals(batch, values)
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in read_chunks(batches, self.growth.width, are_packets):
+                yield from work(chunk, arrivals(chunk))
+
+        return rows.mapInArrow(visit, schema)
 
     def _roots(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
         cohorts = pc.dictionary_encode(batch["cohort"], null_encoding="encode")
@@ -173,6 +178,17 @@ class Crown:
                 yield model_id, rows.compress(trains.take(blocks)), rows.compress(holds_out.take(blocks))
 
 
+def _rows_by_node(chunk: Chunk, arrivals: Iterator[_Arrival], with_ids: bool = True) -> Iterator[tuple[int, Chunk]]:
+    """Each node's number and rows. Ids hardly compress, so they are all 0 where they break no tie."""
+    rows = chunk.rows.select(["label", "weight"])
+    ids = chunk.rows["row_id"] if with_ids else pa.array(np.zeros(len(rows), np.int8))
+    cargo = chunk._replace(rows=rows.add_column(0, "row_id", ids))
+    for number, training, held_out in arrivals:
+        own = cargo.take(np.concatenate([training, held_out]))
+        is_train = pa.array(np.arange(len(own.rows)) < len(training))
+        yield number, own._replace(rows=own.rows.append_column("is_train", is_train))
+
+
 def _placed(rows: pa.RecordBatch, node: Node) -> pa.RecordBatch:
     for place, value in zip(_PLACE, node):
         rows = rows.append_column(place, pa.repeat(pa.scalar(value, place.type), len(rows)))
@@ -180,22 +196,16 @@ def _placed(rows: pa.RecordBatch, node: Node) -> pa.RecordBatch:
 
 
 def _count(
-    batch: pa.RecordBatch,
-    values: np.ndarray,
-    arrivals: Iterator[_Arrival],
-    nodes: Sequence[Node],
-    growth: Growth,
-    schema: pa.Schema,
+    chunk: Chunk, arrivals: Iterator[_Arrival], nodes: Sequence[Node], growth: Growth, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """One batch's share of :meth:`Crown.histogram`."""
+    """One chunk's share of :meth:`Crown.histogram`."""
+    batch, features = chunk
     classes, weights = np.array(growth.classes, float), column(batch, "weight").astype(float)
-    targets = np.searchsorted(classes, column(batch, "label")).astype(np.int32)
-    encoded = [pc.dictionary_encode(line) for line in values]
-    features = [(own.dictionary.to_numpy(), own.indices.to_numpy()) for own in encoded]
+    targets, is_weighted = np.searchsorted(classes, column(batch, "label")).astype(np.int32), (weights != 1).any()
     for number, training, held_out in arrivals:
         voting = dict(enumerate(features)) if growth.may_split_at(len(nodes[number].node_path) - 1) else {}
         for members, label_position, lines in ((training, TRAINING_LABEL, voting), (held_out, HELD_OUT_LABEL, {})):
-            own_targets, own_weights = targets.take(members), weights.take(members)
+            own_targets, own_weights = targets.take(members), weights.take(members) if is_weighted else None
             for position, (distinct, codes) in {label_position: (classes, targets), **lines}.items():
                 found, sizes, sums = _tally(codes.take(members), len(distinct), own_targets, len(classes), own_weights)
                 first_ids = pa.nulls(len(found), pa.int64())
@@ -208,14 +218,14 @@ def _count(
 
 
 def _tally(
-    codes: np.ndarray, code_count: int, targets: np.ndarray, class_count: int, weights: np.ndarray
+    codes: np.ndarray, code_count: int, targets: np.ndarray, class_count: int, weights: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The codes that occur, how often, and with which weight in each class."""
     if code_count > 8 * len(codes):
         known, codes = np.unique(codes, return_inverse=True)
     else:
         known, codes = np.arange(code_count), codes.astype(np.intp)
-    sizes = np.bincount(codes, minlength=len(known))
     sums = np.bincount(codes * class_count + targets, weights, len(known) * class_count).reshape(-1, class_count)
+    sizes = sums.sum(axis=1) if weights is None else np.bincount(codes, minlength=len(known))
     found = np.flatnonzero(sizes)
     return known[found], sizes[found], sums[found].T.astype(np.int64, order="C")

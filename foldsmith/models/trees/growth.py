@@ -14,6 +14,7 @@ which scores every node without a prediction pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
@@ -28,16 +29,16 @@ from foldsmith.functions.categories import text_of
 from foldsmith.functions.sql import array_literal, array_of, literal
 from foldsmith.limits import GROUP_VALUES, SUBTREE_ROWS
 from foldsmith.models.examples import Examples
+from foldsmith.models.trees.chunks import PACKET, block_sizes, plain_rows, store_chunks
 from foldsmith.models.trees.crown import HELD_OUT_LABEL, TRAINING_LABEL, Crown, Node
 from foldsmith.models.trees.pruning import cut_back
 from foldsmith.models.trees.rules import ROOT, Growth, TreeLimits, TreeStyle
 from foldsmith.models.trees.splits import candidate_splits, contending_splits, count_values, histogram_splits
 from foldsmith.models.trees.subtrees import NODE_KEY, NODE_SCHEMA, finish_nodes
 from foldsmith.operators.duplicates import collapse_copies
-from foldsmith.operators.folds import block_count
 from foldsmith.operators.joins import attach, union_all
 from foldsmith.operators.ordering import mark_first_best, over
-from foldsmith.sources.scratch import ScratchScope, release, stash, stash_measured
+from foldsmith.sources.scratch import ScratchScope, lean_scope, release, stash, stash_measured
 
 # The variants of one run are the bits of an integer.
 _VARIANTS_AT_ONCE = 31
@@ -49,6 +50,12 @@ _ROUTE = ("n", "position", "threshold", "child_variants", "left_bound", "right_b
 # Equal rows are merged if that leaves at most this share of them, which repays the shuffle.
 _MERGED_SHARE = 0.5
 
+# From this many rows on, storing them in chunks repays the pass through Python.
+_CHUNKED_ROWS = 500_000
+
+# Every fold shuffles its own copy of a row to its small nodes. The disk holds about this many copies at a time.
+_COPIES_AT_ONCE = 4
+
 _LEVELS_BETWEEN_STASHES = 6
 _TASKS_PER_CORE = 4
 _SUBTREES_PER_TASK = 2
@@ -88,7 +95,7 @@ def _fit_variants(examples: Examples, style: TreeStyle, settings: Sequence[TreeL
         max_depth=None if None in depths else max(depths),
     )
     classes = array_of(map(str, growth.classes))
-    grown = _grow(_weighted(examples), growth).selectExpr(
+    grown = _grow(*_weighted(examples), growth).selectExpr(
         "model_id",
         "node_path",
         "parent_n",
@@ -104,26 +111,40 @@ def _fit_variants(examples: Examples, style: TreeStyle, settings: Sequence[TreeL
     return cut_back(grown, settings)
 
 
-def _weighted(examples: Examples) -> Examples:
-    values = ["cohort", "block_no", "label", "vector"]
-    rows = examples.table.where(f"block_no BETWEEN 0 AND {block_count(examples.folds) - 1}")
+def _weighted(examples: Examples) -> tuple[Examples, DataFrame]:
+    """The examples that any fold uses, with a ``weight``, and their stored form: plain rows or chunks."""
+    values, width = ["cohort", "block_no", "label", "vector"], len(examples.features)
+    rows = examples.used.withColumn("block_no", F.expr("int(block_no)"))
     if "weight" in rows.columns:
-        return replace(examples, table=stash(rows.select(*values, "row_id", "weight")))
-    patterns = f"approx_count_distinct(xxhash64({', '.join(values)}))"
-    single, size, distinct = stash_measured(rows.selectExpr(*values, "row_id", "1L AS weight"), "count(*)", patterns)
+        stored = stash(rows.selectExpr(*values, "row_id", "bigint(weight) AS weight"))
+        return replace(examples, table=stored), stored
+    rows = rows.selectExpr(*values, "row_id", "1L AS weight")
+    if examples.table.count() < _CHUNKED_ROWS:
+        patterns = f"approx_count_distinct(xxhash64({', '.join(values)}))"
+        stored, size, distinct = stash_measured(rows, "count(*)", patterns)
+        single = stored
+    else:
+        stored = store_chunks(rows, width)
+        size, distinct = stored.selectExpr("coalesce(sum(size), 0)", "coalesce(sum(patterns), 0)").first()
+        single = plain_rows(stored, width, rows.schema)
     if distinct > _MERGED_SHARE * size:
-        return replace(examples, table=single)
+        return replace(examples, table=single), stored
     merged = stash(collapse_copies(single, "row_id", values).withColumnRenamed("copies", "weight"))
-    release(single)
-    return replace(examples, table=merged)
+    release(stored)
+    return replace(examples, table=merged), merged
+
 
+def _stored_rows(stored: DataFrame) -> int:
+    return stored.selectExpr("sum(size)").first()[0] if PACKET in stored.columns else stored.count()
 
-def _grow(examples: Examples, growth: Growth) -> DataFrame:
+
+def _grow(examples: Examples, stored: DataFrame, growth: Growth) -> DataFrame:
     bound = SUBTREE_ROWS.of(examples.table.sparkSession)
     at_root = (f"{growth.all_variants} AS variants", f"{literal(ROOT)} AS node_path", "0L AS parent_n")
     rows = examples.dealt.selectExpr("*", *at_root)
     is_large = f"count > {_ROOT_SHARE * bound}"
-    roots = rows.groupBy("model_id").count()
+    sizes = stash(block_sizes(stored)) if PACKET in stored.columns else stored.withColumn("size", F.lit(1))
+    roots = replace(examples, table=sizes).dealt.groupBy("model_id").agg(F.sum("size").alias("count"))
     census = roots.selectExpr(f"count_if({is_large})", f"coalesce(sum(if({is_large}, 0, count)), 0)", "max(count)")
     large_roots, small_rows, largest = census.first()
     if not large_roots:
@@ -136,7 +157,7 @@ def _grow(examples: Examples, growth: Growth) -> DataFrame:
     if large_roots > _LISTED_NODES:
         return _grow_by_join(marked(), growth, 0, largest, rows.count())
     listed = [Node(model, growth.all_variants, ROOT, 0, size) for model, size in roots.where(is_large).collect()]
-    grown = _grow_by_lookup(examples.table, Crown(growth, examples.roles), listed)
+    grown = _grow_by_lookup(stored, Crown(growth, examples.roles), listed)
     return grown.unionByName(_finish_rows(marked().where("NOT is_large"), growth, small_rows)) if small_rows else grown
 
 
@@ -177,11 +198,11 @@ def _grow_by_lookup(rows: DataFrame, crown: Crown, large: list[Node]) -> DataFra
         goes_on = 0 < len(large) <= _LISTED_NODES
         regroups = goes_on and depth % _LEVELS_BETWEEN_STASHES == 0 and growth.may_split_at(depth)
         if small and (regroups or not goes_on):
-            tasks = min(_tasks(rows, sum(node.size for node in small)), len(small))
-            parts.append(crown.finish(rows, small, tasks))
+            parts += _finish_small(rows, crown, small)
             small = []
         if regroups:
-            rows = stash(crown.regroup(rows, large, _tasks(rows, min(rows.count(), sum(node.size for node in large)))))
+            tasks = _tasks(rows, min(_stored_rows(rows), sum(node.size for node in large)))
+            rows = store_chunks(crown.regroup(rows, large, tasks, bound), growth.width)
     if large:
         sizes = [node.size for node in large]
         dealt = crown.deal(rows, large).withColumn("is_large", F.lit(True))
@@ -189,6 +210,18 @@ def _grow_by_lookup(rows: DataFrame, crown: Crown, large: list[Node]) -> DataFra
     return union_all(parts)
 
 
+def _finish_small(rows: DataFrame, crown: Crown, small: Sequence[Node]) -> list[DataFrame]:
+    """The subtrees below small nodes, a few folds at a time. Each turn's shuffle is gone before the next begins."""
+    spark, size, parts = rows.sparkSession, sum(node.size for node in small), []
+    busy_rows = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism * SUBTREE_ROWS.of(spark)
+    turns = 1 if size <= busy_rows else math.ceil(size / max(busy_rows, _COPIES_AT_ONCE * _stored_rows(rows)))
+    for nodes in batched(sorted(small, key=lambda node: node.model_id or 0), math.ceil(len(small) / turns)):
+        tasks = min(_tasks(rows, sum(node.size for node in nodes)), len(nodes))
+        with lean_scope(spark) as scope:
+            parts.append(scope.keep(crown.finish(rows, nodes, tasks)))
+    return parts
+
+
 def _grow_by_join(rows: DataFrame, growth: Growth, depth: int, largest: int, size: int) -> DataFrame:
     """:func:`_grow_by_lookup` for any number of nodes, from ``size`` rows that know their node at this depth."""
     bound, levels, small = SUBTREE_ROWS.of(rows.sparkSession), [], []

@@ -90,6 +90,43 @@ def test_all_folds_count_a_level_from_one_reading_of_the_rows(spark, monkeypatch
     assert max(sizes) == len(rows)
 
 
+@pytest.mark.parametrize("style", [ENTROPY_TREE, GINI_TREE], ids=["entropy", "gini"])
+def test_large_tables_are_read_as_chunks_and_finished_a_few_folds_at_a_time(spark, style, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(limits.SUBTREE_ROWS.key, 70)
+    bounds = {"_CHUNKED_ROWS": 100, "_LEVELS_BETWEEN_STASHES": 2, "_TASKS_PER_CORE": 0, "_COPIES_AT_ONCE": 1}
+    for name, value in bounds.items():
+        monkeypatch.setattr(growth, name, value)
+    reads, turns, split_level, finish_small = [], [], growth._split_level, growth._finish_small
+    monkeypatch.setattr(growth, "_split_level", lambda *given: reads.append(given[0].count()) or split_level(*given))
+    monkeypatch.setattr(growth, "_finish_small", lambda *given: turns.append(finish_small(*given)) or turns[-1])
+    rows = [(*row[:-1], at % 6) for at, row in enumerate(tied_rows())]
+    table = literal_table(session, rows, "id int, a double, b double, c double, y int, block_no int").coalesce(2)
+    folds, expected, hits = outer_folds(), [], {}
+    for model_id, fold in enumerate(folds):
+        sets = ([row for row in records(table) if row["block_no"] in own] for own in (fold.train, fold.held_out))
+        train, test = (Sample.of(own, "id", FEATURES, "y") for own in sets)
+        tree = grow_tree(train, style, TreeLimits(4))
+        expected += [{"model_id": model_id, **row} for row in node_rows(tree, FEATURES)]
+        hits[model_id] = (tree_predictions(tree, test, style.slack) == test.labels).sum()
+    nodes = stash(fit_trees(Examples.of(table, "id", FEATURES, "y", folds=folds), style, [TreeLimits(4)]))
+    assert_same_rows(nodes.select(*expected[0]), expected)
+    assert by_key(measure_trees(nodes), "model_id", "test_hits") == hits
+    assert max(reads) == 2 and max(map(len, turns)) > 1
+
+
+@pytest.mark.parametrize("values", [3, 1_000], ids=["many copies", "distinct rows"])
+def test_chunks_keep_gaps_null_cohorts_and_small_cohorts(spark, values, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(limits.SUBTREE_ROWS.key, 500)
+    site = "CASE WHEN id < 20 THEN 1 WHEN id % 2 = 0 THEN 4 END AS site"
+    rows = session.range(400).selectExpr("id", site, f"if(id % 9 = 0, NULL, id % {values}) AS a", "id % 7 > 3 AS y")
+    examples = Examples.of(rows.coalesce(1), "id", "a", "y", (0, 1), cohort="site")
+    plain = fit_trees(examples, ENTROPY_TREE, [TreeLimits(3)]).collect()
+    monkeypatch.setattr(growth, "_CHUNKED_ROWS", 100)
+    assert sorted(fit_trees(examples, ENTROPY_TREE, [TreeLimits(3)]).collect(), key=str) == sorted(plain, key=str)
+
+
 def test_leaf_sizes_that_agree_share_the_work_of_a_task(monkeypatch):
     levels, split_level = [], subtrees._split_level
     monkeypatch.setattr(subtrees, "_split_level", lambda *given: levels.append(given) or split_level(*given))
