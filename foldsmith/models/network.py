@@ -33,6 +33,10 @@ _LEAST_GROUPS = 2
 # networks would spend their time on calls, and more would not fit the processor's cache.
 _LINED_UP_BYTES, _STACKED_NETWORKS = 32 << 20, 48
 
+# A pass of its own tells which networks have converged if that may save more steps than the pass costs: those over
+# this many rows, and over this many times the stored rows.
+_JUDGED_ROWS, _JUDGED_COPIES = 5_000_000, 2
+
 # Learning noise by heart lowers the loss by about this much per sweep, times the weights per row. Below the brisk
 # learning rate it does so in proportion to the rate.
 _NOISE_GAIN, _BRISK_RATE = 0.1, 0.001
@@ -135,7 +139,24 @@ def _log_loss(weights: np.ndarray, widths: Sequence[int], inputs: np.ndarray, tr
     scores = _activations(_layers(weights, widths), inputs.T)[-1]
     scores -= scores.max(axis=0)
     own = scores.take(true_scores)
-    return np.mean(np.log(np.exp(scores, out=scores).sum(axis=0)) - own, dtype=float)
+    totals = np.exp(scores.min(axis=0)) + 1 if len(scores) == 2 else np.exp(scores, out=scores).sum(axis=0)
+    return np.mean(np.log(totals) - own, dtype=float)
+
+
+def _softmax(scores: np.ndarray) -> None:
+    """Turn a stack of class scores into chances, in place. Of two classes only the lesser needs an exponential."""
+    if scores.shape[1] == 2:
+        both = np.ascontiguousarray(scores.swapaxes(0, 1))
+        lead = both[1] - both[0]
+        lesser = np.exp(-np.abs(lead))
+        both[0], both[1] = lead <= 0, lead >= 0
+        np.maximum(both, lesser, out=both)
+        both /= lesser + 1
+        scores[...] = both.swapaxes(0, 1)
+    else:
+        scores -= scores.max(axis=1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=1, keepdims=True)
 
 
 def _batches(shard: Shard, schedule: Schedule, sweep: int, passes_left: int, model_id: int) -> np.ndarray:
@@ -163,9 +184,7 @@ def _descend(
     strides = (rates * np.sqrt(1 - _SCALE_DECAY**ages) / (1 - _MOMENTUM_DECAY**ages)).astype(np.float32)
     for (inputs, is_target), stride in zip(batches, strides):
         *signals, error = _activations(layers, inputs.swapaxes(1, 2))
-        error -= error.max(axis=1, keepdims=True)
-        np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
+        _softmax(error)
         error -= is_target
         error /= inputs.shape[1]
         for depth in reversed(range(len(layers))):
@@ -189,19 +208,29 @@ class _Trainee:
         self.best_weights, self.best_loss = _initial_weights(widths, seed), math.inf
         self.state = np.pad(self.best_weights[None], ((0, 2), (0, 0)))
         self.steps = self.passes = self.idle_sweeps = 0
-        self.done = False
+        self.done = self.is_judged = False
 
-    def advance(self, sums: np.ndarray, rows: int, schedule: Schedule) -> None:
-        """Take over what the groups report on average: the loss before the sweep, and the state after it."""
-        means = sums / rows
-        loss, steps, passes = means[:3]
+    def may_stop(self, schedule: Schedule) -> bool:
+        """Whether the loss of the present weights can end the training."""
+        return self.idle_sweeps + 1 >= schedule.patience or self.passes >= schedule.max_passes
+
+    def judge(self, loss: float, rows: int, schedule: Schedule) -> None:
+        """Keep the present weights if their loss is the best so far, and decide whether to go on."""
         noise_gain = _NOISE_GAIN * self.best_weights.size / rows * min(self.rate / _BRISK_RATE, 1)
         least_gain = max(schedule.tolerance * math.log(self.widths[-1]), noise_gain)
         self.idle_sweeps = 0 if loss < self.best_loss - least_gain else self.idle_sweeps + 1
         if loss < self.best_loss:
             self.best_weights, self.best_loss = self.state[0], loss
         self.done = self.idle_sweeps >= schedule.patience or self.passes >= schedule.max_passes
-        self.state = means[3:].reshape(3, -1).astype(np.float32)
+        self.is_judged = True
+
+    def advance(self, sums: np.ndarray, rows: int, schedule: Schedule) -> None:
+        """Take over what the groups report on average: the loss before the sweep, and the state after it."""
+        means = sums / rows
+        loss, steps, passes = means[:3]
+        if not self.is_judged:
+            self.judge(loss, rows, schedule)
+        self.state, self.is_judged = means[3:].reshape(3, -1).astype(np.float32), False
         self.steps, self.passes = self.steps + round(steps), self.passes + round(passes)
 
 
@@ -216,6 +245,26 @@ class _Course(NamedTuple):
     losses: dict[int, float]
 
 
+def _losses(grid: dict[int, _Trainee], inputs: np.ndarray, targets: np.ndarray) -> dict[int, float]:
+    """The loss of each setting, or 0 if it is judged already. Settings that start alike are measured once."""
+    true_scores, by_weights, losses = targets.astype(np.intp) * len(targets) + np.arange(len(targets)), {}, {}
+    for setting, own in grid.items():
+        key = (own.widths, own.state[0].tobytes())
+        if not own.is_judged and key not in by_weights:
+            by_weights[key] = _log_loss(own.state[0], own.widths, inputs, true_scores)
+        losses[setting] = 0.0 if own.is_judged else by_weights[key]
+    return losses
+
+
+def _measure(current: dict[int, dict[int, _Trainee]], shard: Shard) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The task side of a pass without steps: each network's loss times its rows in the group."""
+    inputs = shard.inputs.astype(np.float32)
+    for model_id in shard.share_of([model_id for model_id in shard.members if current[model_id]]):
+        rows = shard.members[model_id]
+        for setting, loss in _losses(current[model_id], inputs.take(rows, axis=0), shard.targets[rows]).items():
+            yield model_id, setting, len(rows) * np.array([loss])
+
+
 def _courses(
     current: dict[int, dict[int, _Trainee]], schedule: Schedule, sweep: int, shard: Shard
 ) -> Iterator[_Course]:
@@ -224,12 +273,11 @@ def _courses(
     chores.sort(key=lambda chore: chore[0].widths)
     passes_left = max(schedule.max_passes - max((own.passes for own, _, _ in chores), default=0), 1)
     by_model = {}
-    for own, model_id, setting in shard.share_of(chores):
+    for own, model_id, setting in shard.share_of([chore for chore in chores if not chore[0].done]):
         by_model.setdefault(model_id, {})[setting] = own
     for model_id, grid in by_model.items():
         rows, classes = shard.members[model_id], np.arange(chores[0][0].widths[-1], dtype=np.int32)
-        known = inputs.take(rows, axis=0), shard.targets[rows].astype(np.intp) * len(rows) + np.arange(len(rows))
-        losses = {setting: _log_loss(own.state[0], own.widths, *known) for setting, own in grid.items()}
+        losses = _losses(grid, inputs.take(rows, axis=0), shard.targets[rows])
         passes = _batches(shard, schedule, sweep, passes_left, model_id)
         batches = passes.reshape(-1, passes.shape[-1])
         is_target = shard.targets.take(batches)[:, None] == classes[:, None]
@@ -311,12 +359,28 @@ def _train(examples: Examples, settings: Sequence[NetworkDesign], schedule: Sche
                 model_id: {setting: own for setting, own in enumerate(grid) if not own.done}
                 for model_id, grid in trainees.items()
             }
-            if not any(current.values()):
+            _judge_ahead(examples, groups, current, schedule)
+            if all(own.done for grid in current.values() for own in grid.values()):
                 return trainees
             for (model_id, setting), sums in groups.total_by_task(partial(_sweep, current, schedule, sweep)).items():
                 trainees[model_id][setting].advance(sums, examples.training_sizes[model_id], schedule)
 
 
+def _judge_ahead(
+    examples: Examples, groups: TrainingShards, current: dict[int, dict[int, _Trainee]], schedule: Schedule
+) -> None:
+    """Judge the networks that may stop now before their sweep, whose steps would be thrown away if they do."""
+    sizes, stored_rows = examples.training_sizes, sum(map(np.sum, examples.block_sizes.values()))
+    ending = {
+        model_id: {setting: own for setting, own in grid.items() if own.may_stop(schedule)}
+        for model_id, grid in current.items()
+    }
+    spared_rows = sum(sizes[model_id] * len(grid) for model_id, grid in ending.items())
+    if spared_rows > _JUDGED_ROWS + _JUDGED_COPIES * stored_rows:
+        for (model_id, setting), (total,) in groups.total(partial(_measure, ending)).items():
+            ending[model_id][setting].judge(total / sizes[model_id], sizes[model_id], schedule)
+
+
 def network_confusion(
     examples: Examples, settings: Sequence[NetworkDesign], schedule: Schedule = Schedule()
 ) -> DataFrame:

@@ -63,7 +63,8 @@ class TrainingShards:
         shards = sum(counts)
         self._roles = examples.roles
         self._copies = max(1, min(chores, cores, 3 * cores // max(shards, 1)))
-        self._tasks = max(min(cores, shards * self._copies), math.ceil(shards / _SHARDS_PER_TASK), 1)
+        # Every core gets equally many tasks, so that none idles at the end of each pass.
+        self._tasks = max(min(cores * math.ceil(shards / (cores * _SHARDS_PER_TASK)), shards * self._copies), 1)
         place = f"int(array_position({array_literal(examples.block_sizes, 'bigint')}, cohort)) - 1"
         first, count = (f"get({array_literal(of, 'int')}, {place})" for of in (accumulate(counts, initial=0), counts))
         self._packed = (

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from foldsmith.models import network
+from foldsmith.models.examples import Examples
 from foldsmith.models.shards import Shard
 
 
@@ -30,3 +31,33 @@ def test_groups_of_a_task_are_stepped_together_and_end_as_they_would_alone(train
     assert sweep(trainees, shards) == alone
     # Each of the two layouts takes just the seven steps of the largest group.
     assert sum(steps) == 2 * 7
+
+
+def test_two_classes_get_the_very_chances_of_a_full_softmax():
+    scores = (np.random.default_rng(4).normal(size=(5, 2, 128)).round(1) ** 3 * 9).astype(np.float32)
+    shares = np.exp(scores - scores.max(axis=1, keepdims=True))
+    network._softmax(scores)
+    assert np.array_equal(scores, shares / shares.sum(axis=1, keepdims=True))
+
+
+def test_converged_networks_are_spared_their_last_sweep_and_end_the_same(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id", "id % 7 / 4 AS a", "id % 11 / 4 AS b", "id % 7 + id % 5 > 5 AS y")
+    examples = Examples.of(rows, "id", "ab", "y", (0, 1))
+    schedule = network.Schedule(steps_per_sweep=40, tolerance=0.02)
+    designs = [network.NetworkDesign((3,), rate) for rate in (0.01, 0.1)]
+    sweeps, total = [], network.TrainingShards.total_by_task
+
+    def counted(shards, measure):
+        sums = total(shards, measure)
+        sweeps[-1] += sum(len(figures) > 1 for figures in sums.values())
+        return sums
+
+    def fit(judged_rows):
+        sweeps.append(0)
+        monkeypatch.setattr(network, "_JUDGED_ROWS", judged_rows)
+        return network.fit_networks(examples, designs, schedule)
+
+    monkeypatch.setattr(network.TrainingShards, "total_by_task", counted)
+    monkeypatch.setattr(network, "_JUDGED_COPIES", 0)
+    assert fit(10**9) == fit(0)
+    assert sweeps[1] == sweeps[0] - len(designs)
